@@ -1,0 +1,66 @@
+"""Scratch space that every executor can reach and that outlives any one of them."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quotelake.errors import QuoteLakeError
+from quotelake.sources.storage import OwnFolder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster shares. Only a local session may go without naming one."""
+    context = spark.sparkContext
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if named:
+        return named.rstrip("/")
+    if context.master.startswith("local"):
+        return tempfile.gettempdir()
+    raise QuoteLakeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+
+
+@cache
+def _application_folder(application_id: str, parent: str) -> str:
+    path = f"{parent}/quotelake-{application_id}-{uuid4().hex[:8]}"
+    OwnFolder(SparkSession.active(), path).remove_on_exit()
+    return path
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path in the shared folder, which lasts until its scope or the application ends."""
+    application_id = spark.sparkContext.applicationId
+    folder = _scope.get() or _application_folder(application_id, shared_folder(spark))
+    return f"{folder}/{name}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch space of a block at its end, so that an endless job piles none up."""
+    folder = OwnFolder(spark, scratch_path(spark, "scope"))
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
+def materialize(rows: DataFrame, name: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and read from there.
+
+    This cuts the lineage, survives the loss of executors, and gives later steps true sizes and
+    column pruning.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -1,0 +1,75 @@
+"""Folder operations on any file system that Spark itself can read."""
+
+from urllib.parse import unquote
+
+from pyspark.sql import SparkSession
+
+from quotelake.errors import QuoteLakeError
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute URI of a path, with ``.`` and ``..`` resolved, so that paths can be compared."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString().rstrip("/")
+
+
+def path_of(uri: str) -> str:
+    """Turn a URI as Spark reports it, with escapes, into the path that Spark accepts."""
+    return unquote(uri)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside a folder; none if it does not exist."""
+    files, location = _locate(spark, folder)
+    if not files.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in files.listStatus(location))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    files, location = _locate(spark, path)
+    files.create(location).close()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not yet taken."""
+    files, location = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    if files.exists(destination) or not files.rename(location, destination):
+        raise QuoteLakeError(f"cannot rename {source} to {target}")
+
+
+class OwnFolder:
+    """A folder that this run creates, and hence the only kind of thing it may remove."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._files, self._location = _locate(spark, path)
+        if self._files.exists(self._location) or not self._files.mkdirs(self._location):
+            raise QuoteLakeError(f"cannot create a new folder at {path}")
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._location, True)
+
+    def remove_on_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._files.deleteOnExit(self._location)

@@ -1,0 +1,40 @@
+"""Running a small Python function on each file of a table of files, inside Spark's tasks."""
+
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def spread(files: DataFrame) -> DataFrame:
+    """Deal a narrow scan out to all cores. One that is wide enough already is not shuffled."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files if len(files.inputFiles()) >= cores else files.repartition(cores)
+
+
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a Spark schema string."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of a task's Arrow batches, as dictionaries."""
+    for batch in batches:
+        yield from batch.to_pylist()
+
+
+def map_files(
+    files: DataFrame, handle: Callable[[dict], Iterable[dict]], schema: str, batch_rows: int = 1000
+) -> DataFrame:
+    """Call ``handle`` on each row of ``files`` and gather the rows that it yields."""
+    layout = arrow_schema(schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = (result for file in each_row(batches) for result in handle(file))
+        for chunk in batched(results, batch_rows):
+            yield pa.RecordBatch.from_pylist(list(chunk), layout)
+
+    return files.mapInArrow(run, schema)
