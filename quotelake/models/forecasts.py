@@ -9,18 +9,22 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.analytics.bars import MAX_RETURN_GAP_DAYS, in_time, with_returns
-from quotelake.errors import NoDataError
 from quotelake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# Both kinds of case have this many features.
+_FEATURES = 5
+
+# Scores are compared in this many steps, so judging them needs no sort of the cases.
+_SCORE_STEPS = 10_000
+
 
 @dataclass(frozen=True)
 class Forecast:
@@ -36,12 +40,33 @@ def _trailing_mean(value: str, sessions: int) -> Column:
     return F.avg(F.expr(value)).over(in_time().rowsBetween(1 - sessions, 0))
 
 
-def _split(cases: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    cases = materialize(cases, "cases").withColumn("features", array_to_vector("features"))
+def _split(cases: DataFrame, cutoff: date, neutral_labels: list[float]) -> list[DataFrame]:
+    """The cases to learn from and the held-out ones.
+
+    With nothing to learn from, blank cases with ``neutral_labels`` give a model without opinion.
+    """
+    cases = materialize(cases, "cases")
     training = cases.where(F.col("next_date") < cutoff)
     if training.isEmpty():
-        raise NoDataError(f"there is no case to learn from before {cutoff}")
-    return training, cases.where(F.col("trade_date") >= cutoff)
+        log.warning("there is no case to learn from before %s", cutoff)
+        blanks = [([0.0] * _FEATURES, label) for label in neutral_labels]
+        training = cases.sparkSession.createDataFrame(blanks, "features array<double>, label double")
+    parts = training, cases.where(F.col("trade_date") >= cutoff)
+    return [part.withColumn("features", array_to_vector("features")) for part in parts]
+
+
+def _areas_under_roc(scored: DataFrame, *scores: Column) -> list[float | None]:
+    """For each score between 0 and 1, the chance that it ranks a rise above another case."""
+    steps = F.posexplode(F.array(*(F.floor(score * _SCORE_STEPS) for score in scores)))
+    counts = (
+        scored.select("went_up", steps.alias("score", "step"))
+        .groupBy("score", "step")
+        .agg(F.expr("double(count_if(went_up)) AS ups"), F.expr("count_if(NOT went_up) AS others"))
+        .withColumn("beaten", F.sum("others").over(Window.partitionBy("score").orderBy("step")))
+    )
+    area = F.expr("try_divide(sum(ups * (beaten - others / 2)), sum(ups) * sum(others))")
+    areas = dict(counts.groupBy("score").agg(area).collect())
+    return [areas.get(at) for at in range(len(scores))]
 
 
 def _reported(forecast: Forecast) -> Forecast:
@@ -81,14 +106,11 @@ def next_day_direction(bars: DataFrame, cutoff: date, model_path: str) -> Foreca
     The baseline ranks the cases by the bar's own return.
     """
     cases = direction_cases(bars).withColumn("label", F.expr("double(went_up)"))
-    training, held_out = _split(cases, cutoff)
+    training, held_out = _split(cases, cutoff, neutral_labels=[0.0, 1.0])
     LogisticRegression(regParam=1e-3, tol=1e-5).fit(training).save(model_path)
     predicted = LogisticRegressionModel.load(model_path).transform(held_out)
     scored = predicted.withColumn("prob_up", vector_to_array("probability")[1])
-    areas = (
-        BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(scored)
-        for score in ("prob_up", "return_pct")
-    )
+    areas = _areas_under_roc(scored, F.col("prob_up"), F.expr("atan(return_pct) / pi() + 0.5"))
     result = scored.select("ticker", "trade_date", "prob_up", "went_up")
     return _reported(Forecast(result, "area under the ROC curve", *areas))
 
@@ -131,12 +153,11 @@ def volume_forecast(bars: DataFrame, cutoff: date, model_path: str) -> Forecast:
     The baseline repeats the bar's own volume.
     """
     cases = volume_cases(bars).withColumn("label", F.expr("ln(next_volume) - level"))
-    training, held_out = _split(cases, cutoff)
+    training, held_out = _split(cases, cutoff, neutral_labels=[0.0])
     LinearRegression(solver="normal", regParam=1e-4).fit(training).save(model_path)
     predicted = LinearRegressionModel.load(model_path).transform(held_out)
     scored = predicted.withColumn("predicted_volume", F.expr("exp(level + prediction)"))
-    errors = scored.selectExpr(
-        *(f"sqrt(avg(pow(ln({guess}) - ln(next_volume), 2)))" for guess in ("predicted_volume", "volume"))
-    ).first()
+    misses = [f"ln({guess}) - ln(next_volume)" for guess in ("predicted_volume", "volume")]
+    errors = scored.selectExpr(*(f"sqrt(avg(pow({miss}, 2)))" for miss in misses)).first()
     result = scored.select("ticker", "trade_date", "predicted_volume", "next_volume")
     return _reported(Forecast(result, "root mean square log error", *errors))

@@ -17,7 +17,7 @@ from quotelake.functions.numbers import finite
 from quotelake.functions.text import snake_case
 from quotelake.operators.normalize import cast_measures, wall_clock
 from quotelake.operators.skew import salted_join
-from quotelake.schemas import RAW_COLUMNS, REFINED_COLUMNS, VENDOR_FIELDS
+from quotelake.schemas import RAW_COLUMNS, RAW_ID_TYPES, REFINED_COLUMNS, VENDOR_FIELDS
 
 # The line's cells as (ticker, field, amount), last first: of repeated cells the last one holds.
 _OWNED_CELLS = """
@@ -104,7 +104,7 @@ def expand_other_fields(bars: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     A name that one of the layers already uses gets the prefix ``vendor_``.
     """
-    taken = {"", "quote_id", *RAW_COLUMNS, *REFINED_COLUMNS, *bars.columns}
+    taken = {"", *RAW_ID_TYPES, *RAW_COLUMNS, *REFINED_COLUMNS, *bars.columns}
     columns = {}
     for field in sorted(fields):
         name = snake_case(field)

@@ -60,10 +60,15 @@ def add_indicators(rows: DataFrame) -> DataFrame:
     ).drop("horizon", *(f"{name}_{back}" for name in _LAGGED for back in _STEPS_BACK))
 
 
-def daily_indicators(closes: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
-    """Add the indicators to a table that has one ``closing_price`` per ticker and day."""
+def daily_indicators(
+    closes: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS, order: Sequence[str] = ()
+) -> DataFrame:
+    """Add the indicators, with each row's lookback counted from its own ``trade_date``.
+
+    ``order`` is needed only if a ticker can have several rows for one day.
+    """
     check_lookback(lookback_days)
-    lagged = with_preceding_rows(closes, ["ticker"], [])
+    lagged = with_preceding_rows(closes, ["ticker"], order)
     framed = lagged.withColumn("horizon", F.date_sub("trade_date", lookback_days))
     return add_indicators(framed).drop("frame_rows")
 

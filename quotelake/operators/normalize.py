@@ -48,16 +48,22 @@ def rename_price_columns(rows: DataFrame, names: Mapping[str, str] = PRICE_NAMES
     return rows.toDF(*_distinct([names.get(name, name) for name in rows.columns]))
 
 
-def cast_measures(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Make the measures doubles. Absent, unparsable and non-finite values become null."""
-    types = dict(rows.dtypes)
+def with_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Give the named columns the named types. Absent columns and unfit values become null."""
+    present = dict(rows.dtypes)
+    return rows.withColumns(
+        {
+            name: F.expr(f"try_cast({name if name in present else 'NULL'} AS {kind})")
+            for name, kind in types.items()
+            if present.get(name) != kind
+        }
+    )
 
-    def number(name: str) -> Column:
-        if name not in types:
-            return F.lit(None).cast("double")
-        return finite(name if types[name] == "double" else F.col(name).try_cast("double"))
 
-    return rows.withColumns({name: number(name) for name in measures})
+def cast_measures(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Make the measures doubles. Absent, unparsable and non-finite values become null."""
+    doubles = with_types(rows, dict.fromkeys(measures, "double"))
+    return doubles.withColumns({name: finite(name) for name in measures})
 
 
 def wall_clock(rows: DataFrame, name: str, timezone: str | None = None) -> Column:
@@ -83,7 +89,7 @@ def add_partition_columns(bars: DataFrame, timezone: str | None = None) -> DataF
 
 def fill_day_folder(raw: DataFrame) -> DataFrame:
     """File rows that have no ``dt`` under the day of their date, or else with the undated."""
-    return raw.withColumn("dt", F.coalesce("dt", day_label("date"), F.lit(UNDATED)))
+    return raw.withColumn("dt", F.coalesce(F.expr("string(dt)"), day_label("date"), F.lit(UNDATED)))
 
 
 def order_columns(rows: DataFrame, preferred: Sequence[str] = RAW_COLUMNS) -> DataFrame:

@@ -26,7 +26,7 @@ RECORD_SCHEMA = """struct<
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def _records_of(payload: str) -> Column:
+def _parsed(payload: str) -> Column:
     """Parse a payload inside an envelope, whose last member exposes text after the JSON value."""
     envelope = F.concat(F.lit('{"notice": '), payload, F.lit(', "complete": true}'))
     schema = f"notice {NOTIFICATION_SCHEMA}, complete boolean, corrupt string"
@@ -46,14 +46,14 @@ def classify_records(notices: DataFrame, key_pattern: str = TARGET_KEY) -> DataF
     their key announces. Copied notices are not removed.
     """
     records = (
-        notices.select("notice_id", "received_at", "payload", _records_of("payload").alias("parsed"))
-        .withColumn("unreadable", F.expr("parsed.complete IS NULL OR parsed.corrupt IS NOT NULL"))
+        notices.select("*", F.inline(F.array(_parsed("payload"))))
+        .withColumn("unreadable", F.expr("notice IS NULL OR complete IS NULL OR corrupt IS NOT NULL"))
         .selectExpr(
             "notice_id",
             "received_at",
             "unreadable",
             "if(unreadable, payload, NULL) AS payload",
-            "posexplode(if(unreadable, array(CAST(NULL AS variant)), parsed.notice.Records))"
+            "posexplode(if(unreadable, array(CAST(NULL AS variant)), notice.Records))"
             " AS (position, record)",
         )
         .withColumn("event", F.try_variant_get("record", "$", RECORD_SCHEMA))

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.days import days_around
-from quotelake.functions.dates import parse_day
+from quotelake.functions.dates import date_parts, parse_day
 from quotelake.operators.indicators import add_indicators, check_lookback, with_preceding_rows
+from quotelake.operators.normalize import with_types
 from quotelake.schemas import DAILY_AGG, DATE_PARTS, QUOTES, REFINED_TYPES
 
 
@@ -45,9 +46,10 @@ def filter_lookback(quotes: DataFrame, last_days: Collection[date], lookback_day
     if not needed:
         return quotes.limit(0)
     days = [f"DATE '{day}'" for day in needed]
-    # The range adds nothing to the list, but unlike the list it reaches the Parquet reader.
+    # Only a range reaches the Parquet reader. The list then drops what lies between far days.
     in_range = quotes.where(f"trade_date >= {days[0]} AND trade_date <= {days[-1]}")
-    return in_range.where(f"trade_date IN ({', '.join(days)})")
+    has_holes = len(needed) <= (max(last_days) - min(last_days)).days + lookback_days
+    return in_range.where(f"trade_date IN ({', '.join(days)})") if has_holes else in_range
 
 
 def filter_day(rows: DataFrame, day: date | str) -> DataFrame:
@@ -67,7 +69,8 @@ def refine_quotes(
     keyed = history.where("ticker IS NOT NULL AND trade_date IS NOT NULL")
     lagged = with_preceding_rows(keyed, [*scope, "ticker"], order)
     framed = lagged.withColumn("horizon", F.date_sub("last_day", lookback_days))
-    return add_indicators(framed.where("trade_date >= horizon"))
+    refined = add_indicators(framed.where("trade_date >= horizon"))
+    return refined.withColumns(date_parts("trade_date"))
 
 
 def daily_aggregate(quotes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -86,14 +89,7 @@ def conform_refined(rows: DataFrame, dataset: str, scope: Sequence[str] = ()) ->
     tagged = rows.withColumn("dataset", F.lit(dataset))
     if dataset == DAILY_AGG:
         tagged = tagged.withColumn("trade_date", parse_day("dt"))
-    present = set(tagged.columns)
-    return tagged.selectExpr(
-        *scope,
-        *(
-            f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}"
-            for name, kind in REFINED_TYPES.items()
-        ),
-    )
+    return with_types(tagged, REFINED_TYPES).select(*scope, *REFINED_TYPES)
 
 
 def union_refined(quotes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -118,8 +118,7 @@ def write_raw_daily(deliveries: DataFrame, lake: Lake) -> int:
 
     Returns the number of rows that went to the quarantine for lack of a ticker or a date.
     """
-    bars = final_bars(deliveries).select(*RAW_COLUMNS)
-    RawLayer(deliveries.sparkSession, lake.raw).replace_days(bars)
+    RawLayer(deliveries.sparkSession, lake.raw).replace_days(final_bars(deliveries))
     return lake.quarantine("unkeyed_bars", deliveries.where(f"NOT ({HAS_KEY})").distinct())
 
 

@@ -1,7 +1,6 @@
 """Keeping the raw layer and the indicators sound: corrections, compaction and checks."""
 
 import logging
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +11,8 @@ from quotelake.operators.dedup import HAS_KEY, last_per_bar, last_per_day
 from quotelake.operators.deliveries import changed_bars, final_bars
 from quotelake.operators.frames import union_batches
 from quotelake.operators.indicators import DEFAULT_LOOKBACK_DAYS
-from quotelake.operators.normalize import add_partition_columns
+from quotelake.operators.normalize import add_partition_columns, fill_day_folder
 from quotelake.operators.quality import validate_quotes, with_faults
-from quotelake.schemas import RAW_COLUMNS, UNDATED
-from quotelake.sources import storage
 from quotelake.sources.day_table import bar_days, days_of
 from quotelake.sources.indicator_table import IndicatorTable, daily_closes
 from quotelake.sources.lake import Lake
@@ -26,6 +23,7 @@ from quotelake.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 _LEDGER = ("rows_before", "rejected", "superseded", "moved_out", "moved_in", "rows_after")
+_UNBALANCED = "rows_after <> rows_before - rejected - superseded - moved_out + moved_in"
 
 
 def check_raw_layer(raw: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
@@ -55,7 +53,7 @@ def merge_vendor_corrections(deliveries: DataFrame, lake: Lake) -> DataFrame:
     stored = last_per_bar(with_write_order(layer.read(bar_days(deliveries))), "write_order")
     changes = materialize(changed_bars(stored, final_bars(deliveries)), "corrections")
     days = days_of(changes)
-    layer.merge(changes.select(*RAW_COLUMNS), days)
+    layer.merge(changes.drop("action"), days)
     log.info("corrections changed %d days", len(days))
     return changes
 
@@ -86,24 +84,17 @@ def compact_raw_layer(spark: SparkSession, lake: Lake) -> DataFrame:
     """Rewrite the raw layer with one row per ticker and day, each under its own day.
 
     The new layer is built and counted beside the old one, which it replaces only if every row is
-    accounted for. The old layer is kept under ``compactions/``. Returns the account per day.
+    accounted for. Rows without a key go to the quarantine. Returns the account per day.
     """
-    _finish_swap(spark, lake)
     layer = RawLayer(spark, lake.raw)
-    layer.recover()
-    rows = with_write_order(layer.read()).fillna({"dt": UNDATED})
-    kept = last_per_day(rows, "write_order")
-    workspace = lake.path("compactions", uuid4().hex)
-    compacted = RawLayer(spark, f"{workspace}/after")
-    compacted.replace_days(add_partition_columns(kept.drop("trade_date", "write_order")))
-    lake.quarantine("unkeyed_quotes", rows.where(f"NOT ({HAS_KEY})").drop("write_order"))
-
-    ledger = materialize(_compaction_ledger(rows, kept, compacted.read()), "ledger")
-    unbalanced = "rows_after <> rows_before - rejected - superseded - moved_out + moved_in"
-    if wrong := days_of(ledger.where(unbalanced)):
-        raise QuoteLakeError(f"the compacted layer does not add up on {wrong}; the old one stays")
-    storage.rename(spark, lake.raw, f"{workspace}/before")
-    storage.rename(spark, compacted.path, lake.raw)
+    with layer.replacement() as compacted:
+        rows = fill_day_folder(layer.read())
+        kept = last_per_day(with_write_order(rows), "write_order")
+        compacted.replace_days(add_partition_columns(kept.drop("trade_date", "write_order")))
+        lake.quarantine("unkeyed_quotes", rows.where(f"NOT ({HAS_KEY})"))
+        ledger = materialize(_compaction_ledger(rows, kept, compacted.read()), "ledger")
+        if wrong := days_of(ledger.where(_UNBALANCED)):
+            raise QuoteLakeError(f"the compacted layer does not add up on {wrong}")
     return ledger
 
 
@@ -124,11 +115,3 @@ def _compaction_ledger(before: DataFrame, kept: DataFrame, after: DataFrame) ->
     ]
     totals = (F.zeroifnull(F.sum(name)).alias(name) for name in _LEDGER)
     return union_batches(entries).groupBy("dt").agg(*totals)
-
-
-def _finish_swap(spark: SparkSession, lake: Lake) -> None:
-    """Put a checked layer in place where a run stopped between its two renames."""
-    for name in storage.list_names(spark, lake.path("compactions")):
-        workspace = lake.path("compactions", name)
-        if storage.list_names(spark, workspace) == ["after", "before"]:
-            storage.rename(spark, f"{workspace}/after", lake.raw)

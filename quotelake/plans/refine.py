@@ -19,7 +19,7 @@ from quotelake.operators.refine import (
     refine_quotes,
     union_refined,
 )
-from quotelake.schemas import DATE_PARTS, REFINED_MEASURES
+from quotelake.schemas import REFINED_MEASURES
 from quotelake.sources.day_table import in_days
 from quotelake.sources.lake import Lake
 from quotelake.sources.raw_layer import RawLayer, with_write_order
@@ -81,13 +81,30 @@ def refine_range(
     ``raw`` stands in for the lake's raw layer.
     """
     check_bounds(first_day, last_day)
-    selected = F.col("dt").isNotNull()
+    selected = F.lit(True)
     if first_day or last_day:
         selected = F.col("dt").between(str(first_day or date.min), str(last_day or date.max))
     expected = day_labels(first_day, last_day) if first_day and last_day else []
     return _refine(spark, lake, raw, selected, expected, lookback_days)
 
 
+def refined_quotes(
+    raw: DataFrame, selected: Column | str = "true", lookback_days: int = DEFAULT_LOOKBACK_DAYS
+) -> tuple[DataFrame, dict[str, str | None]]:
+    """The quote rows of the ``selected`` day folders, and each folder's problem, if it has one."""
+    quotes = normalize_quotes(with_write_order(raw)).select(
+        "dt", "ticker", "trade_date", "write_order", *REFINED_MEASURES
+    )
+    # One row per day folder: the calendar bounds what is fetched here and broadcast below.
+    days = describe_days(quotes.where("dt IS NOT NULL").where(selected), lookback_days).toArrow()
+    ends = days.filter(days["problem"].is_null()).drop_columns("problem")
+    history = filter_lookback(quotes, ends["last_day"].to_pylist(), lookback_days).join(
+        F.broadcast(raw.sparkSession.createDataFrame(ends)), "dt", "left"
+    )
+    problems = {day["dt"]: day["problem"] for day in days.to_pylist()}
+    return refine_quotes(history, ["write_order"], lookback_days), problems
+
+
 def _refine(
     spark: SparkSession,
     lake: Lake,
@@ -99,20 +116,10 @@ def _refine(
     check_lookback(lookback_days)
     if raw is None:
         raw = RawLayer(spark, lake.raw).read()
-    quotes = normalize_quotes(with_write_order(raw)).select(
-        "dt", "ticker", "trade_date", "write_order", *DATE_PARTS, *REFINED_MEASURES
-    )
-    # One row per day folder: the calendar bounds what is fetched here and broadcast below.
-    described = describe_days(quotes.where(selected), lookback_days).toArrow()
-    days = described.to_pylist()
-    last_days = {day["dt"]: day["last_day"] for day in days if not day["problem"]}
-    problems = {**dict.fromkeys(expected, NO_ROWS), **{day["dt"]: day["problem"] for day in days}}
-
-    ends = F.broadcast(spark.createDataFrame(described.select(["dt", "last_day"])))
-    history = filter_lookback(quotes, last_days.values(), lookback_days).join(ends, "dt", "left")
-    refined = union_refined(refine_quotes(history, ["write_order"], lookback_days))
-    publish_days(refined, lake, last_days)
-
-    empty = {day: problem for day, problem in sorted(problems.items()) if problem}
-    log.info("refined %d days into %s; days without rows: %s", len(last_days), lake.table, empty)
-    return RefineReport(sorted(last_days), empty)
+    quotes, problems = refined_quotes(raw, selected, lookback_days)
+    outcomes = sorted({**dict.fromkeys(expected, NO_ROWS), **problems}.items())
+    days = [day for day, problem in outcomes if not problem]
+    publish_days(union_refined(quotes), lake, days)
+    empty_days = {day: problem for day, problem in outcomes if problem}
+    log.info("refined %d days into %s; days without rows: %s", len(days), lake.table, empty_days)
+    return RefineReport(days, empty_days)

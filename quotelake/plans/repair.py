@@ -68,13 +68,33 @@ class RepairReport:
     mode: str
 
 
-def nanos_to_micros(table: pa.Table) -> pa.Table:
-    """Truncate top-level nanosecond timestamps toward zero. Zones and metadata are kept."""
-    for position, field in enumerate(table.schema):
+def nanos_to_micros(content: bytes) -> bytes | None:
+    """A Parquet file with its top-level nanosecond timestamps truncated toward zero.
+
+    Zones, metadata and all other columns are kept. None if there is nothing to convert.
+    """
+    table = original = read_file(content)
+    for at, field in enumerate(table.schema):
         if kind_of(field.type) == "timestamp_ns":
             micros = field.with_type(pa.timestamp("us", field.type.tz))
-            table = table.set_column(position, micros, table[position].cast(micros.type, safe=False))
-    return table
+            table = table.set_column(at, micros, table[at].cast(micros.type, safe=False))
+    if table is original:
+        return None
+    sink = pa.BufferOutputStream()
+    pq.write_table(table, sink, compression="snappy")
+    return sink.getvalue().to_pybytes()
+
+
+def converted_objects(objects: DataFrame, selection: Selection = ALL_FILES) -> DataFrame:
+    """The new ``content`` of the day files that need it, for objects that are kept in a table."""
+
+    def convert(file: dict) -> Iterator[dict]:
+        outcome = _inspect(file, lambda: file["content"])
+        if outcome["status"] == CONVERTED:
+            yield {**outcome, "content": nanos_to_micros(file["content"])}
+
+    schema = "bucket string, object_key string, columns array<string>, content binary"
+    return map_files(spread(selection.matched(objects)), convert, schema)
 
 
 def audit_raw_files(objects: DataFrame, selection: Selection = ALL_FILES) -> RepairReport:
@@ -160,16 +180,13 @@ def _inspect(file: dict, fetch: Callable[[], bytes]) -> dict:
 
 def _rewrite(store: ObjectStore, bucket: str, key: str, backup_prefix: str) -> None:
     original = store.read(bucket, key)
-    table = read_file(original)
-    repaired = nanos_to_micros(table)
-    if repaired is table:
+    repaired = nanos_to_micros(original)
+    if repaired is None:
         # An earlier attempt of this task did the work, and its backup must not be overwritten.
         return
     if backup_prefix:
         store.write(bucket, f"{backup_prefix}/{key}", original)
-    sink = pa.BufferOutputStream()
-    pq.write_table(repaired, sink, compression="snappy")
-    store.write(bucket, key, sink.getvalue())
+    store.write(bucket, key, repaired)
 
 
 def _report(buckets: DataFrame, scanned: DataFrame, outcomes: DataFrame, mode: str) -> RepairReport:

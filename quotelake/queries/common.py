@@ -8,7 +8,7 @@ from quotelake.analytics.bars import daily_bars
 from quotelake.schemas import MEASURES
 from quotelake.sources.lake import Lake, scratch_lake
 from quotelake.sources.raw_layer import RawLayer
-from quotelake.sources.tables import read_table
+from quotelake.sources.tables import read_as_stored, read_table
 
 REPORT_DAY = date(2026, 3, 11)
 
@@ -21,7 +21,7 @@ def read_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lake_with_raw_layer(spark: SparkSession, tables_dir: str) -> Lake:
     """A scratch lake whose raw layer holds all of ``raw_quotes``."""
     lake = scratch_lake(spark)
-    RawLayer(spark, lake.raw).import_quotes(read_table(spark, tables_dir, "raw_quotes"))
+    RawLayer(spark, lake.raw).import_quotes(read_as_stored(spark, tables_dir, "raw_quotes"))
     return lake
 
 
@@ -38,7 +38,7 @@ DAILY_RETURN = "(closing_price / nullif(prev_close, 0) - 1) * 100 AS daily_retur
 LISTS = r"""
     entries AS (
         SELECT pos, list_id, upper(regexp_replace(
-            ticker, '^[\s\pZ\x0b\x1c-\x1f\x85]+|[\s\pZ\x0b\x1c-\x1f\x85]+$', '', 'g'
+            replace(ticker, 'ß', 'SS'), '^[\s\pZ\x0b\x1c-\x1f\x85]+|[\s\pZ\x0b\x1c-\x1f\x85]+$', '', 'g'
         )) AS ticker
         FROM ticker_lists
     ),

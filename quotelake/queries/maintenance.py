@@ -18,12 +18,12 @@ from quotelake.schemas import INDICATORS, MEASURES
 from quotelake.sources.indicator_table import IndicatorTable, daily_closes
 from quotelake.sources.lake import scratch_lake
 from quotelake.sources.raw_layer import RawLayer
-from quotelake.sources.tables import read_table
+from quotelake.sources.tables import read_as_stored, read_table
 
 
 def validate_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each guard of the refine job observes on each raw day, and whether it passes."""
-    return maintenance.check_raw_layer(read_table(spark, tables_dir, "raw_quotes"))
+    return maintenance.check_raw_layer(read_as_stored(spark, tables_dir, "raw_quotes"))
 
 
 VALIDATE_QUOTES_SQL = f"""

@@ -205,7 +205,7 @@ def approx_heavy_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.heavy_tickers(read_table(spark, tables_dir, "vendor_bars"))
 
 
-HEAVY_TICKERS_SQL = """
+APPROX_HEAVY_TICKERS_SQL = """
     SELECT fetched_at::DATE AS fetch_day, ticker, count(*) AS approx_rows,
            (sum(count(*)) OVER (PARTITION BY fetch_day))::BIGINT AS day_rows
     FROM vendor_bars WHERE ticker IS NOT NULL GROUP BY fetch_day, ticker

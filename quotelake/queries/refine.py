@@ -8,8 +8,8 @@ from quotelake.operators import indicators
 from quotelake.operators.normalize import normalize_quotes
 from quotelake.plans import refine, reports
 from quotelake.queries.common import QUOTES, REPORT_DAY, lake_with_raw_layer, refined_from
+from quotelake.sources import refined_table
 from quotelake.sources.lake import Lake, scratch_lake
-from quotelake.sources.refined_table import read_refined, read_refined_files
 from quotelake.sources.tables import read_table
 
 
@@ -44,7 +44,7 @@ def refine_day(spark: SparkSession, tables_dir: str, day: date = REPORT_DAY) ->
     """Refine one arrived day of the raw layer, and return the catalogued table."""
     lake = lake_with_raw_layer(spark, tables_dir)
     refine.refine_day(spark, lake, f"{lake.raw}/dt={day}")
-    return read_refined(spark, lake)
+    return refined_table.read_refined(spark, lake)
 
 
 REFINE_DAY_SQL = f"WITH {REFINED_TABLE} SELECT * FROM refined_table WHERE dt = '{REPORT_DAY}'"
@@ -52,15 +52,18 @@ REFINE_DAY_SQL = f"WITH {REFINED_TABLE} SELECT * FROM refined_table WHERE dt = '
 
 def refine_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refine the whole raw history in one job, and return the files that it wrote."""
-    return read_refined_files(spark, _refined_lake(spark, tables_dir))
+    return refined_table.read_refined_files(spark, _refined_lake(spark, tables_dir))
 
 
 REFINE_RANGE_SQL = f"WITH {REFINED_TABLE} SELECT * FROM refined_table"
 
 
 def register_refined_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the whole refined history, and list what SQL sees in each day and dataset."""
-    return reports.table_contents(spark, _refined_lake(spark, tables_dir))
+    """Register the table, then refine all days into it, and list what SQL sees of each."""
+    lake = scratch_lake(spark)
+    refined_table.register_refined_table(spark, lake)
+    refine.refine_range(spark, lake, raw=read_table(spark, tables_dir, "raw_quotes"))
+    return reports.table_contents(spark, lake)
 
 
 REGISTER_REFINED_TABLE_SQL = f"""

@@ -13,6 +13,7 @@ from quotelake.queries.common import (
 from quotelake.schemas import AGGREGATES, DATE_PARTS, INDICATORS, MEASURES
 from quotelake.sources.indicator_table import IndicatorTable
 from quotelake.sources.lake import scratch_lake
+from quotelake.sources.raw_layer import RawLayer
 from quotelake.sources.tables import read_table, stream_table
 from quotelake.streaming import board, quotes
 
@@ -21,7 +22,7 @@ def stream_upsert_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the deliveries into an empty raw layer, where each bar's last arrival wins."""
     lake = scratch_lake(spark)
     quotes.upsert_raw(stream_table(spark, tables_dir, "vendor_bars"), lake).awaitTermination()
-    layer = quotes.live_bars_table(spark, lake).read()
+    layer = RawLayer(spark, lake.raw).read()
     return layer.select("ticker", "date", "arrival_id", *MEASURES, "dt")
 
 
@@ -50,7 +51,7 @@ def stream_daily_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.select("dt", *DATE_PARTS, "ticker", *AGGREGATES, "row_count")
 
 
-DAILY_AGGREGATE_SQL = f"""
+STREAM_DAILY_AGGREGATE_SQL = f"""
     WITH {QUOTES}
     SELECT dt, year(trade_date)::INT AS year, month(trade_date)::INT AS month,
            day(trade_date)::INT AS day, ticker, avg(close) AS avg_close, sum(volume) AS sum_volume,

@@ -23,6 +23,7 @@ RAW_TYPES = {
     **dict.fromkeys(DATE_PARTS, "int"),
 }
 RAW_COLUMNS = tuple(RAW_TYPES)
+RAW_ID_TYPES = {"quote_id": "bigint", "arrival_id": "bigint"}
 
 # The day folder of raw rows that have neither a folder of their own nor a date.
 UNDATED = "NaT"

@@ -1,6 +1,7 @@
 """Parquet tables with one folder per day, changed a day at a time. One writer at a time."""
 
 from collections.abc import Callable, Collection, Sequence
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,10 +53,13 @@ class DayTable:
         """All rows, or those of some days without listing the others. Absent days are empty."""
         return self._read(self._folders(days))
 
-    def append_new(self, rows: DataFrame, days: Collection[str], key: list[str]) -> None:
-        """Add those rows of the given days whose ``key`` is not stored yet."""
+    def append_new(self, rows: DataFrame, days: Collection[str], key: list[str]) -> DataFrame:
+        """Add those rows of the given days whose ``key`` is new; return all that the days hold."""
         self.recover()
-        self._write(rows.join(self.read(days), key, "left_anti"), append=True)
+        stored = self.read(days)
+        new = rows.join(stored, key, "left_anti")
+        self._write(new, append=True)
+        return stored.unionByName(new)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of their days. They must not derive from this table."""
@@ -96,8 +100,9 @@ class DayTable:
             return []
         if days is None:
             return [self.path]
-        stored = set(storage.list_names(self.spark, self.path))
-        return [f"{self.path}/dt={day}" for day in days if f"dt={day}" in stored]
+        wanted = {f"dt={day}" for day in days}
+        names = storage.list_names(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if unquote(name) in wanted]
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:

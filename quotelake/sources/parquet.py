@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.session import overrides
+from quotelake.sources import storage
 
 
 def listing(spark: SparkSession) -> AbstractContextManager[None]:
@@ -37,6 +39,7 @@ def write_partitions(
     A small partition becomes one file and a large one is shared among tasks. Each file is sorted;
     ``across_files`` extends the order over a partition's files at the price of a sampling pass.
     """
+    spark = rows.sparkSession
     order = [*partition_by, *sort_by]
     if across_files:
         rows = rows.repartitionByRange(*order)
@@ -48,11 +51,13 @@ def write_partitions(
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }
-    with overrides(rows.sparkSession, settings):
-        if append:
-            writer.parquet(path, mode="append")
+    with overrides(spark, settings):
+        if append or not storage.has_entries(spark, path):
+            # Under its own attempt number, a write cannot pick up files that a crashed one left.
+            attempt = uuid4().int % 2**31
+            writer.option("mapreduce.job.application.attempt.id", attempt).parquet(path, "append")
         else:
-            writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: str) -> DataFrame:

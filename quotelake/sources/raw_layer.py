@@ -1,16 +1,20 @@
 """The raw layer: bars as they were loaded, in one folder per day.
 
-The schema is open: the known columns come first and further vendor fields follow. ``quote_id``
-keeps the order in which imported rows were first written. Bars loaded here have none; they are
-unique per ticker and timestamp and count as written after the imported rows.
+The schema is open: the known columns come first and further vendor fields follow. Two ids close
+each row. ``quote_id`` keeps the order in which imported rows were first written; bars loaded here
+have none and count as written after them. ``arrival_id`` names the delivery that a bar came from,
+if it came from one.
 
 A day may also hold a single ``quotes.parquet`` from another producer. Such files differ in column
 spellings and types, so they are read in groups of equal schema.
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from urllib.parse import unquote
+from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.errors import SchemaError
-from quotelake.functions.dates import date_parts
+from quotelake.functions.dates import date_parts, day_label
 from quotelake.functions.text import DAY_FILE_NAME
 from quotelake.operators.frames import union_batches
 from quotelake.operators.normalize import (
@@ -28,46 +32,30 @@ from quotelake.operators.normalize import (
     order_columns,
     refined_names,
     wall_clock,
+    with_types,
 )
-from quotelake.schemas import PRICE_NAMES, RAW_TYPES, ddl
+from quotelake.schemas import PRICE_NAMES, RAW_ID_TYPES, RAW_TYPES, ddl
 from quotelake.sources import storage
 from quotelake.sources.day_table import DayTable, empty_table
 from quotelake.sources.parquet import listing, write_partitions
 
 RAW_ORDER = ("ticker", "date", "quote_id")
 
+_BAR_KEY = ["dt", "ticker", "date"]
+_STORED_TYPES = RAW_TYPES | RAW_ID_TYPES
 _RAW_NAMES = {refined: raw for raw, refined in PRICE_NAMES.items()}
 
 # Rows of another producer's files count as written by day, then by position in the file.
-_POSITION = "shiftleft(bigint(zeroifnull(unix_date(try_cast(dt AS date)))), 32) + _metadata.row_index"
+_FILE_POSITION = (
+    "shiftleft(bigint(zeroifnull(unix_date(try_cast(dt AS date)))), 32) + _metadata.row_index"
+)
 
 
 def with_write_order(raw: DataFrame) -> DataFrame:
-    """Add ``write_order``, which ranks the rows that a ticker has for one day."""
-    return raw.withColumn("write_order", F.expr("struct(quote_id IS NULL AS new, quote_id, date)"))
-
-
-def _conform(rows: DataFrame) -> DataFrame:
-    """Give the rows of files with one schema the raw layer's names and types."""
-    names = refined_names(rows.columns)
-    if "quote_id" not in names:
-        rows, names = rows.selectExpr("*", _POSITION), [*names, "quote_id"]
-    renames = dict(_RAW_NAMES)
-    if "trade_date" in names:
-        renames.update(trade_date="date", date="vendor_date")
-    named = rows.toDF(*(renames.get(name, name) for name in names))
-    moment = wall_clock(named, "date")
-    absent = {name: part for name, part in date_parts(moment).items() if name not in names}
-    typed = named.withColumns({"date": moment, "ticker": F.col("ticker").cast("string"), **absent})
-    return cast_measures(typed)
-
-
-def _stored_shape(bars: DataFrame) -> DataFrame:
-    if "dt" not in bars.columns:
-        raise SchemaError("missing columns: dt")
-    if "quote_id" not in bars.columns:
-        bars = bars.withColumn("quote_id", F.lit(None).cast("bigint"))
-    return order_columns(bars, [*RAW_TYPES, *sorted(set(bars.columns) - {"quote_id"})])
+    """Add ``write_order``, a number that ranks the rows that a ticker has for one day."""
+    midnight = "CAST(to_date(date) AS timestamp_ntz)"
+    after_all_ids = f"{2**63 - 86_400_000_000} + timestampdiff(MICROSECOND, {midnight}, date)"
+    return raw.withColumn("write_order", F.expr(f"coalesce(quote_id, {after_all_ids})"))
 
 
 class RawLayer(DayTable):
@@ -76,12 +64,8 @@ class RawLayer(DayTable):
     sorted_across_files = True
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{ddl(RAW_TYPES)}, quote_id bigint", RAW_ORDER)
-
-    def import_quotes(self, raw_quotes: DataFrame) -> None:
-        """Lay a flat table of raw quotes out by day, keeping every row as it is."""
-        self.recover()
-        write_partitions(_stored_shape(fill_day_folder(raw_quotes)), self.path, ["dt"], RAW_ORDER)
+        super().__init__(spark, path, ddl(_STORED_TYPES), RAW_ORDER)
+        self._versions = f"{path}_versions"
 
     def read_input(self, input_path: str) -> DataFrame:
         """The rows of one file or folder, which must lie inside the layer."""
@@ -90,14 +74,48 @@ class RawLayer(DayTable):
             raise ValueError(f"the input {input_path} lies outside the raw layer {self.path}")
         return self._read([path] if storage.exists(self.spark, path) else [])
 
+    def import_quotes(self, raw_quotes: DataFrame) -> None:
+        """Lay a flat table of raw quotes out by day, keeping repeats and undated rows."""
+        self.recover()
+        rows = fill_day_folder(_conform(raw_quotes, "monotonically_increasing_id()"))
+        write_partitions(_stored_shape(rows), self.path, ["dt"], RAW_ORDER)
+
     def merge(self, bars: DataFrame, days: Collection[str]) -> None:
-        """Add bars of the given days, each replacing the day's rows of its ticker and timestamp."""
+        """Add bars of the given days, each replacing the day's rows of its ticker and timestamp.
+
+        A bar never replaces one that came from a later delivery.
+        """
 
         def upsert(stored: DataFrame) -> DataFrame:
-            return union_batches([stored.join(bars, ["dt", "ticker", "date"], "left_anti"), bars])
+            newer = _stored_shape(bars)
+            if "arrival_id" in bars.columns:
+                held = stored.selectExpr(*_BAR_KEY, "arrival_id AS _held").dropna()
+                compared = newer.join(held, _BAR_KEY, "left")
+                newer = compared.where("_held IS NULL OR _held <= arrival_id").drop("_held")
+            return union_batches([stored.join(newer, _BAR_KEY, "left_anti"), newer])
 
         self.rewrite_days(days, upsert)
 
+    @contextmanager
+    def replacement(self) -> Iterator["RawLayer"]:
+        """An empty layer beside this one, which takes its place if the block ends without error.
+
+        The old layer is kept, as ``before`` in a folder under ``PATH_versions``.
+        """
+        self.recover()
+        version = f"{self._versions}/{uuid4().hex}"
+        yield RawLayer(self.spark, f"{version}/after")
+        if storage.exists(self.spark, self.path):
+            storage.rename(self.spark, self.path, f"{version}/before")
+        storage.rename(self.spark, f"{version}/after", self.path)
+
+    def recover(self) -> None:
+        """Also complete a ``replacement`` that was stopped between its two renames."""
+        for name in storage.list_names(self.spark, self._versions):
+            if storage.list_names(self.spark, f"{self._versions}/{name}") == ["after", "before"]:
+                storage.rename(self.spark, f"{self._versions}/{name}/after", self.path)
+        super().recover()
+
     def _write(self, rows: DataFrame, append: bool = False) -> None:
         super()._write(_stored_shape(rows), append)
 
@@ -106,7 +124,7 @@ class RawLayer(DayTable):
             scans = [*self._own_files(folders), *self._day_files(folders)] if folders else []
         if not scans:
             return empty_table(self.spark, self.schema)
-        return union_batches([_conform(scan) for scan in scans])
+        return union_batches([_conform(scan, _FILE_POSITION) for scan in scans])
 
     def _reader(self, file_names: str) -> DataFrameReader:
         return self.spark.read.options(basePath=self.path, pathGlobFilter=file_names)
@@ -121,7 +139,7 @@ class RawLayer(DayTable):
 
     def _day_files(self, folders: Sequence[str]) -> list[DataFrame]:
         found = self._reader(DAY_FILE_NAME).schema(self.schema).parquet(*folders).inputFiles()
-        files = [storage.path_of(uri) for uri in found]
+        files = [unquote(uri) for uri in found]
         by_schema = defaultdict(list)
         with ThreadPoolExecutor() as pool:
             for file, schema in zip(files, pool.map(self._schema_of, files)):
@@ -133,3 +151,27 @@ class RawLayer(DayTable):
             return self.spark.read.parquet(file).schema
         except (PySparkException, Py4JJavaError) as error:
             raise SchemaError(f"cannot read {file}; it may need the timestamp repair") from error
+
+
+def _conform(rows: DataFrame, default_id: str) -> DataFrame:
+    """Give quotes the raw layer's names and types. Fails if essential columns lack or collide."""
+    names = refined_names(rows.columns)
+    if "quote_id" not in names:
+        rows, names = rows.selectExpr("*", default_id), [*names, "quote_id"]
+    renames = dict(_RAW_NAMES)
+    if "trade_date" in names:
+        renames.update(trade_date="date", date="vendor_date")
+    named = rows.toDF(*(renames.get(name, name) for name in names))
+    derived = {"dt": day_label("date"), **date_parts("date")}
+    dated = named.withColumn("date", wall_clock(named, "date")).withColumns(
+        {name: value for name, value in derived.items() if name not in names}
+    )
+    return with_types(cast_measures(dated), _STORED_TYPES)
+
+
+def _stored_shape(bars: DataFrame) -> DataFrame:
+    """Fix the order of the columns and their types, so that all written days can be read as one."""
+    if "dt" not in bars.columns:
+        raise SchemaError("missing columns: dt")
+    other_fields = sorted(bars.columns - _STORED_TYPES.keys())
+    return order_columns(with_types(bars, _STORED_TYPES), [*RAW_TYPES, *other_fields, *RAW_ID_TYPES])

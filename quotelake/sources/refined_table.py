@@ -76,7 +76,7 @@ def _check_same_table(spark: SparkSession, lake: Lake, location: str) -> None:
     locations = [row.data_type for row in details if row.col_name == "Location"]
     columns = spark.catalog.listColumns(lake.table_name)
     partitions = [column.name for column in columns if column.isPartition]
-    same_files = [storage.qualified(spark, storage.path_of(uri)) for uri in locations] == [location]
+    same_files = [storage.qualified(spark, path) for path in locations] == [location]
     if not same_files or partitions != lake.refined_partitions:
         raise QuoteLakeError(
             f"{lake.table_name} already exists over other files or with other partitions"

@@ -1,7 +1,5 @@
 """Folder operations on any file system that Spark itself can read."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import SparkSession
 
 from quotelake.errors import QuoteLakeError
@@ -18,17 +16,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString().rstrip("/")
 
 
-def path_of(uri: str) -> str:
-    """Turn a URI as Spark reports it, with escapes, into the path that Spark accepts."""
-    return unquote(uri)
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     files, location = _locate(spark, path)
     return files.exists(location)
 
 
+def has_entries(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists and holds anything."""
+    files, location = _locate(spark, folder)
+    return files.exists(location) and files.listStatusIterator(location).hasNext()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     files, location = _locate(spark, folder)

@@ -10,6 +10,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{tables_dir}/{name}.parquet")
 
 
+def read_as_stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read an input table with the columns that it really has, for jobs that check them."""
+    return spark.read.parquet(f"{tables_dir}/{name}.parquet")
+
+
 def stream_table(
     spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:

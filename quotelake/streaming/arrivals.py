@@ -110,8 +110,7 @@ def _logging_fold(
         table = open_table(batch.sparkSession, lake)
         seen = DayTable(table.spark, f"{table.path}_log", _RECORDS, ["notice_id"])
         records = materialize(accepted_records(batch).withColumn("dt", day), "records")
-        days = days_of(records)
-        seen.append_new(records, days, ["notice_id", "record_index"])
-        table.replace_days(summarize(seen.read(days)))
+        logged = seen.append_new(records, days_of(records), ["notice_id", "record_index"])
+        table.replace_days(summarize(logged))
 
     return fold

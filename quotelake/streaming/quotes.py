@@ -12,10 +12,11 @@ from quotelake.operators.frames import union_batches
 from quotelake.operators.indicators import DEFAULT_LOOKBACK_DAYS, check_lookback
 from quotelake.operators.normalize import normalize_quotes
 from quotelake.operators.tickers import join_members, list_members
-from quotelake.schemas import AGGREGATES, DATE_PARTS, RAW_TYPES, ddl
+from quotelake.schemas import AGGREGATES, DATE_PARTS, ddl
 from quotelake.sources.day_table import DayTable, bar_days, days_of
 from quotelake.sources.indicator_table import IndicatorTable, daily_closes
 from quotelake.sources.lake import Lake
+from quotelake.sources.raw_layer import RawLayer
 from quotelake.sources.scratch import materialize
 from quotelake.streaming.batches import quarantine_batch, start_batches
 
@@ -27,12 +28,6 @@ _AGGREGATE_KEY = ["dt", *DATE_PARTS, "ticker"]
 _ALERT_KEY = ["list_id", "ticker", "trade_date", "direction"]
 
 
-def live_bars_table(spark: SparkSession, lake: Lake) -> DayTable:
-    """The raw layer as a stream keeps it: each bar with the ``arrival_id`` that it came from."""
-    schema = f"{ddl(RAW_TYPES)}, arrival_id bigint"
-    return DayTable(spark, lake.raw, schema, ["ticker", "date"])
-
-
 def upsert_raw(deliveries: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Keep the last arrival of every bar in the raw layer, in whatever order they are read.
 
@@ -41,9 +36,7 @@ def upsert_raw(deliveries: DataFrame, lake: Lake, interval: str | None = None) -
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         quarantine_batch(batch.where(f"NOT ({HAS_KEY})"), lake, "deliveries", batch_id)
-        live_bars_table(batch.sparkSession, lake).rewrite_days(
-            bar_days(batch), lambda stored: final_bars(union_batches([stored, batch]))
-        )
+        RawLayer(batch.sparkSession, lake.raw).merge(final_bars(batch), bar_days(batch))
 
     return start_batches(deliveries, fold, lake, "upsert_raw", interval)
 
