@@ -16,12 +16,8 @@ from quotelake.analytics.bars import daily_returns
 from quotelake.analytics.series import collect_series, to_matrix
 from quotelake.operators.components import connected_components
 from quotelake.operators.skew import salted_join
-from quotelake.operators.tickers import (
-    distinct_tickers,
-    join_members,
-    list_members,
-    restrict_to_tickers,
-)
+from quotelake.operators.tickers import distinct_tickers, join_members, list_members
+from quotelake.runtime.session import shuffle_tasks
 
 BLOCK_SIZE = 500
 MIN_COMMON_DAYS = 60
@@ -82,13 +78,14 @@ def correlation_clusters(
         labels = _smallest_connected(tile.num_rows, first[linked], second[linked])
         return pa.table({"ticker": tile["ticker"], "linked": tile["ticker"].take(labels)})
 
-    edges = _map_tiles(ticker_lists, bars, min_days, block_size, links, "ticker string, linked string")
+    schema = "ticker string, linked string"
+    edges = _map_tiles(ticker_lists, bars, min_days, block_size, links, schema)
     joined = connected_components(edges).toDF("ticker", "cluster_name")
     sizes = joined.groupBy("cluster_name").agg(F.expr("count(*) + 1 AS cluster_size"))
     clustered = salted_join(joined, sizes, ["cluster_name"], ["ticker"]).unionByName(
         sizes.withColumn("ticker", F.col("cluster_name"))
     )
-    tickers = restrict_to_tickers(distinct_tickers(list_members(ticker_lists)), distinct_tickers(bars))
+    tickers = distinct_tickers(list_members(ticker_lists)).join(distinct_tickers(bars), "ticker")
     return tickers.join(clustered, "ticker", "left").selectExpr(
         "ticker",
         "coalesce(cluster_name, ticker) AS cluster_name",
@@ -114,14 +111,13 @@ def _map_tiles(
     )
     series = collect_series(daily_returns(bars), "return_pct").where(F.size("days") >= min_days)
     tile = ["list_id", "low", "high"]
-    tasks = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         join_members(placed, series)
         .selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .drop("blocks", "partner")
         # A fixed number of tasks: tiles are far more work than their size in bytes suggests.
-        .repartition(tasks, *tile)
+        .repartition(shuffle_tasks(bars.sparkSession), *tile)
         .groupBy(*tile)
         .applyInArrow(lambda rows: handle(rows.sort_by("ticker")), schema)
     )

@@ -21,7 +21,8 @@ def top_movers_by_day(bars: DataFrame, count: int = 10) -> DataFrame:
         .withColumn("side", F.expr("if(return_pct > 0, 'gainer', 'loser')"))
         .withColumn("place", F.row_number().over(by_move))
         .where(F.col("place") <= count)
-        .selectExpr("trade_date", "side", "place", "ticker", "close", "return_pct AS daily_return_pct")
+        .withColumnRenamed("return_pct", "daily_return_pct")
+        .select("trade_date", "side", "place", "ticker", "close", "daily_return_pct")
     )
 
 

@@ -47,7 +47,7 @@ def flatten(series: Batch, column: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def to_matrix(series: Batch, calendar: np.ndarray | None = None, absent: float = 0.0) -> np.ndarray:
-    """One row per series and one column per day of the sorted ``calendar``, by default their own."""
+    """A row per series and a column per day of the sorted ``calendar``, by default their own."""
     days, owners = flatten(series, "days")
     if calendar is None:
         calendar = np.unique(days)

@@ -59,7 +59,8 @@ def _per_bar(bars: DataFrame, smooth: Smoother, names: Sequence[str]) -> DataFra
             columns = smooth(pd.Series(closes), pd.Series(owners))
             rows = columns[0].index.to_numpy(np.int64)
             keys = [batch["ticker"].take(owners[rows]), batch["days"].flatten().take(rows)]
-            yield pa.record_batch([*keys, *map(pa.array, columns)], ["ticker", "trade_date", *names])
+            arrays = [*keys, *map(pa.array, columns)]
+            yield pa.record_batch(arrays, ["ticker", "trade_date", *names])
 
     schema = ", ".join(["ticker string, trade_date date", *(f"{name} double" for name in names)])
     return collect_series(bars, "close").mapInArrow(run, schema)

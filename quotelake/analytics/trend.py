@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.analytics.bars import daily_returns, in_time, with_returns
+from quotelake.days import SESSIONS_PER_YEAR
 from quotelake.functions.numbers import percent_change
 from quotelake.operators.indicators import daily_indicators
-from quotelake.operators.tickers import SESSIONS_PER_YEAR
 
 # A close this near its average, relatively, is on neither side: the difference is float noise.
 _SIDE_TOLERANCE = 1e-9
@@ -124,7 +124,8 @@ def volume_spikes(bars: DataFrame, sessions: int = 20, factor: float = 3) -> Dat
         .withColumn("before", before)
         .withColumn("median_volume", F.expr(f"if(size(before) = {sessions}, {median}, NULL)"))
         .where(f"median_volume > 0 AND volume >= {factor} * median_volume")
-        .selectExpr("ticker", "trade_date", "volume", "median_volume", "volume / median_volume AS ratio")
+        .select("ticker", "trade_date", "volume", "median_volume")
+        .withColumn("ratio", F.expr("volume / median_volume"))
     )
 
 

@@ -12,13 +12,14 @@ from quotelake.functions.text import DAY_FILE_NAME, RAW_PREFIX, day_file_pattern
 from quotelake.operators.indicators import DEFAULT_LOOKBACK_DAYS
 from quotelake.plans import chains, ingest, maintenance, refine, repair, reports
 from quotelake.queries.catalog import all_queries
-from quotelake.session import build_session
-from quotelake.sources.lake import DEFAULT_DATABASE, DEFAULT_TABLE, Lake
+from quotelake.runtime.session import build_session
+from quotelake.schemas import DEFAULT_DATABASE, DEFAULT_TABLE
+from quotelake.sources.lake import Lake
 from quotelake.sources.object_store import ObjectStore
 from quotelake.sources.raw_layer import RawLayer
 from quotelake.sources.refined_table import register_refined_table
 from quotelake.sources.tables import read_as_stored, read_table, stream_table
-from quotelake.streaming.arrivals import refine_on_arrival
+from quotelake.streaming import arrivals, board, quotes
 
 Command = Callable[[SparkSession, argparse.Namespace], object]
 
@@ -29,6 +30,15 @@ _DAILY_REPORTS = {
     "movers": reports.top_movers,
 }
 _TABLE_REPORTS = {"preview": reports.preview, "contents": reports.table_contents}
+_STREAMS = {
+    "raw": ("vendor_bars", quotes.upsert_raw),
+    "board": ("vendor_bars", board.keep_board),
+    "alerts": ("vendor_bars", quotes.alert_lists),
+    "indicators": ("raw_quotes", quotes.refine_quotes),
+    "aggregates": ("raw_quotes", quotes.aggregate_daily),
+    "arrival-counts": ("arrival_notices", arrivals.count_arrivals),
+    "bursts": ("arrival_notices", arrivals.group_bursts),
+}
 
 _OPTIONS = {
     "--tables": {"required": True, "help": "folder of the input tables"},
@@ -36,6 +46,7 @@ _OPTIONS = {
     "--database": {"default": DEFAULT_DATABASE, "help": "database of the refined table"},
     "--table": {"default": DEFAULT_TABLE, "help": "name of the refined table"},
     "--by-ticker": {"action": "store_true", "help": "give each ticker a folder in each day"},
+    "--max-misfiling-days": {"type": int, "help": "how far a row's folder is from its date"},
     "--lookback-days": {"type": int, "default": DEFAULT_LOOKBACK_DAYS, "help": "at least 7"},
     "--start": {**_DAY, "help": "first day"},
     "--end": {**_DAY, "help": "last day, inclusive"},
@@ -52,17 +63,18 @@ _OPTIONS = {
     "--backup-prefix": {"help": "copy each original to BACKUP_PREFIX/KEY first"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
+    "job": {"choices": list(_STREAMS)},
     "report": {"choices": [*_DAILY_REPORTS, *_TABLE_REPORTS]},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
 }
-_LAKE = ("--root", "--database", "--table", "--by-ticker")
+_LAKE = ("--root", "--database", "--table", "--by-ticker", "--max-misfiling-days")
 _REFINE = (*_LAKE, "--lookback-days")
 _RANGE = ("--start", "--end")
 _RESULT = ("--output", "--rows")
 
 
 def _lake(args: argparse.Namespace) -> Lake:
-    return Lake(args.root, args.database, args.table, args.by_ticker)
+    return Lake(args.root, args.database, args.table, args.by_ticker, args.max_misfiling_days)
 
 
 def _downloads(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
@@ -110,11 +122,19 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refine days as notices announce them."""
     notices = stream_table(spark, args.tables, "arrival_notices")
     pattern = day_file_pattern(file_name=args.file_name)
-    refine_on_arrival(
+    arrivals.refine_on_arrival(
         notices, _lake(args), args.bucket, args.lookback_days, pattern, interval=args.interval
     ).awaitTermination()
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep one of the lake's live tables current."""
+    source, start = _STREAMS[args.job]
+    lists = [read_table(spark, args.tables, "ticker_lists")] if args.job == "alerts" else []
+    rows = stream_table(spark, args.tables, source)
+    start(rows, *lists, Lake(args.root), interval=args.interval).awaitTermination()
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer a standard report from the refined table."""
     if args.report in _DAILY_REPORTS and not args.day:
@@ -167,6 +187,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "daily-close": (_daily_close, ("--tables", *_REFINE, *_RESULT)),
     "recover": (_recover, ("--tables", *_REFINE, *_RANGE)),
     "watch": (_watch, ("--tables", *_REFINE, "--bucket", "--file-name", "--interval")),
+    "stream": (_stream, ("job", "--tables", "--root", "--interval")),
     "report": (_report, ("report", *_LAKE, "--day", *_RESULT)),
     "correct": (_correct, ("--tables", "--root", *_RESULT)),
     "compact": (_compact, ("--root", *_RESULT)),

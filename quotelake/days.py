@@ -3,6 +3,8 @@
 from collections.abc import Iterable
 from datetime import date, timedelta
 
+SESSIONS_PER_YEAR = 252
+
 
 def check_bounds(first: date | None, last: date | None) -> None:
     """Reject a range that starts after it ends. Either bound may be open."""
@@ -10,6 +12,14 @@ def check_bounds(first: date | None, last: date | None) -> None:
         raise ValueError(f"the range starts on {first}, after its end on {last}")
 
 
+def is_day(label: str) -> bool:
+    """Whether a folder's name is a real day in the form yyyy-MM-dd."""
+    try:
+        return date.fromisoformat(label).isoformat() == label
+    except ValueError:
+        return False
+
+
 def day_labels(first: date, last: date) -> list[str]:
     """Every day from ``first`` to ``last`` inclusive, as yyyy-MM-dd."""
     ordinals = range(first.toordinal(), last.toordinal() + 1)

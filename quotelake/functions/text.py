@@ -54,7 +54,7 @@ def day_file_pattern(
 
 def day_in_key(key: ColumnOrName, pattern: str) -> Column:
     """The day, as text, of a key that matches a ``day_file_pattern``; null for other keys."""
-    return F.nullif(F.regexp_extract(key, pattern, 1), F.lit(""))
+    return F.get(F.regexp_extract_all(key, F.lit(pattern)), 0)
 
 
 def snake_case(name: str) -> str:

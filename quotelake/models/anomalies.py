@@ -5,11 +5,11 @@ bad prints themselves do not shift it. A ticker with few bars or flat prices lea
 of the whole market. A bar's score is its distance from normal, in spreads.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.analytics.bars import in_time
-from quotelake.sources.scratch import materialize
+from quotelake.runtime.scratch import materialize
 
 # Each trait's weight. A jump that lasts is usually a split or news, so it counts far less than a
 # spike, which is undone on the next bar.
@@ -59,6 +59,7 @@ def normal_profiles(traits: DataFrame) -> DataFrame:
         F.count("*").alias("bars"),
         *(F.expr(f"percentile({name}, array(0.5, 0.9)) AS {name}") for name in TRAITS),
     )
+    quantiles = materialize(quantiles, "quantiles")
     own = {name: f"({name}[1] - {name}[0]) / {_P90_DEVIATIONS}" for name in TRAITS}
     typical = ", ".join(f"approx_percentile({own[name]}, 0.5) AS {name}" for name in TRAITS)
     market = quantiles.selectExpr(f"struct({typical})").scalar()

@@ -15,7 +15,7 @@ from quotelake.analytics.series import (
     unit_rows,
 )
 from quotelake.errors import QuoteLakeError
-from quotelake.sources.scratch import materialize
+from quotelake.runtime.scratch import materialize
 
 # The most numbers that a pass sends to each task and gets back: 8 MB.
 MAX_BASIS_CELLS = 1 << 20

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.analytics.bars import MAX_RETURN_GAP_DAYS, in_time, with_returns
-from quotelake.sources.scratch import materialize
+from quotelake.runtime.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +50,7 @@ def _split(cases: DataFrame, cutoff: date, neutral_labels: list[float]) -> list[
     if training.isEmpty():
         log.warning("there is no case to learn from before %s", cutoff)
         blanks = [([0.0] * _FEATURES, label) for label in neutral_labels]
-        training = cases.sparkSession.createDataFrame(blanks, "features array<double>, label double")
+        training = cases.sparkSession.createDataFrame(blanks, ["features", "label"])
     parts = training, cases.where(F.col("trade_date") >= cutoff)
     return [part.withColumn("features", array_to_vector("features")) for part in parts]
 

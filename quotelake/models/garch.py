@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quotelake.analytics.series import flatten, return_vectors
+from quotelake.runtime.session import shuffle_tasks
 
 MIN_RETURNS = 100
 MAX_PERSISTENCE = 0.999
@@ -22,7 +23,7 @@ _TICKERS_AT_ONCE = 64
 
 
 def garch_volatility(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
-    """Fit ``alpha`` and ``beta`` by Gaussian likelihood and forecast the next session's volatility."""
+    """Fit ``alpha`` and ``beta`` by Gaussian likelihood and forecast the next volatility."""
 
     def fit_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -30,8 +31,8 @@ def garch_volatility(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFra
                 yield _fit(batch.slice(start, _TICKERS_AT_ONCE))
 
     # A fixed number of tasks: fitting is far more work than the size of the bars suggests.
-    tasks = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return return_vectors(bars.repartition(tasks, "ticker"), min_returns).mapInArrow(
+    by_ticker = bars.repartition(shuffle_tasks(bars.sparkSession), "ticker")
+    return return_vectors(by_ticker, min_returns).mapInArrow(
         fit_batches,
         "ticker string, observations bigint, alpha double, beta double, next_volatility_pct double",
     )

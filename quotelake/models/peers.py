@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quotelake.analytics.series import flatten, return_vectors, to_matrix, unit_rows
 from quotelake.operators.dedup import keep_last
 from quotelake.operators.skew import salted_join
-from quotelake.sources.scratch import materialize
+from quotelake.runtime.scratch import materialize
 
 TARGET_COSINE = 0.8
 MISS_RATE = 0.01
@@ -48,7 +48,7 @@ def nearest_peers(
 
 
 def _hashing_plan(tickers: int, bucket_size: int) -> tuple[int, int]:
-    """The planes per table that give buckets of the wanted size, and the tables that then suffice."""
+    """The planes per table that give buckets of the wanted size, and the tables needed."""
     if tickers <= bucket_size:
         return 0, 1
     planes = math.ceil(math.log2(tickers / bucket_size))

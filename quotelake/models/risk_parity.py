@@ -22,9 +22,9 @@ from quotelake.analytics.series import (
     unit_rows,
 )
 from quotelake.errors import QuoteLakeError
-from quotelake.operators.frames import union_batches
 from quotelake.operators.tickers import join_members, list_members
-from quotelake.sources.scratch import materialize
+from quotelake.operators.union import union_batches
+from quotelake.runtime.scratch import materialize
 
 SHRINKAGE = 0.9
 

@@ -5,12 +5,14 @@ repeatable and at least as tight as those groups, which a random start cannot pr
 iteration is one aggregate that returns a row per segment.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.analytics.bars import daily_returns
 from quotelake.analytics.series import MIN_RETURNS, RETURN_LIMIT_PCT
-from quotelake.sources.scratch import materialize
+from quotelake.runtime.scratch import materialize
+from quotelake.runtime.tasks import arrow_schema
 
 FEATURES = ("movement", "liquidity")
 
@@ -18,6 +20,8 @@ FEATURES = ("movement", "liquidity")
 _SETTLED_SHARE = 0.02
 _MAX_ITERATIONS = 100
 
+_MODEL = "segment int, centre array<double>, mean array<double>, scale array<double>"
+
 Point = tuple[float, float]
 
 
@@ -62,7 +66,11 @@ def fit_segments(profiles: DataFrame, segments: int) -> DataFrame:
         F.percentile_approx("liquidity", shares),
     ).first()
     centres = _settle(profiles, count, scale, cuts) if count else []
-    return _model_table(profiles.sparkSession, centres, mean, scale)
+    rows = [
+        {"segment": segment, "centre": centre, "mean": mean, "scale": scale}
+        for segment, centre in enumerate(centres)
+    ]
+    return profiles.sparkSession.createDataFrame(pa.Table.from_pylist(rows, arrow_schema(_MODEL)))
 
 
 def _settle(profiles: DataFrame, count: int, scale: Point, cuts: list[float]) -> list[Point]:
@@ -107,9 +115,3 @@ def _distances(centres: list[Point], scale: Point) -> Column:
 def _nearest(centres: list[Point], scale: Point) -> Column:
     distances = _distances(centres, scale)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _model_table(spark: SparkSession, centres: list[Point], mean: Point, scale: Point) -> DataFrame:
-    rows = [(segment, centre, mean, scale) for segment, centre in enumerate(centres)]
-    schema = "segment int, centre array<double>, mean array<double>, scale array<double>"
-    return spark.createDataFrame(rows, schema)

@@ -4,11 +4,11 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The n
 never grows, and a chain of n nodes needs a number of passes logarithmic in n.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from quotelake.operators.skew import salted_join
-from quotelake.sources.scratch import materialize
+from quotelake.operators.skew import max_group_rows, salted_join
+from quotelake.runtime.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,32 +18,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     pairs = edges.toDF("a", "b").where("a <> b")
     links = pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
-    links = materialize(links, "links")
-    while not _is_forest_of_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
-    return links
+    while True:
+        links = materialize(links, "links")
+        tangled, busiest = _degrees(links)
+        if not tangled:
+            return links
+        salted = busiest > max_group_rows(edges.sparkSession)
+        links = _small_star(_large_star(links, salted), salted)
 
 
-def _is_forest_of_stars(links: DataFrame) -> bool:
-    """Whether every node that points to a root has no other link."""
-    ends = links.selectExpr("stack(2, node, 1, root, 0) AS (node, pointing)")
-    degrees = ends.groupBy("node").agg(F.expr("sum(pointing) > 0 AND count(*) > 1 AS tangled"))
-    return degrees.where("tangled").isEmpty()
+def _degrees(links: DataFrame) -> Row:
+    """Whether a node that points to a root has other links too, and the most links of any node."""
+    ends = links.selectExpr("stack(2, node, true, root, false) AS (node, pointing)")
+    nodes = ends.groupBy("node").agg(F.expr("any(pointing) AS pointing"), F.expr("count(*) AS n"))
+    return nodes.selectExpr("any(pointing AND n > 1)", "max(n)").first()
 
 
-def _lowest_roots(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+def _with_lowest(links: DataFrame, end: str, salted: bool) -> DataFrame:
+    """Add the ``lowest`` root that the node at one ``end`` of each link points to, if any."""
+    lowest = links.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("lowest"))
+    if salted:
+        return salted_join(links, lowest, [end], ["node", "root"], "left")
+    return links.join(lowest, end, "left")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, salted: bool) -> DataFrame:
     """Point every node past its root, to the lowest node that the root itself points to."""
-    parents = _lowest_roots(links).withColumnRenamed("node", "root")
-    # The root of a giant component is on most links, so this join is salted.
-    joined = salted_join(links, parents, ["root"], ["node"], "left")
-    return joined.selectExpr("node", "coalesce(lowest, root) AS root")
+    return _with_lowest(links, "root", salted).selectExpr("node", "coalesce(lowest, root) AS root")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, salted: bool) -> DataFrame:
     """Point every node, and all of its other roots, to the lowest of its roots."""
-    joined = links.join(_lowest_roots(links), "node")
+    joined = _with_lowest(links, "node", salted)
     return joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()

@@ -17,13 +17,13 @@ def keep_last(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     Being an aggregate rather than a window, it drops repeats before the shuffle, however many a
     key has. The winner is kept whole, nulls included.
     """
-    rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    winners = [
-        F.expr(f"max_by({quoted(name)}, {rank}) AS {quoted(name)}")
-        for name in rows.columns
-        if name not in keys
-    ]
-    return rows.groupBy(*keys).agg(*winners)
+    others = [quoted(name) for name in rows.columns if name not in keys]
+    if len(order) == 1:
+        # Column by column, numbers fit Spark's hash aggregate and unused ones are pruned.
+        winners = (F.expr(f"max_by({name}, {order[0]}) AS {name}") for name in others)
+        return rows.groupBy(*keys).agg(*winners)
+    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_winner")
+    return rows.groupBy(*keys).agg(winner).select(*keys, "_winner.*")
 
 
 def last_per_bar(rows: DataFrame, order: str) -> DataFrame:

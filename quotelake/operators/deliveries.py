@@ -72,8 +72,8 @@ def run_summaries(deliveries: DataFrame) -> DataFrame:
 def revision_history(deliveries: DataFrame) -> DataFrame:
     """The versions of every revised bar, each with the span of arrivals during which it held."""
     order = ["arrival_id"]
-    distinct = cast_measures(deliveries.where(HAS_KEY)).select(*_BAR, *order, *_VERSIONED).distinct()
-    rows = distinct.select(*_BAR, *order, F.struct(*_VERSIONED).alias("bar"))
+    keyed = cast_measures(deliveries.where(HAS_KEY)).select(*_BAR, *order, *_VERSIONED)
+    rows = keyed.distinct().select(*_BAR, *order, F.struct(*_VERSIONED).alias("bar"))
     lagged = with_lags(slice_crowded(rows, _BAR, order), _BAR, order, ["bar"], 1)
     flagged = lagged.withColumn("opens", F.expr("NOT bar <=> bar_1"))
     numbered = with_running_totals(flagged, _BAR, order, {"version": F.expr("int(opens)")})

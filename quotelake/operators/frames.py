@@ -5,18 +5,18 @@ field and belongs to the first requested ticker.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotelake.errors import NoDataError
 from quotelake.functions import quoted
 from quotelake.functions.numbers import finite
 from quotelake.functions.text import snake_case
 from quotelake.operators.normalize import cast_measures, wall_clock
 from quotelake.operators.skew import salted_join
+from quotelake.operators.union import union_batches
+from quotelake.runtime.scratch import materialize
 from quotelake.schemas import RAW_COLUMNS, RAW_ID_TYPES, REFINED_COLUMNS, VENDOR_FIELDS
 
 # The line's cells as (ticker, field, amount), last first: of repeated cells the last one holds.
@@ -63,18 +63,6 @@ def frame_lines(wide: DataFrame, tickers: Sequence[str], date_column: str = "Dat
     )
 
 
-def union_batches(batches: Sequence[DataFrame], index_column: str | None = None) -> DataFrame:
-    """Stack tables by column name, with nulls for columns that some lack.
-
-    ``index_column`` numbers the tables in the order given, so that the last can be made to win.
-    """
-    if not batches:
-        raise NoDataError("there is no batch to combine")
-    if index_column:
-        batches = [rows.withColumn(index_column, F.lit(at)) for at, rows in enumerate(batches)]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
-
-
 def wide_to_long(lines: DataFrame) -> DataFrame:
     """Reshape lines into one bar per line and ticker that owns a cell, without a shuffle.
 
@@ -144,7 +132,7 @@ def download_gaps(lines: DataFrame) -> DataFrame:
         F.min("target_date").alias("target_date"),
         F.expr("max(size(cells)) = 0 AS empty"),
     )
-    return salted_join(gaps, batches, ["batch_id"], ["ticker"]).selectExpr(
+    return salted_join(materialize(gaps, "gaps"), batches, ["batch_id"], ["ticker"]).selectExpr(
         "batch_id",
         "ticker",
         "CASE WHEN empty THEN 'empty_batch' WHEN named THEN 'no_values' ELSE 'missing_ticker' END"

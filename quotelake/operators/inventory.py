@@ -1,4 +1,4 @@
-"""Stored objects by bucket and key: which day files exist, which are missing, which were announced."""
+"""Stored objects by bucket and key: which day files exist, are missing or were announced."""
 
 from datetime import date
 
@@ -9,9 +9,13 @@ from quotelake.days import check_bounds
 from quotelake.functions.dates import days_between, parse_day
 from quotelake.functions.text import RAW_PREFIX, day_file_pattern, day_in_key
 from quotelake.operators.notices import accepted_records
+from quotelake.operators.skew import slice_crowded, with_running_totals
 
 FILE_KEY = ["bucket", "object_key"]
 
+# Up to this limit, Spark keeps only each task's first rows of a group before it shuffles them.
+_PRE_SHUFFLE_LIMIT = 1000
+
 
 def day_files(objects: DataFrame, prefix: str = RAW_PREFIX, nested: bool = False) -> DataFrame:
     """The objects that are keyed like a day's quotes.
@@ -29,7 +33,10 @@ def day_files(objects: DataFrame, prefix: str = RAW_PREFIX, nested: bool = False
 
 
 def select_files(
-    files: DataFrame, first_day: date | None = None, last_day: date | None = None, max_files: int = 0
+    files: DataFrame,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    max_files: int = 0,
 ) -> DataFrame:
     """Keep day files within the inclusive bounds, then each bucket's first ``max_files`` by key.
 
@@ -43,9 +50,13 @@ def select_files(
         files = files.where(day.isNull() | (day <= last_day))
     if max_files <= 0:
         return files
-    # Spark applies such a limit within each task before the shuffle, so a large bucket is harmless.
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("object_key"))
-    return files.withColumn("place", place).where(F.col("place") <= max_files).drop("place")
+    if max_files <= _PRE_SHUFFLE_LIMIT:
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy("object_key"))
+        numbered = files.withColumn("place", place)
+    else:
+        sliced = slice_crowded(files, ["bucket"], ["object_key"])
+        numbered = with_running_totals(sliced, ["bucket"], ["object_key"], {"place": F.lit(1)})
+    return numbered.where(F.col("place") <= max_files).select(*files.columns)
 
 
 def missing_days(objects: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.text import day_file_pattern, day_in_key, url_decode
 from quotelake.operators.indicators import DEFAULT_LOOKBACK_DAYS
-from quotelake.sources.lake import DEFAULT_DATABASE, DEFAULT_TABLE
+from quotelake.runtime.tasks import spread
+from quotelake.schemas import DEFAULT_DATABASE, DEFAULT_TABLE
 
 STARTED = "started"
 SKIPPED = "skipped"
@@ -34,8 +35,27 @@ def _parsed(payload: str) -> Column:
     return F.from_json(envelope, schema, options)
 
 
-def _text(member: str) -> str:
-    return f"if(schema_of_variant({member}) = 'STRING', CAST({member} AS string), NULL)"
+def _text(member: str) -> Column:
+    return F.expr(f"if(schema_of_variant({member}) = 'STRING', CAST({member} AS string), NULL)")
+
+
+def _add_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns through a generator, so that later filters do not compute them again."""
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
+def _records(notices: DataFrame) -> DataFrame:
+    """One row per element of ``Records``, and one with index -1 per unreadable payload."""
+    unreadable = "parsed.notice IS NULL OR parsed.complete IS NULL OR parsed.corrupt IS NOT NULL"
+    elements = "if(unreadable, array(CAST(NULL AS variant)), parsed.notice.Records)"
+    return (
+        _add_once(notices, parsed=_parsed("payload"))
+        .withColumn("unreadable", F.expr(unreadable))
+        .withColumn("payload", F.expr("if(unreadable, payload, NULL)"))
+        .selectExpr("*", f"posexplode({elements}) AS (position, record)")
+        .withColumn("record_index", F.expr("if(unreadable, -1, position)"))
+    )
 
 
 def classify_records(notices: DataFrame, key_pattern: str = TARGET_KEY) -> DataFrame:
@@ -45,49 +65,29 @@ def classify_records(notices: DataFrame, key_pattern: str = TARGET_KEY) -> DataF
     keep their ``error`` and the offending text in ``record``. Started rows get the ``dt`` that
     their key announces. Copied notices are not removed.
     """
-    records = (
-        notices.select("*", F.inline(F.array(_parsed("payload"))))
-        .withColumn("unreadable", F.expr("notice IS NULL OR complete IS NULL OR corrupt IS NOT NULL"))
-        .selectExpr(
-            "notice_id",
-            "received_at",
-            "unreadable",
-            "if(unreadable, payload, NULL) AS payload",
-            "posexplode(if(unreadable, array(CAST(NULL AS variant)), notice.Records))"
-            " AS (position, record)",
-        )
-        .withColumn("event", F.try_variant_get("record", "$", RECORD_SCHEMA))
-        .withColumns(
-            {
-                "from_store": F.expr(f"event.eventSource <=> '{EVENT_SOURCE}'"),
-                "bucket": F.expr(_text("event.s3.bucket.name")),
-                "object_key": url_decode(F.expr(_text("event.s3.object.key"))),
-            }
-        )
-        .withColumns(
-            {
-                "dt": day_in_key("object_key", key_pattern),
-                "located": F.expr("from_store AND bucket IS NOT NULL AND object_key IS NOT NULL"),
-            }
-        )
-    )
-    judged = records.withColumn(
-        "error",
-        F.expr("""
-            CASE
-                WHEN unreadable THEN 'the payload is not a notification'
-                WHEN event IS NULL THEN 'the record is not an object'
-                WHEN from_store AND NOT located THEN 'the record lacks a bucket name or a key'
-            END
-        """),
+    events = _add_once(_records(notices), event=F.try_variant_get("record", "$", RECORD_SCHEMA))
+    named = _add_once(
+        events,
+        from_store=F.expr(f"event.eventSource <=> '{EVENT_SOURCE}'"),
+        bucket=_text("event.s3.bucket.name"),
+        object_key=url_decode(_text("event.s3.object.key")),
     )
+    located = "from_store AND bucket IS NOT NULL AND object_key IS NOT NULL"
+    error = f"""
+        CASE
+            WHEN unreadable THEN 'the payload is not a notification'
+            WHEN event IS NULL THEN 'the record is not an object'
+            WHEN from_store AND NOT ({located}) THEN 'the record lacks a bucket name or a key'
+        END
+    """
+    judged = _add_once(named, dt=day_in_key("object_key", key_pattern), error=F.expr(error))
     return judged.selectExpr(
         "notice_id",
         "received_at",
-        "if(unreadable, -1, position) AS record_index",
+        "record_index",
         f"""CASE
             WHEN error IS NOT NULL THEN '{FAILED}'
-            WHEN located AND dt IS NOT NULL THEN '{STARTED}'
+            WHEN from_store AND dt IS NOT NULL THEN '{STARTED}'
             ELSE '{SKIPPED}'
         END AS outcome""",
         """CASE
@@ -95,7 +95,7 @@ def classify_records(notices: DataFrame, key_pattern: str = TARGET_KEY) -> DataF
             WHEN NOT from_store THEN 'not_s3'
             WHEN dt IS NULL THEN 'key_not_target'
         END AS reason""",
-        *(f"if(located, {name}, NULL) AS {name}" for name in ("bucket", "object_key", "dt")),
+        *(f"if({located}, {name}, NULL) AS {name}" for name in ("bucket", "object_key", "dt")),
         "error",
         "if(error IS NULL, NULL, coalesce(payload, to_json(record))) AS record",
     )
@@ -123,21 +123,22 @@ def route_arrivals(
         "catalog_table": table,
     }
     started = F.col("outcome") == STARTED
-    records = classify_records(notices, key_pattern).distinct()
+    records = classify_records(spread(notices), key_pattern).distinct()
     return records.withColumns({name: F.when(started, value) for name, value in arguments.items()})
 
 
 def accepted_records(notices: DataFrame) -> DataFrame:
     """The records that announce a day's raw file. Copied notices count once."""
-    started = classify_records(notices).where(F.col("outcome") == STARTED)
+    started = classify_records(spread(notices)).where(F.col("outcome") == STARTED)
     columns = ["notice_id", "record_index", "received_at", "bucket", "object_key", "dt"]
     return started.select(*columns).distinct()
 
 
 def _cell_start(minutes: int) -> Column:
-    """``received_at`` rounded down to whole ``minutes``, whatever the session's time zone."""
+    """``received_at`` truncated to whole ``minutes``, whatever the session's time zone."""
     micros = f"timestampdiff(MICROSECOND, {_EPOCH}, received_at)"
-    return F.expr(f"timestampadd(MICROSECOND, -pmod({micros}, {minutes * 60_000_000}), received_at)")
+    excess = f"pmod({micros}, {minutes * 60_000_000})"
+    return F.expr(f"timestampadd(MICROSECOND, -{excess}, received_at)")
 
 
 def hourly_triggers(records: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.numbers import finite
-from quotelake.operators.frames import union_batches
 from quotelake.operators.indicators import DEFAULT_LOOKBACK_DAYS
 from quotelake.operators.normalize import normalize_quotes
 from quotelake.schemas import MEASURES, UNDATED
@@ -23,9 +22,8 @@ FAULTS = {
     "bad_volume": "bar.volume < 0",
 }
 
-# Counts that a day needs to be above zero, and counts that it needs to be zero.
-_REQUIRED = ("dated_rows", "tickers", "lookback_rows", "day_rows")
-_FORBIDDEN = ("null_dates", "dt_mismatches", "repeated_keys")
+# The checks that count defects. All others count what a day needs, and pass above zero.
+_MUST_BE_ZERO = ("null_dates", "dt_mismatches", "repeated_keys")
 
 
 def with_faults(raw: DataFrame) -> DataFrame:
@@ -43,48 +41,39 @@ def validate_quotes(raw: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS)
 
     A missing ticker, date or close column is an error. A failed check is only a row.
     """
-    cells = (
-        normalize_quotes(raw)
-        .fillna({"dt": UNDATED})
-        .groupBy("dt", "ticker", "trade_date")
-        .agg(F.count("*").alias("n"))
-    )
+    quotes = normalize_quotes(raw).fillna({"dt": UNDATED})
+    cells = quotes.groupBy("dt", "ticker", "trade_date").agg(F.count("*").alias("n"))
     # One row per day folder, which is small enough to broadcast.
-    last_days = cells.groupBy("dt").agg(F.max("trade_date").alias("last_day"))
-    refined = f"ticker IS NOT NULL AND trade_date >= last_day - {lookback_days}"
-    by_ticker = (
-        cells.join(F.broadcast(last_days), "dt")
-        .groupBy("dt", "last_day", "ticker")
-        .agg(
-            F.expr("sum(n) FILTER (WHERE trade_date IS NOT NULL) AS dated_rows"),
-            F.expr("int(ticker IS NOT NULL) AS tickers"),
-            F.expr(f"sum(n) FILTER (WHERE {refined}) AS day_rows"),
-            F.expr("sum(n) FILTER (WHERE trade_date IS NULL) AS null_dates"),
-            F.expr("sum(n) FILTER (WHERE string(trade_date) <> dt) AS dt_mismatches"),
-            F.expr("count(trade_date) FILTER (WHERE n > 1 AND ticker IS NOT NULL) AS repeated_keys"),
-        )
-    )
-    checks = [*_REQUIRED, *_FORBIDDEN]
+    last_days = quotes.groupBy("dt").agg(F.max("trade_date").alias("last_day"))
+    timeline = _with_lookback(cells.join(F.broadcast(last_days), "dt"), lookback_days)
+    keyed = "ticker IS NOT NULL AND trade_date IS NOT NULL"
+    per_ticker = {
+        "dated_rows": "sum(n) FILTER (WHERE trade_date IS NOT NULL)",
+        "tickers": "int(ticker IS NOT NULL)",
+        "lookback_rows": f"max(lookback) FILTER (WHERE {keyed} AND trade_date = last_day)",
+        "day_rows": f"sum(n) FILTER (WHERE {keyed} AND trade_date >= last_day - {lookback_days})",
+        "null_dates": "sum(n) FILTER (WHERE trade_date IS NULL)",
+        "dt_mismatches": "sum(n) FILTER (WHERE string(trade_date) <> dt)",
+        "repeated_keys": f"count_if({keyed} AND n > 1)",
+    }
     return (
-        _with_lookback_rows(by_ticker, cells, lookback_days)
+        timeline.groupBy("dt", "ticker")
+        .agg(*(F.expr(f"{count} AS {name}") for name, count in per_ticker.items()))
         .groupBy("dt")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in checks))
-        .unpivot("dt", checks, "check_name", "observed")
-        .withColumn("passed", F.col("check_name").isin(*_REQUIRED) == (F.col("observed") > 0))
+        .agg(*(F.expr(f"zeroifnull(sum({name})) AS {name}") for name in per_ticker))
+        .unpivot("dt", list(per_ticker), "check_name", "observed")
+        .withColumn("passed", F.col("check_name").isin(*_MUST_BE_ZERO) == F.expr("observed = 0"))
     )
 
 
-def _with_lookback_rows(by_ticker: DataFrame, cells: DataFrame, lookback_days: int) -> DataFrame:
-    """Count each day's lookback by placing it among its ticker's cells, in place of a range join."""
-    timeline = union_batches(
-        [by_ticker.withColumnRenamed("last_day", "trade_date"), cells.drop("dt")]
-    )
-    lookback = (
-        Window.partitionBy("ticker")
-        .orderBy(F.unix_date("trade_date"))
-        .rangeBetween(-lookback_days, 0)
-    )
-    counted = F.expr("if(ticker IS NOT NULL AND trade_date IS NOT NULL, n, NULL)")
-    return timeline.withColumn("lookback_rows", F.sum(counted).over(lookback)).where(
-        "dt IS NOT NULL"
+def _with_lookback(cells: DataFrame, lookback_days: int) -> DataFrame:
+    """Count the ticker's rows in the lookback up to each cell, in place of a range join.
+
+    A cell that is not on its folder's last day adds an empty one there, to be counted from.
+    """
+    days = "array_distinct(array(trade_date, last_day))"
+    timeline = cells.selectExpr("*", f"posexplode({days}) AS (added, day)").selectExpr(
+        "dt", "ticker", "last_day", "day AS trade_date", "if(added = 0, n, 0) AS n"
     )
+    by_day = Window.partitionBy("ticker").orderBy(F.unix_date("trade_date"))
+    return timeline.withColumn("lookback", F.sum("n").over(by_day.rangeBetween(-lookback_days, 0)))

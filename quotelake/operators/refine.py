@@ -25,7 +25,7 @@ def processing_day(quotes: DataFrame) -> DataFrame:
 
 
 def describe_days(quotes: DataFrame, lookback_days: int) -> DataFrame:
-    """Each day folder's ``last_day``, and the ``problem``, if any, that leaves it without output."""
+    """Each day folder's ``last_day``, and its ``problem`` if it would give no rows."""
     return quotes.groupBy("dt").agg(
         F.max("trade_date").alias("last_day"),
         F.expr(f"""
@@ -40,7 +40,9 @@ def describe_days(quotes: DataFrame, lookback_days: int) -> DataFrame:
     )
 
 
-def filter_lookback(quotes: DataFrame, last_days: Collection[date], lookback_days: int) -> DataFrame:
+def filter_lookback(
+    quotes: DataFrame, last_days: Collection[date], lookback_days: int
+) -> DataFrame:
     """Keep the rows dated from ``lookback_days`` before any of ``last_days`` up to that day."""
     needed = days_around(map(date.isoformat, last_days), lookback_days, 0)
     if not needed:
@@ -74,7 +76,7 @@ def refine_quotes(
 
 
 def daily_aggregate(quotes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Summarize each ticker's closes and volumes per day folder and day. Null closes are rows too."""
+    """Summarize each ticker's closes and volumes per day folder and day. All rows are counted."""
     return quotes.groupBy(*scope, "dt", *DATE_PARTS, "ticker").agg(
         F.avg("closing_price").alias("avg_close"),
         F.sum("volume").alias("sum_volume"),

@@ -7,11 +7,12 @@ tasks: by a salt for joins, and by cutting their ordered rows into slices for wi
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions import ColumnOrName
-from quotelake.sources.scratch import materialize
+from quotelake.runtime.scratch import materialize
+from quotelake.runtime.session import shuffle_tasks
 
 MAX_GROUP_ROWS_SETTING = "spark.quotelake.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
@@ -23,17 +24,24 @@ MAX_CROWDED_KEYS = 10_000
 SLICE = "_slice"
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """The number of rows beyond which a key counts as crowded."""
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
 def crowded_keys(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> DataFrame | None:
     """The keys with too many rows for one task and the ``_parts`` each needs; None if none has.
 
     ``weight`` is the number of rows that each row will turn into.
     """
     spark = rows.sparkSession
-    limit = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    limit = max_group_rows(spark)
     parts = F.expr(f"int(least(count(*), ceil(count(*) * {weight} / {limit}))) AS _parts")
     crowded = rows.groupBy(*keys).agg(parts).where("_parts > 1")
-    heaviest = crowded.orderBy(F.desc("_parts")).limit(MAX_CROWDED_KEYS).collect()
-    return F.broadcast(spark.createDataFrame(heaviest, crowded.schema)) if heaviest else None
+    heaviest = crowded.orderBy(F.desc("_parts")).limit(MAX_CROWDED_KEYS).toArrow()
+    if not heaviest.num_rows:
+        return None
+    return F.broadcast(spark.createDataFrame(heaviest, crowded.schema))
 
 
 def salted_join(
@@ -44,18 +52,21 @@ def salted_join(
     how: str = "inner",
     weight: int = 1,
 ) -> DataFrame:
-    """Inner or left join in which ``many`` may be skewed and ``few`` has about ``weight`` rows a key.
+    """Join ``many``, which may be skewed, with ``few``, which has about ``weight`` rows a key.
 
     Rows of a crowded key are dealt out by their ``spread_by`` columns, and each share gets its own
-    copy of the matching rows of ``few``.
+    copy of the matching rows of ``few``. That suits inner, left, semi and anti joins.
     """
     keys = list(keys)
     crowded = crowded_keys(many, keys, weight)
     if crowded is None:
         return many.join(few, keys, how)
+    # Compared as a struct, a key with nulls matches too. It can be as crowded as any other.
+    lookup = crowded.select(F.struct(*keys).alias("_key"), "_parts")
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(crowded, keys, "left").withColumn("_salt", salt).drop("_parts")
+        marked = side.join(lookup, F.struct(*keys) == F.col("_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_parts")
 
     parts = F.coalesce("_parts", F.lit(1))
     dealt = with_salt(many, F.pmod(F.hash(*spread_by), parts))
@@ -68,8 +79,7 @@ def slice_all(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName
 
     The cuts come from a sample, so they are written down for all later steps to agree on.
     """
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(slices, *keys, *order)
+    ranged = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *keys, *order)
     return materialize(ranged.withColumn(SLICE, F.spark_partition_id()), "slices")
 
 

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.days import SESSIONS_PER_YEAR
 from quotelake.functions.numbers import finite
 from quotelake.functions.text import EXCHANGE_SUFFIX, clean_symbol, is_valid_symbol
 from quotelake.operators.dedup import latest_per_ticker
 from quotelake.operators.skew import salted_join, slice_all, with_running_totals
 
-SESSIONS_PER_YEAR = 252
-
 
 def universe(ticker_lists: DataFrame, suffix: str = EXCHANGE_SUFFIX) -> DataFrame:
     """The distinct valid symbols of all lists, each with the position of its first entry."""
@@ -44,8 +43,15 @@ def distinct_tickers(rows: DataFrame) -> DataFrame:
     return rows.select("ticker").dropna().distinct()
 
 
-def restrict_to_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Keep the rows whose ticker occurs in ``tickers``. A null ticker never does."""
+def restrict_to_tickers(
+    rows: DataFrame, tickers: DataFrame, row_id: str | None = None
+) -> DataFrame:
+    """Keep the rows whose ticker occurs in ``tickers``. A null ticker never does.
+
+    If repeats can make a ticker crowded, ``row_id`` names a column to deal its rows out by.
+    """
+    if row_id:
+        return salted_join(rows, tickers, ["ticker"], [row_id], "left_semi")
     return rows.join(tickers, "ticker", "left_semi")
 
 

@@ -15,10 +15,10 @@ from quotelake.operators.deliveries import final_bars
 from quotelake.operators.frames import download_gaps, expand_other_fields, wide_to_long
 from quotelake.operators.normalize import add_partition_columns
 from quotelake.operators.tickers import restrict_to_tickers, sanitize_tickers, universe
+from quotelake.runtime.scratch import materialize
 from quotelake.schemas import RAW_COLUMNS
 from quotelake.sources.lake import Lake
 from quotelake.sources.raw_layer import RawLayer
-from quotelake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 

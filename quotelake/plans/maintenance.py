@@ -9,16 +9,16 @@ from quotelake.errors import QuoteLakeError
 from quotelake.functions.dates import day_label
 from quotelake.operators.dedup import HAS_KEY, last_per_bar, last_per_day
 from quotelake.operators.deliveries import changed_bars, final_bars
-from quotelake.operators.frames import union_batches
 from quotelake.operators.indicators import DEFAULT_LOOKBACK_DAYS
 from quotelake.operators.normalize import add_partition_columns, fill_day_folder
 from quotelake.operators.quality import validate_quotes, with_faults
+from quotelake.operators.union import union_batches
+from quotelake.runtime.scratch import materialize
 from quotelake.sources.day_table import bar_days, days_of
 from quotelake.sources.indicator_table import IndicatorTable, daily_closes
 from quotelake.sources.lake import Lake
-from quotelake.sources.parquet import replace_table
+from quotelake.sources.parquet import save_partitions
 from quotelake.sources.raw_layer import RawLayer, with_write_order
-from quotelake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -35,12 +35,15 @@ def check_raw_layer(raw: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS)
 
 
 def quarantine_bad_bars(raw: DataFrame, lake: Lake) -> DataFrame:
-    """Split raw rows into ``screened/verdict=sound`` and ``verdict=faulty``; return the faulty.
+    """Split raw rows into ``verdict=sound`` and ``verdict=faulty``, and return the faulty.
 
-    One pass without a shuffle writes both, so every row lands in exactly one, unchanged.
+    One pass without a shuffle writes both to a new folder under ``screened``, so every row lands
+    in exactly one of them, unchanged.
     """
     judged = with_faults(raw).withColumn("verdict", F.expr("if(faults IS NULL, 'sound', 'faulty')"))
-    return replace_table(judged, lake.path("screened"), "verdict").where("verdict = 'faulty'")
+    path = lake.run_path("screened")
+    save_partitions(judged, path, ["verdict"])
+    return raw.sparkSession.read.schema(judged.schema).parquet(path).where("verdict = 'faulty'")
 
 
 def merge_vendor_corrections(deliveries: DataFrame, lake: Lake) -> DataFrame:
@@ -99,7 +102,7 @@ def compact_raw_layer(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def _compaction_ledger(before: DataFrame, kept: DataFrame, after: DataFrame) -> DataFrame:
-    """Count, per day, where the rows went. ``after`` is counted from the files that were written."""
+    """Count, per day, where the rows went. ``after`` is counted from the written files."""
     moves = kept.groupBy("dt", day_label("trade_date").alias("new_dt")).count()
     moved = "if(dt = new_dt, 0, count)"
     entries = [

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.days import check_bounds, day_labels
+from quotelake.days import check_bounds, day_labels, days_around, is_day
 from quotelake.errors import NoDataError
 from quotelake.operators.indicators import DEFAULT_LOOKBACK_DAYS, check_lookback
 from quotelake.operators.normalize import normalize_quotes
@@ -89,14 +89,16 @@ def refine_range(
 
 
 def refined_quotes(
-    raw: DataFrame, selected: Column | str = "true", lookback_days: int = DEFAULT_LOOKBACK_DAYS
+    raw: DataFrame, selected: Column | bool = True, lookback_days: int = DEFAULT_LOOKBACK_DAYS
 ) -> tuple[DataFrame, dict[str, str | None]]:
     """The quote rows of the ``selected`` day folders, and each folder's problem, if it has one."""
+    # Tested on the stored ``dt`` first, the selection prunes folders. A null one is filled later.
+    candidates = normalize_quotes(raw.where(F.isnull("dt") | selected))
+    # One row per day folder: the calendar bounds what is fetched here and broadcast below.
+    days = describe_days(candidates.where(F.isnotnull("dt") & selected), lookback_days).toArrow()
     quotes = normalize_quotes(with_write_order(raw)).select(
         "dt", "ticker", "trade_date", "write_order", *REFINED_MEASURES
     )
-    # One row per day folder: the calendar bounds what is fetched here and broadcast below.
-    days = describe_days(quotes.where("dt IS NOT NULL").where(selected), lookback_days).toArrow()
     ends = days.filter(days["problem"].is_null()).drop_columns("problem")
     history = filter_lookback(quotes, ends["last_day"].to_pylist(), lookback_days).join(
         F.broadcast(raw.sparkSession.createDataFrame(ends)), "dt", "left"
@@ -105,6 +107,15 @@ def refined_quotes(
     return refine_quotes(history, ["write_order"], lookback_days), problems
 
 
+def _history_folders(lake: Lake, days: Collection[str], lookback_days: int) -> list[str] | None:
+    """The day folders that can hold history for ``days``, or None if any folder can."""
+    if lake.max_misfiling_days is None or not days:
+        return None
+    # A folder's last day can be off by the limit, and so can the folder of each history row.
+    slack = 2 * lake.max_misfiling_days
+    return [*days, *days_around(filter(is_day, days), lookback_days + slack, slack)]
+
+
 def _refine(
     spark: SparkSession,
     lake: Lake,
@@ -115,7 +126,7 @@ def _refine(
 ) -> RefineReport:
     check_lookback(lookback_days)
     if raw is None:
-        raw = RawLayer(spark, lake.raw).read()
+        raw = RawLayer(spark, lake.raw).read(_history_folders(lake, expected, lookback_days))
     quotes, problems = refined_quotes(raw, selected, lookback_days)
     outcomes = sorted({**dict.fromkeys(expected, NO_ROWS), **problems}.items())
     days = [day for day, problem in outcomes if not problem]

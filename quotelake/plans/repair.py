@@ -15,18 +15,19 @@ from pyspark.sql import functions as F
 
 from quotelake.days import check_bounds
 from quotelake.functions.text import RAW_PREFIX
-from quotelake.operators.frames import union_batches
 from quotelake.operators.inventory import FILE_KEY, day_files, select_files
+from quotelake.operators.union import union_batches
+from quotelake.runtime.scratch import materialize
+from quotelake.runtime.tasks import map_files, spread
 from quotelake.sources.object_store import ObjectStore
-from quotelake.sources.scratch import materialize
 from quotelake.sources.stored_files import UNREADABLE, kind_of, read_file
-from quotelake.sources.tasks import map_files, spread
 
 log = logging.getLogger(__name__)
 
 CONVERTED = "converted"
 SKIPPED = "skipped_no_ns"
 FAILED = "failed"
+_STATUSES = (CONVERTED, SKIPPED, FAILED)
 
 _OUTCOMES = (
     "bucket string, object_key string, key_day date, status string, columns array<string>,"
@@ -94,7 +95,7 @@ def converted_objects(objects: DataFrame, selection: Selection = ALL_FILES) -> D
             yield {**outcome, "content": nanos_to_micros(file["content"])}
 
     schema = "bucket string, object_key string, columns array<string>, content binary"
-    return map_files(spread(selection.matched(objects)), convert, schema)
+    return map_files(selection.matched(spread(objects)), convert, schema)
 
 
 def audit_raw_files(objects: DataFrame, selection: Selection = ALL_FILES) -> RepairReport:
@@ -103,7 +104,7 @@ def audit_raw_files(objects: DataFrame, selection: Selection = ALL_FILES) -> Rep
     def audit(file: dict) -> Iterator[dict]:
         yield _inspect(file, lambda: file["content"])
 
-    files = spread(selection.matched(objects).select(*FILE_KEY, "key_day", "content"))
+    files = selection.matched(spread(objects)).select(*FILE_KEY, "key_day", "content")
     outcomes = materialize(map_files(files, audit, _OUTCOMES), "audit")
     return _report(objects, selection.scanned(objects), outcomes, "DRY-RUN")
 
@@ -137,7 +138,7 @@ def repair_raw_files(
 
     listed = materialize(store.list_objects(buckets, selection.prefix), "listing")
     # The audit is fixed before any file changes, so a task that is run twice reports the same.
-    outcomes = materialize(map_files(spread(selection.matched(listed)), audit, _OUTCOMES), "audit")
+    outcomes = materialize(map_files(selection.matched(spread(listed)), audit, _OUTCOMES), "audit")
     if apply:
         outcomes = materialize(map_files(spread(outcomes), repair, _OUTCOMES), "repair")
     return _report(buckets, selection.scanned(listed), outcomes, "APPLY" if apply else "DRY-RUN")
@@ -198,7 +199,7 @@ def _report(buckets: DataFrame, scanned: DataFrame, outcomes: DataFrame, mode: s
     counts = [
         F.count("key_dt").alias("scanned"),
         F.count("status").alias("matched"),
-        *(F.expr(f"count_if(status = '{name}') AS {name}") for name in (CONVERTED, SKIPPED, FAILED)),
+        *(F.expr(f"count_if(status = '{name}') AS {name}") for name in _STATUSES),
     ]
     files = union_batches(entries)
     totals = files.agg(*counts).first().asDict()

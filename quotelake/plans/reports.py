@@ -7,18 +7,26 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.runtime.scratch import materialize
 from quotelake.schemas import DAILY_AGG, QUOTES, REFINED_COLUMNS
 from quotelake.sources.lake import Lake
+from quotelake.sources.parquet import listing
 
 
 def _ask(spark: SparkSession, lake: Lake, statement: str, **values: object) -> DataFrame:
     return spark.sql(statement, {"table": lake.table_name, **values})
 
 
+def _ask_now(spark: SparkSession, lake: Lake, statement: str, **values: object) -> DataFrame:
+    """Answer at once, so that listing all folders of the table takes one task per core."""
+    with listing(spark):
+        return materialize(_ask(spark, lake, statement, **values), "report")
+
+
 def preview(spark: SparkSession, lake: Lake, rows: int = 20) -> DataFrame:
     """Any few rows with all columns, to see that the table can be read."""
     statement = f"SELECT {', '.join(REFINED_COLUMNS)} FROM IDENTIFIER(:table) LIMIT :rows"
-    return _ask(spark, lake, statement, rows=rows)
+    return _ask_now(spark, lake, statement, rows=rows)
 
 
 def quotes_for_day(spark: SparkSession, lake: Lake, day: date | str) -> DataFrame:
@@ -63,4 +71,4 @@ def table_contents(spark: SparkSession, lake: Lake) -> DataFrame:
         FROM IDENTIFIER(:table)
         GROUP BY dt, dataset
     """
-    return _ask(spark, lake, statement)
+    return _ask_now(spark, lake, statement)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from quotelake.operators.indicators import DEFAULT_LOOKBACK_DAYS, check_lookback
 from quotelake.operators.inventory import day_files
 from quotelake.operators.refine import refine_quotes, union_refined
+from quotelake.runtime.scratch import materialize
 from quotelake.sources.lake import Lake
-from quotelake.sources.parquet import replace_table
-from quotelake.sources.scratch import materialize
+from quotelake.sources.parquet import save_partitions
 from quotelake.sources.stored_files import decode_files, file_quotes, skipped_files
 
 
@@ -31,4 +31,6 @@ def refine_stored_files(
     quotes = scan_raw_history(objects, lake).withColumn("dt", F.col("key_dt"))
     order, scope = ["object_key", "row_index"], ["bucket"]
     refined = union_refined(refine_quotes(quotes, order, lookback_days, scope), scope)
-    return replace_table(refined, lake.path("refined_buckets"), "dataset")
+    path = lake.path("refined_buckets")
+    save_partitions(refined, path, ["dataset"])
+    return objects.sparkSession.read.schema(refined.schema).parquet(path)

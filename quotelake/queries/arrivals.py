@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.operators import inventory, notices
+from quotelake.operators import inventory
+from quotelake.plans import routing
 from quotelake.queries.files import DAY_FILE_KEY
 from quotelake.queries.refine import REFINED_TABLE
 from quotelake.schemas import INDICATORS
@@ -64,10 +65,8 @@ def _notice_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every notification record as started, skipped or failed, with the refine's arguments."""
-    routed = notices.route_arrivals(read_table(spark, tables_dir, "arrival_notices"))
-    failed = routed.where(routed.outcome == notices.FAILED)
-    scratch_lake(spark).quarantine("records", failed.select("notice_id", "record_index", "error", "record"))
-    return routed.drop("received_at", "dt", "error", "record")
+    arrived = read_table(spark, tables_dir, "arrival_notices")
+    return routing.plan_refine_runs(arrived, scratch_lake(spark))
 
 
 ROUTE_ARRIVALS_SQL = f"""
@@ -97,7 +96,8 @@ RECONCILE_ARRIVALS_SQL = f"""
            modified_at,
            CASE WHEN modified_at IS NULL THEN 'no_file' WHEN count(notice_id) = 0 THEN 'unannounced'
                 WHEN max(received_at) < modified_at THEN 'stale' ELSE 'ok' END AS status
-    FROM files FULL JOIN accepted USING (bucket, object_key) GROUP BY bucket, object_key, modified_at
+    FROM files FULL JOIN accepted USING (bucket, object_key)
+    GROUP BY bucket, object_key, modified_at
 """
 
 

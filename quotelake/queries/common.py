@@ -38,7 +38,8 @@ DAILY_RETURN = "(closing_price / nullif(prev_close, 0) - 1) * 100 AS daily_retur
 LISTS = r"""
     entries AS (
         SELECT pos, list_id, upper(regexp_replace(
-            replace(ticker, 'ß', 'SS'), '^[\s\pZ\x0b\x1c-\x1f\x85]+|[\s\pZ\x0b\x1c-\x1f\x85]+$', '', 'g'
+            replace(ticker, 'ß', 'SS'),
+            '^[\s\pZ\x0b\x1c-\x1f\x85]+|[\s\pZ\x0b\x1c-\x1f\x85]+$', '', 'g'
         )) AS ticker
         FROM ticker_lists
     ),

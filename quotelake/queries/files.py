@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from quotelake.operators import inventory
 from quotelake.operators.inventory import FILE_KEY
 from quotelake.plans import repair, small_lakes
+from quotelake.runtime.scratch import scratch_path
+from quotelake.runtime.storage import qualified
 from quotelake.schemas import DATE_PARTS, INDICATORS, REFINED_MEASURES
 from quotelake.sources import stored_files
 from quotelake.sources.lake import scratch_lake
 from quotelake.sources.object_store import ObjectStore
-from quotelake.sources.scratch import scratch_path
-from quotelake.sources.storage import qualified
 from quotelake.sources.tables import read_table
 
 TRIAL_REPAIR = repair.Selection(first_day=date(2026, 3, 1), last_day=date(2026, 3, 12), max_files=5)

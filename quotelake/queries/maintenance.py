@@ -110,8 +110,9 @@ def merge_vendor_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the vendor's last word into a layer of the raw bars; return it with each action."""
     lake = scratch_lake(spark)
     layer = RawLayer(spark, lake.raw)
-    layer.import_quotes(deliveries.final_bars(read_table(spark, tables_dir, "raw_quotes"), "quote_id"))
-    changes = maintenance.merge_vendor_corrections(read_table(spark, tables_dir, "vendor_bars"), lake)
+    raw, sent = (read_table(spark, tables_dir, name) for name in ("raw_quotes", "vendor_bars"))
+    layer.import_quotes(deliveries.final_bars(raw, "quote_id"))
+    changes = maintenance.merge_vendor_corrections(sent, lake)
     key = ["ticker", "date"]
     merged = layer.read().join(changes.select(*key, "action"), key, "left")
     return merged.select(*key, *MEASURES, "dt", "action").fillna({"action": "unchanged"})
@@ -150,8 +151,8 @@ REFRESH_STALE_INDICATORS_SQL = f"""
     ),
     closes AS (
         SELECT ticker, trade_date, if(arrival_id IS NULL, kept.close, sent.close) AS close,
-               quote_id IS NULL OR (arrival_id IS NOT NULL AND sent.close IS DISTINCT FROM kept.close)
-                   AS changed
+               quote_id IS NULL
+                   OR (arrival_id IS NOT NULL AND sent.close IS DISTINCT FROM kept.close) AS changed
         FROM last_quotes kept FULL JOIN sent USING (ticker, trade_date)
     ),
     {indicators_from("closes")}
@@ -220,7 +221,9 @@ MISSING_SESSION_GAPS_SQL = f"""
                lead(trade_date) OVER (PARTITION BY ticker ORDER BY trade_date) AS before
         FROM bars
     ),
-    offers AS (SELECT DISTINCT ticker, trade_date AS day, 1 AS offer FROM deliveries WHERE close > 0)
+    offers AS (
+        SELECT DISTINCT ticker, trade_date AS day, 1 AS offer FROM deliveries WHERE close > 0
+    )
     SELECT ticker, min(day) AS gap_start, max(day) AS gap_end, count(*) AS missing_sessions,
            count(offer) AS recoverable
     FROM spans JOIN sessions ON day > after AND day < before LEFT JOIN offers USING (ticker, day)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.analytics import correlations, lists, market, summaries
 from quotelake.queries.common import BARS, LISTS, read_bars
-from quotelake.sources.scratch import scratch_path
+from quotelake.runtime.scratch import scratch_path
 from quotelake.sources.tables import read_table
 
 _LIST_RETURNS = f"""
@@ -17,7 +17,7 @@ _LIST_RETURNS = f"""
 
 _PAIRS = f"""
     {LISTS}, {BARS},
-    listed AS (SELECT list_id, ticker, trade_date, return_pct AS r FROM members JOIN returns USING (ticker)),
+    listed AS (SELECT *, return_pct AS r FROM members JOIN returns USING (ticker)),
     pairs AS MATERIALIZED (
         SELECT list_id, a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS common_days,
                if(min(a.r) < max(a.r) AND min(b.r) < max(b.r), corr(a.r, b.r), NULL) AS correlation

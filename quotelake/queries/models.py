@@ -16,7 +16,7 @@ from quotelake.models import (
     segments,
 )
 from quotelake.queries.common import read_bars
-from quotelake.sources.scratch import scratch_path
+from quotelake.runtime.scratch import scratch_path
 from quotelake.sources.tables import read_table
 
 HELD_OUT_FROM = date(2026, 1, 1)
@@ -46,7 +46,9 @@ def next_day_direction(
     return forecasts.next_day_direction(read_bars(spark, tables_dir), cutoff, model_path).scored
 
 
-def volume_forecast(spark: SparkSession, tables_dir: str, cutoff: date = HELD_OUT_FROM) -> DataFrame:
+def volume_forecast(
+    spark: SparkSession, tables_dir: str, cutoff: date = HELD_OUT_FROM
+) -> DataFrame:
     """The predicted next volume, for the cases from ``cutoff`` on."""
     model_path = scratch_path(spark, "volume-model")
     return forecasts.volume_forecast(read_bars(spark, tables_dir), cutoff, model_path).scored

@@ -5,15 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.operators import (
-    backfills,
-    dedup,
-    frames,
-    indicators,
-    normalize,
-    refine,
-    tickers,
-)
+from quotelake.operators import backfills, dedup, indicators, normalize, refine, tickers, union
 from quotelake.operators.indicators import DEFAULT_LOOKBACK_DAYS
 from quotelake.operators.inventory import FILE_KEY
 from quotelake.plans import repair
@@ -86,7 +78,7 @@ def _indicator(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def union_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded rows (``source`` 0) and deliveries (1) in one table, matched by column name."""
-    return frames.union_batches([_raw(spark, tables_dir), _deliveries(spark, tables_dir)], "source")
+    return union.union_batches([_raw(spark, tables_dir), _deliveries(spark, tables_dir)], "source")
 
 
 UNION_BATCHES_SQL = f"""
@@ -209,7 +201,7 @@ DISTINCT_TICKERS_SQL = "SELECT DISTINCT ticker FROM raw_quotes WHERE ticker IS N
 def restrict_to_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw rows of the tickers that some list asks for."""
     listed = tickers.universe(read_table(spark, tables_dir, "ticker_lists"))
-    rows = tickers.restrict_to_tickers(_raw(spark, tables_dir), listed)
+    rows = tickers.restrict_to_tickers(_raw(spark, tables_dir), listed, "quote_id")
     return rows.select("quote_id", *RAW_COLUMNS)
 
 

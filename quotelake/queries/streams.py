@@ -2,14 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.queries.common import (
-    BARS,
-    DELIVERIES,
-    LISTS,
-    MEASURE_NAMES,
-    QUOTES,
-    indicators_from,
-)
+from quotelake.queries.common import BARS, DELIVERIES, LISTS, MEASURE_NAMES, QUOTES, indicators_from
 from quotelake.schemas import AGGREGATES, DATE_PARTS, INDICATORS, MEASURES
 from quotelake.sources.indicator_table import IndicatorTable
 from quotelake.sources.lake import scratch_lake

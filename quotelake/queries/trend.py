@@ -13,7 +13,9 @@ def fill_missing_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 FILL_MISSING_SESSIONS_SQL = f"""
     WITH {BARS},
-    lives AS (SELECT ticker, min(trade_date) AS born, max(trade_date) AS ended FROM bars GROUP BY 1),
+    lives AS (
+        SELECT ticker, min(trade_date) AS born, max(trade_date) AS ended FROM bars GROUP BY ticker
+    ),
     panel AS (
         SELECT ticker, trade_date
         FROM lives JOIN (SELECT DISTINCT trade_date FROM bars) ON trade_date BETWEEN born AND ended
@@ -119,7 +121,8 @@ RETURN_STREAKS_SQL = f"""
     WITH {BARS},
     runs AS (
         SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY trade_date)
-                - row_number() OVER (PARTITION BY ticker, sign(return_pct) ORDER BY trade_date) AS run
+                - row_number() OVER (PARTITION BY ticker, sign(return_pct) ORDER BY trade_date)
+                  AS run
         FROM steps
     )
     SELECT ticker, min(trade_date) AS start_date, max(trade_date) AS end_date,
@@ -228,7 +231,8 @@ WILDER_RSI_SQL = f"""
         FROM steps WHERE prev_close IS NOT NULL
     ),
     smoothed AS (
-        SELECT ticker, max(trade_date) AS trade_date, max(n) AS n, avg(gain) AS up, avg(loss) AS down
+        SELECT ticker, max(trade_date) AS trade_date, max(n) AS n,
+               avg(gain) AS up, avg(loss) AS down
         FROM moves WHERE n <= 14 GROUP BY ticker HAVING count(*) = 14
         UNION ALL
         SELECT bar.ticker, bar.trade_date, bar.n, (13 * up + gain) / 14, (13 * down + loss) / 14

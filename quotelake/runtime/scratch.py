@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.errors import QuoteLakeError
-from quotelake.sources.storage import OwnFolder
+from quotelake.runtime.storage import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -9,10 +9,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Deal a narrow scan out to all cores. One that is wide enough already is not shuffled."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if len(files.inputFiles()) >= cores else files.repartition(cores)
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a narrow scan out to all cores before costly work. A wide one is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
 def arrow_schema(schema: str) -> pa.Schema:

@@ -1 +1 @@
-"""Reading and writing: input tables, the layers of a lake, stored files and scratch space."""
+"""Reading and writing: the input tables, the layers of a lake and stored files."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions import string_literal
-from quotelake.sources import storage
+from quotelake.runtime import storage
 from quotelake.sources.parquet import listing, write_partitions
 
 # Readers skip names that start with an underscore.

@@ -9,14 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.functions import quoted
 from quotelake.functions.text import RAW_PREFIX
+from quotelake.runtime.scratch import scratch_path
+from quotelake.schemas import DEFAULT_DATABASE, DEFAULT_TABLE
 from quotelake.sources.parquet import write_counted
-from quotelake.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
-DEFAULT_DATABASE = "default"
-DEFAULT_TABLE = "b3_refined"
-
 
 @dataclass(frozen=True)
 class Lake:
@@ -24,12 +22,17 @@ class Lake:
 
     ``by_ticker`` adds a folder per ticker to each refined day. That suits a few dozen tickers;
     a large universe would get millions of one-row files.
+
+    A raw row can be filed under any day, so refining a day checks the footers of all raw files for
+    rows of its lookback. ``max_misfiling_days`` promises that no row's folder is further than that
+    from its date, which holds with 0 after a compaction. Only nearby folders are then opened.
     """
 
     root: str
     database: str = DEFAULT_DATABASE
     table: str = DEFAULT_TABLE
     by_ticker: bool = False
+    max_misfiling_days: int | None = None
 
     def path(self, *names: str) -> str:
         """A path below the root."""
@@ -55,21 +58,24 @@ class Lake:
     def refined_partitions(self) -> list[str]:
         return ["dt", "ticker", "dataset"] if self.by_ticker else ["dt", "dataset"]
 
+    def run_path(self, *names: str) -> str:
+        """A new folder for the output of one run, named so that runs sort by time."""
+        return self.path(*names, f"run={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}")
+
     def quarantine(self, name: str, rows: DataFrame) -> int:
         """Keep input that a job could not use under ``quarantine/NAME``, and count it."""
-        return self._set_aside(self.path("quarantine", name), rows)
+        return _set_aside(rows, self.run_path("quarantine", name))
 
     def report(self, name: str, rows: DataFrame) -> int:
         """Keep findings that need attention under ``reports/NAME``, and count them."""
-        return self._set_aside(self.path("reports", name), rows)
-
-    @staticmethod
-    def _set_aside(folder: str, rows: DataFrame) -> int:
-        path = f"{folder}/run={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-        count = write_counted(rows, path)
-        if count:
-            log.warning("%d rows written to %s", count, path)
-        return count
+        return _set_aside(rows, self.run_path("reports", name))
+
+
+def _set_aside(rows: DataFrame, path: str) -> int:
+    count = write_counted(rows, path)
+    if count:
+        log.warning("%d rows written to %s", count, path)
+    return count
 
 
 def scratch_lake(spark: SparkSession) -> Lake:

@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from quotelake.sources.tasks import map_files, spread
+from quotelake.runtime.tasks import map_files, spread
 
 # Keys may have empty, "." and ".." parts, as folder markers do. In a path these would name a
 # folder or lead out of the bucket, so files use stand-ins.
@@ -74,7 +74,7 @@ class ObjectStore:
 
         schema = "bucket string, object_key string, is_file boolean"
         tasks = buckets.sparkSession.sparkContext.defaultParallelism
-        entries = map_files(buckets.select("bucket").repartition(tasks, "bucket"), top_level, schema)
+        entries = map_files(buckets.repartition(tasks, "bucket"), top_level, schema)
         walked = map_files(entries.repartition(tasks, "bucket", "object_key"), walk, schema)
         return walked.where("is_file").drop("is_file")
 

@@ -7,8 +7,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.session import overrides
-from quotelake.sources import storage
+from quotelake.runtime import storage
+from quotelake.runtime.session import overrides
 
 
 def listing(spark: SparkSession) -> AbstractContextManager[None]:
@@ -39,19 +39,24 @@ def write_partitions(
     A small partition becomes one file and a large one is shared among tasks. Each file is sorted;
     ``across_files`` extends the order over a partition's files at the price of a sampling pass.
     """
-    spark = rows.sparkSession
     order = [*partition_by, *sort_by]
     if across_files:
         rows = rows.repartitionByRange(*order)
     else:
         rows = rows.hint("rebalance", *partition_by)
-    writer = rows.sortWithinPartitions(*order).write.partitionBy(*partition_by)
-    settings = {
-        # Each file has a fixed cost, so many small partitions must not end up in a single task.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    }
-    with overrides(spark, settings):
+    # Each file has a fixed cost, so many small partitions must not end up in a single task.
+    small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    with overrides(rows.sparkSession, small_tasks):
+        save_partitions(rows.sortWithinPartitions(*order), path, partition_by, append)
+
+
+def save_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], append: bool = False
+) -> None:
+    """The same without a shuffle or an order, for a few partitions that every task has rows for."""
+    spark = rows.sparkSession
+    writer = rows.write.partitionBy(*partition_by)
+    with overrides(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
         if append or not storage.has_entries(spark, path):
             # Under its own attempt number, a write cannot pick up files that a crashed one left.
             attempt = uuid4().int % 2**31
@@ -60,13 +65,6 @@ def write_partitions(
             writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: str) -> DataFrame:
-    """Make ``rows`` the whole of a table with a few large partitions, and read it back."""
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def write_counted(rows: DataFrame, path: str) -> int:
     """Write a new unpartitioned table and tell how many rows it got."""
     written = Observation()

@@ -25,7 +25,6 @@ from pyspark.sql.types import StructType
 from quotelake.errors import SchemaError
 from quotelake.functions.dates import date_parts, day_label
 from quotelake.functions.text import DAY_FILE_NAME
-from quotelake.operators.frames import union_batches
 from quotelake.operators.normalize import (
     cast_measures,
     fill_day_folder,
@@ -34,8 +33,10 @@ from quotelake.operators.normalize import (
     wall_clock,
     with_types,
 )
+from quotelake.operators.skew import salted_join
+from quotelake.operators.union import union_batches
+from quotelake.runtime import storage
 from quotelake.schemas import PRICE_NAMES, RAW_ID_TYPES, RAW_TYPES, ddl
-from quotelake.sources import storage
 from quotelake.sources.day_table import DayTable, empty_table
 from quotelake.sources.parquet import listing, write_partitions
 
@@ -92,7 +93,8 @@ class RawLayer(DayTable):
                 held = stored.selectExpr(*_BAR_KEY, "arrival_id AS _held").dropna()
                 compared = newer.join(held, _BAR_KEY, "left")
                 newer = compared.where("_held IS NULL OR _held <= arrival_id").drop("_held")
-            return union_batches([stored.join(newer, _BAR_KEY, "left_anti"), newer])
+            untouched = salted_join(stored, newer, _BAR_KEY, ["quote_id"], "left_anti")
+            return union_batches([untouched, newer])
 
         self.rewrite_days(days, upsert)
 
@@ -173,5 +175,5 @@ def _stored_shape(bars: DataFrame) -> DataFrame:
     """Fix the order of the columns and their types, so that all written days can be read as one."""
     if "dt" not in bars.columns:
         raise SchemaError("missing columns: dt")
-    other_fields = sorted(bars.columns - _STORED_TYPES.keys())
-    return order_columns(with_types(bars, _STORED_TYPES), [*RAW_TYPES, *other_fields, *RAW_ID_TYPES])
+    others = sorted(bars.columns - _STORED_TYPES.keys())
+    return order_columns(with_types(bars, _STORED_TYPES), [*RAW_TYPES, *others, *RAW_ID_TYPES])

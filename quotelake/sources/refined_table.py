@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from quotelake.errors import QuoteLakeError
 from quotelake.functions import quoted, string_literal
+from quotelake.runtime import storage
+from quotelake.runtime.scratch import materialize
+from quotelake.runtime.session import overrides
 from quotelake.schemas import REFINED_COLUMNS, REFINED_TYPES, ddl
-from quotelake.session import overrides
-from quotelake.sources import storage
 from quotelake.sources.lake import Lake
 from quotelake.sources.parquet import listing, write_partitions
-from quotelake.sources.scratch import materialize
 
 
 def write_refined(refined: DataFrame, lake: Lake) -> None:

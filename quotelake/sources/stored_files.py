@@ -17,8 +17,8 @@ from quotelake.errors import SchemaError
 from quotelake.functions.dates import parse_day
 from quotelake.functions.text import snake_case
 from quotelake.operators.normalize import normalize_quotes, refined_names, repeated_names
+from quotelake.runtime.tasks import arrow_schema, each_row, map_files, spread
 from quotelake.schemas import REFINED_MEASURES, ddl
-from quotelake.sources.tasks import arrow_schema, each_row, map_files, spread
 
 # What Arrow raises on bytes that are not a sound Parquet file.
 UNREADABLE = (pa.ArrowException, OSError, UnicodeError)
@@ -119,7 +119,7 @@ def _batch_of(decoded: list[dict], layout: pa.Schema) -> pa.RecordBatch:
 
 
 def decode_files(files: DataFrame) -> DataFrame:
-    """One row per file: its quote columns as arrays, or its ``problem`` and original ``content``."""
+    """One row per file: its quote columns as arrays, or its ``problem`` and ``content``."""
     layout = arrow_schema(_DECODED)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,10 +146,11 @@ def file_quotes(decoded: DataFrame) -> DataFrame:
 
     Each has its ``row_index`` in the file and the file's latest date as ``last_day``.
     """
+    side_by_side = F.arrays_zip(*_VALUE_TYPES)
     rows = (
         decoded.withColumn("trade_date", F.transform("trade_date", parse_day))
         .withColumn("last_day", F.array_max("trade_date"))
-        .select(*_FILE_TYPES, "last_day", F.posexplode(F.arrays_zip(*_VALUE_TYPES)).alias("at", "row"))
+        .select(*_FILE_TYPES, "last_day", F.posexplode(side_by_side).alias("at", "row"))
     )
     typed = rows.select(
         *_FILE_TYPES,

@@ -19,10 +19,11 @@ from quotelake.operators.notices import (
     trigger_bursts,
 )
 from quotelake.plans.refine import refine_days
+from quotelake.runtime.scratch import materialize
+from quotelake.runtime.tasks import spread
 from quotelake.sources.day_table import DayTable, days_of
 from quotelake.sources.lake import Lake
 from quotelake.sources.refined_table import register_refined_table
-from quotelake.sources.scratch import materialize
 from quotelake.streaming.batches import quarantine_batch, start_batches
 
 log = logging.getLogger(__name__)
@@ -53,7 +54,7 @@ def refine_on_arrival(
     register_refined_table(spark, lake)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        records = materialize(classify_records(batch, key_pattern), "records")
+        records = materialize(classify_records(spread(batch), key_pattern), "records")
         outcome = F.col("outcome")
         quarantine_batch(records.where(outcome == FAILED), lake, "notices", batch_id)
         if days := days_of(records.where((outcome == STARTED) & (F.col("bucket") == bucket))):
@@ -66,8 +67,11 @@ def refine_on_arrival(
 
 def arrival_counts_table(spark: SparkSession, lake: Lake) -> DayTable:
     """Triggers per bucket and hour, filed under the day on which they were received."""
-    schema = "bucket string, hour_start timestamp_ntz, triggers bigint, files bigint, repeats bigint"
-    return DayTable(spark, lake.path("arrival_counts"), f"{schema}, dt string", ["bucket"])
+    schema = (
+        "bucket string, hour_start timestamp_ntz, triggers bigint, files bigint, repeats bigint,"
+        " dt string"
+    )
+    return DayTable(spark, lake.path("arrival_counts"), schema, ["bucket"])
 
 
 def count_arrivals(notices: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:

@@ -3,10 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotelake.runtime.scratch import scratch_scope
 from quotelake.sources.lake import Lake
-from quotelake.sources.scratch import scratch_scope
+from quotelake.sources.parquet import save_partitions
 
 
 def start_batches(
@@ -33,4 +35,5 @@ def start_batches(
 
 def quarantine_batch(rows: DataFrame, lake: Lake, name: str, batch_id: int) -> None:
     """Set a batch's unusable rows aside. A replayed batch replaces its own earlier attempt."""
-    rows.write.parquet(lake.path("quarantine", name, f"batch={batch_id}"), mode="overwrite")
+    numbered = rows.withColumn("batch", F.lit(batch_id))
+    save_partitions(numbered, lake.path("quarantine", name), ["batch"])

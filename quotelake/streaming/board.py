@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotelake.functions.numbers import finite, percent_change
 from quotelake.operators.dedup import HAS_KEY, keep_last
 from quotelake.operators.indicators import DEFAULT_LOOKBACK_DAYS
-from quotelake.sources import storage
+from quotelake.runtime import storage
 from quotelake.sources.day_table import empty_table
 from quotelake.sources.lake import Lake
 from quotelake.streaming.batches import start_batches
@@ -36,9 +36,8 @@ def _latest_snapshot(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def _advance(snapshot: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each ticker's two latest days, newest first, after these deliveries."""
-    delivered = deliveries.where(HAS_KEY).select(
-        "ticker", F.to_date("date").alias("trade_date"), "arrival_id", finite("close").alias("close")
-    )
+    dated = deliveries.where(HAS_KEY).withColumn("trade_date", F.to_date("date"))
+    delivered = dated.select("ticker", "trade_date", "arrival_id", finite("close").alias("close"))
     both = delivered.unionByName(snapshot.select("ticker", F.inline("days")))
     recency = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("trade_date")))
     days = F.collect_list(F.struct("trade_date", "arrival_id", "close"))

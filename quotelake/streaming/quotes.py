@@ -8,16 +8,16 @@ from quotelake.functions.dates import day_label
 from quotelake.functions.numbers import is_positive
 from quotelake.operators.dedup import HAS_KEY
 from quotelake.operators.deliveries import final_bars
-from quotelake.operators.frames import union_batches
 from quotelake.operators.indicators import DEFAULT_LOOKBACK_DAYS, check_lookback
 from quotelake.operators.normalize import normalize_quotes
 from quotelake.operators.tickers import join_members, list_members
+from quotelake.operators.union import union_batches
+from quotelake.runtime.scratch import materialize
 from quotelake.schemas import AGGREGATES, DATE_PARTS, ddl
 from quotelake.sources.day_table import DayTable, bar_days, days_of
 from quotelake.sources.indicator_table import IndicatorTable, daily_closes
 from quotelake.sources.lake import Lake
 from quotelake.sources.raw_layer import RawLayer
-from quotelake.sources.scratch import materialize
 from quotelake.streaming.batches import quarantine_batch, start_batches
 
 # The ratios of close to open from which a bar raises an alert.
@@ -89,7 +89,8 @@ def aggregate_daily(raw: DataFrame, lake: Lake, interval: str | None = None) ->
 
         def add_batch(stored: DataFrame) -> DataFrame:
             done = stored.where(F.col("batch_id") == batch_id)
-            return _combine(union_batches([stored, singles.join(done, _AGGREGATE_KEY, "left_anti")]))
+            pending = _combine(singles).join(done, _AGGREGATE_KEY, "left_anti")
+            return _combine(union_batches([stored, pending]))
 
         daily_aggregates_table(batch.sparkSession, lake).rewrite_days(days_of(quotes), add_batch)
 

@@ -82,7 +82,7 @@ def _vendor_bars(rng: random.Random) -> list[dict]:
 def _ticker_lists(rng: random.Random) -> list[dict]:
     lists = [
         [CROWDED, " bbbb4.sa", "BBBB4.SA\n", "FLAT3.SA", "HALF3.SA", None, "", "AB.SA", "ABC.SA"],
-        [CROWDED, " cccc3.Sa ", "ação3.sa", "DD?D3.SA", "IN NER.SA", "straße.sa"],
+        [CROWDED, "\u00a0cccc3.Sa\u2003", "ação3.sa", "DD?D3.SA", "IN NER.SA", "straße.sa"],
         [CROWDED, "CCCC3.SA", "\tdddd3.sa", "EEEE3.SA", "FFFF11.SA", "FLAT4.SA", "EEEE3"],
         [None, "   "],
     ]
@@ -118,7 +118,8 @@ def _vendor_frames(rng: random.Random) -> list[dict]:
 def _lake_objects(rng: random.Random) -> list[dict]:
     content = parquet_bytes({"Date": pa.array([1], "timestamp[ns]"), "ticker": ["A"], "Close": [1]})
     keys = [day_key(day) for day in (*range(1, 14), 45)]
-    keys += [f"{day_key(3)}\n", f"x{day_key(3)}", day_key(3).upper(), "raw/", "raw/a/b/" + keys[1][4:]]
+    keys += [f"{day_key(3)}\n", f"x{day_key(3)}", day_key(3).upper(), "raw/"]
+    keys += [day_key(2).replace("raw/", "raw/a/b/")]
     return [
         {
             "bucket": bucket,
@@ -132,7 +133,7 @@ def _lake_objects(rng: random.Random) -> list[dict]:
 
 
 def _arrival_notices(rng: random.Random) -> list[dict]:
-    odd_keys = ["raw/%zz+a%", "raw/c%C3%B3pia", f"{day_key(2)}%0A", day_key(2).replace("=", "%253D")]
+    odd_keys = ["raw/%zz+a%", "raw/c%C3%B3pia", f"{day_key(2)}%0A", "raw/dt%253D2026-03-02"]
     odd_records = [None, 3, "{}", [], {}, {"eventSource": "aws:s3", "s3": "x"}, record(7)]
     odd_records += [record(day_key(2), bucket=7), record(day_key(2), source="AWS:S3"), record("")]
     odd_payloads = [None, "", "{", "null", "[]", "7", "{}", '{"Records": null}', '{"Records": {}}']

@@ -7,8 +7,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.runtime.tasks import arrow_schema
 from quotelake.schemas import TABLE_SCHEMAS
-from quotelake.sources.tasks import arrow_schema
 
 
 def march(day: int, hour: int = 0, minute: int = 0) -> datetime:

@@ -40,4 +40,4 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         else:
             same = pc.equal(ours, theirs).fill_null(False).to_numpy()
         wrong = np.flatnonzero(~(same | pc.and_(ours.is_null(), theirs.is_null()).to_numpy()))[:2]
-        assert not len(wrong), (name, actual.take(wrong).to_pylist(), expected.take(wrong).to_pylist())
+        assert not len(wrong), (name, [rows.take(wrong).to_pylist() for rows in (actual, expected)])

@@ -6,7 +6,7 @@ from uuid import uuid4
 import pytest
 
 from quotelake.operators.skew import MAX_GROUP_ROWS_SETTING
-from quotelake.session import build_session, overrides
+from quotelake.runtime.session import build_session, overrides
 from quotelake.sources.lake import Lake
 from tests.awkward import write_awkward_tables
 

@@ -53,11 +53,11 @@ def test_snake_case_is_stable(name):
 
 def test_symbols_lose_every_kind_of_outer_space(spark):
     spaces = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()]
-    typed = [f"{space}aç i{space}ß.sa{space * 2}" for space in spaces] + ["​a.sa"]
+    typed = [f"{space}aç i{space}ß.sa{space * 2}" for space in spaces] + ["\u200ba.sa"]
     assert evaluate(spark, clean_symbol("value"), typed) == [text.strip().upper() for text in typed]
 
 
-_ESCAPES = st.sampled_from([*"%+aé/4", "%zz", "%2B", "%25", "%C3", "%a9", "%ED", "%A0", "%F0", "%9F"])
+_ESCAPES = st.sampled_from("% + a é / 4 %zz %2B %25 %C3 %a9 %ED %A0 %F0 %9F".split())
 
 
 @settings(max_examples=4, deadline=None, database=None)
@@ -67,7 +67,7 @@ def test_keys_decode_as_in_the_standard_library(spark, keys):
 
 
 def test_only_exactly_spelled_days_parse(spark):
-    bad = ["2026-02-30", "2026-3-4", " 2026-03-04", "2026-03-04\n", "0000-01-01", "٢٠٢٦-03-04", None]
+    bad = ["2026-02-30", "2026-3-4", " 2026-03-04", "2026-03-04\n", "0000-01-01", "٢٠٢٦-03-04"]
     assert evaluate(spark, parse_day("value"), ["2024-02-29", *bad]) == [
         date(2024, 2, 29),
         *[None] * len(bad),

@@ -8,20 +8,13 @@ import pytest
 
 from quotelake.errors import NoDataError
 from quotelake.operators.dedup import keep_last
-from quotelake.operators.frames import frame_lines, union_batches, wide_to_long
+from quotelake.operators.frames import frame_lines, wide_to_long
 from quotelake.operators.tickers import sanitize_tickers
+from quotelake.operators.union import union_batches
 from quotelake.plans import ingest
 from quotelake.schemas import DATE_PARTS, MEASURES
 from quotelake.sources.raw_layer import RawLayer
-from tests.builders import (
-    frame_line,
-    march,
-    raw_quotes,
-    table,
-    ticker_lists,
-    tuples,
-    vendor_frames,
-)
+from tests.builders import frame_line, march, raw_quotes, table, ticker_lists, tuples, vendor_frames
 
 A, B, C = "AAAA3.SA", "BBBB4.SA", "CCCC3.SA"
 
@@ -121,7 +114,8 @@ def test_a_backfill_replaces_whole_days_and_reports_the_others(spark, lake, laye
         frame_line(march(9), {A: 21}, target_date=date(2026, 3, 9)),
         frame_line(march(9), {A: 99}, target_date=date(2026, 3, 10)),
     )
-    report = ingest.backfill_range(ticker_lists(spark, [A, B]), frames, lake, today=date(2026, 3, 11))
+    wednesday = date(2026, 3, 11)
+    report = ingest.backfill_range(ticker_lists(spark, [A, B]), frames, lake, today=wednesday)
     assert (report.days, report.days_without_data) == (["2026-03-09"], ["2026-03-10", "2026-03-11"])
     assert closes(layer) == [(A, 6, 1), (A, 9, 21), (A, 10, 3), (B, 6, 4), (B, 10, 6)]
 

@@ -6,7 +6,7 @@ import pytest
 
 from quotelake.errors import QuoteLakeError
 from quotelake.plans import maintenance
-from quotelake.sources import storage
+from quotelake.runtime import storage
 from quotelake.sources.indicator_table import IndicatorTable, daily_closes
 from quotelake.sources.raw_layer import RawLayer
 from quotelake.sources.tables import read_table
@@ -30,7 +30,7 @@ def data_files(path):
 def messy(spark, lake):
     rows = [
         {"quote_id": 1, "ticker": "A", "date": march(2), "close": 1, "dt": "2026-03-02"},
-        {"quote_id": 2, "ticker": "A", "date": march(2, 9), "close": 2, "dt": "2026-03-08", "day": 8},
+        {"quote_id": 2, "ticker": "A", "date": march(2, 9), "close": 2, "dt": "2026-03-08"},
         {"quote_id": 3, "ticker": "A", "close": 3},
     ]
     layer = RawLayer(spark, lake.raw)
@@ -109,6 +109,6 @@ def test_a_compaction_stopped_between_its_renames_is_finished_by_the_next_job(
 def test_screening_puts_every_row_in_exactly_one_place(spark, lake, awkward_tables):
     raw = read_table(spark, awkward_tables, "raw_quotes")
     faulty = maintenance.quarantine_bad_bars(raw, lake).select(raw.columns)
-    sound = spark.read.parquet(lake.path("screened", "verdict=sound")).select(raw.columns)
+    sound = spark.read.parquet(lake.path("screened", "*", "verdict=sound")).select(raw.columns)
     assert sound.count() + faulty.count() == raw.count()
     assert raw.exceptAll(sound.union(faulty)).isEmpty()

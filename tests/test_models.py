@@ -70,7 +70,8 @@ def test_correlation_is_exact_for_constant_and_nearly_constant_returns():
     wave = np.sin(np.arange(80.0))
     constant_where_shared = np.r_[np.full(70, 0.1), wave[:10]]
     left = np.array([np.r_[wave[:70], [np.nan] * 10]])
-    days, found = correlations.pairwise_pearson(left, np.array([constant_where_shared, 1e6 - wave / 8]))
+    right = np.array([constant_where_shared, 1e6 - wave / 8])
+    days, found = correlations.pairwise_pearson(left, right)
     assert days.tolist() == [[70, 70]]
     np.testing.assert_allclose(found, [[np.nan, -1]], atol=1e-12)
 
@@ -80,7 +81,8 @@ def test_loadings_equal_those_of_a_full_decomposition(spark, tables_dir, max_cel
     vectors = vectors_of(tables_dir)
     units = units_of(vectors)
     expected = units @ np.linalg.svd(units).Vh[0]
-    found = factor.market_factor(read_bars(spark, tables_dir), max_cells).orderBy("ticker").toPandas()
+    bars = read_bars(spark, tables_dir)
+    found = factor.market_factor(bars, max_cells).orderBy("ticker").toPandas()
     assert list(found.ticker) == list(vectors.index)
     np.testing.assert_allclose(found.loading, expected * np.sign(expected.sum()), atol=1e-8)
 
@@ -150,7 +152,8 @@ def test_garch_fits_at_least_as_well_as_a_grid(spark, medium_tables):
         loss, volatility = garch_loss(returns, fit.alpha, fit.beta)
         assert min(fit.alpha, fit.beta) >= 0 and fit.alpha + fit.beta <= 0.999
         assert loss <= garch_loss(returns, *grid)[0].min() + 1e-9
-        assert (fit.observations, fit.next_volatility_pct) == (len(returns), pytest.approx(volatility))
+        assert fit.observations == len(returns)
+        assert fit.next_volatility_pct == pytest.approx(volatility)
 
 
 def test_segments_are_settled_and_tighter_than_liquidity_groups(spark, tables_dir, tmp_path):
@@ -177,7 +180,7 @@ def test_segments_are_settled_and_tighter_than_liquidity_groups(spark, tables_di
 
 @pytest.mark.parametrize("distinct", [1, 3, 5])
 def test_each_distinct_point_gets_a_segment_while_some_are_free(spark, tmp_path, distinct):
-    profiles = spark.range(40).selectExpr(f"double(id % {distinct}) AS movement", "0.1D AS liquidity")
+    profiles = spark.range(40).selectExpr(f"id % {distinct}D AS movement", "0.1D AS liquidity")
     segments.fit_segments(profiles, 5).write.parquet(str(tmp_path / "model"))
     found = segments.assign_segments(profiles, str(tmp_path / "model"))
     assert {row.segment for row in found.collect()} == set(range(distinct))
@@ -243,7 +246,11 @@ def test_planted_bad_prints_come_first_and_a_split_does_not(spark):
         factor = 10 if (ticker, day) == (0, 20) else 0.5 if ticker == 4 and day >= 30 else None
         if factor:
             return {"close": close * factor, "high": close * factor * 1.01, "low": close * factor}
-        planted = {(1, 30): {"high": close / 2}, (2, 40): {"close": None}, (3, 9): {"high": close * 9}}
+        planted = {
+            (1, 30): {"high": close / 2},
+            (2, 40): {"close": None},
+            (3, 9): {"high": close * 9},
+        }
         return planted.get((ticker, day), {})
 
     raw = simulated(spark, np.random.default_rng(3).normal(size=(8, 80)), spoil)
@@ -275,7 +282,8 @@ def test_distinct_counts_are_close(spark, tables_dir):
     """
     found = market.approx_distinct_bars(spark, tables_dir).toPandas()
     rows = fetch(exact, tables_dir).merge(found, how="outer")
-    np.testing.assert_allclose(rows[["approx_tickers", "approx_bars"]], rows[["tickers", "bars"]], 0.05)
+    for name in ("tickers", "bars"):
+        np.testing.assert_allclose(rows[f"approx_{name}"], rows[name], rtol=0.05)
 
 
 def test_quantiles_are_close_in_rank(spark, tables_dir):
@@ -287,6 +295,7 @@ def test_quantiles_are_close_in_rank(spark, tables_dir):
         values = np.sort(periods[row.period].return_pct)
         assert row.observations == len(values)
         for share, estimate in zip((0.01, 0.05, 0.5, 0.95, 0.99), row[2:]):
-            ranks = np.floor((share - 0.002) * len(values)), np.ceil((share + 0.002) * len(values)) + 1
+            rank, slack = share * len(values), 0.002 * len(values)
+            ranks = np.floor(rank - slack), np.ceil(rank + slack) + 1
             low, high = values[np.clip(ranks, 1, len(values)).astype(int) - 1]
             assert low <= estimate <= high

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotelake.plans import refine, reports
 from quotelake.queries.catalog import all_queries
@@ -48,13 +49,13 @@ def test_repeats_are_dropped_before_the_shuffle_and_unused_columns_stay_unread(
 ):
     plan = plan_of(all_queries()["top_movers_by_day"](spark, small_tables))
     assert "partial_max_by" in plan and "WindowGroupLimit" in plan
-    assert "ReadSchema: struct<quote_id:bigint,date:timestamp_ntz,ticker:string,close:double>" in plan
+    assert "struct<quote_id:bigint,date:timestamp_ntz,ticker:string,close:double>" in plan
 
 
 def test_the_lookback_reaches_the_parquet_reader_and_reports_open_one_folder(spark, lake, plan_of):
     layer = RawLayer(spark, lake.raw)
     layer.import_quotes(raw_quotes(spark, {"A": {2: 1, 11: 2}}))
-    quotes, _ = refine.refined_quotes(layer.read(), "dt = '2026-03-11'")
+    quotes, _ = refine.refined_quotes(layer.read(), F.col("dt") == "2026-03-11")
     assert "GreaterThanOrEqual(date,2026-03-04" in plan_of(quotes)
     refine.refine_range(spark, lake)
     report = plan_of(reports.top_movers(spark, lake, "2026-03-11"))

@@ -81,6 +81,13 @@ def test_a_range_equals_one_run_per_day_and_reports_empty_days(spark, loaded):
     assert_same_rows(read_refined(spark, loaded), read_refined(spark, daily))
 
 
+def test_a_lake_that_files_rows_by_their_date_opens_only_nearby_folders(spark, loaded):
+    far = Path(loaded.raw, "dt=2026-03-03", "part-unreadable.parquet")
+    far.write_text("made-up bytes that would stop any job that opened them")
+    refine.refine_day(spark, replace(loaded, max_misfiling_days=0), f"{loaded.raw}/dt={DAY}")
+    assert indicators(spark, loaded) == EXPECTED
+
+
 @pytest.mark.parametrize("by_ticker", [False, True])
 def test_a_ticker_that_left_a_day_leaves_the_table(spark, lake, by_ticker):
     lake = replace(lake, database="market", by_ticker=by_ticker)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators import skew
 from quotelake.operators.components import connected_components
-from quotelake.session import overrides
+from quotelake.runtime.session import overrides
 from tests.builders import tuples
 from tests.compare import assert_same_rows
 
@@ -47,9 +47,9 @@ def test_lags_and_totals_reach_across_slices_of_any_length(spark, size, slices):
     assert_same_rows(actual.drop(skew.SLICE), expected)
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
-    many = skewed(spark, 400)
+    many = skewed(spark, 400).withColumn("key", F.expr("if(key < 15, key, NULL)"))
     few = spark.range(20).selectExpr("id % 10 AS key", "id AS other")
     joined = skew.salted_join(many, few, ["key"], ["position"], how)
     assert_same_rows(joined, many.join(few, "key", how))

@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from quotelake.errors import QuoteLakeError, SchemaError
-from quotelake.session import overrides
-from quotelake.sources import scratch, storage
+from quotelake.runtime import scratch, storage
+from quotelake.runtime.session import overrides
 from quotelake.sources.day_table import DayTable
 from quotelake.sources.raw_layer import RawLayer
 from tests.builders import march, parquet_bytes, tuples

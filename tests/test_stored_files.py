@@ -18,12 +18,13 @@ from quotelake.sources.stored_files import read_file, schema_drift
 from tests.builders import day_key, lake_objects, march, parquet_bytes, tuples
 from tests.compare import assert_same_rows
 
+TOKYO = pa.timestamp("ns", "Asia/Tokyo")
 FINE = 1773187200123456999
 NANOS = parquet_bytes({"Date": pa.array([FINE, None, -1999], "timestamp[ns]"), "n": [1, 2, 3]})
 MICROS = parquet_bytes({"Date": [march(3)]})
 ZONED = parquet_bytes(
     pa.table(
-        {"a": pa.array([1000], pa.timestamp("ns", "Asia/Tokyo")), "b": pa.array([2000], "timestamp[ns]")},
+        {"a": pa.array([1000], TOKYO), "b": pa.array([2000], "timestamp[ns]")},
         metadata={"origin": "test"},
     )
 )
@@ -45,13 +46,20 @@ COUNTS = {"scanned": 7, "matched": 7, "converted": 3, "skipped_no_ns": 1, "faile
 
 
 def drifting_files():
-    late_evening = pa.array([march(3, 23)], pa.timestamp("ns", "UTC")).cast(
-        pa.timestamp("ns", "Asia/Tokyo")
-    )
+    late_evening = pa.array([march(3, 23)], pa.timestamp("ns", "UTC")).cast(TOKYO)
     columns = {
-        2: {"Date": [march(2)] * 2, "ticker": ["A", None], "Close": [1, math.inf], "Volume": [5, 6]},
+        2: {
+            "Date": [march(2)] * 2,
+            "ticker": ["A", None],
+            "Close": [1, math.inf],
+            "Volume": [5, 6],
+        },
         3: {"Date": late_evening, "Ticker": pa.array([" a"]).dictionary_encode(), "close": [2]},
-        4: {"Trade-Date": ["2026-03-04", "soon"], "ticker": ["A"] * 2, "closingPrice": ["1,5", "2.5"]},
+        4: {
+            "Trade-Date": ["2026-03-04", "soon"],
+            "ticker": ["A", "A"],
+            "closingPrice": ["1,5", "2.5"],
+        },
         5: {"tradeDate": [date(2026, 3, 5)], "Date": [0], "ticker": ["A"], "Close": [None]},
         6: {"Date": [march(6)], "ticker": ["A"], "Close": [4.0], "dt": [date(2026, 3, 9)]},
         9: {"Date": [march(9)], "ticker": ["A"], "Close": [1.0], "closing_price": [1.0]},
@@ -59,7 +67,8 @@ def drifting_files():
         11: {"Date": pa.array([], "timestamp[ns]"), "ticker": [], "Close": []},
         13: {"Date": [march(13)], "Close": [1.0]},
     }
-    return {day_key(day): parquet_bytes(one) for day, one in columns.items()} | {day_key(12): b"a,b"}
+    readable = {day_key(day): parquet_bytes(one) for day, one in columns.items()}
+    return readable | {day_key(12): b"a,b"}
 
 
 @pytest.fixture
@@ -134,7 +143,18 @@ def test_each_bucket_is_refined_like_a_lake_of_its_own(spark, medium_tables):
 )
 def test_an_audit_counts_the_selected_files_of_every_bucket(spark, selection, counts):
     report = repair.audit_raw_files(lake_objects(spark, north=TREE, south={"x": b""}), selection)
-    assert tuples(report.by_bucket) == [("north", *counts, "DRY-RUN"), ("south", *[0] * 5, "DRY-RUN")]
+    assert tuples(report.by_bucket) == [
+        ("north", *counts, "DRY-RUN"),
+        ("south", 0, 0, 0, 0, 0, "DRY-RUN"),
+    ]
+
+
+@pytest.mark.usefixtures("tiny_groups")
+def test_a_large_cap_is_exact_in_a_crowded_bucket(spark):
+    keys = [f"raw/{at:04}/dt=2026-03-02/quotes.parquet" for at in range(1500)]
+    objects = lake_objects(spark, north=dict.fromkeys(reversed(keys), b""))
+    selected = repair.Selection(max_files=1200).matched(objects)
+    assert tuples(selected, "object_key") == [(key,) for key in keys[:1200]]
 
 
 def test_a_dry_run_is_the_default_and_changes_no_byte(stored, tmp_path):

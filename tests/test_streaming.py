@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from quotelake.operators.notices import classify_records, route_arrivals
-from quotelake.queries import arrivals as arrival_queries
 from quotelake.queries import streams
+from quotelake.queries import arrivals as arrival_queries
 from quotelake.sources.indicator_table import IndicatorTable
 from quotelake.sources.raw_layer import RawLayer
 from quotelake.sources.refined_table import read_refined
@@ -131,7 +131,8 @@ def test_a_stream_into_a_loaded_layer_keeps_the_other_rows(spark, tmp_path, lake
     layer = RawLayer(spark, lake.raw)
     layer.import_quotes(raw_quotes(spark, {"A": {2: 1}, "B": {2: 2}, None: {2: 3}}))
     inbox = Inbox(spark, tmp_path, "vendor_bars")
-    inbox.deliver([{"arrival_id": -5, "ticker": "A", "date": march(2), "close": 9}, {"arrival_id": 7}])
+    correction = {"arrival_id": -5, "ticker": "A", "date": march(2), "close": 9}
+    inbox.deliver([correction, {"arrival_id": 7}])
     quotes.upsert_raw(inbox.stream, lake).awaitTermination()
     assert tuples(layer.read(), "ticker", "close", "quote_id") == [
         (None, 3, 2),
