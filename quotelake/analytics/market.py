@@ -35,6 +35,7 @@ def market_breadth(bars: DataFrame) -> DataFrame:
         F.expr("count_if(return_pct < 0) AS decliners"),
         F.expr("count_if(return_pct = 0) AS unchanged"),
     )
+    # This window has no partitions, but it sees only one row per day.
     line = F.sum(F.expr("advancers - decliners")).over(Window.orderBy("trade_date"))
     return (
         with_running_totals(returns, ["trade_date"], order, {"place": F.lit(1)})

@@ -5,11 +5,12 @@ bad prints themselves do not shift it. A ticker with few bars or flat prices lea
 of the whole market. A bar's score is its distance from normal, in spreads.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.analytics.bars import in_time
+from quotelake.operators.quality import FAULTS
 from quotelake.runtime.scratch import materialize
+from quotelake.schemas import MEASURES
 
 # Each trait's weight. A jump that lasts is usually a split or news, so it counts far less than a
 # spike, which is undone on the next bar.
@@ -17,6 +18,10 @@ TRAITS = {"spike": 1.0, "jump": 0.25, "range": 1.0, "activity": 1.0}
 
 # Bars that no market can produce are this many spreads from normal, whatever their traits.
 IMPOSSIBLE_SCORE = 100.0
+_IMPOSSIBLE = ("no_close", "bad_price", "bad_range", "bad_volume")
+
+# The smallest step of a price. For a penny stock that is a large move, but no suspicious one.
+TICK = 0.01
 
 # The market's spread counts as much as this many of a ticker's own bars.
 _PRIOR_BARS = 20
@@ -25,31 +30,35 @@ _PRIOR_BARS = 20
 _P90_DEVIATIONS = 1.2816
 _MIN_SPREAD = 1e-4
 
-_IMPOSSIBLE = """
-    coalesce(
-        close IS NULL OR least(open, high, low, close) <= 0 OR volume < 0
-        OR greatest(open, close, low) > high OR least(open, close) < low,
-        false
-    )
-"""
+
+def _distance(one: str, other: str) -> str:
+    """The log ratio between two prices, beyond the first tick; null unless both are positive."""
+    beyond_tick = f"greatest(abs({one} - {other}) - {TICK}D, 0)"
+    return f"if({one} > 0 AND {other} > 0, log1p({beyond_tick} / least({one}, {other})), NULL)"
 
 
 def bar_traits(rows: DataFrame) -> DataFrame:
     """Describe each of a ticker's daily rows by sizes on a log scale; null where one has none."""
-    window = in_time()
-    levels = rows.withColumn("level", F.log("close"))
-    before = F.last("level", ignorenulls=True).over(window.rowsBetween(-5, -1))
-    after = F.first("level", ignorenulls=True).over(window.rowsBetween(1, 5))
-    steps = levels.withColumns({"rise": F.col("level") - before, "fall": F.col("level") - after})
-    return steps.selectExpr(
+    # Rows without a usable close stand apart, so that the others are each other's neighbours.
+    priced = Window.partitionBy("ticker", F.col("close") > 0).orderBy("trade_date")
+    between = rows.withColumns(
+        {
+            "before": F.lag("close").over(priced),
+            "after": F.lead("close").over(priced),
+            "bar": F.struct(*MEASURES),
+        }
+    )
+    rise, fall = _distance("close", "before"), _distance("close", "after")
+    prices = "open, high, low, close"
+    return between.selectExpr(
         "ticker",
         "trade_date",
         "close",
-        "if(rise * fall <= 0, 0, least(abs(rise), abs(fall))) AS spike",
-        "abs(rise) AS jump",
-        "ln(greatest(open, high, low, close)) - ln(least(open, high, low, close)) AS range",
+        f"if((close - before) * (close - after) <= 0, 0, least({rise}, {fall})) AS spike",
+        f"{rise} AS jump",
+        f"{_distance(f'greatest({prices})', f'least({prices})')} AS range",
         "ln(volume) AS activity",
-        f"{_IMPOSSIBLE} AS impossible",
+        f"{' OR '.join(FAULTS[name] for name in _IMPOSSIBLE)} AS impossible",
     )
 
 
@@ -57,7 +66,7 @@ def normal_profiles(traits: DataFrame) -> DataFrame:
     """Each ticker's usual value (``TRAIT_centre``) and spread (``TRAIT_spread``) of each trait."""
     quantiles = traits.groupBy("ticker").agg(
         F.count("*").alias("bars"),
-        *(F.expr(f"percentile({name}, array(0.5, 0.9)) AS {name}") for name in TRAITS),
+        *(F.percentile_approx(name, [0.5, 0.9], 1000).alias(name) for name in TRAITS),
     )
     quantiles = materialize(quantiles, "quantiles")
     own = {name: f"({name}[1] - {name}[0]) / {_P90_DEVIATIONS}" for name in TRAITS}
@@ -81,15 +90,16 @@ def anomalous_bars(rows: DataFrame) -> DataFrame:
         for name, weight in TRAITS.items()
     }
     sizes["impossible"] = f"if(impossible, {IMPOSSIBLE_SCORE}D, 0)"
-    named = ", ".join(f"struct({size} AS size, '{name}' AS name)" for name, size in sizes.items())
+    largest = " ".join(f"WHEN {name} THEN '{name}'" for name in sizes)
     return (
         traits.join(normal_profiles(traits), "ticker")
+        .withColumns({name: F.expr(size) for name, size in sizes.items()})
         .selectExpr(
             "ticker",
             "trade_date",
             "close",
-            f"sqrt({' + '.join(f'pow({size}, 2)' for size in sizes.values())}) AS score",
-            f"greatest({named}).name AS reason",
+            f"sqrt({' + '.join(f'{name} * {name}' for name in sizes)}) AS score",
+            f"CASE greatest({', '.join(sizes)}) {largest} END AS reason",
         )
         .orderBy(F.desc("score"), "ticker", "trade_date")
     )

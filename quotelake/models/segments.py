@@ -74,25 +74,32 @@ def fit_segments(profiles: DataFrame, segments: int) -> DataFrame:
 
 
 def _settle(profiles: DataFrame, count: int, scale: Point, cuts: list[float]) -> list[Point]:
-    group = F.expr(" + ".join(f"int(liquidity > {cut!r}D)" for cut in cuts))
-    before, centres = F.lit(-1), []
+    """Lloyd's iterations, until moving the centres to their segments' means would change little."""
+    by_liquidity = F.expr(" + ".join(f"int(liquidity > {cut!r}D)" for cut in cuts))
+    centres = _fill_up(profiles, _regroup(profiles, by_liquidity)[0], scale, len(cuts))
+    means, _ = _regroup(profiles, _nearest(centres, scale))
     for _ in range(_MAX_ITERATIONS):
-        rows = (
-            profiles.withColumns({"segment": group, "before": before})
-            .groupBy("segment")
-            .agg(
-                F.array(*map(F.avg, FEATURES)).alias("centre"),
-                F.expr("count_if(segment <> before) AS moved"),
-            )
-            .collect()
-        )
-        if len(rows) == len(centres) and sum(row.moved for row in rows) <= _SETTLED_SHARE * count:
+        moved_to = _fill_up(profiles, means, scale, len(cuts))
+        all_used = len(means) == len(centres)
+        means, changes = _regroup(profiles, _nearest(moved_to, scale), _nearest(centres, scale))
+        if all_used and changes <= _SETTLED_SHARE * count:
             break
-        centres = _fill_up(profiles, [row.centre for row in sorted(rows)], scale, len(cuts))
-        before, group = group, _nearest(centres, scale)
+        centres = moved_to
     return centres
 
 
+def _regroup(
+    profiles: DataFrame, segment: Column, before: Column | None = None
+) -> tuple[list[Point], int]:
+    """The mean of each segment that has tickers, and how many were in another one ``before``."""
+    rows = (
+        profiles.groupBy(segment.alias("segment"))
+        .agg(F.array(*map(F.avg, FEATURES)).alias("mean"), F.count_if(segment != before).alias("n"))
+        .collect()
+    )
+    return [row.mean for row in sorted(rows)], sum(row.n for row in rows)
+
+
 def _fill_up(profiles: DataFrame, centres: list[Point], scale: Point, wanted: int) -> list[Point]:
     """Restart segments that have lost all tickers at the ticker farthest from every centre."""
     while len(centres) < wanted:

@@ -61,9 +61,9 @@ def _records(notices: DataFrame) -> DataFrame:
 def classify_records(notices: DataFrame, key_pattern: str = TARGET_KEY) -> DataFrame:
     """One row per record, with its ``outcome``. Stateless, so it works on a stream as well.
 
-    A payload that is no notification gives one failed row with ``record_index`` -1. Failed rows
-    keep their ``error`` and the offending text in ``record``. Started rows get the ``dt`` that
-    their key announces. Copied notices are not removed.
+    A payload that is no notification, or in which a record names a member twice, gives one failed
+    row with ``record_index`` -1. Failed rows keep their ``error`` and the offending text in
+    ``record``. Started rows get the ``dt`` that their key announces. Copied notices stay.
     """
     events = _add_once(_records(notices), event=F.try_variant_get("record", "$", RECORD_SCHEMA))
     named = _add_once(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.numbers import finite
+from quotelake.operators.dedup import HAS_KEY
 from quotelake.operators.indicators import DEFAULT_LOOKBACK_DAYS
 from quotelake.operators.normalize import normalize_quotes
 from quotelake.schemas import MEASURES, UNDATED
@@ -36,6 +37,29 @@ def with_faults(raw: DataFrame) -> DataFrame:
     )
 
 
+def stale_days(raw: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """The days whose lookback got rows after the day's own last row, with their number.
+
+    An arrival refines only its own day, so these days need refining again.
+    """
+    quotes = normalize_quotes(raw)
+    # A few rows per day folder, which is small enough to broadcast.
+    lookbacks = (
+        quotes.groupBy("dt")
+        .agg(F.max("trade_date").alias("last_day"), F.max("quote_id").alias("refined_at"))
+        .selectExpr("*", f"explode(sequence(0, {lookback_days})) AS back")
+        .selectExpr("dt", "refined_at", "last_day - back AS trade_date")
+    )
+    return (
+        quotes.where(HAS_KEY)
+        .drop("dt")
+        .join(F.broadcast(lookbacks), "trade_date")
+        .where("quote_id > refined_at")
+        .groupBy("dt")
+        .agg(F.count("*").alias("late_rows"), F.count_distinct("ticker").alias("tickers"))
+    )
+
+
 def validate_quotes(raw: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Run the guards of the refine job on every day: what each observed and whether it passed.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.days import days_around
-from quotelake.functions.dates import date_parts, parse_day
+from quotelake.functions.dates import date_parts
 from quotelake.operators.indicators import add_indicators, check_lookback, with_preceding_rows
 from quotelake.operators.normalize import with_types
 from quotelake.schemas import DAILY_AGG, DATE_PARTS, QUOTES, REFINED_TYPES
@@ -90,7 +90,7 @@ def conform_refined(rows: DataFrame, dataset: str, scope: Sequence[str] = ()) ->
     """Tag rows with their dataset and give them the refined columns, null where they have none."""
     tagged = rows.withColumn("dataset", F.lit(dataset))
     if dataset == DAILY_AGG:
-        tagged = tagged.withColumn("trade_date", parse_day("dt"))
+        tagged = tagged.withColumn("trade_date", F.expr("try_cast(dt AS date)"))
     return with_types(tagged, REFINED_TYPES).select(*scope, *REFINED_TYPES)
 
 

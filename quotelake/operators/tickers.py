@@ -24,6 +24,15 @@ def sanitize_tickers(ticker_lists: DataFrame, suffix: str = EXCHANGE_SUFFIX) ->
     return numbered.select("ticker", "first_pos", "place")
 
 
+def download_batches(tickers: DataFrame, batch_size: int = 6) -> DataFrame:
+    """Cut the numbered universe into the batches in which the vendor is to be asked for it."""
+    if batch_size < 1:
+        raise ValueError("a batch must hold at least one ticker")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "ticker")))
+    batch_no = F.expr(f"(place - 1) div {batch_size} + 1 AS batch_no")
+    return tickers.groupBy(batch_no).agg(in_order["ticker"].alias("tickers"))
+
+
 def list_members(ticker_lists: DataFrame) -> DataFrame:
     """The distinct cleaned entries of each list, valid or not."""
     entries = ticker_lists.where("ticker IS NOT NULL")

@@ -118,6 +118,19 @@ SANITIZE_TICKERS_SQL = f"""
 """
 
 
+def download_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fetcher's work list: the universe in batches of six, with spaces between the tickers."""
+    universe = tickers.sanitize_tickers(read_table(spark, tables_dir, "ticker_lists"))
+    batches = tickers.download_batches(universe)
+    return batches.selectExpr("batch_no", "array_join(tickers, ' ') AS tickers")
+
+
+DOWNLOAD_BATCHES_SQL = f"""
+    SELECT ceil(place / 6)::BIGINT AS batch_no, string_agg(ticker, ' ' ORDER BY place) AS tickers
+    FROM ({SANITIZE_TICKERS_SQL}) GROUP BY batch_no
+"""
+
+
 def wide_to_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All wide vendor frames as one bar per line and ticker."""
     bars = frames.wide_to_long(read_table(spark, tables_dir, "vendor_frames"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.analytics import sessions
-from quotelake.operators import deliveries
+from quotelake.operators import deliveries, quality
 from quotelake.plans import maintenance
 from quotelake.queries.common import (
     BARS,
@@ -58,6 +58,20 @@ VALIDATE_QUOTES_SQL = f"""
 """
 
 
+def stale_refined_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The days that need refining again because their history got rows after they arrived."""
+    return quality.stale_days(read_table(spark, tables_dir, "raw_quotes"))
+
+
+STALE_REFINED_DAYS_SQL = f"""
+    WITH {QUOTES},
+    runs AS (SELECT dt, max(trade_date) AS last_day, max(quote_id) AS ran FROM quotes GROUP BY dt)
+    SELECT runs.dt, count(*) AS late_rows, count(DISTINCT ticker) AS tickers
+    FROM runs JOIN quotes ON trade_date BETWEEN last_day - 7 AND last_day
+    WHERE quote_id > ran AND ticker IS NOT NULL GROUP BY runs.dt
+"""
+
+
 def quarantine_bad_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split the raw rows into sound and faulty ones, and list every fault of the latter."""
     raw = read_table(spark, tables_dir, "raw_quotes")

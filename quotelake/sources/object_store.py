@@ -1,6 +1,7 @@
 """Objects that lie as files at ``ROOT/BUCKET/KEY``, listed, read and written inside tasks."""
 
 import posixpath
+import re
 from collections.abc import Iterator
 from contextlib import suppress
 from uuid import uuid4
@@ -20,7 +21,9 @@ class ObjectStore:
     """The buckets below ``root``, a path or URI that Arrow can open on every executor."""
 
     def __init__(self, root: str):
-        self._files, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+        # Spark spells local paths without escapes, and S3 under a scheme of its own.
+        location = re.sub("^s3a:", "s3:", re.sub("^file:(//)?", "", root))
+        self._files, base = fs.FileSystem.from_uri(location)
         self._base = f"{base.rstrip('/')}/" if base else ""
 
     def _path(self, bucket: str, key: str) -> str:

@@ -161,6 +161,12 @@ def test_records_can_be_classified_on_a_stream(spark, tmp_path):
     assert classify_records(Inbox(spark, tmp_path, "arrival_notices").stream).isStreaming
 
 
+def test_an_ambiguous_payload_is_kept_as_failed(spark):
+    text = payload(record(day_key(3))).replace('{"eventSource"', '{"eventSource": 1, "eventSource"')
+    routed = route_arrivals(table(spark, "arrival_notices", [{"payload": text}]))
+    assert tuples(routed, "outcome", "record") == [("failed", text)]
+
+
 def test_routing_takes_overrides_and_keeps_failed_records(spark):
     payloads = [payload(record(day_key(3)), {"eventSource": "aws:s3"}), "{"]
     rows = [{"notice_id": at, "payload": text} for at, text in enumerate(payloads)]
