@@ -23,14 +23,17 @@ def final_bars(rows: DataFrame, order: str = "arrival_id") -> DataFrame:
 def changed_bars(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The delivered bars that are new or differ from the stored ones, with that ``action``.
 
-    Both sides must have at most one row per ticker and timestamp.
+    Both sides must have at most one row per ticker and timestamp. A bar that is stored from a
+    later delivery is not changed by an earlier one.
     """
     measures = F.struct(*MEASURES)
-    compared = delivered.join(stored.select(*_BAR, measures.alias("stored")), _BAR, "left")
+    known = stored.select(*_BAR, measures.alias("stored"), F.col("arrival_id").alias("held"))
     return (
-        compared.where(~measures.eqNullSafe(F.col("stored")))
+        delivered.join(known, _BAR, "left")
+        .where("held IS NULL OR held <= arrival_id")
+        .where(~F.equal_null(measures, "stored"))
         .withColumn("action", F.expr("if(stored IS NULL, 'inserted', 'updated')"))
-        .drop("stored")
+        .drop("stored", "held")
     )
 
 

@@ -10,6 +10,7 @@ from quotelake.functions.dates import days_between, parse_day
 from quotelake.functions.text import RAW_PREFIX, day_file_pattern, day_in_key
 from quotelake.operators.notices import accepted_records
 from quotelake.operators.skew import slice_crowded, with_running_totals
+from quotelake.runtime.scratch import materialize
 
 FILE_KEY = ["bucket", "object_key"]
 
@@ -64,13 +65,9 @@ def missing_days(objects: DataFrame) -> DataFrame:
 
     ``buckets_with_day`` counts the buckets that do have the day; zero suggests a holiday.
     """
-    present = (
-        day_files(objects)
-        .where("key_day IS NOT NULL AND length(content) > 0")
-        .select("bucket", "key_day")
-        # One shuffle feeds both branches below, so the contents are scanned once.
-        .repartition("bucket")
-    )
+    filled = day_files(objects).where("key_day IS NOT NULL AND length(content) > 0")
+    # Both branches below use this list, and making it means scanning all contents.
+    present = materialize(filled.select("bucket", "key_day"), "day-files")
     next_day = F.lead("key_day").over(Window.partitionBy("bucket").orderBy("key_day"))
     between = days_between(F.date_add("key_day", 1), F.date_sub("next_day", 1))
     missing = (

@@ -32,7 +32,7 @@ NO_ROWS = "the day has no rows"
 
 @dataclass(frozen=True)
 class RefineReport:
-    """The days that were written, and for each day that gave no rows the reason."""
+    """The days that were written, and why the others gave no rows and keep what they had."""
 
     days: list[str]
     empty_days: dict[str, str]

@@ -38,7 +38,7 @@ from quotelake.operators.union import union_batches
 from quotelake.runtime import storage
 from quotelake.schemas import PRICE_NAMES, RAW_ID_TYPES, RAW_TYPES, ddl
 from quotelake.sources.day_table import DayTable, empty_table
-from quotelake.sources.parquet import listing, write_partitions
+from quotelake.sources.parquet import listing
 
 RAW_ORDER = ("ticker", "date", "quote_id")
 
@@ -77,9 +77,7 @@ class RawLayer(DayTable):
 
     def import_quotes(self, raw_quotes: DataFrame) -> None:
         """Lay a flat table of raw quotes out by day, keeping repeats and undated rows."""
-        self.recover()
-        rows = fill_day_folder(_conform(raw_quotes, "monotonically_increasing_id()"))
-        write_partitions(_stored_shape(rows), self.path, ["dt"], RAW_ORDER)
+        self.replace_days(fill_day_folder(_conform(raw_quotes, "monotonically_increasing_id()")))
 
     def merge(self, bars: DataFrame, days: Collection[str]) -> None:
         """Add bars of the given days, each replacing the day's rows of its ticker and timestamp.

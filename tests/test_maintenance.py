@@ -46,7 +46,8 @@ def test_corrections_rewrite_only_the_days_that_change(spark, lake):
     assert tuples(changes, "day", "action") == [(3, "updated"), (4, "inserted")]
     after = data_files(lake.raw)
     assert [day for day in before if before[day] == after[day]] == ["dt=2026-03-02"]
-    assert maintenance.merge_vendor_corrections(sent, lake).isEmpty()
+    for replayed in (sent, sent.where("close = 9")):
+        assert maintenance.merge_vendor_corrections(replayed, lake).isEmpty()
     assert data_files(lake.raw) == after
 
 

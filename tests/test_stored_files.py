@@ -13,6 +13,7 @@ from quotelake.operators.inventory import day_files
 from quotelake.plans import repair, small_lakes
 from quotelake.queries import files
 from quotelake.queries.common import DAILY_RETURN
+from quotelake.runtime.scratch import materialize
 from quotelake.sources.object_store import ObjectStore
 from quotelake.sources.stored_files import read_file, schema_drift
 from tests.builders import day_key, lake_objects, march, parquet_bytes, tuples
@@ -189,6 +190,16 @@ def test_a_repair_backs_up_converts_exactly_and_needs_no_second_run(stored, tmp_
     assert contents(tmp_path / "north") == after
 
 
+def test_tasks_that_run_twice_keep_the_counts_and_the_backups(stored, tmp_path, monkeypatch):
+    def after_a_lost_attempt(rows, name):
+        rows.collect()
+        return materialize(rows, name)
+
+    monkeypatch.setattr(repair, "materialize", after_a_lost_attempt)
+    assert repair.repair_raw_files(*stored, apply=True, backup_prefix="saved").totals == COUNTS
+    assert (tmp_path / "north" / "saved" / day_key(2)).read_bytes() == NANOS
+
+
 def test_a_file_that_cannot_be_backed_up_stays_as_it_is(stored, tmp_path):
     (tmp_path / "north" / "saved").write_bytes(b"in the way")
     before = contents(tmp_path)
