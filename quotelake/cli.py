@@ -65,7 +65,7 @@ _OPTIONS = {
     "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
     "job": {"choices": list(_STREAMS)},
     "report": {"choices": [*_DAILY_REPORTS, *_TABLE_REPORTS]},
-    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
+    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of those below"},
 }
 _LAKE = ("--root", "--database", "--table", "--by-ticker", "--max-misfiling-days")
 _REFINE = (*_LAKE, "--lookback-days")
@@ -197,8 +197,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, and show or store its result."""
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quotelake")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
@@ -206,8 +205,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.set_defaults(run=run)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
-    args = parser.parse_args(argv)
+    listing = (f"{name}\n    {query.__doc__}" for name, query in all_queries().items())
+    commands.choices["query"].epilog = "\n".join(listing)
+    commands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
+    return parser
+
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and show or store its result."""
+    args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quotelake").setLevel(logging.INFO)
     try:

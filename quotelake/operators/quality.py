@@ -7,6 +7,7 @@ from quotelake.functions.numbers import finite
 from quotelake.operators.dedup import HAS_KEY
 from quotelake.operators.indicators import DEFAULT_LOOKBACK_DAYS
 from quotelake.operators.normalize import normalize_quotes
+from quotelake.operators.skew import broadcast_if_small
 from quotelake.schemas import MEASURES, UNDATED
 
 # Each fault of a row and its test, where ``bar`` holds the finite measures. A test that meets a
@@ -43,7 +44,6 @@ def stale_days(raw: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> Da
     An arrival refines only its own day, so these days need refining again.
     """
     quotes = normalize_quotes(raw)
-    # A few rows per day folder, which is small enough to broadcast.
     lookbacks = (
         quotes.groupBy("dt")
         .agg(F.max("trade_date").alias("last_day"), F.max("quote_id").alias("refined_at"))
@@ -53,7 +53,7 @@ def stale_days(raw: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> Da
     return (
         quotes.where(HAS_KEY)
         .drop("dt")
-        .join(F.broadcast(lookbacks), "trade_date")
+        .join(broadcast_if_small(lookbacks), "trade_date")
         .where("quote_id > refined_at")
         .groupBy("dt")
         .agg(F.count("*").alias("late_rows"), F.count_distinct("ticker").alias("tickers"))
@@ -67,9 +67,8 @@ def validate_quotes(raw: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS)
     """
     quotes = normalize_quotes(raw).fillna({"dt": UNDATED})
     cells = quotes.groupBy("dt", "ticker", "trade_date").agg(F.count("*").alias("n"))
-    # One row per day folder, which is small enough to broadcast.
     last_days = quotes.groupBy("dt").agg(F.max("trade_date").alias("last_day"))
-    timeline = _with_lookback(cells.join(F.broadcast(last_days), "dt"), lookback_days)
+    timeline = _with_lookback(cells.join(broadcast_if_small(last_days), "dt"), lookback_days)
     keyed = "ticker IS NOT NULL AND trade_date IS NOT NULL"
     per_ticker = {
         "dated_rows": "sum(n) FILTER (WHERE trade_date IS NOT NULL)",

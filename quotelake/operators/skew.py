@@ -21,9 +21,19 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 # ten-thousandth of the rows, so it is handled like any other without holding the job up.
 MAX_CROWDED_KEYS = 10_000
 
+MAX_BROADCAST_ROWS = 100_000
+
 SLICE = "_slice"
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a narrow table for broadcast if it proves small; otherwise leave it to a shuffle."""
+    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS:
+        return rows
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The number of rows beyond which a key counts as crowded."""
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))

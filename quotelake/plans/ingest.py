@@ -16,6 +16,7 @@ from quotelake.operators.frames import download_gaps, expand_other_fields, wide_
 from quotelake.operators.normalize import add_partition_columns
 from quotelake.operators.tickers import restrict_to_tickers, sanitize_tickers, universe
 from quotelake.runtime.scratch import materialize
+from quotelake.runtime.tasks import spread
 from quotelake.schemas import RAW_COLUMNS
 from quotelake.sources.lake import Lake
 from quotelake.sources.raw_layer import RawLayer
@@ -78,7 +79,7 @@ def ingest_latest(ticker_lists: DataFrame, frames: DataFrame, lake: Lake) -> Ing
     """
     daily = frames.where("target_date IS NULL")
     gaps = lake.report("download_gaps", download_gaps(daily))
-    bars, load = _stage(latest_per_ticker(wide_to_long(daily), "line_id"), ticker_lists)
+    bars, load = _stage(latest_per_ticker(wide_to_long(spread(daily)), "line_id"), ticker_lists)
     if not load.rows:
         raise NoDataError("the daily downloads hold no bar for any listed ticker")
     RawLayer(frames.sparkSession, lake.raw).merge(bars, load.days)
@@ -104,9 +105,9 @@ def backfill_range(
     start, end = start or today - timedelta(today.weekday()), end or today
     check_bounds(start, end)
     lines = frames.where(F.col("target_date").between(start, end))
-    on_target = wide_to_long(lines.where("to_date(date) = target_date"))
+    on_target = wide_to_long(spread(lines.where("to_date(date) = target_date")))
     bars, load = _stage(last_per_bar(on_target, "line_id"), ticker_lists)
-    RawLayer(frames.sparkSession, lake.raw).replace_days(bars)
+    RawLayer(frames.sparkSession, lake.raw).replace_days(bars, across_files=True)
     without_data = sorted(set(day_labels(start, end)) - set(load.days))
     report = BackfillReport(load.rows, load.tickers, load.days, without_data)
     log.info("backfilled %s", report)
@@ -118,7 +119,8 @@ def write_raw_daily(deliveries: DataFrame, lake: Lake) -> int:
 
     Returns the number of rows that went to the quarantine for lack of a ticker or a date.
     """
-    RawLayer(deliveries.sparkSession, lake.raw).replace_days(final_bars(deliveries))
+    layer = RawLayer(deliveries.sparkSession, lake.raw)
+    layer.replace_days(final_bars(deliveries), across_files=True)
     return lake.quarantine("unkeyed_bars", deliveries.where(f"NOT ({HAS_KEY})").distinct())
 
 

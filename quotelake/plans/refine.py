@@ -1,10 +1,11 @@
 """Refining raw days into the catalogued table."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from quotelake.operators.refine import (
     union_refined,
 )
 from quotelake.schemas import REFINED_MEASURES
-from quotelake.sources.day_table import in_days
+from quotelake.sources.day_table import days_of, fetch_per_day, in_days
 from quotelake.sources.lake import Lake
 from quotelake.sources.raw_layer import RawLayer, with_write_order
 from quotelake.sources.refined_table import publish_days
@@ -88,32 +89,10 @@ def refine_range(
     return _refine(spark, lake, raw, selected, expected, lookback_days)
 
 
-def refined_quotes(
-    raw: DataFrame, selected: Column | bool = True, lookback_days: int = DEFAULT_LOOKBACK_DAYS
-) -> tuple[DataFrame, dict[str, str | None]]:
-    """The quote rows of the ``selected`` day folders, and each folder's problem, if it has one."""
-    # Tested on the stored ``dt`` first, the selection prunes folders. A null one is filled later.
-    candidates = normalize_quotes(raw.where(F.isnull("dt") | selected))
-    # One row per day folder: the calendar bounds what is fetched here and broadcast below.
-    days = describe_days(candidates.where(F.isnotnull("dt") & selected), lookback_days).toArrow()
-    quotes = normalize_quotes(with_write_order(raw)).select(
-        "dt", "ticker", "trade_date", "write_order", *REFINED_MEASURES
-    )
-    ends = days.filter(days["problem"].is_null()).drop_columns("problem")
-    history = filter_lookback(quotes, ends["last_day"].to_pylist(), lookback_days).join(
-        F.broadcast(raw.sparkSession.createDataFrame(ends)), "dt", "left"
-    )
-    problems = {day["dt"]: day["problem"] for day in days.to_pylist()}
-    return refine_quotes(history, ["write_order"], lookback_days), problems
-
-
-def _history_folders(lake: Lake, days: Collection[str], lookback_days: int) -> list[str] | None:
-    """The day folders that can hold history for ``days``, or None if any folder can."""
-    if lake.max_misfiling_days is None or not days:
-        return None
-    # A folder's last day can be off by the limit, and so can the folder of each history row.
-    slack = 2 * lake.max_misfiling_days
-    return [*days, *days_around(filter(is_day, days), lookback_days + slack, slack)]
+def refined_quotes(raw: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """The quote rows of all days of ``raw``, without writing them."""
+    last_days, _ = _find_days(raw, F.lit(True), lookback_days)
+    return _quotes_of(raw, last_days, lookback_days)
 
 
 def _refine(
@@ -124,13 +103,56 @@ def _refine(
     expected: Collection[str],
     lookback_days: int,
 ) -> RefineReport:
+    """Refine the folders whose ``dt`` is ``selected``. ``expected`` names them, if known."""
     check_lookback(lookback_days)
-    if raw is None:
-        raw = RawLayer(spark, lake.raw).read(_history_folders(lake, expected, lookback_days))
-    quotes, problems = refined_quotes(raw, selected, lookback_days)
-    outcomes = sorted({**dict.fromkeys(expected, NO_ROWS), **problems}.items())
-    days = [day for day, problem in outcomes if not problem]
-    publish_days(union_refined(quotes), lake, days)
-    empty_days = {day: problem for day, problem in outcomes if problem}
+    from_layer = raw is None
+    if from_layer:
+        raw = RawLayer(spark, lake.raw).read(_nearby_folders(lake, expected, lookback_days))
+    last_days, problems = _find_days(raw, selected, lookback_days)
+    if from_layer and expected and lake.max_misfiling_days is None:
+        raw = _in_history_folders(raw, last_days.values(), lookback_days)
+    days = sorted(last_days)
+    publish_days(union_refined(_quotes_of(raw, last_days, lookback_days)), lake, days)
+    empty_days = {day: NO_ROWS for day in expected if day not in last_days} | problems
     log.info("refined %d days into %s; days without rows: %s", len(days), lake.table, empty_days)
     return RefineReport(days, empty_days)
+
+
+def _find_days(
+    raw: DataFrame, selected: Column, lookback_days: int
+) -> tuple[dict[str, date], dict[str, str]]:
+    """The last day of each selected folder that gives rows, and the problem of each other one."""
+    # Tested on the stored ``dt`` first, the selection prunes folders. A null one is filled later.
+    candidates = normalize_quotes(raw.where(F.isnull("dt") | selected))
+    chosen = candidates.where(F.isnotnull("dt") & selected)
+    days = fetch_per_day(describe_days(chosen, lookback_days)).to_pylist()
+    return (
+        {day["dt"]: day["last_day"] for day in days if not day["problem"]},
+        {day["dt"]: day["problem"] for day in days if day["problem"]},
+    )
+
+
+def _nearby_folders(lake: Lake, days: Collection[str], lookback_days: int) -> list[str] | None:
+    """The day folders that can hold history for ``days``, or None if any folder can."""
+    if lake.max_misfiling_days is None or not days:
+        return None
+    # A folder's last day can be off by the limit, and so can the folder of each history row.
+    slack = 2 * lake.max_misfiling_days
+    return [*days, *days_around(filter(is_day, days), lookback_days + slack, slack)]
+
+
+def _in_history_folders(raw: DataFrame, last_days: Collection[date], lookback: int) -> DataFrame:
+    """Search all folders once for the needed dates, so that later scans open only those found."""
+    dated = raw.select("dt", F.to_date("date").alias("trade_date")).where("dt IS NOT NULL")
+    return raw.where(F.isnull("dt") | in_days(days_of(filter_lookback(dated, last_days, lookback))))
+
+
+def _quotes_of(raw: DataFrame, last_days: Mapping[str, date], lookback_days: int) -> DataFrame:
+    quotes = normalize_quotes(with_write_order(raw)).select(
+        "dt", "ticker", "trade_date", "write_order", *REFINED_MEASURES
+    )
+    folders = pa.array(last_days.keys(), pa.string()), pa.array(last_days.values(), pa.date32())
+    ends = raw.sparkSession.createDataFrame(pa.table(folders, ["dt", "last_day"]))
+    history = filter_lookback(quotes, last_days.values(), lookback_days)
+    marked = history.join(F.broadcast(ends), "dt", "left")
+    return refine_quotes(marked, ["write_order"], lookback_days)

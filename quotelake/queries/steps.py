@@ -266,7 +266,7 @@ DAILY_AGGREGATE_SQL = STREAM_DAILY_AGGREGATE_SQL
 
 def conform_refined(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The refined quotes of all days in the table's twenty columns."""
-    quotes, _ = refined_quotes(read_table(spark, tables_dir, "raw_quotes"))
+    quotes = refined_quotes(read_table(spark, tables_dir, "raw_quotes"))
     return refine.conform_refined(quotes, "quotes")
 
 
@@ -275,7 +275,7 @@ CONFORM_REFINED_SQL = f"WITH {REFINED_TABLE} SELECT * FROM refined_table WHERE d
 
 def union_refined(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both refined datasets of all days, without writing them."""
-    quotes, _ = refined_quotes(read_table(spark, tables_dir, "raw_quotes"))
+    quotes = refined_quotes(read_table(spark, tables_dir, "raw_quotes"))
     return refine.union_refined(quotes)
 
 

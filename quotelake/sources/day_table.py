@@ -4,28 +4,42 @@ from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.errors import QuoteLakeError
 from quotelake.functions import string_literal
+from quotelake.operators.dedup import HAS_KEY
 from quotelake.runtime import storage
 from quotelake.sources.parquet import listing, write_partitions
 
+# Over 270 years. Only a column of garbage has more values, and it must not become folders.
+MAX_DAY_FOLDERS = 100_000
+
 # Readers skip names that start with an underscore.
 _JOURNAL = "_journal"
 _PENDING = "_PENDING"
 _APPLIED = "_APPLIED"
 
 
+def fetch_per_day(rows: DataFrame) -> pa.Table:
+    """Bring a table with one row per day folder into memory, unless there are absurdly many."""
+    days = rows.limit(MAX_DAY_FOLDERS + 1).toArrow()
+    if days.num_rows > MAX_DAY_FOLDERS:
+        raise QuoteLakeError(f"the rows would need more than {MAX_DAY_FOLDERS} day folders")
+    return days
+
+
 def days_of(rows: DataFrame) -> list[str]:
-    """The sorted day folders that ``rows`` belong to. The calendar bounds their number."""
-    return sorted(row.dt for row in rows.select("dt").distinct().collect())
+    """The sorted day folders that ``rows`` belong to."""
+    return sorted(fetch_per_day(rows.select("dt").distinct())["dt"].to_pylist())
 
 
 def bar_days(bars: DataFrame) -> list[str]:
     """The sorted days on which ``bars`` has a row with a ticker."""
-    days = bars.where("ticker IS NOT NULL").select(F.to_date("date").alias("day")).dropna()
-    return sorted(row.day.isoformat() for row in days.distinct().collect())
+    days = bars.where(HAS_KEY).select(F.to_date("date").alias("day")).distinct()
+    return sorted(map(str, fetch_per_day(days)["day"].to_pylist()))
 
 
 def in_days(days: Collection[str]) -> Column:
@@ -41,8 +55,6 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 class DayTable:
     """A table at ``path/dt=DAY/`` whose files are sorted by ``sort_by``."""
 
-    sorted_across_files = False
-
     def __init__(self, spark: SparkSession, path: str, schema: str, sort_by: Sequence[str]):
         self.spark = spark
         self.path = path
@@ -61,10 +73,13 @@ class DayTable:
         self._write(new, append=True)
         return stored.unionByName(new)
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of their days. They must not derive from this table."""
+    def replace_days(self, rows: DataFrame, across_files: bool = False) -> None:
+        """Make ``rows`` the whole content of their days. They must not derive from this table.
+
+        ``across_files`` makes the order of a large day run on from each file to the next.
+        """
         self.recover()
-        self._write(rows)
+        self._write(rows, across_files=across_files)
 
     def rewrite_days(self, days: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the stored rows of ``days`` to ``change`` and replace the days that it returns.
@@ -111,6 +126,5 @@ class DayTable:
             reader = self.spark.read.schema(self.schema).option("basePath", self.path)
             return reader.parquet(*folders)
 
-    def _write(self, rows: DataFrame, append: bool = False) -> None:
-        across = self.sorted_across_files
-        write_partitions(rows, self.path, ["dt"], self.sort_by, across_files=across, append=append)
+    def _write(self, rows: DataFrame, **how: bool) -> None:
+        write_partitions(rows, self.path, ["dt"], self.sort_by, **how)

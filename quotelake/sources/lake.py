@@ -11,7 +11,6 @@ from quotelake.functions import quoted
 from quotelake.functions.text import RAW_PREFIX
 from quotelake.runtime.scratch import scratch_path
 from quotelake.schemas import DEFAULT_DATABASE, DEFAULT_TABLE
-from quotelake.sources.parquet import write_counted
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +71,8 @@ class Lake:
 
 
 def _set_aside(rows: DataFrame, path: str) -> int:
-    count = write_counted(rows, path)
+    rows.write.parquet(path)
+    count = rows.sparkSession.read.schema(rows.schema).parquet(path).count()
     if count:
         log.warning("%d rows written to %s", count, path)
     return count

@@ -60,9 +60,7 @@ def with_write_order(raw: DataFrame) -> DataFrame:
 
 
 class RawLayer(DayTable):
-    """The raw layer at ``path``. Days that are written here are ordered by ticker and date."""
-
-    sorted_across_files = True
+    """The raw layer at ``path``. Files that are written here are ordered by ticker and date."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, ddl(_STORED_TYPES), RAW_ORDER)
@@ -116,8 +114,8 @@ class RawLayer(DayTable):
                 storage.rename(self.spark, f"{self._versions}/{name}/after", self.path)
         super().recover()
 
-    def _write(self, rows: DataFrame, append: bool = False) -> None:
-        super()._write(_stored_shape(rows), append)
+    def _write(self, rows: DataFrame, **how: bool) -> None:
+        super()._write(_stored_shape(rows), **how)
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         with listing(self.spark):
@@ -150,7 +148,8 @@ class RawLayer(DayTable):
         try:
             return self.spark.read.parquet(file).schema
         except (PySparkException, Py4JJavaError) as error:
-            raise SchemaError(f"cannot read {file}; it may need the timestamp repair") from error
+            remedy = "run the timestamp repair" if "NANOS" in str(error) else "backfill its day"
+            raise SchemaError(f"cannot read {file}; {remedy}") from error
 
 
 def _conform(rows: DataFrame, default_id: str) -> DataFrame:

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from quotelake.plans import refine, reports
 from quotelake.queries.catalog import all_queries
@@ -52,12 +51,17 @@ def test_repeats_are_dropped_before_the_shuffle_and_unused_columns_stay_unread(
     assert "struct<quote_id:bigint,date:timestamp_ntz,ticker:string,close:double>" in plan
 
 
-def test_the_lookback_reaches_the_parquet_reader_and_reports_open_one_folder(spark, lake, plan_of):
-    layer = RawLayer(spark, lake.raw)
-    layer.import_quotes(raw_quotes(spark, {"A": {2: 1, 11: 2}}))
-    quotes, _ = refine.refined_quotes(layer.read(), F.col("dt") == "2026-03-11")
-    assert "GreaterThanOrEqual(date,2026-03-04" in plan_of(quotes)
-    refine.refine_range(spark, lake)
+def test_refining_a_day_scans_only_the_folders_with_its_history(spark, lake, plan_of, monkeypatch):
+    RawLayer(spark, lake.raw).import_quotes(raw_quotes(spark, {"A": {2: 1, 10: 2, 11: 3}}))
+    plans = []
+    monkeypatch.setattr(refine, "publish_days", lambda rows, *_: plans.append(plan_of(rows)))
+    refine.refine_days(spark, lake, ["2026-03-11"])
+    assert re.search(r"PartitionFilters: .* IN \(2026-03-10,2026-03-11\)", plans[0])
+    assert "GreaterThanOrEqual(date,2026-03-04" in plans[0]
+
+
+def test_a_daily_report_opens_one_folder(spark, lake, plan_of):
+    refine.refine_range(spark, lake, raw=raw_quotes(spark, {"A": {10: 1, 11: 2}}))
     report = plan_of(reports.top_movers(spark, lake, "2026-03-11"))
     assert re.search(r"PartitionFilters: .*= 2026-03-11\).*= quotes\)", report)
     assert "TakeOrderedAndProject" in report

@@ -62,6 +62,13 @@ def test_crowded_keys_beyond_the_broadcast_bound_lose_no_rows(spark, monkeypatch
     assert_same_rows(skew.salted_join(many, few, ["key"], ["id"]), many)
 
 
+def test_a_table_too_large_to_broadcast_is_left_whole(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 5)
+    small, large = spark.range(5), spark.range(6)
+    assert_same_rows(skew.broadcast_if_small(small), small)
+    assert skew.broadcast_if_small(large) is large
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [at * 37 % 101 for at in range(101)]
     edges = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(200, 260)), (500, 500)]

@@ -84,13 +84,20 @@ def test_a_nanosecond_file_points_to_the_repair(spark, lake):
         RawLayer(spark, lake.raw).read()
 
 
+def test_a_broken_file_points_to_a_backfill(spark, lake):
+    put_day_file(lake, 2, {"ticker": ["A"]})
+    Path(lake.raw, "dt=2026-03-02", "quotes.parquet").write_text("made-up bytes, not Parquet")
+    with pytest.raises(SchemaError, match="backfill"):
+        RawLayer(spark, lake.raw).read()
+
+
 def test_a_large_day_is_shared_among_files_that_are_in_order(spark, lake):
     bars = spark.range(4000).selectExpr(
         "string(pmod(hash(id), 50)) AS ticker",
         "timestampadd(SECOND, pmod(xxhash64(id), 9999), TIMESTAMP_NTZ '2026-03-02') AS date",
         "'2026-03-02' AS dt",
     )
-    RawLayer(spark, lake.raw).replace_days(bars)
+    RawLayer(spark, lake.raw).replace_days(bars, across_files=True)
     files = sorted(Path(lake.raw).glob("dt=2026-03-02/part-*"))
     stored = pa.concat_tables(pq.ParquetFile(file).read(["ticker", "date"]) for file in files)
     assert len(files) > 1 and stored.num_rows == 4000
