@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from quotelake.functions import ColumnOrName, as_column
 from quotelake.functions.dates import DAY_PATTERN
 
+# What the vendor requires of a symbol: the exchange's suffix and a least length.
 EXCHANGE_SUFFIX = ".SA"
 MIN_SYMBOL_LENGTH = 6
 
+# The folder of the raw layer and the name of a day's file in it.
 RAW_PREFIX = "raw"
 DAY_FILE_NAME = "quotes.parquet"
 

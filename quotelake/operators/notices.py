@@ -8,12 +8,15 @@ from quotelake.operators.indicators import DEFAULT_LOOKBACK_DAYS
 from quotelake.runtime.tasks import spread
 from quotelake.schemas import DEFAULT_DATABASE, DEFAULT_TABLE
 
+# The outcomes of a record.
 STARTED = "started"
 SKIPPED = "skipped"
 FAILED = "failed"
 
+# The sender and the keys of the records that call for a refine.
 EVENT_SOURCE = "aws:s3"
 TARGET_KEY = day_file_pattern()
+
 BURST_GAP_MINUTES = 5
 
 # Members are variants, so a record of the wrong shape spoils only itself and a number is never

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from quotelake.functions import ColumnOrName
 from quotelake.runtime.scratch import materialize
-from quotelake.runtime.session import shuffle_tasks
 
 MAX_GROUP_ROWS_SETTING = "spark.quotelake.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
@@ -89,7 +88,7 @@ def slice_all(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName
 
     The cuts come from a sample, so they are written down for all later steps to agree on.
     """
-    ranged = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *keys, *order)
+    ranged = rows.repartitionByRange(*keys, *order)
     return materialize(ranged.withColumn(SLICE, F.spark_partition_id()), "slices")
 
 

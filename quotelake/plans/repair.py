@@ -24,6 +24,7 @@ from quotelake.sources.stored_files import UNREADABLE, kind_of, read_file
 
 log = logging.getLogger(__name__)
 
+# The outcomes of a file.
 CONVERTED = "converted"
 SKIPPED = "skipped_no_ns"
 FAILED = "failed"

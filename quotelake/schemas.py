@@ -15,6 +15,7 @@ VENDOR_FIELDS = {
     "Volume": "volume",
 }
 
+# The known columns of the raw layer, in their order.
 RAW_TYPES = {
     "date": "timestamp_ntz",
     "ticker": "string",
@@ -28,6 +29,7 @@ RAW_ID_TYPES = {"quote_id": "bigint", "arrival_id": "bigint"}
 # The day folder of raw rows that have neither a folder of their own nor a date.
 UNDATED = "NaT"
 
+# Where the catalog lists the refined table unless a lake says otherwise.
 DEFAULT_DATABASE = "default"
 DEFAULT_TABLE = "b3_refined"
 
@@ -42,6 +44,7 @@ REFINED_MEASURES = ("opening_price", "high", "low", "closing_price", "volume")
 INDICATORS = ("prev_close", "daily_return_pct", "ma7_close")
 AGGREGATES = ("avg_close", "sum_volume", "max_close", "min_close")
 
+# The columns of the refined table, in their order.
 REFINED_TYPES = {
     "dataset": "string",
     "trade_date": "date",

@@ -1,5 +1,7 @@
 """Objects that lie as files at ``ROOT/BUCKET/KEY``, listed, read and written inside tasks."""
 
+import errno
+import logging
 import posixpath
 import re
 from collections.abc import Iterator
@@ -11,6 +13,8 @@ from pyspark.sql import DataFrame
 
 from quotelake.runtime.tasks import map_files, spread
 
+log = logging.getLogger(__name__)
+
 # Keys may have empty, "." and ".." parts, as folder markers do. In a path these would name a
 # folder or lead out of the bucket, so files use stand-ins.
 _STAND_INS = {"": "%00", ".": "%2E", "..": "%2E%2E"}
@@ -51,14 +55,24 @@ class ObjectStore:
             raise
 
     def store(self, objects: DataFrame) -> int:
-        """Write each row's ``content`` under its bucket and key, and tell how many there were."""
+        """Write each row's ``content`` under its bucket and key; tell how many were refused.
+
+        A file system refuses very long keys that an object store takes. Other errors stop the job.
+        """
 
         def put(row: dict) -> Iterator[dict]:
-            self.write(row["bucket"], row["object_key"], row["content"])
-            yield row
+            try:
+                self.write(row["bucket"], row["object_key"], row["content"])
+            except OSError as error:
+                if error.errno != errno.ENAMETOOLONG:
+                    raise
+                yield row
 
         rows = spread(objects.select("bucket", "object_key", "content"))
-        return map_files(rows, put, "bucket string").count()
+        refused = map_files(rows, put, "bucket string").count()
+        if refused:
+            log.warning("%d objects have keys too long for a path and were not stored", refused)
+        return refused
 
     def list_objects(self, buckets: DataFrame, prefix: str) -> DataFrame:
         """The ``bucket`` and ``object_key`` of every object under a prefix, empty ones included.

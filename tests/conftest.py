@@ -55,5 +55,6 @@ def lake(tmp_path) -> Lake:
 @pytest.fixture
 def tiny_groups(spark):
     """Treat any key with more than 20 rows as crowded, so that small inputs get split."""
-    with overrides(spark, {MAX_GROUP_ROWS_SETTING: 20}):
+    keep_small_slices = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+    with overrides(spark, {MAX_GROUP_ROWS_SETTING: 20, **keep_small_slices}):
         yield

@@ -208,6 +208,12 @@ def test_a_file_that_cannot_be_backed_up_stays_as_it_is(stored, tmp_path):
     assert contents(tmp_path) == before
 
 
+def test_a_key_too_long_for_a_path_does_not_stop_the_copy(spark, tmp_path):
+    objects = lake_objects(spark, north={"x" * 300: b"a", "../../outside": b"b"})
+    assert ObjectStore(str(tmp_path)).store(objects) == 1
+    assert contents(tmp_path) == {"north/%2E%2E/%2E%2E/outside": b"b"}
+
+
 def test_bad_repair_arguments_are_rejected(stored):
     for inside in ("raw", "/raw/saved"):
         with pytest.raises(ValueError, match="inside"):
