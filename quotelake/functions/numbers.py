@@ -1,22 +1,19 @@
 """Arithmetic on prices and volumes."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quotelake.functions import ColumnOrName, as_column
 
 
-def finite(value: ColumnOrName) -> Column:
-    """The value, or null for NaN and the infinities, which would poison sums and sort first."""
-    return F.when(F.abs(value) < math.inf, as_column(value))
+def finite(name: str) -> Column:
+    """The column, or null for NaN and the infinities, which would poison sums and sort first."""
+    return F.expr(f"if(abs({name}) < double('infinity'), {name}, NULL)")
 
 
-def is_positive(value: ColumnOrName) -> Column:
-    """Whether the value is finite and above zero."""
-    value = as_column(value)
-    return (value > 0) & (value < math.inf)
+def is_positive(name: str) -> Column:
+    """Whether the column is finite and above zero."""
+    return F.expr(f"{name} > 0 AND {name} < double('infinity')")
 
 
 def percent_change(new: ColumnOrName, old: ColumnOrName) -> Column:

@@ -16,6 +16,7 @@ from quotelake.queries.common import (
     lake_with_raw_layer,
     refined_from,
 )
+from quotelake.runtime.tasks import spread
 from quotelake.schemas import INDICATORS, MEASURES, RAW_COLUMNS, VENDOR_FIELDS
 from quotelake.sources.lake import scratch_lake
 from quotelake.sources.raw_layer import RawLayer
@@ -133,7 +134,7 @@ DOWNLOAD_BATCHES_SQL = f"""
 
 def wide_to_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All wide vendor frames as one bar per line and ticker."""
-    bars = frames.wide_to_long(read_table(spark, tables_dir, "vendor_frames"))
+    bars = frames.wide_to_long(spread(read_table(spark, tables_dir, "vendor_frames")))
     return bars.select("line_id", "batch_id", "date", "ticker", *MEASURES)
 
 

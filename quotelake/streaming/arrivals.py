@@ -58,7 +58,9 @@ def refine_on_arrival(
         outcome = F.col("outcome")
         quarantine_batch(records.where(outcome == FAILED), lake, "notices", batch_id)
         if days := days_of(records.where((outcome == STARTED) & (F.col("bucket") == bucket))):
-            report = refine_days(spark, lake, days, lookback_days, raw)
+            report = refine_days(batch.sparkSession, lake, days, lookback_days, raw)
+            # A batch has a session of its own, and the caller's still remembers the old files.
+            spark.catalog.refreshTable(lake.table_name)
             for day, reason in report.empty_days.items():
                 log.warning("%s was announced, but %s", day, reason)
 

@@ -6,7 +6,6 @@ a day that has dropped out of the latest two can never return to them.
 """
 
 from collections import deque
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,8 +26,12 @@ _SNAPSHOT = "ticker string, days array<struct<trade_date: date, arrival_id: bigi
 _COMPLETE = "_COMPLETE"
 
 
+def _snapshot_names(spark: SparkSession, lake: Lake) -> list[str]:
+    return [name for name in storage.list_names(spark, lake.path("board")) if name.isdigit()]
+
+
 def _latest_snapshot(spark: SparkSession, lake: Lake) -> DataFrame:
-    for name in reversed(storage.list_names(spark, lake.path("board"))):
+    for name in reversed(_snapshot_names(spark, lake)):
         if storage.exists(spark, lake.path("board", name, _COMPLETE)):
             return spark.read.schema(_SNAPSHOT).parquet(lake.path("board", name, "rows"))
     return empty_table(spark, _SNAPSHOT)
@@ -54,10 +57,11 @@ def keep_board(deliveries: DataFrame, lake: Lake, interval: str | None = None) -
     """Keep the board current. Of the snapshots that this run writes, only the last few stay."""
     written: deque[storage.OwnFolder] = deque()
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
+    def fold(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
         rows = _advance(_latest_snapshot(spark, lake), batch)
-        snapshot = storage.OwnFolder(spark, lake.path("board", f"{batch_id:012}-{uuid4().hex[:8]}"))
+        number = max(map(int, _snapshot_names(spark, lake)), default=0) + 1
+        snapshot = storage.OwnFolder(spark, lake.path("board", f"{number:012}"))
         rows.write.parquet(f"{snapshot.path}/rows")
         storage.touch(spark, f"{snapshot.path}/{_COMPLETE}")
         written.append(snapshot)

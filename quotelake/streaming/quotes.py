@@ -73,7 +73,8 @@ def aggregate_daily(raw: DataFrame, lake: Lake, interval: str | None = None) ->
     """Keep each ticker's daily aggregate current.
 
     Repeated rows all count, so a replay cannot be told by its content. Each aggregate remembers
-    the last batch that it took in and ignores that batch from then on.
+    the last batch that it took in and ignores that batch from then on. The table and its
+    checkpoint therefore belong together: start both anew, or neither.
     """
 
     def fold(batch: DataFrame, batch_id: int) -> None:

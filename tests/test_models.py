@@ -12,7 +12,7 @@ from quotelake.models import anomalies, factor, forecasts, peers, regimes, risk_
 from quotelake.queries import market, models
 from quotelake.queries.common import BARS, LISTS, read_bars
 from quotelake.sources.tables import read_table
-from tests.builders import table
+from tests.builders import table, tuples
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -272,6 +272,27 @@ def test_planted_regimes_are_recovered(spark):
     assert ((found.sort_values("trade_date").regime == "turbulent") == stormy).mean() > 0.97
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        models.anomalous_bars,
+        models.market_regimes,
+        models.next_day_direction,
+        models.volume_forecast,
+    ],
+)
+def test_dirty_quotes_get_finite_scores(spark, awkward_tables, query):
+    numbers = query(spark, awkward_tables).drop("close").toPandas().select_dtypes("number")
+    assert len(numbers) and np.isfinite(numbers).all(axis=None)
+
+
+def test_without_earlier_cases_the_forecasts_are_neutral(spark, small_tables):
+    direction = models.next_day_direction(spark, small_tables, date(2000, 1, 1))
+    assert tuples(direction.select("prob_up").distinct()) == [(0.5,)]
+    volume = models.volume_forecast(spark, small_tables, date(2000, 1, 1)).toPandas()
+    assert len(volume) and volume.predicted_volume.between(0, np.inf, "neither").all()
+
+
 def test_distinct_counts_are_close(spark, tables_dir):
     exact = """
         SELECT period, count(*) AS row_count, count(DISTINCT ticker) AS tickers,

@@ -6,6 +6,7 @@ import pytest
 
 from quotelake.plans import refine, reports
 from quotelake.queries.catalog import all_queries
+from quotelake.runtime.session import overrides
 from quotelake.sources.raw_layer import RawLayer
 from tests.builders import raw_quotes
 
@@ -38,7 +39,9 @@ def shuffles(plan):
     ],
 )
 def test_no_needless_shuffle_or_python(spark, small_tables, plan_of, name, expected):
-    plan = plan_of(all_queries()[name](spark, small_tables))
+    # Small splits make the scan as wide as that of a real table.
+    with overrides(spark, {"spark.sql.files.maxPartitionBytes": 64}):
+        plan = plan_of(all_queries()[name](spark, small_tables))
     assert shuffles(plan) == expected
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
