@@ -33,6 +33,12 @@ class Lake:
     by_ticker: bool = False
     max_misfiling_days: int | None = None
 
+    def __post_init__(self) -> None:
+        if not self.root.strip("/ "):
+            raise ValueError("a lake needs a root folder")
+        if (self.max_misfiling_days or 0) < 0:
+            raise ValueError("max_misfiling_days cannot be negative")
+
     def path(self, *names: str) -> str:
         """A path below the root."""
         return "/".join([self.root.rstrip("/"), *names])

@@ -106,6 +106,9 @@ def test_bad_arguments_are_rejected(spark, lake):
         refine.refine_range(spark, lake, lookback_days=6)
     with pytest.raises(ValueError, match="after its end"):
         refine.refine_range(spark, lake, date(2026, 3, 2), date(2026, 3, 1))
+    for change in ({"root": ""}, {"max_misfiling_days": -1}):
+        with pytest.raises(ValueError):
+            replace(lake, **change)
     for outside in (f"{lake.raw}er/dt={DAY}", f"{lake.raw}/../other"):
         with pytest.raises(ValueError, match="outside"):
             refine.refine_day(spark, lake, outside)
