@@ -98,10 +98,9 @@ def expand_other_fields(bars: DataFrame, fields: Sequence[str]) -> DataFrame:
         name = snake_case(field)
         while name in taken or name in columns:
             name = snake_case(f"vendor_{name}")
-        columns[name] = finite(F.try_element_at("other_fields", F.lit(field)))
-    return bars.select("*", *(value.alias(name) for name, value in columns.items())).drop(
-        "other_fields"
-    )
+        columns[name] = F.try_element_at("other_fields", F.lit(field))
+    expanded = bars.withColumns(columns).drop("other_fields")
+    return expanded.withColumns({name: finite(quoted(name)) for name in columns})
 
 
 def download_gaps(lines: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ STAGES = pytest.mark.parametrize(
 def run_after_a_stop(spark, lake, monkeypatch, owner, stage):
     RawLayer(spark, lake.raw).import_quotes(raw_quotes(spark, {A: {9: 8, 10: 1}, B: {9: 4, 10: 5}}))
 
-    def stop(*_):
+    def stop(*_, **__):
         raise OSError("the machine stopped")
 
     def run(chain, frames, *bounds):
