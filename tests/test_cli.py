@@ -1,9 +1,11 @@
 """The command line, from an empty lake to a report."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from quotelake import cli
 from quotelake.queries.ingest import DAILY_CLOSE_RUN_SQL
+from tests.builders import arrow_table, day_key, frame_line, march, payload, record
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -23,6 +25,39 @@ def test_an_evening_from_import_to_report(spark, small_tables, lake, tmp_path, c
     assert_same_rows(spark.read.parquet(output), expected)
 
 
+def test_the_other_commands_work_on_one_lake(lake, tmp_path, capsys):
+    ticker, ids = "AAAA3.SA", {"batch_id": 1, "fetched_at": march(13)}
+    inputs = {
+        "ticker_lists": [{"pos": 1, "list_id": 1, "ticker": ticker}],
+        "vendor_frames": [
+            frame_line(march(10), {ticker: 8}, line_id=1, target_date=march(10).date(), **ids),
+            frame_line(march(11), {ticker: 9}, line_id=2, **ids),
+        ],
+        "vendor_bars": [{"arrival_id": 1, "ticker": ticker, "date": march(11), "close": 10}],
+        "arrival_notices": [{"notice_id": 1, "payload": payload(record(day_key(11)))}],
+    }
+    for name, rows in inputs.items():
+        pq.write_table(arrow_table(name, rows), tmp_path / f"{name}.parquet")
+    load = ["--tables", str(tmp_path), "--root", lake.root]
+    refined = ["--root", lake.root, "--table", lake.table]
+    tuesday = ["--start", "2026-03-10", "--end", "2026-03-10"]
+    for command, expected in [
+        (["ingest", *load], "days=['2026-03-11']"),
+        (["backfill", *load, *tuesday], "days=['2026-03-10']"),
+        (["recover", *load, *refined, *tuesday], "rows=1"),
+        (["refine-day", *refined, "--input", lake.raw], "2026-03-11"),
+        (["correct", *load], "updated"),
+        (["compact", "--root", lake.root], "rows_after"),
+        (["validate", "--root", lake.root], "check_name"),
+        (["watch", *load, *refined, "--bucket", "lake"], "done"),
+        (["report", "preview", *refined], "|25.0 "),
+        (["stream", "alerts", *load], "done"),
+        (["repair", "--store", str(tmp_path), "--buckets", "lake"], "DRY-RUN"),
+    ]:
+        cli.main(command)
+        assert expected in capsys.readouterr().out, command
+
+
 def test_a_query_is_run_by_name(small_tables, capsys):
     cli.main(["query", "processing_day", "--tables", small_tables])
     assert "trade_date" in capsys.readouterr().out
