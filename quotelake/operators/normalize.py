@@ -53,7 +53,7 @@ def with_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     present = dict(rows.dtypes)
     return rows.withColumns(
         {
-            name: F.expr(f"try_cast({name if name in present else 'NULL'} AS {kind})")
+            name: F.expr(f"try_cast({quoted(name) if name in present else 'NULL'} AS {kind})")
             for name, kind in types.items()
             if present.get(name) != kind
         }

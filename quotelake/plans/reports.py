@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.runtime.scratch import materialize
 from quotelake.schemas import DAILY_AGG, QUOTES, REFINED_COLUMNS
 from quotelake.sources.lake import Lake
-from quotelake.sources.parquet import listing
+from quotelake.sources.parquet import from_folders, listing
 
 
 def _ask(spark: SparkSession, lake: Lake, statement: str, **values: object) -> DataFrame:
@@ -20,7 +20,7 @@ def _ask(spark: SparkSession, lake: Lake, statement: str, **values: object) -> D
 def _ask_now(spark: SparkSession, lake: Lake, statement: str, **values: object) -> DataFrame:
     """Answer at once, so that listing all folders of the table takes one task per core."""
     with listing(spark):
-        return materialize(_ask(spark, lake, statement, **values), "report")
+        return materialize(from_folders(_ask(spark, lake, statement, **values)), "report")
 
 
 def preview(spark: SparkSession, lake: Lake, rows: int = 20) -> DataFrame:

@@ -12,7 +12,7 @@ from quotelake.errors import QuoteLakeError
 from quotelake.functions import string_literal
 from quotelake.operators.dedup import HAS_KEY
 from quotelake.runtime import storage
-from quotelake.sources.parquet import listing, write_partitions
+from quotelake.sources.parquet import folder_of, from_folders, listing, to_folders, write_partitions
 
 # Over 270 years. Only a column of garbage has more values, and it must not become folders.
 MAX_DAY_FOLDERS = 100_000
@@ -115,7 +115,7 @@ class DayTable:
             return []
         if days is None:
             return [self.path]
-        wanted = {f"dt={day}" for day in days}
+        wanted = {f"dt={folder_of(day)}" for day in days}
         names = storage.list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if unquote(name) in wanted]
 
@@ -124,7 +124,7 @@ class DayTable:
             return empty_table(self.spark, self.schema)
         with listing(self.spark):
             reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-            return reader.parquet(*folders)
+            return from_folders(reader.parquet(*folders))
 
     def _write(self, rows: DataFrame, **how: bool) -> None:
-        write_partitions(rows, self.path, ["dt"], self.sort_by, **how)
+        write_partitions(to_folders(rows), self.path, ["dt"], self.sort_by, **how)

@@ -9,6 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.runtime import storage
 from quotelake.runtime.session import overrides
 
+# Spark would file an empty ``dt`` with the null ones, so its folder goes by a name of its own.
+_BLANK_FOLDER = "(blank)"
+
+
+def folder_of(day: str) -> str:
+    """The partition value under which rows of one ``dt`` are stored."""
+    return day or _BLANK_FOLDER
+
+
+def to_folders(rows: DataFrame) -> DataFrame:
+    """Turn ``dt`` into the partition value, before writing."""
+    return rows.replace("", _BLANK_FOLDER, "dt")
+
+
+def from_folders(rows: DataFrame) -> DataFrame:
+    """Turn the partition value back into ``dt``, after reading."""
+    return rows.replace(_BLANK_FOLDER, "", "dt")
+
 
 def listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for discovering partitions: a task per core, not per folder, and values as text."""

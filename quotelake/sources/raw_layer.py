@@ -20,7 +20,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from quotelake.errors import SchemaError
 from quotelake.functions.dates import date_parts, day_label
@@ -38,7 +38,7 @@ from quotelake.operators.union import union_batches
 from quotelake.runtime import storage
 from quotelake.schemas import PRICE_NAMES, RAW_ID_TYPES, RAW_TYPES, ddl
 from quotelake.sources.day_table import DayTable, empty_table
-from quotelake.sources.parquet import listing
+from quotelake.sources.parquet import from_folders, listing
 
 RAW_ORDER = ("ticker", "date", "quote_id")
 
@@ -54,6 +54,7 @@ _FILE_POSITION = (
 
 def with_write_order(raw: DataFrame) -> DataFrame:
     """Add ``write_order``, a number that ranks the rows that a ticker has for one day."""
+    # Rows without an id take the highest day's worth of microseconds, by their time of day.
     midnight = "CAST(to_date(date) AS timestamp_ntz)"
     after_all_ids = f"{2**63 - 86_400_000_000} + timestampdiff(MICROSECOND, {midnight}, date)"
     return raw.withColumn("write_order", F.expr(f"coalesce(quote_id, {after_all_ids})"))
@@ -122,7 +123,7 @@ class RawLayer(DayTable):
             scans = [*self._own_files(folders), *self._day_files(folders)] if folders else []
         if not scans:
             return empty_table(self.spark, self.schema)
-        return union_batches([_conform(scan, _FILE_POSITION) for scan in scans])
+        return from_folders(union_batches([_conform(scan, _FILE_POSITION) for scan in scans]))
 
     def _reader(self, file_names: str) -> DataFrameReader:
         return self.spark.read.options(basePath=self.path, pathGlobFilter=file_names)
@@ -173,4 +174,6 @@ def _stored_shape(bars: DataFrame) -> DataFrame:
     if "dt" not in bars.columns:
         raise SchemaError("missing columns: dt")
     others = sorted(bars.columns - _STORED_TYPES.keys())
-    return order_columns(with_types(bars, _STORED_TYPES), [*RAW_TYPES, *others, *RAW_ID_TYPES])
+    numbers = [name for name in others if isinstance(bars.schema[name].dataType, NumericType)]
+    typed = with_types(bars, _STORED_TYPES | dict.fromkeys(numbers, "double"))
+    return order_columns(typed, [*RAW_TYPES, *others, *RAW_ID_TYPES])

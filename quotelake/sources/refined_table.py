@@ -12,24 +12,25 @@ from quotelake.runtime.scratch import materialize
 from quotelake.runtime.session import overrides
 from quotelake.schemas import REFINED_COLUMNS, REFINED_TYPES, ddl
 from quotelake.sources.lake import Lake
-from quotelake.sources.parquet import listing, write_partitions
+from quotelake.sources.parquet import folder_of, from_folders, listing, to_folders, write_partitions
 
 
 def write_refined(refined: DataFrame, lake: Lake) -> None:
     """Write refined rows as files, replacing the partitions that they fall in."""
-    write_partitions(refined, lake.refined, lake.refined_partitions, ["ticker", "trade_date"])
+    order = ["ticker", "trade_date"]
+    write_partitions(to_folders(refined), lake.refined, lake.refined_partitions, order)
 
 
 def read_refined_files(spark: SparkSession, lake: Lake) -> DataFrame:
     """The refined files, whether or not the catalog knows them."""
     with listing(spark):
         files = spark.read.schema(ddl(REFINED_TYPES)).parquet(lake.refined)
-    return files.select(*REFINED_COLUMNS)
+    return from_folders(files).select(*REFINED_COLUMNS)
 
 
 def read_refined(spark: SparkSession, lake: Lake) -> DataFrame:
     """The catalogued table, with the partition columns back in their places."""
-    return spark.table(lake.table_name).select(*REFINED_COLUMNS)
+    return from_folders(spark.table(lake.table_name)).select(*REFINED_COLUMNS)
 
 
 def register_refined_table(spark: SparkSession, lake: Lake) -> None:
@@ -65,7 +66,7 @@ def publish_days(refined: DataFrame, lake: Lake, days: Collection[str]) -> None:
             spark.sql(
                 f"INSERT OVERWRITE {lake.table_name} PARTITION (dt = {{day}}, ticker, dataset)"
                 " BY NAME SELECT * FROM {rows}",
-                day=day,
+                day=folder_of(day),
                 rows=rows.where(F.col("dt") == day).drop("dt"),
             )
 

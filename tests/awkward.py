@@ -15,6 +15,7 @@ from tests.builders import arrow_table, day_key, march, parquet_bytes, payload,
 CROWDED = "AAAA3.SA"
 TICKERS = [CROWDED, "BBBB4.SA", "CCCC3.SA", "DDDD3.SA", "AÇÃO3.SA", "EEEE3.SA", "FFFF11.SA"]
 STRAYS = [None, "", "aaaa3.sa", "BBBB4.SA ", "NOLIST3.SA"]
+BAD_FOLDERS = [None, "", " ", "NaT", "2026-13-45", "a/b c", "it's {50%*}"]
 BAD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -1.0]
 
 # Over a year of Mondays, then three weeks of every day, among them a switch to daylight saving.
@@ -60,7 +61,7 @@ def _raw_quotes(rng: random.Random) -> list[dict]:
     for row in rows:
         day = row["date"] or march(1)
         misfiled = [f"{day + timedelta(shift):%Y-%m-%d}" for shift in (-7, 7, 14)]
-        row["dt"] = _sometimes(rng, f"{day:%Y-%m-%d}", [None, "NaT", "2026-13-45", "a/b c"], 0.05)
+        row["dt"] = _sometimes(rng, f"{day:%Y-%m-%d}", BAD_FOLDERS, 0.05)
         row["dt"] = _sometimes(rng, row["dt"], misfiled, 0.03)
         row["year"] = _sometimes(rng, day.year, [None, 1999])
     return _numbered(rng, rows, "quote_id")

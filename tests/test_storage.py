@@ -7,11 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from quotelake.errors import QuoteLakeError, SchemaError
+from quotelake.operators.normalize import add_partition_columns
 from quotelake.runtime import scratch, storage
 from quotelake.runtime.session import overrides
 from quotelake.sources.day_table import DayTable
 from quotelake.sources.raw_layer import RawLayer
-from tests.builders import march, parquet_bytes, tuples
+from tests.builders import march, parquet_bytes, raw_quotes, tuples
 
 SCHEMA = "id bigint, dt string"
 
@@ -78,6 +79,21 @@ def test_other_producers_files_are_read_whatever_their_spelling(spark, lake):
     ]
 
 
+def test_merging_into_other_producers_days_keeps_their_extra_fields(spark, lake):
+    layer = RawLayer(spark, lake.raw)
+    for day, dividend in ((2, 0), (3, 0.5)):
+        columns = {"Date": [march(day)], "ticker": ["A"], "Close": [1], "Div/Share": [dividend]}
+        put_day_file(lake, day, columns)
+        bars = add_partition_columns(raw_quotes(spark, {"B": {day: 2}}))
+        layer.merge(bars, [f"2026-03-0{day}"])
+    assert tuples(layer.read(), "ticker", "day", "`div/_share`") == [
+        ("A", 2, 0),
+        ("A", 3, 0.5),
+        ("B", 2, None),
+        ("B", 3, None),
+    ]
+
+
 def test_a_nanosecond_file_points_to_the_repair(spark, lake):
     put_day_file(lake, 2, {"Date": pa.array([1], "timestamp[ns]"), "ticker": ["A"], "Close": [1]})
     with pytest.raises(SchemaError, match="repair"):
