@@ -66,10 +66,18 @@ def salted_join(
     Rows of a crowded key are dealt out by their ``spread_by`` columns, and each share gets its own
     copy of the matching rows of ``few``. That suits inner, left, semi and anti joins.
     """
+    dealt, copied, salted_keys = salt_crowded(many, few, keys, spread_by, weight)
+    return dealt.join(copied, salted_keys, how).drop("_salt")
+
+
+def salt_crowded(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: Sequence[str], weight: int = 1
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a salted join or cogroup, and the keys on which they now meet."""
     keys = list(keys)
     crowded = crowded_keys(many, keys, weight)
     if crowded is None:
-        return many.join(few, keys, how)
+        return many, few, keys
     # Compared as a struct, a key with nulls matches too. It can be as crowded as any other.
     lookup = crowded.select(F.struct(*keys).alias("_key"), "_parts")
 
@@ -80,7 +88,7 @@ def salted_join(
     parts = F.coalesce("_parts", F.lit(1))
     dealt = with_salt(many, F.pmod(F.hash(*spread_by), parts))
     copied = with_salt(few, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return dealt, copied, [*keys, "_salt"]
 
 
 def slice_all(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
