@@ -3,13 +3,25 @@
 Where plain SQL can state a result, a ``_SQL`` constant does so in DuckDB's dialect.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.llm.embedding_dedup import embedding_groups
+from quotelake.llm.jaccard_join import near_duplicate_groups
+from quotelake.llm.line_dedup import drop_repeated_lines
 from quotelake.llm.mixing import plan_mix, word_count
+from quotelake.llm.perplexity import (
+    keep_by_quantile,
+    score_documents,
+    train_model,
+    trusted_documents,
+)
 from quotelake.llm.quality_rules import judge_documents
 from quotelake.llm.residual_packing import pack_pieces, token_pieces
-from quotelake.llm.tables import settle, whole_text
+from quotelake.llm.substring_dedup import drop_repeated_passages
+from quotelake.llm.tables import WORD, settle, whole_text
 from quotelake.llm.token_counts import count_tokens
 from quotelake.llm.token_matrices import write_token_matrices
 from quotelake.llm.tokenizing import tokenizer_file
@@ -22,6 +34,15 @@ SOURCE_WEIGHTS = (1, 2, 3)
 TRAINING_VOCABULARY = "byte_bpe_50k.json"
 COUNTING_VOCABULARY = "word_bpe_49k.json"
 
+_ASCII_CASES_SQL = f"'{ascii_uppercase}', '{ascii_lowercase}'"
+
+_COMPONENTS_SQL = """
+reached AS (
+    SELECT id, id AS other FROM nodes UNION SELECT id, b FROM reached JOIN links ON other = a
+),
+components AS (SELECT id, min(other) AS component_id FROM reached GROUP BY id)
+"""
+
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_as_stored(spark, tables_dir, "documents"))
@@ -72,3 +93,134 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The measures of every document, what line rules remove from it, and whether it is kept."""
     judged = judge_documents(_documents(spark, tables_dir).select("doc_id", "text"))
     return judged.withColumn("clean_sha256", F.sha2("clean_text", 256)).drop("text", "clean_text")
+
+
+QUALITY_MEASURES_SQL = rf"""
+WITH worded AS (
+    SELECT doc_id, text, regexp_extract_all(text, '{WORD}') AS words
+    FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
+),
+triples AS (
+    SELECT doc_id, place, count(*) OVER (PARTITION BY doc_id, one, two, three) AS n
+    FROM (
+        SELECT doc_id, unnest(range(len(words) - 2)) AS place, unnest(words[:-3]) AS one,
+            unnest(words[2:-2]) AS two, unnest(words[3:]) AS three
+        FROM worded WHERE len(words) >= 3
+    )
+),
+repeats AS (
+    SELECT doc_id, count(DISTINCT word) AS n
+    FROM (SELECT doc_id, unnest([place, place + 1, place + 2]) AS word FROM triples WHERE n > 1)
+    GROUP BY doc_id
+),
+lined AS (
+    SELECT *, [x FOR x IN string_split(text, chr(10)) IF regexp_matches(x, '{WORD}')] AS lines
+    FROM worded
+)
+SELECT doc_id, len(words) AS n_words,
+    length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(n, 0) AS n_repeat_words,
+    n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM lined LEFT JOIN repeats USING (doc_id)
+"""
+
+
+def perplexity_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's perplexity under a trigram model of trusted ones, and whether it is kept."""
+    docs = _documents(spark, tables_dir)
+    model = train_model(trusted_documents(docs, read_as_stored(spark, tables_dir, "labels")))
+    return keep_by_quantile(score_documents(docs, model))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines every document has and loses as widespread, with a digest of what stays."""
+    return drop_repeated_lines(_documents(spark, tables_dir).select("doc_id", "text")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(whole_text(), 256).alias("kept_sha256")
+    )
+
+
+REPEATED_LINES_SQL = f"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, unnest(range(len(parts))) AS place
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+),
+keyed AS (
+    SELECT *, translate(trim(line, ' \t\n\v\f\r'), {_ASCII_CASES_SQL}) AS key FROM lines
+),
+owners AS (
+    SELECT key, max(doc_id) AS owner FROM keyed WHERE length(key) >= 20
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 3
+),
+judged AS (
+    SELECT *, coalesce(owner <> doc_id, false) AS lost FROM keyed LEFT JOIN owners USING (key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (lost) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT lost), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without the passages of earlier documents, and where they stood."""
+    return drop_repeated_passages(_documents(spark, tables_dir).select("doc_id", "text"))
+
+
+def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's component under a Jaccard similarity of 0.75 on five-word shingles."""
+    return near_duplicate_groups(_documents(spark, tables_dir))
+
+
+NEAR_DUPLICATE_TEXTS_SQL = f"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(translate(text, {_ASCII_CASES_SQL}), '{WORD}') AS words
+    FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id AS id, unnest(
+        [array_to_string(words[i + 1:i + 5], ' ') FOR i IN range(greatest(len(words) - 4, 1))]
+    ) AS shingle
+    FROM worded WHERE len(words) > 0
+),
+nodes AS (
+    SELECT doc_id AS id, count(shingle) AS size
+    FROM documents LEFT JOIN shingles ON doc_id = id GROUP BY doc_id
+),
+shared AS (
+    SELECT x.id AS a, y.id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle)
+    GROUP BY ALL
+),
+links AS (
+    SELECT a, b, n = x.size AND n = y.size AS same
+    FROM shared JOIN nodes x ON a = x.id JOIN nodes y ON b = y.id
+    WHERE 100 * n >= 75 * (x.size + y.size - n)
+),
+{_COMPONENTS_SQL}
+SELECT id AS doc_id, size AS n_shingles, component_id,
+    coalesce((SELECT min(b) FROM links WHERE a = id AND same), id) AS class_id
+FROM nodes JOIN components USING (id)
+"""
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's links and component at a cosine of 0.98 within its label."""
+    return embedding_groups(read_as_stored(spark, tables_dir, "embeddings"))
+
+
+NEAR_DUPLICATE_VECTORS_SQL = f"""
+WITH RECURSIVE nodes AS (SELECT vec_id AS id FROM embeddings),
+usable AS MATERIALIZED (
+    SELECT vec_id AS id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+        AND list_bool_or([x <> 0 FOR x IN embedding])
+),
+links AS (
+    SELECT x.id AS a, y.id AS b FROM usable x JOIN usable y USING (label)
+    WHERE x.id <> y.id AND list_cosine_similarity(x.vector, y.vector) >= 0.98
+),
+{_COMPONENTS_SQL}
+SELECT id AS vec_id, (SELECT count(*) FROM links WHERE a = id) AS n_links, component_id,
+    id = component_id AS kept
+FROM components
+"""

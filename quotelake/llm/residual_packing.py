@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.arrays import bounds_of, pack, text_windows
-from quotelake.llm.tables import parts_for, settle, unwrap, wrap
-from quotelake.llm.tokenizing import SEGMENT_WINDOW_BYTES, cut_pieces, encode, load_tokenizer
+from quotelake.llm.tables import broadcast_object, parts_for, settle, unwrap, wrap
+from quotelake.llm.tokenizing import SEGMENT_WINDOW_BYTES, Encoder, cut_pieces, valid_text
 from quotelake.runtime.tasks import arrow_schema
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -30,17 +30,17 @@ def token_pieces(
     unsigned 32-bit numbers. Only a document's first piece can be shorter than ``capacity``. Every
     row is a document, even if its id is null or repeated; a null or empty text is ``end_id`` alone.
     """
-    tokenizer = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path))
+    encoder = broadcast_object(docs.sparkSession, Encoder(tokenizer_path))
     layout = arrow_schema(_PIECES)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_windows(batches, SEGMENT_WINDOW_BYTES):
-            ids, bounds = encode(tokenizer.value, batch["text"], end_id)
+            ids, bounds = encoder.value.encode(batch["text"], end_id)
             rows, numbers, starts, lengths = cut_pieces(bounds, capacity)
             columns = [numbers, starts, lengths, pack(ids, bounds_of(lengths))]
             yield pa.record_batch([batch["doc_id"].take(rows), *columns], schema=layout)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
+    return docs.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(cut, _PIECES)
 
 
 def pack_pieces(

@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quotelake.llm.arrays import row_sums, windows
-from quotelake.llm.tables import broadcast_object, whole_text
-from quotelake.llm.tokenizing import SEGMENT_WINDOW_BYTES, distinct_segments, load_tokenizer
+from quotelake.llm.tables import broadcast_object
+from quotelake.llm.tokenizing import (
+    SEGMENT_WINDOW_BYTES,
+    distinct_segments,
+    load_tokenizer,
+    valid_text,
+)
 
 # Bounds each of a worker's two memos to about 70 MB.
 _MEMO_ENTRIES = 690_000
@@ -37,7 +42,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             counts[rows] = counter.value.count_texts(texts[rows])
         return pa.array(counts)
 
-    return docs.withColumn("n_tokens", n_tokens(whole_text()))
+    return docs.withColumn("n_tokens", n_tokens(valid_text()))
 
 
 def count_merges(symbols: list[str | None], ranks: dict[tuple[str, str], int]) -> int:
@@ -106,6 +111,7 @@ class _Counter:
 
     def count_texts(self, texts: pa.Array) -> np.ndarray:
         segments, indices, bounds = distinct_segments(texts)
+        segments = segments.cast(pa.string()).to_numpy(zero_copy_only=False)
         counts = np.array(_recall(self._segments, segments, self._count_segment), np.int64)
         return row_sums(counts[indices], bounds)
 

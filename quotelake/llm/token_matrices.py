@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.arrays import bounds_of, pack, run_bounds, text_windows, unpack
-from quotelake.llm.tokenizing import SEGMENT_WINDOW_BYTES, cut_pieces, encode, load_tokenizer
+from quotelake.llm.tables import broadcast_object
+from quotelake.llm.tokenizing import SEGMENT_WINDOW_BYTES, Encoder, cut_pieces, valid_text
 from quotelake.runtime.tasks import arrow_schema
 
 _SEQUENCES = """
@@ -57,18 +58,18 @@ def write_token_matrices(
     ignored. A task packs about ``window_tokens`` at a time, and nothing is shuffled.
     """
     spark = docs.sparkSession
-    tokenizer = load_tokenizer(tokenizer_path)
-    end_id = tokenizer.token_to_id(end_token)
+    encoder = Encoder(tokenizer_path)
+    end_id = encoder.tokenizer.token_to_id(end_token)
     if end_id is None:
         raise ValueError(f"{tokenizer_path} has no token {end_token}")
-    dtype = "<u2" if max(tokenizer.get_vocab_size(), width) <= 1 << 16 else "<u4"
-    shared = spark.sparkContext.broadcast(tokenizer)
+    dtype = "<u2" if max(encoder.tokenizer.get_vocab_size(), width) <= 1 << 16 else "<u4"
+    shared = broadcast_object(spark, encoder)
     layout = arrow_schema(_SEQUENCES)
 
     def pack_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in text_windows(batches, SEGMENT_WINDOW_BYTES):
-            ids, bounds = encode(shared.value, batch["text"], end_id)
+            ids, bounds = shared.value.encode(batch["text"], end_id)
             held.append((batch["doc_id"].to_pylist(), ids.astype(dtype), np.diff(bounds)))
             if sum(len(ids) for _, ids, _ in held) >= window_tokens:
                 yield from _pack_window(held, width, end_id, layout)
@@ -76,7 +77,8 @@ def write_token_matrices(
         if held:
             yield from _pack_window(held, width, end_id, layout)
 
-    sequences = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack_task, _SEQUENCES)
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text())
+    sequences = texts.mapInArrow(pack_task, _SEQUENCES)
     numbered = sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
     numbered.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(numbered.schema).parquet(path)

@@ -5,19 +5,25 @@ cut there, and since most words recur, only about a seventh of the segments need
 """
 
 import os
+from array import array
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from quotelake.llm.arrays import bounds_of, pack, rows_of, unpack
+from quotelake.llm.tables import whole_text
 
 # The more text is cut at once, the larger the share of segments that recur in it.
 SEGMENT_WINDOW_BYTES = 16 << 20
 
 # The bytes that can begin Unicode white space or a special token. Texts are not cut before them.
 _UNSAFE_AFTER_SPACE = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3<"
+_JOINED_SEGMENTS = 100
 
 
 def tokenizer_file(name: str) -> str:
@@ -40,41 +46,67 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def distinct_segments(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The distinct segments, and each text as a ragged row of indices into them."""
+def valid_text() -> Column:
+    """``text`` as a tokenizer takes it: never null, and with U+FFFD for bytes that are no UTF-8."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
+def distinct_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The bytes of the distinct segments, and each text as a ragged row of indices into them."""
     data, bounds = unpack(texts)
-    safe = np.ones(256, bool)
-    safe[list(_UNSAFE_AFTER_SPACE)] = False
-    spaces = np.flatnonzero(data[:-1] == 0x20)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = safe[data[spaces + 1]]
+    is_cut = np.append(_word_starts(data), False)
     is_cut[bounds[1:] - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     segments = pack(data, cuts).dictionary_encode()
-    distinct = segments.dictionary.to_numpy(zero_copy_only=False)
-    return (
-        [segment.decode(errors="replace") for segment in distinct],
-        segments.indices.to_numpy(),
-        np.searchsorted(cuts, bounds),
-    )
-
-
-def encode(tokenizer: Tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of each text followed by ``end_id``, as a ragged array of unsigned 32-bit numbers."""
-    segments, indices, bounds = distinct_segments(texts)
-    ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-    for some in batched(segments, 256):
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoded.ids, np.uint32))
-        lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-    by_segment = pa.LargeListArray.from_arrays(
-        bounds_of(np.concatenate(lengths)), np.concatenate(ids)
-    )
-    in_order = by_segment.take(indices)
-    bounds = in_order.offsets.to_numpy()[bounds]
-    ended = np.insert(in_order.values.to_numpy(), bounds[1:], end_id)
-    return ended, bounds + np.arange(len(bounds))
+    return segments.dictionary, segments.indices.to_numpy(), np.searchsorted(cuts, bounds)
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Which bytes are a space that certainly starts a word."""
+    safe = np.ones(256, bool)
+    safe[list(_UNSAFE_AFTER_SPACE)] = False
+    spaces = np.flatnonzero(data[:-1] == 0x20)
+    starts = np.zeros(len(data), bool)
+    starts[spaces] = safe[data[spaces + 1]]
+    return starts
+
+
+class Encoder:
+    """A lossless byte-level BPE tokenizer, read from its JSON file."""
+
+    def __init__(self, path: str):
+        self.tokenizer = load_tokenizer(path)
+        if self.tokenizer.normalizer or not isinstance(self.tokenizer.pre_tokenizer, ByteLevel):
+            raise ValueError(f"{path} does not keep every byte of a text")
+        vocabulary = self.tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of each text followed by ``end_id``, as a ragged array of 32-bit numbers."""
+        segments, indices, bounds = distinct_segments(texts)
+        in_order = self._encode_each(segments).take(indices)
+        bounds = in_order.offsets.to_numpy()[bounds]
+        ended = np.insert(in_order.values.to_numpy(), bounds[1:], end_id)
+        return ended, bounds + np.arange(len(bounds))
+
+    def _encode_each(self, segments: pa.Array) -> pa.Array:
+        """Encode many segments as one text, and tell their ids apart by the bytes they cover."""
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        data, bounds = unpack(segments)
+        joined = np.append(_word_starts(data), False)[bounds]
+        joined[:-1] &= np.diff(bounds) > 1
+        joined[::_JOINED_SEGMENTS] = False
+        texts = [text.decode() for text in pack(data, bounds[~joined]).to_pylist()]
+        ids = array("I")
+        for some in batched(texts, _JOINED_SEGMENTS):
+            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.extend(encoding.ids)
+        ids = np.asarray(ids)
+        firsts = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        return pa.LargeListArray.from_arrays(firsts, ids)
 
 
 def cut_pieces(bounds: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
