@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quotelake.functions import ColumnOrName, as_column
 
 DAY_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def day_label(moment: ColumnOrName) -> Column:
@@ -19,6 +20,15 @@ def parse_day(text: ColumnOrName) -> Column:
     return F.when(text.rlike(rf"\A(?!0000){DAY_PATTERN}\z"), text.try_cast("date"))
 
 
+def parse_loose_day(text: ColumnOrName) -> Column:
+    """The day of trimmed text yyyy-M-d, whatever follows a space or a T, else null.
+
+    A bare yyyy-M or yyyy gives its first day.
+    """
+    forms = r"[0-9]{4}(?:-[0-9]{1,2}){2}(?=[ T])|[0-9]{4}(?:-[0-9]{1,2}){0,2}(?=\s*\z)"
+    return F.regexp_extract(text, rf"(?U)\A\s*(?!0000)({forms})", 1).try_cast("date")
+
+
 def date_parts(moment: ColumnOrName) -> dict[str, Column]:
     """The columns ``year``, ``month`` and ``day``."""
     return {"year": F.year(moment), "month": F.month(moment), "day": F.dayofmonth(moment)}

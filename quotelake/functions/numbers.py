@@ -11,6 +11,12 @@ def finite(name: str) -> Column:
     return F.expr(f"if(abs({name}) < double('infinity'), {name}, NULL)")
 
 
+def parse_decimal(text: ColumnOrName) -> Column:
+    """The number that text spells in decimal digits, else null. A cast alone would take ``12d``."""
+    text = as_column(text)
+    return F.when(~text.rlike(r"[^\s0-9.eE+-]"), text.try_cast("double"))
+
+
 def is_positive(name: str) -> Column:
     """Whether the column is finite and above zero."""
     return F.expr(f"{name} > 0 AND {name} < double('infinity')")

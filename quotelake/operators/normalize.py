@@ -9,8 +9,8 @@ from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from quotelake.errors import SchemaError
 from quotelake.functions import quoted
-from quotelake.functions.dates import date_parts, day_label
-from quotelake.functions.numbers import finite
+from quotelake.functions.dates import EPOCH, date_parts, day_label
+from quotelake.functions.numbers import finite, parse_decimal
 from quotelake.functions.text import snake_case
 from quotelake.schemas import MEASURES, PRICE_NAMES, RAW_COLUMNS, REFINED_MEASURES, UNDATED
 
@@ -62,6 +62,9 @@ def with_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def cast_measures(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Make the measures doubles. Absent, unparsable and non-finite values become null."""
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name in measures]
+    if texts:
+        rows = rows.withColumns({name: parse_decimal(name) for name in texts})
     doubles = with_types(rows, dict.fromkeys(measures, "double"))
     return doubles.withColumns({name: finite(name) for name in measures})
 
@@ -73,8 +76,7 @@ def wall_clock(rows: DataFrame, name: str, timezone: str | None = None) -> Colum
     """
     kind = rows.schema[name].dataType
     if isinstance(kind, TimestampType) and timezone:
-        epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-        utc = F.timestamp_add("MICROSECOND", F.unix_micros(name), epoch)
+        utc = F.timestamp_add("MICROSECOND", F.unix_micros(name), F.expr(EPOCH))
         return F.convert_timezone(F.lit("UTC"), F.lit(timezone), utc)
     if isinstance(kind, DateType | TimestampType | TimestampNTZType):
         return F.col(name).cast("timestamp_ntz")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.functions.dates import EPOCH
 from quotelake.functions.text import day_file_pattern, day_in_key, url_decode
 from quotelake.operators.indicators import DEFAULT_LOOKBACK_DAYS
 from quotelake.runtime.tasks import spread
@@ -19,27 +20,29 @@ TARGET_KEY = day_file_pattern()
 
 BURST_GAP_MINUTES = 5
 
-# Members are variants, so a record of the wrong shape spoils only itself and a number is never
-# taken for a string.
-NOTIFICATION_SCHEMA = "struct<Records: array<variant>>"
+# Spark reads any JSON value as a string, so a number or an object could pass for one. Every string
+# of a payload, names included, is therefore marked with a leading underscore before it is read.
+_STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
+
+# Records are first taken as text, so that one of the wrong shape spoils only itself.
+NOTIFICATION_SCHEMA = "array<struct<_Records: string, seal: boolean>>"
 RECORD_SCHEMA = """struct<
-    eventSource: string,
-    s3: struct<bucket: struct<name: variant>, object: struct<key: variant>>
+    _eventSource: string,
+    _s3: struct<_bucket: struct<_name: string>, _object: struct<_key: string>>
 >"""
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_STRICT = {"allowSingleQuotes": "false"}
 
 
 def _parsed(payload: str) -> Column:
-    """Parse a payload inside an envelope, whose last member exposes text after the JSON value."""
-    envelope = F.concat(F.lit('{"notice": '), payload, F.lit(', "complete": true}'))
-    schema = f"notice {NOTIFICATION_SCHEMA}, complete boolean, corrupt string"
-    options = {"columnNameOfCorruptRecord": "corrupt", "allowSingleQuotes": "false"}
-    return F.from_json(envelope, schema, options)
+    """A payload followed by a seal. No payload can forge that, as all of its names are marked."""
+    marked = F.regexp_replace(payload, f'"{_STRING_REST}', '"_$1')
+    sealed = F.concat(F.lit("["), marked, F.lit(', {"seal": true}]'))
+    return F.from_json(sealed, NOTIFICATION_SCHEMA, _STRICT)
 
 
 def _text(member: str) -> Column:
-    return F.expr(f"if(schema_of_variant({member}) = 'STRING', CAST({member} AS string), NULL)")
+    return F.expr(f"if(startswith({member}, '_'), substring({member}, 2), NULL)")
 
 
 def _add_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -50,8 +53,12 @@ def _add_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def _records(notices: DataFrame) -> DataFrame:
     """One row per element of ``Records``, and one with index -1 per unreadable payload."""
-    unreadable = "parsed.notice IS NULL OR parsed.complete IS NULL OR parsed.corrupt IS NOT NULL"
-    elements = "if(unreadable, array(CAST(NULL AS variant)), parsed.notice.Records)"
+    unreadable = """NOT coalesce(
+        size(parsed) = 2 AND get(parsed, 1).seal AND get(parsed, 0) IS NOT NULL
+        AND coalesce(get(parsed, 0)._Records, '[') LIKE '[%', false
+    )"""
+    listed = "from_json(get(parsed, 0)._Records, 'array<string>')"
+    elements = f"if(unreadable, array(NULL), {listed})"
     return (
         _add_once(notices, parsed=_parsed("payload"))
         .withColumn("unreadable", F.expr(unreadable))
@@ -64,27 +71,29 @@ def _records(notices: DataFrame) -> DataFrame:
 def classify_records(notices: DataFrame, key_pattern: str = TARGET_KEY) -> DataFrame:
     """One row per record, with its ``outcome``. Stateless, so it works on a stream as well.
 
-    A payload that is no notification, or in which a record names a member twice, gives one failed
-    row with ``record_index`` -1. Failed rows keep their ``error`` and the offending text in
-    ``record``. Started rows get the ``dt`` that their key announces. Copied notices stay.
+    A payload that is not exactly one notification gives one failed row with ``record_index`` -1.
+    Of a member that is named twice, the last counts. Failed rows keep their ``error`` and the
+    offending text in ``record``. Started rows get the ``dt`` that their key announces. Copied
+    notices stay.
     """
-    events = _add_once(_records(notices), event=F.try_variant_get("record", "$", RECORD_SCHEMA))
+    events = _add_once(_records(notices), event=F.from_json("record", RECORD_SCHEMA))
     named = _add_once(
         events,
-        from_store=F.expr(f"event.eventSource <=> '{EVENT_SOURCE}'"),
-        bucket=_text("event.s3.bucket.name"),
-        object_key=url_decode(_text("event.s3.object.key")),
+        from_store=F.expr(f"event._eventSource <=> '_{EVENT_SOURCE}'"),
+        bucket=_text("event._s3._bucket._name"),
+        object_key=url_decode(_text("event._s3._object._key")),
     )
     located = "from_store AND bucket IS NOT NULL AND object_key IS NOT NULL"
     error = f"""
         CASE
             WHEN unreadable THEN 'the payload is not a notification'
-            WHEN event IS NULL THEN 'the record is not an object'
+            WHEN record IS NULL OR record NOT LIKE '{{%' THEN 'the record is not an object'
             WHEN from_store AND NOT ({located}) THEN 'the record lacks a bucket name or a key'
         END
     """
     judged = _add_once(named, dt=day_in_key("object_key", key_pattern), error=F.expr(error))
-    return judged.selectExpr(
+    unmarked = F.regexp_replace("record", f'"_{_STRING_REST}', '"$1')
+    return judged.withColumn("record", unmarked).selectExpr(
         "notice_id",
         "received_at",
         "record_index",
@@ -100,7 +109,7 @@ def classify_records(notices: DataFrame, key_pattern: str = TARGET_KEY) -> DataF
         END AS reason""",
         *(f"if({located}, {name}, NULL) AS {name}" for name in ("bucket", "object_key", "dt")),
         "error",
-        "if(error IS NULL, NULL, coalesce(payload, to_json(record))) AS record",
+        "if(error IS NULL, NULL, coalesce(payload, record)) AS record",
     )
 
 
@@ -130,16 +139,16 @@ def route_arrivals(
     return records.withColumns({name: F.when(started, value) for name, value in arguments.items()})
 
 
-def accepted_records(notices: DataFrame) -> DataFrame:
+def accepted_records(notices: DataFrame, key_pattern: str = TARGET_KEY) -> DataFrame:
     """The records that announce a day's raw file. Copied notices count once."""
-    started = classify_records(spread(notices)).where(F.col("outcome") == STARTED)
+    started = classify_records(spread(notices), key_pattern).where(F.col("outcome") == STARTED)
     columns = ["notice_id", "record_index", "received_at", "bucket", "object_key", "dt"]
     return started.select(*columns).distinct()
 
 
 def _cell_start(minutes: int) -> Column:
     """``received_at`` truncated to whole ``minutes``, whatever the session's time zone."""
-    micros = f"timestampdiff(MICROSECOND, {_EPOCH}, received_at)"
+    micros = f"timestampdiff(MICROSECOND, {EPOCH}, received_at)"
     excess = f"pmod({micros}, {minutes * 60_000_000})"
     return F.expr(f"timestampadd(MICROSECOND, -{excess}, received_at)")
 

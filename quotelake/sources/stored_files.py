@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.errors import SchemaError
-from quotelake.functions.dates import parse_day
+from quotelake.functions.dates import parse_loose_day
+from quotelake.functions.numbers import parse_decimal
 from quotelake.functions.text import snake_case
 from quotelake.operators.normalize import normalize_quotes, refined_names, repeated_names
 from quotelake.runtime.tasks import arrow_schema, each_row, map_files, spread
@@ -148,7 +149,7 @@ def file_quotes(decoded: DataFrame) -> DataFrame:
     """
     side_by_side = F.arrays_zip(*_VALUE_TYPES)
     rows = (
-        decoded.withColumn("trade_date", F.transform("trade_date", parse_day))
+        decoded.withColumn("trade_date", F.transform("trade_date", parse_loose_day))
         .withColumn("last_day", F.array_max("trade_date"))
         .select(*_FILE_TYPES, "last_day", F.posexplode(side_by_side).alias("at", "row"))
     )
@@ -160,7 +161,7 @@ def file_quotes(decoded: DataFrame) -> DataFrame:
         "row.dt",
         "row.ticker",
         *(
-            F.expr(f"coalesce(row.{name}, try_cast(row.{name}_text AS double)) AS {name}")
+            F.coalesce(f"row.{name}", parse_decimal(f"row.{name}_text")).alias(name)
             for name in REFINED_MEASURES
         ),
     )

@@ -1,5 +1,6 @@
 """Streams reach the batch answer however they are cut, stopped and replayed."""
 
+import json
 import random
 from pathlib import Path
 
@@ -161,10 +162,44 @@ def test_records_can_be_classified_on_a_stream(spark, tmp_path):
     assert classify_records(Inbox(spark, tmp_path, "arrival_notices").stream).isStreaming
 
 
-def test_an_ambiguous_payload_is_kept_as_failed(spark):
-    text = payload(record(day_key(3))).replace('{"eventSource"', '{"eventSource": 1, "eventSource"')
-    routed = route_arrivals(table(spark, "arrival_notices", [{"payload": text}]))
-    assert tuples(routed, "outcome", "record") == [("failed", text)]
+GOOD = json.dumps(record(day_key(3), arrival_queries.MAIN_BUCKET))
+PAYLOADS = {
+    f'{{"Records":[{GOOD},{{"eventSource":"x","a":1,"a":2}}]}}': ["started", "skipped"],
+    f'{{"Records": 1, "Records": [{{"eventSource": 1, {GOOD[1:]}]}}': ["started"],
+    payload(GOOD, [json.loads(GOOD)], record(7), record("_", bucket={})): ["failed"] * 4,
+    f'{{"Records":[{GOOD}]}}, "x": 1': None,
+    f'{{"Records":[{GOOD}]}}, "complete": true}} junk': None,
+    f'{{"Records":[{GOOD}]}}, {{"seal": true}}] junk': None,
+    f'{{"Records":[{GOOD}]}}, {{}}': None,
+    json.dumps({"Records": f"[{GOOD}]"}): None,
+}
+
+
+def test_an_odd_record_spoils_only_itself_and_text_after_a_payload_spoils_it(spark, tmp_path):
+    rows = [
+        {"notice_id": at, "received_at": march(3), "payload": text}
+        for at, text in enumerate(PAYLOADS)
+    ]
+    inputs = {
+        "arrival_notices": rows,
+        "raw_quotes": [{"quote_id": 1, "ticker": "A", "date": march(3)}],
+        "lake_objects": [],
+    }
+    for name, some in inputs.items():
+        pq.write_table(arrow_table(name, some), tmp_path / f"{name}.parquet")
+
+    def answer(query, *columns):
+        return tuples(query(spark, str(tmp_path)), *columns)
+
+    assert answer(arrival_queries.route_arrivals, "notice_id", "record_index", "outcome") == [
+        (at, *row)
+        for at, outcomes in enumerate(PAYLOADS.values())
+        for row in (enumerate(outcomes) if outcomes else [(-1, "failed")])
+    ]
+    assert answer(arrival_queries.refine_on_arrival, "dt") == [("2026-03-03",)]
+    assert answer(arrival_queries.reconcile_arrivals, "records") == [(2,)]
+    assert answer(arrival_queries.stream_arrival_counts, "triggers") == [(2,)]
+    assert answer(arrival_queries.stream_trigger_bursts, "records") == [(2,)]
 
 
 def test_routing_takes_overrides_and_keeps_failed_records(spark):
