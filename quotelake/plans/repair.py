@@ -5,6 +5,7 @@ The audit is the dry run: ``converted`` means that a repair would rewrite the fi
 
 import logging
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.days import check_bounds
+from quotelake.functions.dates import EPOCH
 from quotelake.functions.text import RAW_PREFIX
 from quotelake.operators.inventory import FILE_KEY, day_files, select_files
 from quotelake.operators.union import union_batches
@@ -34,6 +36,7 @@ _OUTCOMES = (
     "bucket string, object_key string, key_day date, status string, columns array<string>,"
     " error string"
 )
+_COLUMNS = "bucket string, object_key string, column_name string, zoned boolean, ticks array<long>"
 
 
 @dataclass(frozen=True)
@@ -87,16 +90,19 @@ def nanos_to_micros(content: bytes) -> bytes | None:
     return sink.getvalue().to_pybytes()
 
 
-def converted_objects(objects: DataFrame, selection: Selection = ALL_FILES) -> DataFrame:
-    """The new ``content`` of the day files that need it, for objects that are kept in a table."""
+def converted_values(objects: DataFrame, selection: Selection = ALL_FILES) -> DataFrame:
+    """The nanosecond columns of a table of objects as a repair would leave them; none is changed.
 
-    def convert(file: dict) -> Iterator[dict]:
-        outcome = _inspect(file, lambda: file["content"])
-        if outcome["status"] == CONVERTED:
-            yield {**outcome, "content": nanos_to_micros(file["content"])}
+    ``moment`` is the value as a timestamp, on the clock of UTC if the column is ``zoned``.
+    """
+
+    def nanosecond_columns(file: dict) -> Iterator[dict]:
+        with suppress(*UNREADABLE):
+            yield from _timestamp_columns(file, read_file(file["content"]), "timestamp_ns")
 
-    schema = "bucket string, object_key string, columns array<string>, content binary"
-    return map_files(selection.matched(spread(objects)), convert, schema)
+    files = selection.matched(spread(objects)).where("key_day IS NOT NULL")
+    values = _one_row_per_value(map_files(files, nanosecond_columns, _COLUMNS), "tick div 1000")
+    return values.selectExpr("*", f"timestampadd(MICROSECOND, epoch_micros, {EPOCH}) AS moment")
 
 
 def audit_raw_files(objects: DataFrame, selection: Selection = ALL_FILES) -> RepairReport:
@@ -150,18 +156,23 @@ def repaired_values(store: ObjectStore, outcomes: DataFrame) -> DataFrame:
 
     def read_back(file: dict) -> Iterator[dict]:
         table = read_file(store.read(file["bucket"], file["object_key"]))
-        for field, column in zip(table.schema, table.columns):
-            if field.name in file["columns"] and pa.types.is_timestamp(field.type):
-                values = column.cast(pa.int64()).to_pylist()
-                zoned = field.type.tz is not None
-                yield {**file, "column_name": field.name, "zoned": zoned, "micros": values}
-
-    schema = (
-        "bucket string, object_key string, column_name string, zoned boolean, micros array<bigint>"
-    )
-    columns = map_files(spread(outcomes.where(F.col("status") == CONVERTED)), read_back, schema)
-    return columns.selectExpr("*", "posexplode(micros) AS (at, epoch_micros)").selectExpr(
-        *FILE_KEY, "column_name", "bigint(at) AS row_index", "epoch_micros", "zoned"
+        columns = _timestamp_columns(file, table, "timestamp")
+        return (column for column in columns if column["column_name"] in file["columns"])
+
+    converted = spread(outcomes.where(F.col("status") == CONVERTED))
+    return _one_row_per_value(map_files(converted, read_back, _COLUMNS), "tick")
+
+
+def _timestamp_columns(file: dict, table: pa.Table, kind: str) -> Iterator[dict]:
+    for field, column in zip(table.schema, table.columns):
+        if pa.types.is_timestamp(field.type) and kind_of(field.type) == kind:
+            ticks, zoned = column.cast(pa.int64()).to_pylist(), field.type.tz is not None
+            yield {**file, "column_name": field.name, "zoned": zoned, "ticks": ticks}
+
+
+def _one_row_per_value(columns: DataFrame, micros: str) -> DataFrame:
+    return columns.selectExpr("*", "posexplode(ticks) AS (at, tick)").selectExpr(
+        *FILE_KEY, "column_name", "bigint(at) AS row_index", f"{micros} AS epoch_micros", "zoned"
     )
 
 

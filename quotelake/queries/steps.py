@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotelake.operators import backfills, dedup, indicators, normalize, refine, tickers, union
 from quotelake.operators.indicators import DEFAULT_LOOKBACK_DAYS
@@ -312,10 +311,5 @@ SELECT_RAW_FILES_SQL = f"""
 
 
 def nanos_to_micros(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Convert the nanosecond day files without storing them: the columns changed, the new size."""
-    converted = repair.converted_objects(read_table(spark, tables_dir, "lake_objects"))
-    return converted.select(
-        *FILE_KEY,
-        F.array_join("columns", ",").alias("changed_columns"),
-        F.length("content").alias("new_bytes"),
-    )
+    """Every nanosecond timestamp of the stored day files, truncated to microseconds."""
+    return repair.converted_values(read_table(spark, tables_dir, "lake_objects"))

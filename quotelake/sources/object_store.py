@@ -1,11 +1,15 @@
-"""Objects that lie as files at ``ROOT/BUCKET/KEY``, listed, read and written inside tasks."""
+"""Objects that lie as files at ``ROOT/BUCKET/KEY``, listed, read and written inside tasks.
+
+Not every key can be a path: it may be too long, have an empty or ``..`` part, or be a folder of
+another key. Such an object is kept under a digest in its bucket's folder ``%odd``, beside a label
+that holds its key. So every key can be stored and comes back as it was.
+"""
 
-import errno
-import logging
 import posixpath
 import re
 from collections.abc import Iterator
 from contextlib import suppress
+from hashlib import sha256
 from uuid import uuid4
 
 from pyarrow import fs
@@ -13,12 +17,31 @@ from pyspark.sql import DataFrame
 
 from quotelake.runtime.tasks import map_files, spread
 
-log = logging.getLogger(__name__)
+_ODD_FOLDER = "%odd"
+_LABEL_SUFFIX = ".key"
+_MAX_NAME_BYTES = 255
+_MAX_KEY_BYTES = 1024
+
+
+def _is_path(key: str) -> bool:
+    """Whether a key, taken as a path, names a place of its own inside its bucket."""
+    parts = key.split("/")
+    return (
+        len(key.encode()) <= _MAX_KEY_BYTES
+        and "\0" not in key
+        and not key.startswith(_ODD_FOLDER)
+        and all(part.strip(".") and len(part.encode()) <= _MAX_NAME_BYTES for part in parts)
+    )
+
+
+def _is_usual(key: str) -> bool:
+    """Whether only the last part of a key has a dot. No such key is a folder of another."""
+    folders, _, name = key.rpartition("/")
+    return "." in name and "." not in folders
 
-# Keys may have empty, "." and ".." parts, as folder markers do. In a path these would name a
-# folder or lead out of the bucket, so files use stand-ins.
-_STAND_INS = {"": "%00", ".": "%2E", "..": "%2E%2E"}
-_KEY_PARTS = {stand_in: part for part, stand_in in _STAND_INS.items()}
+
+def _digest(text: str) -> str:
+    return sha256(text.encode()).hexdigest()
 
 
 class ObjectStore:
@@ -30,49 +53,38 @@ class ObjectStore:
         self._files, base = fs.FileSystem.from_uri(location)
         self._base = f"{base.rstrip('/')}/" if base else ""
 
+    def _folder(self, bucket: str) -> str:
+        plain = _is_path(bucket) and "/" not in bucket
+        return self._base + (bucket if plain else f"{_ODD_FOLDER}-{_digest(bucket)}")
+
+    def _is_in_place(self, bucket: str, key: str) -> bool:
+        path = f"{self._folder(bucket)}/{key}"
+        return _is_path(key) and (_is_usual(key) or self._files.get_file_info(path).is_file)
+
     def _path(self, bucket: str, key: str) -> str:
-        parts = f"{bucket}/{key}".split("/")
-        return self._base + "/".join(_STAND_INS.get(part, part) for part in parts)
+        place = key if self._is_in_place(bucket, key) else f"{_ODD_FOLDER}/{_digest(key)}"
+        return f"{self._folder(bucket)}/{place}"
 
     def read(self, bucket: str, key: str) -> bytes:
         """The bytes of an object."""
-        with self._files.open_input_file(self._path(bucket, key)) as source:
-            return source.read()
+        return self._get(self._path(bucket, key))
 
     def write(self, bucket: str, key: str, content: bytes) -> None:
         """Put an object in place in one step, so that no reader or stop finds half of it."""
         path = self._path(bucket, key)
-        folder = posixpath.dirname(path)
-        draft = f"{folder}/.{uuid4().hex}.tmp"
-        self._files.create_dir(folder)
-        try:
-            with self._files.open_output_stream(draft) as sink:
-                sink.write(content)
-            self._files.move(draft, path)
-        except OSError:
-            with suppress(OSError):
-                self._files.delete_file(draft)
-            raise
-
-    def store(self, objects: DataFrame) -> int:
-        """Write each row's ``content`` under its bucket and key; tell how many were refused.
+        self._put(path, content)
+        if not self._is_in_place(bucket, key):
+            self._put(path + _LABEL_SUFFIX, key.encode())
 
-        A file system refuses very long keys that an object store takes. Other errors stop the job.
-        """
+    def store(self, objects: DataFrame) -> None:
+        """Write each row's ``content`` under its bucket and key."""
 
-        def put(row: dict) -> Iterator[dict]:
-            try:
-                self.write(row["bucket"], row["object_key"], row["content"])
-            except OSError as error:
-                if error.errno != errno.ENAMETOOLONG:
-                    raise
-                yield row
+        def put(row: dict) -> list[dict]:
+            self.write(row["bucket"], row["object_key"], row["content"])
+            return []
 
         rows = spread(objects.select("bucket", "object_key", "content"))
-        refused = map_files(rows, put, "bucket string").count()
-        if refused:
-            log.warning("%d objects have keys too long for a path and were not stored", refused)
-        return refused
+        map_files(rows, put, "bucket string").count()
 
     def list_objects(self, buckets: DataFrame, prefix: str) -> DataFrame:
         """The ``bucket`` and ``object_key`` of every object under a prefix, empty ones included.
@@ -80,25 +92,46 @@ class ObjectStore:
         The prefix's own entries are dealt out anew before they are walked, so a large bucket is
         shared among tasks.
         """
+        prefix = prefix.strip("/")
 
         def top_level(row: dict) -> Iterator[dict]:
-            return self._entries(row["bucket"], prefix.strip("/"), recursive=False)
+            for folder in [prefix, _ODD_FOLDER] if _is_path(prefix) else [_ODD_FOLDER]:
+                for entry in self._entries(f"{self._folder(row['bucket'])}/{folder}", False):
+                    yield {**row, "path": entry.path, "is_file": entry.is_file}
+
+        def walk(top: dict) -> Iterator[dict]:
+            paths = [top["path"]]
+            if not top["is_file"]:
+                paths = [entry.path for entry in self._entries(top["path"], True) if entry.is_file]
+            for path in paths:
+                key = path.removeprefix(f"{self._folder(top['bucket'])}/")
+                if key.startswith(f"{_ODD_FOLDER}/") and key.endswith(_LABEL_SUFFIX):
+                    key = self._get(path).decode()
+                if key.startswith(f"{prefix}/"):
+                    yield {"bucket": top["bucket"], "object_key": key}
 
-        def walk(entry: dict) -> Iterator[dict]:
-            yield entry
-            if not entry["is_file"]:
-                yield from self._entries(entry["bucket"], entry["object_key"], recursive=True)
-
-        schema = "bucket string, object_key string, is_file boolean"
         tasks = buckets.sparkSession.sparkContext.defaultParallelism
-        entries = map_files(buckets.repartition(tasks, "bucket"), top_level, schema)
-        walked = map_files(entries.repartition(tasks, "bucket", "object_key"), walk, schema)
-        return walked.where("is_file").drop("is_file")
-
-    def _entries(self, bucket: str, folder: str, recursive: bool) -> Iterator[dict]:
-        path = self._path(bucket, folder)
-        selector = fs.FileSelector(path, allow_not_found=True, recursive=recursive)
-        for entry in self._files.get_file_info(selector):
-            parts = entry.path.removeprefix(f"{path}/").split("/")
-            key = "/".join([folder, *(_KEY_PARTS.get(part, part) for part in parts)])
-            yield {"bucket": bucket, "object_key": key, "is_file": entry.is_file}
+        schema = "bucket string, path string, is_file boolean"
+        tops = map_files(buckets.repartition(tasks, "bucket"), top_level, schema)
+        return map_files(tops.repartition(tasks, "path"), walk, "bucket string, object_key string")
+
+    def _entries(self, folder: str, recursive: bool) -> list[fs.FileInfo]:
+        selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
+        return self._files.get_file_info(selector)
+
+    def _get(self, path: str) -> bytes:
+        with self._files.open_input_file(path) as source:
+            return source.read()
+
+    def _put(self, path: str, content: bytes) -> None:
+        folder = posixpath.dirname(path)
+        draft = f"{folder}/.{uuid4().hex}.tmp"
+        self._files.create_dir(folder)
+        try:
+            with self._files.open_output_stream(draft) as sink:
+                sink.write(content)
+            self._files.move(draft, path)
+        except OSError:
+            with suppress(OSError):
+                self._files.delete_file(draft)
+            raise

@@ -1,7 +1,8 @@
 """Reading, auditing and repairing stored day files. The broken files are made up for the tests."""
 
 import math
-from datetime import date
+from datetime import date, datetime
+from itertools import zip_longest
 from pathlib import Path
 
 import duckdb
@@ -9,9 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from quotelake.operators.inventory import day_files
+from quotelake.operators.inventory import FILE_KEY, day_files
 from quotelake.plans import repair, small_lakes
-from quotelake.queries import files
+from quotelake.queries import files, steps
 from quotelake.queries.common import DAILY_RETURN
 from quotelake.runtime.scratch import materialize
 from quotelake.sources.object_store import ObjectStore
@@ -178,8 +179,10 @@ def test_a_repair_backs_up_converts_exactly_and_needs_no_second_run(stored, tmp_
     ]
     after = contents(tmp_path / "north")
     changed = {name for name in before if before[name] != after[name]}
-    backups = {name: after[name] for name in after.keys() - before.keys()}
-    assert len(changed) == 3 and backups == {f"saved/{name}": before[name] for name in changed}
+    saved = stored[0].list_objects(stored[1], "saved").collect()
+    backups = {key.removeprefix("saved/"): stored[0].read(bucket, key) for bucket, key in saved}
+    assert len(changed) == len(backups) == 3 and backups.items() <= TREE.items()
+    assert sorted(backups.values()) == sorted(before[name] for name in changed)
     zoned = pq.ParquetFile(tmp_path / "north" / day_key(4))
     assert zoned.schema_arrow.field("a").type == pa.timestamp("us", "Asia/Tokyo")
     assert zoned.schema_arrow.metadata == {b"origin": b"test"}
@@ -202,16 +205,34 @@ def test_tasks_that_run_twice_keep_the_counts_and_the_backups(stored, tmp_path,
 
 def test_a_file_that_cannot_be_backed_up_stays_as_it_is(stored, tmp_path):
     (tmp_path / "north" / "saved").write_bytes(b"in the way")
-    before = contents(tmp_path)
+    before = contents(tmp_path / "north" / "raw")
     report = repair.repair_raw_files(*stored, apply=True, backup_prefix="saved")
-    assert report.totals == COUNTS | {"converted": 0, "failed": 6}
-    assert contents(tmp_path) == before
-
-
-def test_a_key_too_long_for_a_path_does_not_stop_the_copy(spark, tmp_path):
-    objects = lake_objects(spark, north={"x" * 300: b"a", "../../outside": b"b"})
-    assert ObjectStore(str(tmp_path)).store(objects) == 1
-    assert contents(tmp_path) == {"north/%2E%2E/%2E%2E/outside": b"b"}
+    # The backup of the one key that is no path does not go into that folder.
+    assert report.totals == COUNTS | {"converted": 1, "failed": 5}
+    assert contents(tmp_path / "north" / "raw") == before
+
+
+def test_keys_that_cannot_be_paths_are_repaired_under_the_same_keys(spark, tmp_path):
+    folders = ["x" * 300, "%2E", ".", "", "a.b", "y/" * 3000 + "y"]
+    keys = [day_key(2), *(day_key(2).replace("raw/", f"raw/{folder}/") for folder in folders)]
+    in_the_way = dict.fromkeys(["raw", "raw/dt=2026-03-02", "raw/a.b", f"{day_key(2)}/x.y"], b"")
+    objects = lake_objects(spark, **{"north": dict.fromkeys(keys, NANOS) | in_the_way, "..": TREE})
+    objects.write.parquet(str(tmp_path / "lake_objects.parquet"))
+    audit = files.audit_raw_files(spark, str(tmp_path)).where("status = 'converted'")
+    repaired = files.repair_raw_files(spark, str(tmp_path)).select(*FILE_KEY).distinct()
+    assert tuples(repaired) == tuples(audit, *FILE_KEY)
+    assert tuples(repaired.where("bucket = 'north'")) == [("north", key) for key in sorted(keys)]
+
+
+def test_no_key_leads_out_of_its_bucket_and_files_in_place_stay_there(tmp_path):
+    store, there = ObjectStore(str(tmp_path)), tmp_path / "north" / "v1.2" / "file"
+    there.parent.mkdir(parents=True)
+    there.write_bytes(b"old")
+    for key in ("../../outside", "v1.2/file"):
+        store.write("north", key, b"new")
+        assert store.read("north", key) == b"new"
+    assert there.read_bytes() == b"new"
+    assert {name.rpartition("/")[0] for name in contents(tmp_path)} == {"north/%odd", "north/v1.2"}
 
 
 def test_bad_repair_arguments_are_rejected(stored):
@@ -222,10 +243,28 @@ def test_bad_repair_arguments_are_rejected(stored):
         repair.Selection(first_day=date(2026, 3, 2), last_day=date(2026, 3, 1))
 
 
-def test_objects_in_a_table_are_converted_too(spark):
-    objects = lake_objects(spark, north={day_key(2): NANOS, day_key(3): MICROS, day_key(4): b""})
-    (row,) = repair.converted_objects(objects).collect()
-    assert read_file(row.content)["Date"].cast("int64").to_pylist() == [FINE // 1000, None, -1]
+def test_nanosecond_columns_are_read_as_a_repair_would_leave_them(spark, medium_tables):
+    values = repair.converted_values(lake_objects(spark, north=TREE).where("object_key < 'raw/e'"))
+    assert tuples(values.where("column_name = 'Date'"), "epoch_micros", "moment") == [
+        (None, None),
+        (-1, datetime(1969, 12, 31, 23, 59, 59, 999999)),
+        (FINE // 1000, datetime(2026, 3, 11, 0, 0, 0, 123456)),
+    ]
+    converted = steps.nanos_to_micros(spark, medium_tables).drop("moment")
+    assert_same_rows(converted, files.repair_raw_files(spark, medium_tables))
+
+
+def test_text_dates_and_prices_are_read_only_in_their_plain_forms(spark, lake):
+    days = {" 2026-3-4 ": 4, "2026-03-05T23:00-09:00": 5, "2026-3-6 x": 6, "2026-3": 1, "2026": 1}
+    days |= dict.fromkeys(["2026-03-04x", "2026-3 4", "26-3-4", "+2026-3-4", "0000", "2026-2-30"])
+    prices = {" -1.5 ": -1.5, ".5e1": 5, "+2.": 2, "12d": None, "3f": None, "0x1p3": None}
+    cases = list(zip_longest(days.items(), prices.items(), fillvalue=(None, None)))
+    columns = {"Date": [day[0] for day, _ in cases], "Close": [price[0] for _, price in cases]}
+    content = parquet_bytes(columns | {"ticker": ["A"] * len(cases)})
+    quotes = small_lakes.scan_raw_history(lake_objects(spark, north={day_key(4): content}), lake)
+    assert tuples(quotes, "row_index", "day", "closing_price") == [
+        (at, day[1], price[1]) for at, (day, price) in enumerate(cases)
+    ]
 
 
 def test_the_sample_files_are_repaired_as_the_audit_foretells(spark, medium_tables):
