@@ -46,12 +46,12 @@ def day_file_pattern(
 ) -> str:
     """A regular expression for whole keys ``PREFIX/dt=DAY/FILE_NAME`` that captures the day.
 
-    Only the shape of the day is checked. ``nested`` allows further folders after the prefix, and
-    ``*`` in the file name stands for any text, as in ``part-*.parquet``.
+    Only the shape of the day is checked. ``nested`` allows further folders after the prefix. In
+    the file name ``*`` stands for any text and ``|`` separates names: ``quotes.parquet|part-*``.
     """
     folders = "(?s:.*/)?" if nested else ""
-    name = "[^/]*".join(map(re.escape, file_name.split("*")))
-    return rf"\A{re.escape(prefix.strip('/'))}/{folders}dt=({DAY_PATTERN})/{name}\z"
+    name = re.escape(file_name).replace(r"\*", "[^/]*").replace(r"\|", "|")
+    return rf"\A{re.escape(prefix.strip('/'))}/{folders}dt=({DAY_PATTERN})/(?:{name})\z"
 
 
 def day_in_key(key: ColumnOrName, pattern: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quotelake.days import check_bounds, day_labels, days_around, is_day
 from quotelake.errors import NoDataError
 from quotelake.operators.indicators import DEFAULT_LOOKBACK_DAYS, check_lookback
-from quotelake.operators.normalize import normalize_quotes
+from quotelake.operators.normalize import fill_day_folder, normalize_quotes
 from quotelake.operators.refine import (
     describe_days,
     filter_lookback,
@@ -21,8 +21,10 @@ from quotelake.operators.refine import (
     union_refined,
 )
 from quotelake.schemas import REFINED_MEASURES
+from quotelake.sources.date_index import DateIndex
 from quotelake.sources.day_table import days_of, fetch_per_day, in_days
 from quotelake.sources.lake import Lake
+from quotelake.sources.parquet import day_folders
 from quotelake.sources.raw_layer import RawLayer, with_write_order
 from quotelake.sources.refined_table import publish_days
 
@@ -33,10 +35,14 @@ NO_ROWS = "the day has no rows"
 
 @dataclass(frozen=True)
 class RefineReport:
-    """The days that were written, and why the others gave no rows and keep what they had."""
+    """The days that were written, and why the others gave no rows and are not in the table.
+
+    ``unreadable`` names the raw folders outside every lookback that could not be read.
+    """
 
     days: list[str]
     empty_days: dict[str, str]
+    unreadable: dict[str, str]
 
 
 def refine_day(
@@ -66,7 +72,7 @@ def refine_days(
     raw: DataFrame | None = None,
 ) -> RefineReport:
     """Refine the named days in one pass. ``raw`` stands in for the lake's raw layer."""
-    return _refine(spark, lake, raw, in_days(days), days, lookback_days)
+    return _refine(spark, lake, raw, days, lookback_days)
 
 
 def refine_range(
@@ -82,11 +88,15 @@ def refine_range(
     ``raw`` stands in for the lake's raw layer.
     """
     check_bounds(first_day, last_day)
-    selected = F.lit(True)
-    if first_day or last_day:
-        selected = F.col("dt").between(str(first_day or date.min), str(last_day or date.max))
-    expected = day_labels(first_day, last_day) if first_day and last_day else []
-    return _refine(spark, lake, raw, selected, expected, lookback_days)
+    if first_day and last_day:
+        return _refine(spark, lake, raw, day_labels(first_day, last_day), lookback_days)
+    if not (first_day or last_day):
+        return _refine(spark, lake, raw, None, lookback_days)
+    # An open end reaches as far as the raw rows or the refined table do.
+    known = day_folders(spark, lake.raw) if raw is None else days_of(fill_day_folder(raw))
+    first, last = str(first_day or date.min), str(last_day or date.max)
+    days = [day for day in {*known, *day_folders(spark, lake.refined)} if first <= day <= last]
+    return _refine(spark, lake, raw, days, lookback_days)
 
 
 def refined_quotes(raw: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
@@ -99,23 +109,36 @@ def _refine(
     spark: SparkSession,
     lake: Lake,
     raw: DataFrame | None,
-    selected: Column,
-    expected: Collection[str],
+    wanted: Collection[str] | None,
     lookback_days: int,
 ) -> RefineReport:
-    """Refine the folders whose ``dt`` is ``selected``. ``expected`` names them, if known."""
+    """Refine the ``wanted`` day folders, or with None all of them."""
     check_lookback(lookback_days)
-    from_layer = raw is None
-    if from_layer:
-        raw = RawLayer(spark, lake.raw).read(_nearby_folders(lake, expected, lookback_days))
+    unreadable = {}
+    if raw is None:
+        raw, unreadable = _read_history(RawLayer(spark, lake.raw), wanted, lookback_days)
+    selected = F.lit(True) if wanted is None else in_days(wanted)
     last_days, problems = _find_days(raw, selected, lookback_days)
-    if from_layer and expected and lake.max_misfiling_days is None:
-        raw = _in_history_folders(raw, last_days.values(), lookback_days)
     days = sorted(last_days)
-    publish_days(union_refined(_quotes_of(raw, last_days, lookback_days)), lake, days)
+    expected = day_folders(spark, lake.refined) if wanted is None else wanted
     empty_days = {day: NO_ROWS for day in expected if day not in last_days} | problems
+    publish_days(union_refined(_quotes_of(raw, last_days, lookback_days)), lake, days, empty_days)
     log.info("refined %d days into %s; days without rows: %s", len(days), lake.table, empty_days)
-    return RefineReport(days, empty_days)
+    for day, problem in unreadable.items():
+        log.warning("the raw folder %s was not searched for misfiled rows: %s", day, problem)
+    return RefineReport(days, empty_days, unreadable)
+
+
+def _read_history(
+    layer: RawLayer, days: Collection[str] | None, lookback_days: int
+) -> tuple[DataFrame, dict[str, str]]:
+    """The folders of ``days`` and all that hold their lookback; and the problems of other ones."""
+    if days is None:
+        return layer.read(), {}
+    index = DateIndex(layer, scan_anew=days)
+    dates = {held for day in days for held in index.dates.get(day, ())}.union(days)
+    history = index.holding(days_around(filter(is_day, dates), lookback_days, 0))
+    return layer.read(history.union(days)), index.problems
 
 
 def _find_days(
@@ -132,21 +155,6 @@ def _find_days(
     )
 
 
-def _nearby_folders(lake: Lake, days: Collection[str], lookback_days: int) -> list[str] | None:
-    """The day folders that can hold history for ``days``, or None if any folder can."""
-    if lake.max_misfiling_days is None or not days:
-        return None
-    # A folder's last day can be off by the limit, and so can the folder of each history row.
-    slack = 2 * lake.max_misfiling_days
-    return [*days, *days_around(filter(is_day, days), lookback_days + slack, slack)]
-
-
-def _in_history_folders(raw: DataFrame, last_days: Collection[date], lookback: int) -> DataFrame:
-    """Search all folders once for the needed dates, so that later scans open only those found."""
-    dated = raw.select("dt", F.to_date("date").alias("trade_date")).where("dt IS NOT NULL")
-    return raw.where(F.isnull("dt") | in_days(days_of(filter_lookback(dated, last_days, lookback))))
-
-
 def _quotes_of(raw: DataFrame, last_days: Mapping[str, date], lookback_days: int) -> DataFrame:
     quotes = normalize_quotes(with_write_order(raw)).select(
         "dt", "ticker", "trade_date", "write_order", *REFINED_MEASURES

@@ -1,5 +1,7 @@
 """Folder operations on any file system that Spark itself can read."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 from quotelake.errors import QuoteLakeError
@@ -36,6 +38,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def change_times(spark: SparkSession, folder: str) -> dict[str, int]:
+    """When each folder directly inside a folder last gained or lost an entry."""
+    files, location = _locate(spark, folder)
+    found = files.listStatus(location) if files.exists(location) else []
+    folders = (status for status in found if status.isDirectory())
+    return {status.getPath().getName(): status.getModificationTime() for status in folders}
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    files, location = _locate(spark, path)
+    with closing(files.open(location)) as source:
+        return source.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small text file new content."""
+    files, location = _locate(spark, path)
+    with closing(files.create(location)) as sink:
+        sink.write(text.encode())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
     files, location = _locate(spark, path)
@@ -52,6 +76,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a path that is not yet taken."""
     files, location = _locate(spark, source)
     _, destination = _locate(spark, target)
+    files.mkdirs(destination.getParent())
     if files.exists(destination) or not files.rename(location, destination):
         raise QuoteLakeError(f"cannot rename {source} to {target}")
 

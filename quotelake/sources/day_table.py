@@ -1,7 +1,7 @@
 """Parquet tables with one folder per day, changed a day at a time. One writer at a time."""
 
+import json
 from collections.abc import Callable, Collection, Sequence
-from urllib.parse import unquote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -12,7 +12,14 @@ from quotelake.errors import QuoteLakeError
 from quotelake.functions import string_literal
 from quotelake.operators.dedup import HAS_KEY
 from quotelake.runtime import storage
-from quotelake.sources.parquet import folder_of, from_folders, listing, to_folders, write_partitions
+from quotelake.sources.parquet import (
+    day_folders,
+    day_of,
+    from_folders,
+    listing,
+    to_folders,
+    write_partitions,
+)
 
 # Over 270 years. Only a column of garbage has more values, and it must not become folders.
 MAX_DAY_FOLDERS = 100_000
@@ -21,6 +28,7 @@ MAX_DAY_FOLDERS = 100_000
 _JOURNAL = "_journal"
 _PENDING = "_PENDING"
 _APPLIED = "_APPLIED"
+_EMPTIED = "_EMPTIED"
 
 
 def fetch_per_day(rows: DataFrame) -> pa.Table:
@@ -65,6 +73,11 @@ class DayTable:
         """All rows, or those of some days without listing the others. Absent days are empty."""
         return self._read(self._folders(days))
 
+    def folder_times(self) -> dict[str, int]:
+        """When each day's folder last gained or lost a file."""
+        times = storage.change_times(self.spark, self.path)
+        return {day: time for name, time in times.items() if (day := day_of(name)) is not None}
+
     def append_new(self, rows: DataFrame, days: Collection[str], key: list[str]) -> DataFrame:
         """Add those rows of the given days whose ``key`` is new; return all that the days hold."""
         self.recover()
@@ -81,11 +94,17 @@ class DayTable:
         self.recover()
         self._write(rows, across_files=across_files)
 
-    def rewrite_days(self, days: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite_days(
+        self,
+        days: Collection[str],
+        change: Callable[[DataFrame], DataFrame],
+        may_empty: Collection[str] = (),
+    ) -> None:
         """Pass the stored rows of ``days`` to ``change`` and replace the days that it returns.
 
         Replacing a folder is not atomic, and the old rows are the only copy. So the new content
         goes to a journal first, from which ``recover`` completes an interrupted replacement.
+        A day of ``may_empty`` that gets no rows leaves the table and is kept in ``PATH_emptied``.
         """
         self.recover()
         folders = self._folders(days)
@@ -95,6 +114,9 @@ class DayTable:
             return
         entry = storage.OwnFolder(self.spark, f"{self.path}/{_JOURNAL}/{uuid4().hex}")
         rows.write.parquet(f"{entry.path}/rows")
+        if may_empty:
+            emptied = set(may_empty) - set(days_of(self.spark.read.parquet(f"{entry.path}/rows")))
+            storage.write_text(self.spark, f"{entry.path}/{_EMPTIED}", json.dumps(sorted(emptied)))
         storage.touch(self.spark, f"{entry.path}/{_PENDING}")
         self._apply(entry.path)
         entry.remove()
@@ -108,6 +130,11 @@ class DayTable:
 
     def _apply(self, entry: str) -> None:
         self._write(self.spark.read.parquet(f"{entry}/rows"))
+        if storage.exists(self.spark, f"{entry}/{_EMPTIED}"):
+            kept = f"{self.path}_emptied/{uuid4().hex}"
+            emptied = json.loads(storage.read_text(self.spark, f"{entry}/{_EMPTIED}"))
+            for folder in self._folders(emptied):
+                storage.rename(self.spark, folder, kept + folder.removeprefix(self.path))
         storage.rename(self.spark, f"{entry}/{_PENDING}", f"{entry}/{_APPLIED}")
 
     def _folders(self, days: Collection[str] | None) -> list[str]:
@@ -115,9 +142,8 @@ class DayTable:
             return []
         if days is None:
             return [self.path]
-        wanted = {f"dt={folder_of(day)}" for day in days}
-        names = storage.list_names(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if unquote(name) in wanted]
+        folders = day_folders(self.spark, self.path)
+        return [f"{self.path}/{folders[day]}" for day in sorted(folders.keys() & days)]
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:

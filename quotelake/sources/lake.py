@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.functions import quoted
-from quotelake.functions.text import RAW_PREFIX
+from quotelake.functions.text import DAY_FILE_NAME, RAW_PREFIX, day_file_pattern
 from quotelake.runtime.scratch import scratch_path
 from quotelake.schemas import DEFAULT_DATABASE, DEFAULT_TABLE
 
@@ -22,22 +22,22 @@ class Lake:
     ``by_ticker`` adds a folder per ticker to each refined day. That suits a few dozen tickers;
     a large universe would get millions of one-row files.
 
-    A raw row can be filed under any day, so refining a day checks the footers of all raw files for
-    rows of its lookback. ``max_misfiling_days`` promises that no row's folder is further than that
-    from its date, which holds with 0 after a compaction. Only nearby folders are then opened.
+    The raw layer lies under ``raw_prefix``. A notice concerns it if the key ends in ``file_name``,
+    where ``*`` stands for any text and ``|`` separates alternatives.
     """
 
     root: str
     database: str = DEFAULT_DATABASE
     table: str = DEFAULT_TABLE
     by_ticker: bool = False
-    max_misfiling_days: int | None = None
+    raw_prefix: str = RAW_PREFIX
+    file_name: str = DAY_FILE_NAME
 
     def __post_init__(self) -> None:
         if not self.root.strip("/ "):
             raise ValueError("a lake needs a root folder")
-        if (self.max_misfiling_days or 0) < 0:
-            raise ValueError("max_misfiling_days cannot be negative")
+        if not all(part.strip(". ") for part in self.raw_prefix.strip("/").split("/")):
+            raise ValueError("the raw prefix must name a folder inside the lake")
 
     def path(self, *names: str) -> str:
         """A path below the root."""
@@ -45,7 +45,11 @@ class Lake:
 
     @property
     def raw(self) -> str:
-        return self.path(RAW_PREFIX)
+        return self.path(self.raw_prefix.strip("/"))
+
+    @property
+    def key_pattern(self) -> str:
+        return day_file_pattern(self.raw_prefix, file_name=self.file_name)
 
     @property
     def refined(self) -> str:

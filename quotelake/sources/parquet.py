@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from quotelake.runtime.session import overrides
 
 # Spark would file an empty ``dt`` with the null ones, so its folder goes by a name of its own.
 _BLANK_FOLDER = "(blank)"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def folder_of(day: str) -> str:
@@ -18,6 +20,18 @@ def folder_of(day: str) -> str:
     return day or _BLANK_FOLDER
 
 
+def day_of(folder: str) -> str | None:
+    """The ``dt`` of the rows in a folder of this name; None if it is no day folder."""
+    column, _, value = unquote(folder).partition("=")
+    return None if column != "dt" else "" if value == _BLANK_FOLDER else value
+
+
+def day_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """The name of each day's folder in a table."""
+    names = storage.list_names(spark, path)
+    return {day: name for name in names if (day := day_of(name)) is not None}
+
+
 def to_folders(rows: DataFrame) -> DataFrame:
     """Turn ``dt`` into the partition value, before writing."""
     return rows.replace("", _BLANK_FOLDER, "dt")

@@ -5,22 +5,16 @@ each row. ``quote_id`` keeps the order in which imported rows were first written
 have none and count as written after them. ``arrival_id`` names the delivery that a bar came from,
 if it came from one.
 
-A day may also hold a single ``quotes.parquet`` from another producer. Such files differ in column
-spellings and types, so they are read in groups of equal schema.
+A day may also hold files of other producers, under any name not starting with ``_`` or ``.``.
 """
 
-from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from urllib.parse import unquote
 from uuid import uuid4
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import NumericType
 
 from quotelake.errors import SchemaError
 from quotelake.functions.dates import date_parts, day_label
@@ -36,13 +30,17 @@ from quotelake.operators.normalize import (
 from quotelake.operators.skew import salted_join
 from quotelake.operators.union import union_batches
 from quotelake.runtime import storage
+from quotelake.runtime.session import overrides
 from quotelake.schemas import PRICE_NAMES, RAW_ID_TYPES, RAW_TYPES, ddl
-from quotelake.sources.day_table import DayTable, empty_table
-from quotelake.sources.parquet import from_folders, listing
+from quotelake.sources.date_index import record_dates
+from quotelake.sources.day_table import DayTable, empty_table, in_days
+from quotelake.sources.parquet import from_folders, save_partitions
+from quotelake.sources.raw_files import SPARK_FILE_PREFIX, scan_files
 
 RAW_ORDER = ("ticker", "date", "quote_id")
 
-_BAR_KEY = ["dt", "ticker", "date"]
+_BAR = ["ticker", "date"]
+_CONFIRMATIONS = "ticker string, date timestamp_ntz, arrival_id bigint, dt string"
 _STORED_TYPES = RAW_TYPES | RAW_ID_TYPES
 _RAW_NAMES = {refined: raw for raw, refined in PRICE_NAMES.items()}
 
@@ -66,6 +64,7 @@ class RawLayer(DayTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, ddl(_STORED_TYPES), RAW_ORDER)
         self._versions = f"{path}_versions"
+        self._confirmations = DayTable(spark, f"{path}_confirmed", _CONFIRMATIONS, _BAR)
 
     def read_input(self, input_path: str) -> DataFrame:
         """The rows of one file or folder, which must lie inside the layer."""
@@ -76,24 +75,55 @@ class RawLayer(DayTable):
 
     def import_quotes(self, raw_quotes: DataFrame) -> None:
         """Lay a flat table of raw quotes out by day, keeping repeats and undated rows."""
-        self.replace_days(fill_day_folder(_conform(raw_quotes, "monotonically_increasing_id()")))
+        rows = fill_day_folder(_conform(raw_quotes, "monotonically_increasing_id()"))
+        self.replace_days(rows)
+        record_dates(self, rows)
 
-    def merge(self, bars: DataFrame, days: Collection[str]) -> None:
+    def replace_day_files(self, bars: DataFrame, days: Collection[str]) -> None:
+        """Make ``bars`` the whole content of their ``days``, each as one ``quotes.parquet``.
+
+        That is the key which other programs expect. It takes one task to write a day.
+        """
+        self.recover()
+        rows = _stored_shape(bars).repartition("dt").sortWithinPartitions("dt", *RAW_ORDER)
+        with overrides(self.spark, {"spark.sql.files.maxRecordsPerFile": 0}):
+            save_partitions(rows, self.path, ["dt"])
+        for folder in self._folders(days):
+            names = storage.list_names(self.spark, folder)
+            (written,) = (name for name in names if name.startswith(SPARK_FILE_PREFIX))
+            storage.rename(self.spark, f"{folder}/{written}", f"{folder}/{DAY_FILE_NAME}")
+
+    def merge(
+        self, bars: DataFrame, days: Collection[str], misfiled_in: Collection[str] = ()
+    ) -> None:
         """Add bars of the given days, each replacing the day's rows of its ticker and timestamp.
 
-        A bar never replaces one that came from a later delivery.
+        Such rows are also taken out of the folders ``misfiled_in``. A bar never replaces one that
+        came from a later delivery, or that a later one confirmed.
         """
 
         def upsert(stored: DataFrame) -> DataFrame:
             newer = _stored_shape(bars)
             if "arrival_id" in bars.columns:
-                held = stored.selectExpr(*_BAR_KEY, "arrival_id AS _held").dropna()
-                compared = newer.join(held, _BAR_KEY, "left")
+                compared = newer.join(self.held_arrivals(stored, days), _BAR, "left")
                 newer = compared.where("_held IS NULL OR _held <= arrival_id").drop("_held")
-            untouched = salted_join(stored, newer, _BAR_KEY, ["quote_id"], "left_anti")
-            return union_batches([untouched, newer])
+            day = F.when(in_days(misfiled_in), day_label("date")).otherwise(F.col("dt"))
+            filed, keys = stored.withColumn("_dt", day), newer.selectExpr(*_BAR, "dt AS _dt")
+            untouched = salted_join(filed, keys, [*_BAR, "_dt"], ["quote_id"], "left_anti")
+            return union_batches([untouched.drop("_dt"), newer])
 
-        self.rewrite_days(days, upsert)
+        self.rewrite_days({*days, *misfiled_in}, upsert, may_empty=misfiled_in)
+
+    def held_arrivals(self, stored: DataFrame, days: Collection[str]) -> DataFrame:
+        """The latest delivery, ``_held``, that brought or confirmed each bar of some days."""
+        known = union_batches([stored.select(*_BAR, "arrival_id"), self._confirmations.read(days)])
+        delivered = known.where("arrival_id IS NOT NULL")
+        return delivered.groupBy(*_BAR).agg(F.max("arrival_id").alias("_held"))
+
+    def confirm(self, bars: DataFrame, days: Collection[str]) -> None:
+        """Note in ``PATH_confirmed`` that these deliveries equal the stored bars."""
+        key = [*_BAR, "arrival_id"]
+        self._confirmations.append_new(bars.select(*key, "dt"), days, key)
 
     @contextmanager
     def replacement(self) -> Iterator["RawLayer"]:
@@ -119,39 +149,11 @@ class RawLayer(DayTable):
         super()._write(_stored_shape(rows), **how)
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
-        with listing(self.spark):
-            scans = [*self._own_files(folders), *self._day_files(folders)] if folders else []
+        scans = scan_files(self.spark, self.path, folders)
         if not scans:
             return empty_table(self.spark, self.schema)
         return from_folders(union_batches([_conform(scan, _FILE_POSITION) for scan in scans]))
 
-    def _reader(self, file_names: str) -> DataFrameReader:
-        return self.spark.read.options(basePath=self.path, pathGlobFilter=file_names)
-
-    def _own_files(self, folders: Sequence[str]) -> list[DataFrame]:
-        try:
-            return [self._reader("part-*").option("mergeSchema", True).parquet(*folders)]
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            return []
-
-    def _day_files(self, folders: Sequence[str]) -> list[DataFrame]:
-        found = self._reader(DAY_FILE_NAME).schema(self.schema).parquet(*folders).inputFiles()
-        files = [unquote(uri) for uri in found]
-        by_schema = defaultdict(list)
-        with ThreadPoolExecutor() as pool:
-            for file, schema in zip(files, pool.map(self._schema_of, files)):
-                by_schema[schema.json()].append(file)
-        return [self._reader(DAY_FILE_NAME).parquet(*group) for group in by_schema.values()]
-
-    def _schema_of(self, file: str) -> StructType:
-        try:
-            return self.spark.read.parquet(file).schema
-        except (PySparkException, Py4JJavaError) as error:
-            remedy = "run the timestamp repair" if "NANOS" in str(error) else "backfill its day"
-            raise SchemaError(f"cannot read {file}; {remedy}") from error
-
 
 def _conform(rows: DataFrame, default_id: str) -> DataFrame:
     """Give quotes the raw layer's names and types. Fails if essential columns lack or collide."""

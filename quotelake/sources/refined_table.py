@@ -1,18 +1,26 @@
 """The refined table: its Parquet files and its entry in the catalog."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from itertools import product
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotelake.errors import QuoteLakeError
 from quotelake.functions import quoted, string_literal
 from quotelake.runtime import storage
 from quotelake.runtime.scratch import materialize
-from quotelake.runtime.session import overrides
-from quotelake.schemas import REFINED_COLUMNS, REFINED_TYPES, ddl
+from quotelake.schemas import DAILY_AGG, QUOTES, REFINED_COLUMNS, REFINED_TYPES, ddl
 from quotelake.sources.lake import Lake
-from quotelake.sources.parquet import folder_of, from_folders, listing, to_folders, write_partitions
+from quotelake.sources.parquet import (
+    NULL_FOLDER,
+    day_folders,
+    folder_of,
+    from_folders,
+    listing,
+    to_folders,
+    write_partitions,
+)
 
 
 def write_refined(refined: DataFrame, lake: Lake) -> None:
@@ -33,13 +41,16 @@ def read_refined(spark: SparkSession, lake: Lake) -> DataFrame:
     return from_folders(spark.table(lake.table_name)).select(*REFINED_COLUMNS)
 
 
-def register_refined_table(spark: SparkSession, lake: Lake) -> None:
-    """Create the catalog table, or add the columns it lacks, and make all written days visible."""
+def register_refined_table(spark: SparkSession, lake: Lake, rescan: bool = True) -> None:
+    """Create the catalog table, or add the columns it lacks, and make all written days visible.
+
+    Without ``rescan``, the folders of a table that exists already are not walked again.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(lake.database)}")
     storage.make_folder(spark, lake.refined)
     location = storage.qualified(spark, lake.refined)
     with listing(spark):
-        if spark.catalog.tableExists(lake.table_name):
+        if known := spark.catalog.tableExists(lake.table_name):
             _check_same_table(spark, lake, location)
             _add_missing_columns(spark, lake)
         else:
@@ -48,27 +59,55 @@ def register_refined_table(spark: SparkSession, lake: Lake) -> None:
                 PARTITIONED BY ({", ".join(lake.refined_partitions)})
                 LOCATION {string_literal(location)}
             """)
-        spark.catalog.recoverPartitions(lake.table_name)
-
-
-def publish_days(refined: DataFrame, lake: Lake, days: Collection[str]) -> None:
-    """Make ``refined`` the whole content of ``days`` in the catalogued table."""
-    spark = refined.sparkSession
+        if rescan or not known:
+            spark.catalog.recoverPartitions(lake.table_name)
+
+
+def publish_days(
+    refined: DataFrame, lake: Lake, days: Collection[str], gone: Collection[str] = ()
+) -> None:
+    """Make ``refined`` the whole content of ``days`` in the catalogued table, and retire ``gone``.
+
+    Only the partitions of these days are touched. A partition that no longer gets rows leaves the
+    catalog, and its files are kept under ``refined_retired``.
+    """
+    spark, written = refined.sparkSession, {(folder_of(day),) for day in days}
+    if lake.by_ticker:
+        refined = materialize(refined, "refined")
+        folders = refined.select("dt", "ticker").distinct().collect()
+        written = {(folder_of(day), ticker or NULL_FOLDER) for day, ticker in folders}
+    write_refined(refined, lake)
+    register_refined_table(spark, lake, rescan=False)
+
+    stored = _partition_folders(spark, lake, [*days, *gone] if lake.by_ticker else gone)
+    stale, retired = stored.keys() - written, lake.run_path("refined_retired")
+    if stale:
+        spark.sql(f"ALTER TABLE {lake.table_name} DROP IF EXISTS {', '.join(_specs(lake, stale))}")
+    for values in stale:
+        storage.rename(spark, f"{lake.refined}/{stored[values]}", f"{retired}/{stored[values]}")
+    if written:
+        specs = " ".join(_specs(lake, written))
+        spark.sql(f"ALTER TABLE {lake.table_name} ADD IF NOT EXISTS {specs}")
+
+
+def _partition_folders(spark: SparkSession, lake: Lake, days: Collection[str]) -> dict[tuple, str]:
+    """The folders of some days that hold the two datasets, by their partition values."""
+    names = day_folders(spark, lake.refined) if days else {}
+    folders = {(folder_of(day),): names[day] for day in names.keys() & days}
     if not lake.by_ticker:
-        write_refined(refined, lake)
-        register_refined_table(spark, lake)
-        return
-    # Replacing only the folders that get rows would keep tickers that a day no longer has.
-    register_refined_table(spark, lake)
-    rows = materialize(refined.repartitionByRange("dt", "ticker"), "refined")
-    with overrides(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-        for day in days:
-            spark.sql(
-                f"INSERT OVERWRITE {lake.table_name} PARTITION (dt = {{day}}, ticker, dataset)"
-                " BY NAME SELECT * FROM {rows}",
-                day=folder_of(day),
-                rows=rows.where(F.col("dt") == day).drop("dt"),
-            )
+        return folders
+    return {
+        (*values, unquote(name).removeprefix("ticker=")): f"{folder}/{name}"
+        for values, folder in folders.items()
+        for name in storage.list_names(spark, f"{lake.refined}/{folder}")
+        if name.startswith("ticker=")
+    }
+
+
+def _specs(lake: Lake, partitions: Collection[tuple]) -> Iterator[str]:
+    for values, dataset in product(partitions, (QUOTES, DAILY_AGG)):
+        pairs = zip(lake.refined_partitions, map(string_literal, (*values, dataset)))
+        yield f"PARTITION ({', '.join(map(' = '.join, pairs))})"
 
 
 def _check_same_table(spark: SparkSession, lake: Lake, location: str) -> None:

@@ -56,11 +56,12 @@ def test_repeats_are_dropped_before_the_shuffle_and_unused_columns_stay_unread(
 
 def test_refining_a_day_scans_only_the_folders_with_its_history(spark, lake, plan_of, monkeypatch):
     RawLayer(spark, lake.raw).import_quotes(raw_quotes(spark, {"A": {2: 1, 10: 2, 11: 3}}))
-    plans = []
-    monkeypatch.setattr(refine, "publish_days", lambda rows, *_: plans.append(plan_of(rows)))
+    published = []
+    monkeypatch.setattr(refine, "publish_days", lambda rows, *_: published.append(rows))
     refine.refine_days(spark, lake, ["2026-03-11"])
-    assert re.search(r"PartitionFilters: .* IN \(2026-03-10,2026-03-11\)", plans[0])
-    assert "GreaterThanOrEqual(date,2026-03-04" in plans[0]
+    folders = sorted(file.split("/")[-2] for file in published[0].inputFiles())
+    assert folders == ["dt=2026-03-10", "dt=2026-03-11"]
+    assert "GreaterThanOrEqual(date,2026-03-04" in plan_of(published[0])
 
 
 def test_a_daily_report_opens_one_folder(spark, lake, plan_of):

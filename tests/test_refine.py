@@ -1,7 +1,7 @@
 """The refine jobs, the catalog table and the reports, on values worked out by hand."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from quotelake.errors import NoDataError, QuoteLakeError, SchemaError
 from quotelake.plans import refine, reports
+from quotelake.plans.maintenance import compact_raw_layer
 from quotelake.schemas import REFINED_COLUMNS
+from quotelake.sources import raw_layer
 from quotelake.sources.lake import scratch_lake
 from quotelake.sources.raw_layer import RawLayer
-from quotelake.sources.refined_table import read_refined, register_refined_table
-from tests.builders import march, raw_quotes, table, tuples
+from quotelake.sources.refined_table import read_refined, read_refined_files, register_refined_table
+from tests.builders import march, parquet_bytes, raw_quotes, table, tuples
 from tests.compare import assert_same_rows
 
 DAY = "2026-03-11"
@@ -81,11 +83,65 @@ def test_a_range_equals_one_run_per_day_and_reports_empty_days(spark, loaded):
     assert_same_rows(read_refined(spark, loaded), read_refined(spark, daily))
 
 
-def test_a_lake_that_files_rows_by_their_date_opens_only_nearby_folders(spark, loaded):
-    far = Path(loaded.raw, "dt=2026-03-03", "part-unreadable.parquet")
-    far.write_text("made-up bytes that would stop any job that opened them")
-    refine.refine_day(spark, replace(loaded, max_misfiling_days=0), f"{loaded.raw}/dt={DAY}")
-    assert indicators(spark, loaded) == EXPECTED
+def put_file(lake, day, *bars):
+    """Another producer's day file with the moments and closes of ticker A."""
+    moments, closes = zip(*bars)
+    path = Path(lake.raw, f"dt={day:%Y-%m-%d}", "quotes.parquet")
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(parquet_bytes({"Date": moments, "ticker": ["A"] * len(bars), "Close": closes}))
+    return path
+
+
+def test_one_day_costs_the_same_however_long_the_history(spark, lake, tmp_path, monkeypatch):
+    scan_files, opened, costs = raw_layer.scan_files, [], []
+
+    def counting(*arguments):
+        scans = scan_files(*arguments)
+        opened.extend(file for scan in scans for file in scan.inputFiles())
+        return scans
+
+    monkeypatch.setattr(raw_layer, "scan_files", counting)
+    for n_days in (10, 250):
+        one = replace(lake, root=str(tmp_path / str(n_days)), table=f"{lake.table}_{n_days}")
+        for back in range(n_days):
+            put_file(one, march(11) - timedelta(back), (march(11) - timedelta(back), 1.0))
+        refine.refine_days(spark, one, [DAY])
+        opened.clear()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", one.table)
+        refine.refine_days(spark, one, [DAY])
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(one.table)
+        costs.append((len(opened), len(jobs)))
+    assert costs[0] == costs[1] and costs[0][0] == 1 + 8
+
+
+def test_misfiled_history_is_found_and_an_unrelated_broken_file_only_reported(spark, lake):
+    put_file(lake, march(11), (march(11), 6.0))
+    refine.refine_days(spark, lake, [DAY])
+    put_file(lake, march(29), (march(10), 4.0))
+    broken = [put_file(lake, march(day), (march(day), 1.0)) for day in (1, 2)]
+    for path in (broken[0], broken[1].with_name("part-0.parquet")):
+        path.write_text("made-up bytes that stop any job that needs them")
+    assert list(refine.refine_days(spark, lake, [DAY]).unreadable) == ["2026-03-01", "2026-03-02"]
+    assert indicators(spark, lake) == {"A": (4, 50, 5)}
+    with pytest.raises(SchemaError, match="backfill"):
+        refine.refine_days(spark, lake, ["2026-03-01"])
+
+
+@pytest.mark.parametrize("by_ticker", [False, True])
+def test_after_a_compaction_the_table_equals_a_fresh_one(spark, lake, by_ticker):
+    lake = replace(lake, by_ticker=by_ticker)
+    misfiled = raw_quotes(spark, {"A": {6: 2}, "": {6: 3}}).withColumn("dt", F.lit("2026-03-08"))
+    RawLayer(spark, lake.raw).import_quotes(raw_quotes(spark, {"A": {5: 1}}).union(misfiled))
+    refine.refine_range(spark, lake)
+    compact_raw_layer(spark, lake)
+    assert refine.refine_range(spark, lake).empty_days == {"2026-03-08": refine.NO_ROWS}
+    fresh = replace(scratch_lake(spark), by_ticker=by_ticker)
+    refine.refine_range(spark, fresh, date(2026, 3, 5), raw=RawLayer(spark, lake.raw).read())
+    for read in (read_refined, read_refined_files):
+        assert tuples(read(spark, lake)) == tuples(read(spark, fresh)) != []
+    partitions = [tuples(spark.sql(f"SHOW PARTITIONS {one.table}")) for one in (lake, fresh)]
+    assert partitions[0] == partitions[1]
 
 
 @pytest.mark.parametrize("by_ticker", [False, True])
@@ -106,7 +162,7 @@ def test_bad_arguments_are_rejected(spark, lake):
         refine.refine_range(spark, lake, lookback_days=6)
     with pytest.raises(ValueError, match="after its end"):
         refine.refine_range(spark, lake, date(2026, 3, 2), date(2026, 3, 1))
-    for change in ({"root": ""}, {"max_misfiling_days": -1}):
+    for change in ({"root": ""}, {"raw_prefix": "../raw"}):
         with pytest.raises(ValueError):
             replace(lake, **change)
     for outside in (f"{lake.raw}er/dt={DAY}", f"{lake.raw}/../other"):

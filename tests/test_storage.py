@@ -94,6 +94,23 @@ def test_merging_into_other_producers_days_keeps_their_extra_fields(spark, lake)
     ]
 
 
+def test_a_merge_keeps_the_rows_of_every_file_or_else_changes_nothing(spark, lake):
+    put_day_file(lake, 2, {"Date": [march(2)], "ticker": ["A"], "Close": [1]})
+    layer, folder = RawLayer(spark, lake.raw), Path(lake.raw, "dt=2026-03-02")
+    for name, ticker in (("quotes-2.parquet", "B"), ("late [1] 100%25 é#?", "C")):
+        columns = {"date": [march(2)], "Ticker": [ticker], "close": [2.0]}
+        (folder / name).write_bytes(parquet_bytes(columns))
+    bars = add_partition_columns(raw_quotes(spark, {"D": {2: 4}}))
+    layer.merge(bars, ["2026-03-02"])
+    assert tuples(layer.read(), "ticker") == [("A",), ("B",), ("C",), ("D",)]
+    for content in (b"", b"made-up notes"):
+        (folder / "notes.txt").write_bytes(content)
+        before = set(folder.iterdir())
+        with pytest.raises(SchemaError, match="notes.txt"):
+            layer.merge(bars, ["2026-03-02"])
+        assert set(folder.iterdir()) == before
+
+
 def test_a_nanosecond_file_points_to_the_repair(spark, lake):
     put_day_file(lake, 2, {"Date": pa.array([1], "timestamp[ns]"), "ticker": ["A"], "Close": [1]})
     with pytest.raises(SchemaError, match="repair"):
