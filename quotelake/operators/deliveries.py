@@ -20,21 +20,19 @@ def final_bars(rows: DataFrame, order: str = "arrival_id") -> DataFrame:
     return add_partition_columns(cast_measures(last))
 
 
-def changed_bars(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The delivered bars that are new or differ from the stored ones, with that ``action``.
+def compare_bars(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The delivered bars with their ``action``: inserted, updated or unchanged.
 
-    Both sides must have at most one row per ticker and timestamp. A bar that is stored from a
-    later delivery is not changed by an earlier one.
+    Both sides must have at most one row per ticker and timestamp.
     """
     measures = F.struct(*MEASURES)
-    known = stored.select(*_BAR, measures.alias("stored"), F.col("arrival_id").alias("held"))
-    return (
-        delivered.join(known, _BAR, "left")
-        .where("held IS NULL OR held <= arrival_id")
-        .where(~F.equal_null(measures, "stored"))
-        .withColumn("action", F.expr("if(stored IS NULL, 'inserted', 'updated')"))
-        .drop("stored", "held")
+    action = (
+        F.when(F.isnull("stored"), "inserted")
+        .when(F.equal_null(measures, "stored"), "unchanged")
+        .otherwise("updated")
     )
+    known = stored.select(*_BAR, measures.alias("stored"))
+    return delivered.join(known, _BAR, "left").withColumn("action", action).drop("stored")
 
 
 def run_summaries(deliveries: DataFrame) -> DataFrame:

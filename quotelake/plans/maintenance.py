@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from quotelake.errors import QuoteLakeError
 from quotelake.functions.dates import day_label
 from quotelake.operators.dedup import HAS_KEY, last_per_bar, last_per_day
-from quotelake.operators.deliveries import changed_bars, final_bars
+from quotelake.operators.deliveries import compare_bars, final_bars
 from quotelake.operators.indicators import DEFAULT_LOOKBACK_DAYS
 from quotelake.operators.normalize import add_partition_columns, fill_day_folder
 from quotelake.operators.quality import validate_quotes, with_faults
 from quotelake.operators.union import union_batches
 from quotelake.runtime.scratch import materialize
+from quotelake.sources.date_index import DateIndex
 from quotelake.sources.day_table import bar_days, days_of
 from quotelake.sources.indicator_table import IndicatorTable, daily_closes
 from quotelake.sources.lake import Lake
@@ -49,14 +50,24 @@ def quarantine_bad_bars(raw: DataFrame, lake: Lake) -> DataFrame:
 def merge_vendor_corrections(deliveries: DataFrame, lake: Lake) -> DataFrame:
     """Upsert the vendor's last word on every bar, rewriting only the days that change.
 
-    Returns the inserted and updated bars with their ``action``.
+    The old rows of a changed bar go, whatever folder they are filed under. The latest delivery
+    wins in whatever order the runs see them. Returns the inserted and updated bars with their
+    ``action``.
     """
-    layer = RawLayer(deliveries.sparkSession, lake.raw)
+    layer, key = RawLayer(deliveries.sparkSession, lake.raw), ["ticker", "date"]
     layer.recover()
-    stored = last_per_bar(with_write_order(layer.read(bar_days(deliveries))), "write_order")
-    changes = materialize(changed_bars(stored, final_bars(deliveries)), "corrections")
+    delivered_days = bar_days(deliveries)
+    rows = layer.read(DateIndex(layer).holding(delivered_days))
+    bars = final_bars(deliveries).join(layer.held_arrivals(rows, delivered_days), key, "left")
+    newer = bars.where("_held IS NULL OR _held <= arrival_id").drop("_held")
+    stored = last_per_bar(with_write_order(rows), "write_order")
+    compared = materialize(compare_bars(stored, newer), "corrections")
+
+    changes = compared.where("action <> 'unchanged'")
     days = days_of(changes)
-    layer.merge(changes.drop("action"), days)
+    misfiled = rows.where(F.col("dt") != day_label("date")).join(changes, key, "left_semi")
+    layer.merge(changes.drop("action"), days, days_of(misfiled))
+    layer.confirm(compared.where("action = 'unchanged'"), delivered_days)
     log.info("corrections changed %d days", len(days))
     return changes
 

@@ -10,8 +10,10 @@ from quotelake.functions.dates import day_label
 from quotelake.functions.numbers import finite
 from quotelake.operators.dedup import keep_last, last_per_day
 from quotelake.operators.indicators import DEFAULT_LOOKBACK_DAYS, daily_indicators
+from quotelake.operators.skew import broadcast_if_small
+from quotelake.runtime.scratch import materialize
 from quotelake.schemas import INDICATORS, ddl
-from quotelake.sources.day_table import DayTable, in_days
+from quotelake.sources.day_table import DayTable, days_of, in_days
 
 _CLOSE_TYPES = {
     "ticker": "string",
@@ -49,16 +51,21 @@ class IndicatorTable(DayTable):
         self.replace_days(daily_indicators(closes, self.lookback_days))
 
     def upsert(self, closes: DataFrame, days: Collection[str]) -> None:
-        """Merge closes of the given days, and recompute those days and the lookback after them.
+        """Merge closes of the given days, and refresh their tickers' rows within the lookback.
 
-        Only the folders within one lookback of these days are read.
+        Only the folders within one lookback of these days are read, only these tickers are
+        recomputed, and only the days in which a row then differs are rewritten.
         """
-        lookback = self.lookback_days
-
-        def recompute(stored: DataFrame) -> DataFrame:
-            both = stored.select(*_CLOSE_TYPES).unionByName(closes.select(*_CLOSE_TYPES))
-            current = keep_last(both, ["ticker", "trade_date"], "version")
-            rows = daily_indicators(current, lookback).withColumn("dt", day_label("trade_date"))
-            return rows.where(in_days(self.days_reached(days)))
-
-        self.rewrite_days(days_around(days, lookback, lookback), recompute)
+        self.recover()
+        lookback, key = self.lookback_days, ["ticker", "trade_date"]
+        closes = materialize(closes.select(*_CLOSE_TYPES), "closes")
+        nearby = self.read(days_around(days, lookback, lookback))
+        stored = nearby.join(broadcast_if_small(closes.select("ticker").distinct()), "ticker")
+        current = keep_last(stored.select(*_CLOSE_TYPES).unionByName(closes), key, "version")
+        rows = daily_indicators(current, lookback).withColumn("dt", day_label("trade_date"))
+        reached = rows.where(in_days(self.days_reached(days))).select(stored.columns)
+        changed = materialize(reached.subtract(stored), "indicators")
+        keys = broadcast_if_small(changed.select(key))
+        self.rewrite_days(
+            days_of(changed), lambda old: old.join(keys, key, "left_anti").unionByName(changed)
+        )

@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 
 from quotelake.errors import QuoteLakeError
+from quotelake.operators.indicators import daily_indicators
 from quotelake.plans import maintenance
 from quotelake.runtime import storage
+from quotelake.sources import indicator_table
 from quotelake.sources.indicator_table import IndicatorTable, daily_closes
 from quotelake.sources.raw_layer import RawLayer
 from quotelake.sources.tables import read_table
@@ -51,6 +53,43 @@ def test_corrections_rewrite_only_the_days_that_change(spark, lake):
     assert data_files(lake.raw) == after
 
 
+def test_a_correction_replaces_a_bar_in_whatever_folder_it_lies(spark, lake):
+    rows = [
+        {"quote_id": at, "ticker": ticker, "date": march(6), "close": 1, "dt": f"2026-03-{day}"}
+        for at, (ticker, day) in enumerate([("A", 15), ("A", 22), ("B", 22)])
+    ]
+    layer = RawLayer(spark, lake.raw)
+    layer.import_quotes(table(spark, "raw_quotes", rows))
+    changes = maintenance.merge_vendor_corrections(deliveries(spark, ("A", 6, 2)), lake)
+    assert tuples(changes, "action") == [("updated",)]
+    assert tuples(layer.read(), "ticker", "day(dt)", "close") == [("A", 6, 2), ("B", 22, 1)]
+
+
+@pytest.mark.parametrize("order", [(0, 2, 1), (1, 2, 0)])
+def test_the_latest_arrival_wins_even_if_it_changed_nothing(spark, lake, order):
+    sent = deliveries(spark, ("A", 2, 10), ("A", 2, 11), ("A", 2, 10))
+    for arrival in order:
+        maintenance.merge_vendor_corrections(sent.where(f"arrival_id = {arrival}"), lake)
+    assert tuples(RawLayer(spark, lake.raw).read(), "close") == [(10,)]
+
+
+def test_one_late_close_recomputes_one_ticker_and_rewrites_its_days(spark, lake, monkeypatch):
+    closes = {"A": {2: 1, 3: 2, 5: 3}, "B": dict.fromkeys(range(2, 12), 1)}
+    indicators, windowed = IndicatorTable(spark, lake.indicators), []
+    indicators.rebuild(daily_closes(raw_quotes(spark, closes), "quote_id"))
+
+    def watching(rows, lookback):
+        windowed.extend(tuples(rows, "ticker"))
+        return daily_indicators(rows, lookback)
+
+    monkeypatch.setattr(indicator_table, "daily_indicators", watching)
+    before = data_files(lake.indicators)
+    maintenance.refresh_stale_indicators(deliveries(spark, ("A", 3, 9)), indicators)
+    assert windowed == [("A",)] * 3
+    rewritten = data_files(lake.indicators).items() - before.items()
+    assert sorted(dict(rewritten)) == ["dt=2026-03-03", "dt=2026-03-05"]
+
+
 def test_a_refreshed_table_equals_a_full_rebuild(spark, lake):
     old = {day: float(day) for day in (2, 3, 9, 10, 11, 20)}
 
