@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.analytics.bars import daily_returns
@@ -17,7 +17,9 @@ from quotelake.analytics.series import collect_series, to_matrix
 from quotelake.operators.components import connected_components
 from quotelake.operators.skew import salted_join
 from quotelake.operators.tickers import distinct_tickers, join_members, list_members
+from quotelake.runtime.scratch import materialize
 from quotelake.runtime.session import shuffle_tasks
+from quotelake.runtime.tasks import arrow_schema
 
 BLOCK_SIZE = 500
 MIN_COMMON_DAYS = 60
@@ -34,7 +36,7 @@ def list_correlations(
 ) -> DataFrame:
     """Pearson's correlation over their common days for each pair of members of a list.
 
-    The result grows with the square of a list's length.
+    The result grows with the square of a list's length; that of ``strongest_partners`` does not.
     """
 
     def pairs(tile: pa.Table) -> pa.Table:
@@ -50,7 +52,8 @@ def list_correlations(
         )
 
     schema = "list_id bigint, one string, other string, common_days bigint, correlation double"
-    return _map_tiles(ticker_lists, bars, min_days, block_size, pairs, schema).selectExpr(
+    members = list_members(ticker_lists)
+    return _map_tiles(members, bars, min_days, block_size, pairs, schema).selectExpr(
         "list_id",
         "least(one, other) AS ticker_a",
         "greatest(one, other) AS ticker_b",
@@ -59,6 +62,40 @@ def list_correlations(
     )
 
 
+def strongest_partners(
+    ticker_lists: DataFrame,
+    bars: DataFrame,
+    count: int = 3,
+    min_days: int = MIN_COMMON_DAYS,
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
+    """Each member's ``count`` most correlated fellow members, so a result as long as the lists.
+
+    Correlations that agree to nine places tie, and then the smaller partner comes first.
+    """
+
+    def best(tile: pa.Table) -> pa.Table:
+        first, second, days, correlation = _tile_pairs(tile, min_days)
+        ones, others = np.append(first, second), np.append(second, first)
+        days, correlation = np.tile(days, 2), np.tile(correlation, 2)
+        order = np.lexsort((others, -correlation.round(9), ones))
+        places = np.arange(len(order)) - np.searchsorted(ones[order], ones[order])
+        kept = order[(places < count) & ~np.isnan(correlation[order])]
+        members = tile.select(["list_id", "ticker"]).take(ones[kept]).columns
+        found = [tile["ticker"].take(others[kept]), days[kept], correlation[kept]]
+        return pa.table([*members, *found, correlation[kept].round(9)], schema=layout)
+
+    schema = """
+        list_id bigint, ticker string, partner string, common_days bigint, correlation double,
+        strength double
+    """
+    layout = arrow_schema(schema)
+    strongest_first = Window.partitionBy("list_id", "ticker").orderBy(F.desc("strength"), "partner")
+    by_tile = _map_tiles(list_members(ticker_lists), bars, min_days, block_size, best, schema)
+    ranked = by_tile.withColumn("place", F.row_number().over(strongest_first))
+    return ranked.where(F.col("place") <= count).drop("strength")
+
+
 def correlation_clusters(
     ticker_lists: DataFrame,
     bars: DataFrame,
@@ -79,7 +116,8 @@ def correlation_clusters(
         return pa.table({"ticker": tile["ticker"], "linked": tile["ticker"].take(labels)})
 
     schema = "ticker string, linked string"
-    edges = _map_tiles(ticker_lists, bars, min_days, block_size, links, schema)
+    members = _without_copied_lists(list_members(ticker_lists))
+    edges = _map_tiles(members, bars, min_days, block_size, links, schema)
     joined = connected_components(edges).toDF("ticker", "cluster_name")
     sizes = joined.groupBy("cluster_name").agg(F.expr("count(*) + 1 AS cluster_size"))
     clustered = salted_join(joined, sizes, ["cluster_name"], ["ticker"]).unionByName(
@@ -93,8 +131,16 @@ def correlation_clusters(
     )
 
 
+def _without_copied_lists(members: DataFrame) -> DataFrame:
+    """Of the lists that have the same members, only the first."""
+    sums = (F.sum(F.xxhash64("ticker", F.lit(seed)).cast("decimal(20)")) for seed in (1, 2))
+    contents = members.groupBy("list_id").agg(F.struct(*sums).alias("content"))
+    firsts = contents.groupBy("content").agg(F.min("list_id").alias("list_id"))
+    return materialize(salted_join(members, firsts, ["list_id"], ["ticker"], "left_semi"), "lists")
+
+
 def _map_tiles(
-    ticker_lists: DataFrame,
+    members: DataFrame,
     bars: DataFrame,
     min_days: int,
     block_size: int,
@@ -102,10 +148,9 @@ def _map_tiles(
     schema: str,
 ) -> DataFrame:
     """Call ``handle`` on the return series of every two blocks of a list, sorted by ticker."""
-    members = list_members(ticker_lists)
     blocks = members.groupBy("list_id").agg(F.expr(f"int(ceil(count(*) / {block_size})) AS blocks"))
     placed = (
-        members.join(blocks.where("blocks > 1"), "list_id", "left")
+        salted_join(members, blocks.where("blocks > 1"), ["list_id"], ["ticker"], "left")
         .fillna({"blocks": 1})
         .withColumn("block", F.pmod(F.hash("ticker"), "blocks"))
     )

@@ -1,9 +1,10 @@
 """Each ticker's most similarly moving peer, found without comparing all pairs.
 
-Random hyperplanes sort the return vectors into buckets, several times over, and tickers are
-compared within their buckets (Charikar, "Similarity Estimation Techniques from Rounding
-Algorithms", 2002). The number of planes follows from the number of tickers, and the number of
-tables from the promise that a peer with a cosine of ``TARGET_COSINE`` is rarely missed.
+Random hyperplanes reduce each return vector to a sketch of bits, whose Hamming distances estimate
+the angles. The sketches are sorted by several different choices of their bits and compared with
+their neighbours in each order (Charikar, "Similarity Estimation Techniques from Rounding
+Algorithms", 2002). A sort has no buckets that copies could crowd, and the series themselves are
+needed only for the true cosines of each ticker's few closest sketches.
 """
 
 import math
@@ -11,126 +12,105 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.analytics.series import flatten, return_vectors, to_matrix, unit_rows
+from quotelake.days import SESSIONS_PER_YEAR
 from quotelake.operators.dedup import keep_last
 from quotelake.operators.skew import salted_join
 from quotelake.runtime.scratch import materialize
 
+# A peer at this cosine is missed at about this rate, and a better one less often.
 TARGET_COSINE = 0.8
-MISS_RATE = 0.01
+MISS_RATE = 0.02
 
-# No other peer can be better by more than 0.02, so the search may stop here.
-GOOD_ENOUGH_COSINE = 0.98
+NEIGHBOURS = 16
+MAX_CANDIDATES = 16
 
-BUCKET_SIZE = 256
-BLOCK_SIZE = 2048
+_SKETCH_BYTES = 256
+_KEY_BYTES = 4
+# The share of bits on which two unrelated tickers agree, as all follow the market somewhat.
+_USUAL_AGREEMENT = 0.6
+# A sketch that is this many bits further than the closest is hardly ever of the better peer.
+_DOUBT_BITS = 60
 
-_BUCKET = ["table_no", "bucket"]
-_MATCHES = "ticker string, peer string, similarity double"
 
-
-def nearest_peers(
-    bars: DataFrame, bucket_size: int = BUCKET_SIZE, block_size: int = BLOCK_SIZE
-) -> DataFrame:
+def nearest_peers(bars: DataFrame) -> DataFrame:
     """For every ticker with a return vector, the best peer found and their true cosine."""
     vectors = materialize(return_vectors(bars), "vectors")
-    placed = _place(vectors, *_hashing_plan(vectors.count(), bucket_size))
-    placed = materialize(placed, "buckets")
-    crowded = _parts_per_bucket(placed, "blocks", block_size).where("blocks > 1")
-    if crowded.isEmpty():
-        best = _best_matches(placed, vectors, _BUCKET)
-    else:
-        best = _search_in_blocks(placed, crowded, vectors, block_size)
+    others = vectors.selectExpr("ticker AS peer", "struct(days, values) AS other")
+    pairs = materialize(candidate_pairs(vectors), "candidates")
+    filled = salted_join(pairs, others, ["peer"], ["ticker"], weight=SESSIONS_PER_YEAR)
+    schema = "ticker string, peer string, similarity double"
+    scored = filled.join(vectors, "ticker").mapInArrow(_cosines, schema)
+    best = keep_last(scored, ["ticker"], "similarity", "peer")
     return vectors.select("ticker").join(best, "ticker", "left")
 
 
-def _hashing_plan(tickers: int, bucket_size: int) -> tuple[int, int]:
-    """The planes per table that give buckets of the wanted size, and the tables needed."""
-    if tickers <= bucket_size:
-        return 0, 1
-    planes = math.ceil(math.log2(tickers / bucket_size))
-    same_bucket = (1 - math.acos(TARGET_COSINE) / math.pi) ** planes
-    return planes, math.ceil(math.log(MISS_RATE) / math.log1p(-same_bucket))
+def candidate_pairs(vectors: DataFrame) -> DataFrame:
+    """Each ``ticker`` with at most ``MAX_CANDIDATES`` tickers that may be its best ``peer``."""
+    places = (f"1 + pmod(hash(order, {at}), {_SKETCH_BYTES})" for at in range(_KEY_BYTES))
+    key = F.concat(*(F.expr(f"substring(sketch, {place}, 1)") for place in places))
+    in_order = ["order", "key", F.hash("ticker", "order")]
+    near = (
+        vectors.mapInArrow(_sketches, "ticker string, sketch binary")
+        .selectExpr("*", f"explode(sequence(1, {_orders(vectors.count())})) AS order")
+        .select("ticker", "sketch", "order", key.alias("key"))
+        .repartitionByRange(*in_order)
+        .sortWithinPartitions(*in_order)
+        .mapInArrow(_closest_neighbours, "ticker string, peer string, distance long")
+    )
+    closest_first = Window.partitionBy("ticker").orderBy("distance", "peer")
+    ranked = near.distinct().withColumns(
+        {"rank": F.row_number().over(closest_first), "least": F.min("distance").over(closest_first)}
+    )
+    likely = ranked.where(f"rank <= {MAX_CANDIDATES} AND distance <= least + {_DOUBT_BITS}")
+    return likely.select("ticker", "peer")
+
 
+def _orders(tickers: int) -> int:
+    """How many sorts it takes for a target peer to land among the neighbours in one of them."""
+    leading_bits = math.log1p(tickers / NEIGHBOURS) / -math.log(_USUAL_AGREEMENT)
+    together = (1 - math.acos(TARGET_COSINE) / math.pi) ** leading_bits
+    return math.ceil(-math.log(MISS_RATE) / together)
 
-def _place(vectors: DataFrame, planes: int, tables: int) -> DataFrame:
-    """Each ticker's bucket in each table."""
 
+def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def coordinates(day: np.datetime64) -> np.ndarray:
         # Seeded by the day, so that all tasks use the same planes without sharing a calendar.
-        return np.random.default_rng(day.item().toordinal()).standard_normal(tables * planes)
-
-    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            calendar = np.unique(flatten(batch, "days")[0])
-            sides = to_matrix(batch, calendar) @ np.array(list(map(coordinates, calendar))) > 0
-            buckets = sides.reshape(batch.num_rows, tables, planes) @ (1 << np.arange(planes))
-            yield pa.record_batch({"ticker": batch["ticker"], "buckets": list(buckets)})
-
-    signed = vectors.mapInArrow(sign, "ticker string, buckets array<bigint>")
-    return signed.select("ticker", F.posexplode("buckets").alias(*_BUCKET))
-
-
-def _parts_per_bucket(placed: DataFrame, name: str, size: int) -> DataFrame:
-    return placed.groupBy(*_BUCKET).agg(F.expr(f"int(ceil(count(*) / {size})) AS {name}"))
-
-
-def _search_in_blocks(
-    placed: DataFrame, crowded: DataFrame, vectors: DataFrame, block_size: int
-) -> DataFrame:
-    """Search buckets that are too large for one task, without leaving any candidate out.
-
-    Each ticker first looks in its own block. That settles copies and near-copies, the usual cause
-    of a crowd. Those still without a good enough peer then visit all blocks of their bucket.
-    """
-    blocked = (
-        salted_join(placed, crowded, _BUCKET, ["ticker"], "left")
-        .fillna({"blocks": 1})
-        .withColumn("block", F.pmod(F.hash("ticker", "table_no"), "blocks"))
-    )
-    blocked = materialize(blocked, "blocks")
-    nearby = materialize(_best_matches(blocked, vectors, [*_BUCKET, "block"]), "peers")
-    settled = nearby.where(F.col("similarity") >= GOOD_ENOUGH_COSINE)
-    in_crowds = blocked.where("blocks > 1")
-    seekers = in_crowds.join(settled, "ticker", "left_anti")
-    parties = _parts_per_bucket(seekers, "parties", block_size)
-    visitors = salted_join(seekers, parties, _BUCKET, ["ticker"]).selectExpr(
-        "ticker",
-        *_BUCKET,
-        "explode(sequence(0, blocks - 1)) AS block",
-        "pmod(hash(ticker), parties) AS party",
-        "true AS seeks",
-    )
-    hosts = salted_join(in_crowds, parties, _BUCKET, ["ticker"]).selectExpr(
-        "ticker", *_BUCKET, "block", "explode(sequence(0, parties - 1)) AS party", "false AS seeks"
-    )
-    farther = _best_matches(visitors.unionByName(hosts), vectors, [*_BUCKET, "block", "party"])
-    return keep_last(nearby.unionByName(farther), ["ticker"], "similarity", "peer")
-
-
-def _best_matches(members: DataFrame, vectors: DataFrame, group: list[str]) -> DataFrame:
-    """Compare the tickers of each group and keep each ticker's best match over all groups."""
-    matches = members.join(vectors, "ticker").groupBy(*group).applyInArrow(_match, _MATCHES)
-    return keep_last(matches, ["ticker"], "similarity", "peer")
-
-
-def _match(group: pa.Table) -> pa.Table:
-    """The best other ticker for each of a group, or only for each that ``seeks`` among the rest."""
-    group = group.sort_by("ticker")
-    seekers = hosts = np.arange(group.num_rows)
-    if "seeks" in group.column_names:
-        seeks = group["seeks"].to_numpy()
-        seekers, hosts = np.flatnonzero(seeks), np.flatnonzero(~seeks)
-    if not len(hosts):
-        hosts = seekers
-    units = unit_rows(to_matrix(group))
-    cosines = (units[seekers] @ units[hosts].T).clip(-1, 1)
-    identity = group["ticker"].combine_chunks().dictionary_encode().indices.to_numpy()
-    cosines[identity[seekers, None] == identity[hosts]] = -np.inf
-    best, similarity = cosines.argmax(axis=1), cosines.max(axis=1)
-    tickers = group["ticker"]
-    matches = {"ticker": tickers.take(seekers), "peer": tickers.take(hosts[best])}
-    return pa.table({**matches, "similarity": similarity}).filter(similarity > -np.inf)
+        return np.random.default_rng(day.item().toordinal()).standard_normal(8 * _SKETCH_BYTES)
+
+    for batch in batches:
+        calendar = np.unique(flatten(batch, "days")[0])
+        sides = to_matrix(batch, calendar) @ np.array(list(map(coordinates, calendar))) > 0
+        sketches = [bits.tobytes() for bits in np.packbits(sides, axis=1)]
+        yield pa.record_batch({"ticker": batch["ticker"], "sketch": sketches})
+
+
+def _closest_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each sorted row, the closest other ticker among its neighbours on both sides."""
+    for batch in batches:
+        tickers, rows = batch["ticker"], np.arange(len(batch))
+        names = tickers.dictionary_encode().indices.to_numpy()
+        sketches = b"".join(batch["sketch"].to_pylist())
+        bits = np.frombuffer(sketches, (np.uint64, _SKETCH_BYTES // 8))
+        far = 8 * _SKETCH_BYTES + 1
+        distances = np.full((len(rows), 2 * NEIGHBOURS + 1), far)
+        for step in range(1, NEIGHBOURS + 1):
+            apart = np.bitwise_count(bits[step:] ^ bits[:-step]).sum(axis=1)
+            apart[names[step:] == names[:-step]] = far
+            distances[:-step, NEIGHBOURS + step] = distances[step:, NEIGHBOURS - step] = apart
+        found = rows[distances.min(axis=1) < far]
+        peers = found + distances[found].argmin(axis=1) - NEIGHBOURS
+        pairs = {"ticker": tickers.take(found), "peer": tickers.take(peers)}
+        yield pa.record_batch(pairs | {"distance": distances[found].min(axis=1)})
+
+
+def _cosines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sides = batch, pa.RecordBatch.from_struct_array(batch["other"])
+        calendar = np.union1d(*(flatten(side, "days")[0] for side in sides))
+        own, other = (unit_rows(to_matrix(side, calendar)) for side in sides)
+        similarity = pa.array((own * other).sum(axis=1).clip(-1, 1))
+        yield batch.select(["ticker", "peer"]).append_column("similarity", similarity)

@@ -5,43 +5,49 @@ whose length the calendar bounds.
 """
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.analytics.bars import daily_returns
 from quotelake.analytics.series import RETURN_LIMIT_PCT
+from quotelake.errors import QuoteLakeError
 from quotelake.functions.numbers import clip
 
 FEATURES = ("market_return_pct", "dispersion_pct", "relative_volume")
 
-_MAX_ITERATIONS = 200
-_TOLERANCE = 1e-6
+_MAX_ITERATIONS = 2000
+_TOLERANCE = 1e-5
 
-# Keeps a state from collapsing onto a few identical sessions. Features have variance 1.
-_MIN_VARIANCE = 0.01
+# Imagined transitions from each state: a regime is expected to last about two months.
+_PRIOR_SWITCHES = np.array([[200.0, 5.0], [5.0, 200.0]])
+_SMOOTHING_SESSIONS = 11
 
 
 def market_sessions(bars: DataFrame) -> DataFrame:
-    """Each session's mean return, the spread of its returns, and its volume against the usual.
+    """Each session's typical return, the spread of its returns, and its volume against the usual.
 
-    ``relative_volume`` is the mean log ratio of each ticker's volume to its own typical volume.
+    The first two come from the quartiles, which splits and bad prints do not move: the trimean and
+    the interquartile range. ``relative_volume`` is the mean log ratio of each ticker's volume to
+    its own typical volume.
     """
     size = F.log("volume")
     return (
         daily_returns(bars)
-        .withColumns(
-            {
-                "move": clip("return_pct", RETURN_LIMIT_PCT),
-                "surge": size - F.avg(size).over(Window.partitionBy("ticker")),
-            }
-        )
+        .withColumn("surge", size - F.avg(size).over(Window.partitionBy("ticker")))
         .groupBy("trade_date")
         .agg(
-            F.avg("move").alias("market_return_pct"),
-            F.stddev_pop("move").alias("dispersion_pct"),
+            F.percentile_approx("return_pct", [0.25, 0.5, 0.75]).alias("q"),
             F.zeroifnull(F.avg("surge")).alias("relative_volume"),
         )
+        .withColumn("q", F.transform("q", lambda quartile: clip(quartile, RETURN_LIMIT_PCT)))
+        .selectExpr(
+            "trade_date",
+            "(q[0] + 2 * q[1] + q[2]) / 4 AS market_return_pct",
+            "q[2] - q[0] AS dispersion_pct",
+            "relative_volume",
+        )
     )
 
 
@@ -58,24 +64,30 @@ def market_regimes(bars: DataFrame) -> DataFrame:
 
 
 def turbulence(features: np.ndarray) -> np.ndarray:
-    """Fit by Baum-Welch; return each session's probability of the state with the larger moves."""
-    deviation = features.std(axis=0)
-    values = (features - features.mean(axis=0)) / np.where(deviation > 0, deviation, 1)
-    unrest = np.hypot(features[:, 0], features[:, 1])
-    belief = np.where((unrest > np.median(unrest))[:, None], [0.1, 0.9], [0.9, 0.1])
+    """Fit by Baum-Welch; return each session's probability of the state with the larger moves.
+
+    A state has a scale for the market's move, one for the dispersion and one for the volume. Each
+    counts as a single normal draw of that scale, so only a lasting change by a large factor makes a
+    regime, and neither a slow drift nor one odd day does. The fit starts from the stretches of high
+    smoothed volatility.
+    """
+    move, dispersion, volume = features.T
+    squares = np.column_stack([move - np.median(move), dispersion, np.exp(volume)]) ** 2 + 1e-12
+    values = squares / squares.mean(axis=0)
+    smooth = pd.Series(values.sum(axis=1)).rolling(_SMOOTHING_SESSIONS, 1, center=True).mean()
+    belief = np.where((smooth > smooth.quantile(0.75)).to_frame(), [0.05, 0.95], [0.95, 0.05])
     switches = belief[:-1].T @ belief[1:]
     for _ in range(_MAX_ITERATIONS):
-        weights = belief / belief.sum(axis=0)
-        means = weights.T @ values
-        variances = np.maximum(weights.T @ values**2 - means**2, _MIN_VARIANCE)
-        misfit = ((values[:, None] - means) ** 2 / variances + np.log(variances)).sum(axis=2) / 2
+        # One imagined average session keeps a state that is never visited well defined.
+        scales = (belief.T @ values + 1) / (belief.sum(axis=0)[:, None] + 1)
+        misfit = (values[:, None] / scales + np.log(scales)).sum(axis=2) / 2
         likelihood = np.exp(misfit.min(axis=1, keepdims=True) - misfit)
-        # One imagined switch of each kind keeps every transition possible.
-        transitions = (switches + 1) / (switches + 1).sum(axis=1, keepdims=True)
+        switches = switches + _PRIOR_SWITCHES
+        transitions = switches / switches.sum(axis=1, keepdims=True)
         before, (belief, switches) = belief, _forward_backward(likelihood, transitions)
         if np.abs(belief - before).max() < _TOLERANCE:
-            break
-    return belief[:, np.argmax(unrest @ belief / belief.sum(axis=0))]
+            return belief[:, scales.prod(axis=1).argmax()]
+    raise QuoteLakeError(f"the regimes did not settle in {_MAX_ITERATIONS} iterations")
 
 
 def _forward_backward(

@@ -6,33 +6,32 @@ So the unknown is that vector, which has one number per day however many members
 method finds it from sums over the members, and the members-by-members matrix is never formed.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+import math
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from quotelake.analytics.series import (
-    Batch,
-    calendar_of,
-    return_vectors,
-    sum_over_tasks,
-    to_matrix,
-    unit_rows,
-)
+from quotelake.analytics.series import calendar_of, return_vectors, to_matrix, unit_rows
 from quotelake.errors import QuoteLakeError
+from quotelake.operators.skew import salted_join
 from quotelake.operators.tickers import join_members, list_members
-from quotelake.operators.union import union_batches
 from quotelake.runtime.scratch import materialize
 
 SHRINKAGE = 0.9
 
-# A list up to this long is solved in one task, in about 40 MB for each year of history.
+# A task holds about this many members, in 40 MB for each year of history.
 MAX_TASK_MEMBERS = 20_000
 
+_KEY = ["list_id", "ticker"]
 _SCHEMA = "list_id bigint, ticker string, weight double"
+_SEARCH = """
+    struct<start: array<double>, step: array<double>, value: double, promise: double, done: boolean>
+"""
 _MAX_STEPS = 200
+_UNSETTLED = f"the risk parity weights did not settle in {_MAX_STEPS} steps"
 
 
 def risk_parity_weights(
@@ -40,52 +39,108 @@ def risk_parity_weights(
 ) -> DataFrame:
     """Positive weights that sum to 1 per list, for the members that have a return vector.
 
-    Lists are solved side by side, one per task. One too long for that is solved by the whole
-    cluster, with the same steps.
+    All lists are solved side by side, by the same steps. A list that fits in a task takes them
+    there. The longer ones are cut into blocks, and all of them take one step per pass.
     """
-    members, vectors = list_members(ticker_lists), return_vectors(bars)
-    sizes = members.groupBy("list_id").count()
-    long_lists = [row.list_id for row in sizes.where(F.col("count") > max_task_members).collect()]
-    if long_lists:
-        vectors = materialize(vectors, "vectors")
-    short = join_members(members.where(~F.col("list_id").isin(long_lists)), vectors)
-    long = [members.where(F.col("list_id") == one).join(vectors, "ticker") for one in long_lists]
-    in_tasks = short.groupBy("list_id").applyInArrow(_solve_in_task, _SCHEMA)
-    return union_batches([in_tasks, *map(_solve_on_cluster, long)])
-
-
-def _solve_in_task(members: pa.Table) -> pa.Table:
-    vectors = to_matrix(members)
-    if len(vectors) < vectors.shape[1]:
-        # Few members span few directions; in those coordinates the dot products are the same.
-        vectors = np.linalg.qr(vectors.T, mode="r").T
-    units = unit_rows(vectors)
-    amounts = _amounts(vectors, _newton(lambda guess: _member_sums(units, guess), units.shape[1]))
-    return members.select(["list_id", "ticker"]).append_column("weight", [amounts / amounts.sum()])
-
-
-def _solve_on_cluster(members: DataFrame) -> DataFrame:
-    members = materialize(members.hint("rebalance"), "members")
-    calendar = calendar_of(members)
-    if not len(calendar):
-        return members.select("list_id", "ticker")
+    members = list_members(ticker_lists)
+    blocks = members.groupBy("list_id").agg(F.ceil(F.count("*") / max_task_members).alias("blocks"))
+    long_lists = materialize(blocks.where("blocks > 1"), "long-lists")
+    if long_lists.isEmpty():
+        return _solve_in_tasks(join_members(members, return_vectors(bars)))
+    marked = salted_join(members, long_lists, ["list_id"], ["ticker"], "left")
+    held = materialize(join_members(marked, return_vectors(bars)), "members")
+    in_passes = _solve_in_passes(held.where("blocks IS NOT NULL"))
+    return _solve_in_tasks(held.where("blocks IS NULL")).unionByName(in_passes)
 
-    def member_sums(guess: np.ndarray) -> np.ndarray:
-        return sum_over_tasks(
-            members, lambda batch: _member_sums(unit_rows(to_matrix(batch, calendar)), guess)
-        )
 
-    def amounts(batch: Batch) -> np.ndarray:
-        return _amounts(to_matrix(batch, calendar), portfolio)
+class _Search(NamedTuple):
+    """Newton's method on the convex dual, whose optimum is the vector that the holdings add up to.
 
-    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            weights = pa.array(amounts(batch) / total)
-            yield batch.select(["list_id", "ticker"]).append_column("weight", weights)
+    The next point to evaluate is ``trial``, which is the optimum once the search is ``done``.
+    """
 
-    portfolio = _newton(member_sums, len(calendar))
-    total = sum_over_tasks(members, lambda batch: amounts(batch).sum(keepdims=True))
-    return members.mapInArrow(weigh, _SCHEMA)
+    start: np.ndarray
+    step: np.ndarray
+    value: float = math.inf
+    promise: float = 0.0
+    done: bool = False
+
+    @property
+    def trial(self) -> np.ndarray:
+        return np.add(self.start, self.step)
+
+    def advance(self, member_sums: np.ndarray) -> Self:
+        """Take the trial and plan the next step, or halve a step that gained too little."""
+        trial, size = self.trial, len(self.start)
+        value, held, curvature = np.split(member_sums, [1, 1 + size])
+        value, gradient = trial @ trial / 2 + value[0] / SHRINKAGE, trial - held
+        # A step that promises little is safe to take, and its gain may be lost in float noise.
+        if self.promise > 1e-2 and value > self.value - self.promise / 4:
+            return self._replace(step=np.divide(self.step, 2), promise=self.promise / 2)
+        step = -np.linalg.solve(np.eye(size) + SHRINKAGE * curvature.reshape(size, size), gradient)
+        return self._make((trial, step, value, -gradient @ step, -gradient @ step < 1e-14))
+
+
+def _solve_in_tasks(members: DataFrame) -> DataFrame:
+    def solve(one_list: pa.Table) -> pa.Table:
+        vectors = to_matrix(one_list)
+        if len(vectors) < vectors.shape[1]:
+            # Few members span few directions; in those coordinates the dot products are the same.
+            vectors = np.linalg.qr(vectors.T, mode="r").T
+        units, search = unit_rows(vectors), _Search(*np.zeros((2, vectors.shape[1])))
+        for _ in range(_MAX_STEPS):
+            if (search := search.advance(_member_sums(units, search.trial))).done:
+                amounts = _amounts(vectors, search.trial)
+                return one_list.select(_KEY).append_column("weight", [amounts / amounts.sum()])
+        raise QuoteLakeError(_UNSETTLED)
+
+    return members.groupBy("list_id").applyInArrow(solve, _SCHEMA)
+
+
+def _solve_in_passes(members: DataFrame) -> DataFrame:
+    """Keep each list's search as a row of a table, and advance all unfinished ones together."""
+    calendar = calendar_of(members)
+    blocks = members.withColumn("block", F.pmod(F.xxhash64("ticker"), "blocks"))
+    blocks = blocks.groupBy("list_id", "block")
+
+    def with_blocks(searches: DataFrame) -> PandasCogroupedOps:
+        copies = searches.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        return blocks.cogroup(copies.groupBy("list_id", "block"))
+
+    def search_in(rows: pa.Table) -> _Search:
+        return _Search(**rows["search"][0].as_py())
+
+    def add_up(block: pa.Table, state: pa.Table) -> pa.Table:
+        sums = []
+        if len(block) and len(state):
+            sums = [_member_sums(unit_rows(to_matrix(block, calendar)), search_in(state).trial)]
+        sums = pa.array(sums, pa.list_(pa.float64()))
+        return state.drop_columns("block")[: len(sums)].append_column("sums", sums)
+
+    def advance(parts: pa.Table) -> pa.Table:
+        search = search_in(parts).advance(parts["sums"].to_numpy().sum())
+        new = pa.array([search._asdict()], parts["search"].type)
+        return parts.select(["list_id", "blocks"])[:1].append_column("search", new)
+
+    def weigh(block: pa.Table, state: pa.Table) -> pa.Table:
+        amounts = _amounts(to_matrix(block, calendar), search_in(state).trial)
+        return block.select(_KEY).append_column("weight", [amounts])
+
+    origin = f"array_repeat(0D, {len(calendar)})"
+    first = f"CAST(struct({origin}, {origin}, double('inf'), 0D, false) AS {_SEARCH}) AS search"
+    lists = members.select("list_id", "blocks").distinct()
+    searches = materialize(lists.selectExpr("*", first), "searches")
+    state = f"list_id long, blocks long, search {_SEARCH}"
+    for _ in range(_MAX_STEPS):
+        if (unfinished := searches.where("NOT search.done")).isEmpty():
+            amounts = materialize(with_blocks(searches).applyInArrow(weigh, _SCHEMA), "amounts")
+            totals = amounts.groupBy("list_id").agg(F.sum("weight").alias("total"))
+            scaled = salted_join(amounts, totals, ["list_id"], ["ticker"])
+            return scaled.selectExpr(*_KEY, "weight / total AS weight")
+        parts = with_blocks(unfinished).applyInArrow(add_up, f"{state}, sums array<double>")
+        advanced = parts.groupBy("list_id").applyInArrow(advance, state)
+        searches = materialize(advanced.union(searches.where("search.done")), "searches")
+    raise QuoteLakeError(_UNSETTLED)
 
 
 def _holdings(exposure: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,26 +164,3 @@ def _member_sums(units: np.ndarray, portfolio: np.ndarray) -> np.ndarray:
     holdings, slopes = _holdings(exposure)
     value = np.log(holdings) - (1 - SHRINKAGE) / 2 * holdings**2 - exposure * holdings
     return np.concatenate([[value.sum()], holdings @ units, ((units.T * slopes) @ units).ravel()])
-
-
-def _newton(member_sums: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """Minimize the convex dual, whose optimum is the vector that the holdings add up to."""
-
-    def evaluate(guess: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        value, held, curvature = np.split(member_sums(guess), [1, 1 + size])
-        hessian = np.eye(size) + SHRINKAGE * curvature.reshape(size, size)
-        return guess @ guess / 2 + value[0] / SHRINKAGE, guess - held, hessian
-
-    portfolio = np.zeros(size)
-    value, gradient, hessian = evaluate(portfolio)
-    for _ in range(_MAX_STEPS):
-        step = -np.linalg.solve(hessian, gradient)
-        if -gradient @ step < 1e-14:
-            return portfolio + step
-        trial = evaluate(portfolio + step)
-        # A step that promises little is safe to take, and its gain may be lost in float noise.
-        while -gradient @ step > 1e-2 and trial[0] > value + gradient @ step / 4:
-            step /= 2
-            trial = evaluate(portfolio + step)
-        portfolio, (value, gradient, hessian) = portfolio + step, trial
-    raise QuoteLakeError(f"the risk parity weights did not settle in {_MAX_STEPS} steps")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quotelake.analytics.bars import daily_returns
 from quotelake.analytics.series import MIN_RETURNS, RETURN_LIMIT_PCT
+from quotelake.errors import QuoteLakeError
 from quotelake.runtime.scratch import materialize
 from quotelake.runtime.tasks import arrow_schema
 
@@ -83,9 +84,9 @@ def _settle(profiles: DataFrame, count: int, scale: Point, cuts: list[float]) ->
         all_used = len(means) == len(centres)
         means, changes = _regroup(profiles, _nearest(moved_to, scale), _nearest(centres, scale))
         if all_used and changes <= _SETTLED_SHARE * count:
-            break
+            return centres
         centres = moved_to
-    return centres
+    raise QuoteLakeError(f"the segments did not settle in {_MAX_ITERATIONS} iterations")
 
 
 def _regroup(

@@ -169,6 +169,25 @@ def list_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
 LIST_CORRELATIONS_SQL = f"WITH {_PAIRS} SELECT * FROM pairs"
 
 
+def strongest_partners(spark: SparkSession, tables_dir: str, count: int = 3) -> DataFrame:
+    """For each member of each list, the fellow members that it moves with the most."""
+    return correlations.strongest_partners(*_lists_and_bars(spark, tables_dir), count)
+
+
+STRONGEST_PARTNERS_SQL = f"""
+    WITH {_PAIRS},
+    sides AS (
+        SELECT list_id, unnest([ticker_a, ticker_b]) AS ticker,
+               unnest([ticker_b, ticker_a]) AS partner, common_days, correlation
+        FROM pairs WHERE correlation IS NOT NULL
+    )
+    SELECT *, (row_number() OVER (
+               PARTITION BY list_id, ticker ORDER BY round(correlation, 9) DESC, partner
+           ))::INT AS place
+    FROM sides QUALIFY place <= 3
+"""
+
+
 def correlation_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of listed tickers that move together, directly or through others."""
     return correlations.correlation_clusters(*_lists_and_bars(spark, tables_dir))

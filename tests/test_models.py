@@ -4,13 +4,17 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from quotelake.analytics import correlations
 from quotelake.analytics.bars import daily_bars, last_rows
+from quotelake.analytics.series import return_vectors
+from quotelake.errors import QuoteLakeError
 from quotelake.models import anomalies, factor, forecasts, peers, regimes, risk_parity, segments
 from quotelake.queries import market, models
 from quotelake.queries.common import BARS, LISTS, read_bars
+from quotelake.runtime.scratch import materialize
 from quotelake.sources.tables import read_table
 from tests.builders import table, tuples
 from tests.compare import assert_same_rows, run_sql
@@ -62,6 +66,8 @@ def test_lists_cut_into_blocks_give_the_same_pairs_and_clusters(spark, tables_di
     inputs = read_table(spark, tables_dir, "ticker_lists"), read_bars(spark, tables_dir)
     pairs = correlations.list_correlations(*inputs, block_size=3)
     assert_same_rows(pairs, run_sql(market.LIST_CORRELATIONS_SQL, tables_dir))
+    partners = correlations.strongest_partners(*inputs, block_size=3)
+    assert_same_rows(partners, run_sql(market.STRONGEST_PARTNERS_SQL, tables_dir))
     clusters = correlations.correlation_clusters(*inputs, block_size=3)
     assert_same_rows(clusters, run_sql(market.CORRELATION_CLUSTERS_SQL, tables_dir))
 
@@ -106,7 +112,7 @@ def test_every_member_contributes_the_same_risk(spark, tables_dir, max_task_memb
         np.testing.assert_allclose(risks, risks.mean(), rtol=1e-10)
 
 
-def check_peers(found, names, units):
+def check_peers(found, names, units, share=0.9):
     cosines = units @ units.T
     np.fill_diagonal(cosines, -np.inf)
     found = found.orderBy("ticker").toPandas()
@@ -115,7 +121,7 @@ def check_peers(found, names, units):
         assert row.similarity == pytest.approx(cosines[at, names.index(row.peer)], abs=1e-9)
     best = cosines.max(axis=1)
     served = (found.similarity >= best - 0.02)[best >= 0.8]
-    assert served.sum() >= 0.9 * len(served)
+    assert served.sum() >= share * len(served)
 
 
 def test_peers_on_the_tables(spark, tables_dir):
@@ -124,13 +130,19 @@ def test_peers_on_the_tables(spark, tables_dir):
     check_peers(found, list(vectors.index), units_of(vectors))
 
 
-@pytest.mark.parametrize(("bucket_size", "block_size"), [(16, 1000), (16, 20), (1000, 20)])
-def test_peers_are_found_through_buckets_and_blocks(spark, bucket_size, block_size):
+def test_among_thousands_few_peers_are_missed_and_few_cosines_computed(spark):
     rng = np.random.default_rng(1)
-    twins = np.repeat(rng.normal(size=(60, 70)), 2, axis=0) + 0.42 * rng.normal(size=(120, 70))
-    returns = np.r_[twins, np.tile(rng.normal(size=70), (60, 1))]
-    found = peers.nearest_peers(daily_bars(simulated(spark, returns)), bucket_size, block_size)
-    check_peers(found, [f"T{at:03}" for at in range(180)], units_of(returns))
+    twins = np.repeat(rng.normal(size=(1200, 70)), 2, axis=0) + 0.52 * rng.normal(size=(2400, 70))
+    sector = rng.normal(size=70) + 0.6 * rng.normal(size=(400, 70))
+    copies = np.tile(rng.normal(size=70), (1200, 1))
+    returns = np.r_[twins, sector, copies] + 0.5 * rng.normal(size=70)
+    closes = 50 * np.cumprod(np.c_[np.ones(4000), 1 + returns / 100], axis=1)
+    names, days = [f"T{at:04}" for at in range(4000)], pd.date_range("2025-06-02", periods=71).date
+    columns = {"ticker": np.repeat(names, 71), "trade_date": np.tile(days, 4000)}
+    bars = spark.createDataFrame(pa.table(columns | {"close": closes.ravel()}))
+    bars = materialize(bars, "bars")
+    check_peers(peers.nearest_peers(bars), names, units_of(returns), 0.97)
+    assert peers.candidate_pairs(return_vectors(bars)).count() <= 8 * 4000
 
 
 def garch_loss(returns, alpha, beta):
@@ -272,6 +284,41 @@ def test_planted_regimes_are_recovered(spark):
     assert ((found.sort_values("trade_date").regime == "turbulent") == stormy).mean() > 0.97
 
 
+def turbulent_sessions(found):
+    turbulent = found.toPandas().set_index("trade_date").sort_index().regime == "turbulent"
+    return turbulent, (turbulent & ~turbulent.shift(fill_value=False)).sum()
+
+
+def test_regimes_follow_market_volatility_and_not_bad_prints(spark):
+    rng = np.random.default_rng(5)
+    stormy = np.repeat([False, True, False, True, False], [80, 45, 90, 45, 60])
+    returns = rng.normal(size=320) * np.where(stormy, 1.6, 0.8) + rng.normal(size=(40, 320))
+    spoiled = rng.random((40, 321)) < 0.004
+
+    def spoil(ticker, day, close):
+        return {"close": 10 * close} if spoiled[ticker, day] else {}
+
+    found = regimes.market_regimes(daily_bars(simulated(spark, returns, spoil)))
+    turbulent, spells = turbulent_sessions(found)
+    assert (turbulent == stormy).mean() > 0.85 and spells <= 4
+
+
+def test_the_most_volatile_months_of_the_sample_lie_in_few_spells(spark, medium_tables):
+    turbulent, spells = turbulent_sessions(models.market_regimes(spark, medium_tables))
+    moves = vectors_of(medium_tables).mean()
+    volatile = moves.groupby(lambda day: f"{day:%Y-%m}").std().nlargest(2).index
+    shares = turbulent.groupby(lambda day: f"{day:%Y-%m}" in volatile).mean()
+    assert shares[True] > 0.7 and shares[False] < 0.2 and spells <= 4
+
+
+def test_a_fit_that_does_not_settle_fails(spark, medium_tables, monkeypatch):
+    monkeypatch.setattr(segments, "_SETTLED_SHARE", -1)
+    for module, query in ((regimes, models.market_regimes), (segments, models.ticker_segments)):
+        monkeypatch.setattr(module, "_MAX_ITERATIONS", 1)
+        with pytest.raises(QuoteLakeError, match="did not settle"):
+            query(spark, medium_tables)
+
+
 @pytest.mark.parametrize(
     "query",
     [
