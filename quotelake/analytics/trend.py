@@ -74,6 +74,31 @@ def ma7_crossovers(bars: DataFrame) -> DataFrame:
     )
 
 
+def backtest_trend_rule(rows: DataFrame, trade_cost: float = 0.001) -> DataFrame:
+    """Hold each ticker only after it closed above its moving average, against always holding it.
+
+    ``rows`` has one row per ticker and day; those with a positive adjusted close count. A signal
+    is acted on at the next bar, and each trade costs the share ``trade_cost`` of the equity. No
+    row depends on a later one.
+    """
+    prices = rows.where("adj_close > 0").selectExpr("ticker", "trade_date", "adj_close AS price")
+    price, so_far = F.col("price"), in_time()
+    signal = price > (1 + _SIDE_TOLERANCE) * F.col("ma7_close")
+    was_held = F.lag("held", 1, False).over(so_far)
+    gain = F.when(was_held, F.log(price) - F.log(F.lag(price).over(so_far))).otherwise(0)
+    return (
+        daily_indicators(prices.withColumn("closing_price", price))
+        .withColumn("held", F.lag(signal, 1, False).over(so_far))
+        .withColumns({"traded": F.col("held") != was_held, "gain": gain})
+        .withColumn("trades", F.count_if("traded").over(so_far))
+        .select(
+            *("ticker", "trade_date", "held", "trades"),
+            (F.exp(F.sum("gain").over(so_far)) * F.pow(1 - trade_cost, "trades")).alias("equity"),
+            (price / F.first(price).over(so_far)).alias("buy_hold_equity"),
+        )
+    )
+
+
 def max_drawdown(bars: DataFrame) -> DataFrame:
     """Each ticker's worst fall from a peak, with the days of the peak, trough and recovery."""
     peak = F.max(F.struct("close", "trade_date")).over(in_time())

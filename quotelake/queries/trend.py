@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.analytics import sessions, smoothing, trend
+from quotelake.analytics.bars import last_rows
 from quotelake.queries.common import BARS, indicators_from, read_bars
+from quotelake.sources.tables import read_table
 
 
 def fill_missing_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,6 +89,34 @@ MA7_CROSSOVERS_SQL = f"""
 """
 
 
+def backtest_trend_rule(
+    spark: SparkSession, tables_dir: str, trade_cost: float = 0.001
+) -> DataFrame:
+    """The equity of holding each ticker only while it is above its average, and of just holding."""
+    rows = last_rows(read_table(spark, tables_dir, "raw_quotes"))
+    return trend.backtest_trend_rule(rows, trade_cost)
+
+
+BACKTEST_TREND_RULE_SQL = f"""
+    WITH {BARS},
+    priced AS (SELECT ticker, trade_date, adj_close AS close FROM last_quotes WHERE adj_close > 0),
+    {indicators_from("priced")},
+    positions AS (
+        SELECT *, lag(closing_price > (1 + 1e-9) * ma7_close, 1, false) OVER w AS held
+        FROM indicators WINDOW w AS (PARTITION BY ticker ORDER BY trade_date)
+    ),
+    moves AS (
+        SELECT *, held <> lag(held, 1, false) OVER w AS traded,
+               if(lag(held) OVER w, closing_price / lag(closing_price) OVER w, 1) AS growth
+        FROM positions WINDOW w AS (PARTITION BY ticker ORDER BY trade_date)
+    )
+    SELECT ticker, trade_date, held, count(*) FILTER (traded) OVER w AS trades,
+           product(growth * if(traded, 0.999, 1)) OVER w AS equity,
+           closing_price / first(closing_price) OVER w AS buy_hold_equity
+    FROM moves WINDOW w AS (PARTITION BY ticker ORDER BY trade_date)
+"""
+
+
 def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ticker's worst fall from a peak, with its peak, trough and recovery days."""
     return trend.max_drawdown(read_bars(spark, tables_dir))
