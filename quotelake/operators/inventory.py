@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.days import check_bounds
 from quotelake.functions.dates import days_between, parse_day
-from quotelake.functions.text import RAW_PREFIX, day_file_pattern, day_in_key
+from quotelake.functions.text import DAY_FILE_NAME, RAW_PREFIX, day_file_pattern, day_in_key
 from quotelake.operators.notices import accepted_records
 from quotelake.operators.skew import slice_crowded, with_running_totals
 from quotelake.runtime.scratch import materialize
@@ -18,12 +18,17 @@ FILE_KEY = ["bucket", "object_key"]
 _PRE_SHUFFLE_LIMIT = 1000
 
 
-def day_files(objects: DataFrame, prefix: str = RAW_PREFIX, nested: bool = False) -> DataFrame:
+def day_files(
+    objects: DataFrame,
+    prefix: str = RAW_PREFIX,
+    file_name: str = DAY_FILE_NAME,
+    nested: bool = False,
+) -> DataFrame:
     """The objects that are keyed like a day's quotes.
 
     ``key_dt`` is the day as the key spells it and ``key_day`` the date, null if it is impossible.
     """
-    pattern = day_file_pattern(prefix, nested)
+    pattern = day_file_pattern(prefix, nested, file_name)
     # The plain prefix test is one that the Parquet reader can use to skip row groups.
     under_prefix = objects.where(F.col("object_key").startswith(f"{prefix.strip('/')}/"))
     return (
@@ -60,14 +65,17 @@ def select_files(
     return numbered.where(F.col("place") <= max_files).select(*files.columns)
 
 
-def missing_days(objects: DataFrame) -> DataFrame:
+def missing_days(
+    objects: DataFrame, prefix: str = RAW_PREFIX, file_name: str = DAY_FILE_NAME
+) -> DataFrame:
     """The weekdays between a bucket's first and last day file for which it has none.
 
     ``buckets_with_day`` counts the buckets that do have the day; zero suggests a holiday.
     """
-    filled = day_files(objects).where("key_day IS NOT NULL AND length(content) > 0")
+    files = day_files(objects, prefix, file_name)
+    filled = files.where("key_day IS NOT NULL AND length(content) > 0")
     # Both branches below use this list, and making it means scanning all contents.
-    present = materialize(filled.select("bucket", "key_day"), "day-files")
+    present = materialize(filled.select("bucket", "key_day").distinct(), "day-files")
     next_day = F.lead("key_day").over(Window.partitionBy("bucket").orderBy("key_day"))
     between = days_between(F.date_add("key_day", 1), F.date_sub("next_day", 1))
     missing = (
@@ -81,14 +89,16 @@ def missing_days(objects: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_arrivals(objects: DataFrame, notices: DataFrame) -> DataFrame:
+def reconcile_arrivals(
+    objects: DataFrame, notices: DataFrame, prefix: str = RAW_PREFIX, file_name: str = DAY_FILE_NAME
+) -> DataFrame:
     """Match day files with the records that announced them, and name what is amiss."""
     announced = (
-        accepted_records(notices)
+        accepted_records(notices, day_file_pattern(prefix, file_name=file_name))
         .groupBy(*FILE_KEY)
         .agg(F.count("*").alias("records"), F.max("received_at").alias("last_received_at"))
     )
-    files = day_files(objects).select(*FILE_KEY, "modified_at")
+    files = day_files(objects, prefix, file_name).select(*FILE_KEY, "modified_at")
     return files.join(announced, FILE_KEY, "full").selectExpr(
         *FILE_KEY,
         "coalesce(records, 0) AS records",

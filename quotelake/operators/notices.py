@@ -146,6 +146,17 @@ def accepted_records(notices: DataFrame, key_pattern: str = TARGET_KEY) -> DataF
     return started.select(*columns).distinct()
 
 
+def announce(objects: DataFrame) -> DataFrame:
+    """The notice that a store sends when an object is written, for stores that send none."""
+    where = "struct(bucket AS name) AS bucket, struct(url_encode(object_key) AS key) AS object"
+    record = f"struct('{EVENT_SOURCE}' AS eventSource, struct({where}) AS s3)"
+    return objects.selectExpr(
+        "xxhash64(bucket, object_key, modified_at) AS notice_id",
+        "modified_at AS received_at",
+        f"to_json(struct(array({record}) AS Records)) AS payload",
+    )
+
+
 def _cell_start(minutes: int) -> Column:
     """``received_at`` truncated to whole ``minutes``, whatever the session's time zone."""
     micros = f"timestampdiff(MICROSECOND, {EPOCH}, received_at)"

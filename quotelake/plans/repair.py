@@ -10,19 +10,18 @@ from dataclasses import dataclass
 from datetime import date
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.days import check_bounds
 from quotelake.functions.dates import EPOCH
-from quotelake.functions.text import RAW_PREFIX
+from quotelake.functions.text import DAY_FILE_NAME, RAW_PREFIX
 from quotelake.operators.inventory import FILE_KEY, day_files, select_files
 from quotelake.operators.union import union_batches
 from quotelake.runtime.scratch import materialize
 from quotelake.runtime.tasks import map_files, spread
 from quotelake.sources.object_store import ObjectStore
-from quotelake.sources.stored_files import UNREADABLE, kind_of, read_file
+from quotelake.sources.stored_files import UNREADABLE, file_bytes, kind_of, read_file
 
 log = logging.getLogger(__name__)
 
@@ -47,13 +46,14 @@ class Selection:
     first_day: date | None = None
     last_day: date | None = None
     max_files: int = 0
+    file_name: str = DAY_FILE_NAME
 
     def __post_init__(self) -> None:
         check_bounds(self.first_day, self.last_day)
 
     def scanned(self, objects: DataFrame) -> DataFrame:
         """The day files at any depth below the prefix."""
-        return day_files(objects, self.prefix, nested=True)
+        return day_files(objects, self.prefix, self.file_name, nested=True)
 
     def matched(self, objects: DataFrame) -> DataFrame:
         """Those of them within the bounds and the cap."""
@@ -83,11 +83,7 @@ def nanos_to_micros(content: bytes) -> bytes | None:
         if kind_of(field.type) == "timestamp_ns":
             micros = field.with_type(pa.timestamp("us", field.type.tz))
             table = table.set_column(at, micros, table[at].cast(micros.type, safe=False))
-    if table is original:
-        return None
-    sink = pa.BufferOutputStream()
-    pq.write_table(table, sink, compression="snappy")
-    return sink.getvalue().to_pybytes()
+    return None if table is original else file_bytes(table)
 
 
 def converted_values(objects: DataFrame, selection: Selection = ALL_FILES) -> DataFrame:

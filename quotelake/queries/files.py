@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators import inventory
 from quotelake.operators.inventory import FILE_KEY
-from quotelake.plans import repair, small_lakes
+from quotelake.plans import repair, restore, small_lakes
 from quotelake.runtime.scratch import scratch_path
 from quotelake.runtime.storage import qualified
 from quotelake.schemas import DATE_PARTS, INDICATORS, REFINED_MEASURES
@@ -25,6 +25,14 @@ def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "lake_objects")
 
 
+def _writable_copy(spark: SparkSession, tables_dir: str) -> tuple[ObjectStore, DataFrame]:
+    """The objects as files in scratch space, and their buckets."""
+    objects = _objects(spark, tables_dir)
+    store = ObjectStore(qualified(spark, scratch_path(spark, "objects")))
+    store.store(objects)
+    return store, objects.select("bucket").distinct()
+
+
 def scan_raw_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stored day files as one normalized table, whatever their spellings and types."""
     quotes = small_lakes.scan_raw_history(_objects(spark, tables_dir), scratch_lake(spark))
@@ -61,14 +69,18 @@ def repair_summary(
 
 def repair_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repair a scratch copy of the objects, with backups, and read the new timestamps back."""
-    objects = _objects(spark, tables_dir)
-    store = ObjectStore(qualified(spark, scratch_path(spark, "objects")))
-    store.store(objects)
-    buckets = objects.select("bucket").distinct()
+    store, buckets = _writable_copy(spark, tables_dir)
     report = repair.repair_raw_files(store, buckets, apply=True, backup_prefix="backup/nanoseconds")
     return repair.repaired_values(store, report.outcomes)
 
 
+def restore_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the lost day files of a scratch copy from the deliveries, and read them back."""
+    store, buckets = _writable_copy(spark, tables_dir)
+    report = restore.restore_raw_files(store, buckets, read_table(spark, tables_dir, "vendor_bars"))
+    return restore.restored_bars(store, report.days)
+
+
 def missing_raw_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weekdays for which a bucket lacks its day file: the work list for backfills."""
     return inventory.missing_days(_objects(spark, tables_dir))

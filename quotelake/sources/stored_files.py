@@ -48,6 +48,13 @@ def read_file(content: bytes) -> pa.Table:
     return pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
 
 
+def file_bytes(table: pa.Table) -> bytes:
+    """Encode a table as a Snappy-compressed Parquet file."""
+    sink = pa.BufferOutputStream()
+    pq.write_table(table, sink, compression="snappy")
+    return sink.getvalue().to_pybytes()
+
+
 def kind_of(column_type: pa.DataType) -> str:
     """The family that a column's type belongs to."""
     if pa.types.is_dictionary(column_type):

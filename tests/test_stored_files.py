@@ -10,14 +10,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from quotelake.operators.inventory import FILE_KEY, day_files
-from quotelake.plans import repair, small_lakes
+from quotelake.operators.inventory import FILE_KEY, day_files, missing_days, reconcile_arrivals
+from quotelake.operators.notices import announce
+from quotelake.plans import repair, restore, small_lakes
 from quotelake.queries import files, steps
 from quotelake.queries.common import DAILY_RETURN
 from quotelake.runtime.scratch import materialize
 from quotelake.sources.object_store import ObjectStore
 from quotelake.sources.stored_files import read_file, schema_drift
-from tests.builders import day_key, lake_objects, march, parquet_bytes, tuples
+from tests.builders import day_key, lake_objects, march, parquet_bytes, table, tuples
 from tests.compare import assert_same_rows
 
 TOKYO = pa.timestamp("ns", "Asia/Tokyo")
@@ -235,6 +236,47 @@ def test_no_key_leads_out_of_its_bucket_and_files_in_place_stay_there(tmp_path):
     assert {name.rpartition("/")[0] for name in contents(tmp_path)} == {"north/%odd", "north/v1.2"}
 
 
+def test_lost_days_are_restored_once_and_sound_files_stay(spark, tmp_path):
+    tree = {
+        day_key(2): parquet_bytes({" Ticker ": ["A", None], "ticker": ["B", "B"]}),
+        day_key(4): b"",
+        day_key(5): parquet_bytes({"ticker": pa.array([], "int64")}),
+        day_key(7): BROKEN_PAGES,
+        day_key(45): b"",
+        f"old/{day_key(9)}": parquet_bytes({"ticker": ["C"]}),
+    }
+    sent = [("A", 3, 1), ("A", 3, math.nan), ("B", 4, 2), ("C", 4, 3), ("A", 5, 4), ("A", 9, 5)]
+    rows = [
+        {"arrival_id": at, "ticker": ticker, "date": march(day, 9), "close": close}
+        for at, (ticker, day, close) in enumerate(sent)
+    ]
+    store, objects = ObjectStore(str(tmp_path)), lake_objects(spark, north=tree)
+    store.store(objects)
+    before = contents(tmp_path)
+    arguments = store, objects.select("bucket").distinct(), table(spark, "vendor_bars", rows)
+    report = restore.restore_raw_files(*arguments)
+    assert (report.restored, report.without_data) == (2, 2)
+    bars = restore.restored_bars(store, report.days)
+    assert tuples(bars, "object_key", "cause", "ticker", "date", "close") == [
+        (day_key(3), "missing", "A", march(3, 9), None),
+        (day_key(4), "unreadable", "B", march(4, 9), 2),
+    ]
+    after = contents(tmp_path)
+    assert sorted(dict(after.items() - before.items())) == [f"north/{day_key(n)}" for n in (3, 4)]
+    assert read_file(after[f"north/{day_key(3)}"]).schema.field("Date").type == pa.timestamp("us")
+    assert restore.restore_raw_files(*arguments).restored == 0 and contents(tmp_path) == after
+
+
+def test_files_of_any_name_and_prefix_can_be_audited_and_reconciled(spark):
+    keys = [f"bars/dt=2026-03-0{day}/part-{at}.parquet" for at, day in enumerate((2, 2, 4))]
+    objects = lake_objects(spark, north=dict.fromkeys(keys, MICROS))
+    layout = {"prefix": "bars", "file_name": "quotes.parquet|part-*"}
+    statuses = reconcile_arrivals(objects, announce(objects), **layout)
+    assert tuples(statuses, "object_key", "status") == [(key, "ok") for key in keys]
+    assert tuples(missing_days(objects, **layout)) == [("north", date(2026, 3, 3), 0)]
+    assert repair.audit_raw_files(objects, repair.Selection(**layout)).totals["skipped_no_ns"] == 3
+
+
 def test_bad_repair_arguments_are_rejected(stored):
     for inside in ("raw", "/raw/saved"):
         with pytest.raises(ValueError, match="inside"):
