@@ -1,28 +1,35 @@
 """The command line: ``python -m quotelake COMMAND --help``."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.days import is_day
 from quotelake.errors import QuoteLakeError
-from quotelake.functions.text import DAY_FILE_NAME, RAW_PREFIX, day_file_pattern
+from quotelake.functions.text import DAY_FILE_NAME, RAW_PREFIX
+from quotelake.operators.frames import frame_lines
 from quotelake.operators.indicators import DEFAULT_LOOKBACK_DAYS
-from quotelake.plans import chains, ingest, maintenance, refine, repair, reports
-from quotelake.queries.catalog import all_queries
+from quotelake.operators.tickers import DEFAULT_BATCH_SIZE
+from quotelake.operators.union import union_batches
+from quotelake.plans import bootstrap, chains, ingest, maintenance, refine, repair, reports, restore
+from quotelake.queries.catalog import Query, all_queries
 from quotelake.runtime.session import build_session
 from quotelake.schemas import DEFAULT_DATABASE, DEFAULT_TABLE
 from quotelake.sources.lake import Lake
 from quotelake.sources.object_store import ObjectStore
 from quotelake.sources.raw_layer import RawLayer
 from quotelake.sources.refined_table import register_refined_table
-from quotelake.sources.tables import read_as_stored, read_table, stream_table
+from quotelake.sources.tables import read_as_stored, read_table, read_wide_frame, stream_table
 from quotelake.streaming import arrivals, board, quotes
 
 Command = Callable[[SparkSession, argparse.Namespace], object]
 
+_PARSERS = {date: date.fromisoformat, int: int, float: float, str: str}
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _DAILY_REPORTS = {
     "quotes": reports.quotes_for_day,
@@ -46,7 +53,21 @@ _OPTIONS = {
     "--database": {"default": DEFAULT_DATABASE, "help": "database of the refined table"},
     "--table": {"default": DEFAULT_TABLE, "help": "name of the refined table"},
     "--by-ticker": {"action": "store_true", "help": "give each ticker a folder in each day"},
-    "--max-misfiling-days": {"type": int, "help": "how far a row's folder is from its date"},
+    "--raw-prefix": {"default": RAW_PREFIX, "help": "folder of the raw layer inside the lake"},
+    "--batch-size": {"type": int, "default": DEFAULT_BATCH_SIZE, "help": "tickers per download"},
+    "--wide": {
+        "action": "append",
+        "nargs": "+",
+        "metavar": ("FILE", "DAY_OR_TICKER"),
+        "help": "a wide Parquet frame to load instead of vendor_frames; after it, the day of a"
+        " one-day download and the ticker of a flat frame; may be repeated, oldest first",
+    },
+    "--set": {
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "a parameter of the query; may be repeated",
+    },
     "--lookback-days": {"type": int, "default": DEFAULT_LOOKBACK_DAYS, "help": "at least 7"},
     "--start": {**_DAY, "help": "first day"},
     "--end": {**_DAY, "help": "last day, inclusive"},
@@ -67,34 +88,51 @@ _OPTIONS = {
     "report": {"choices": [*_DAILY_REPORTS, *_TABLE_REPORTS]},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of those below"},
 }
-_LAKE = ("--root", "--database", "--table", "--by-ticker", "--max-misfiling-days")
+_RAW = ("--root", "--raw-prefix")
+_LAKE = (*_RAW, "--database", "--table", "--by-ticker")
 _REFINE = (*_LAKE, "--lookback-days")
 _RANGE = ("--start", "--end")
 _RESULT = ("--output", "--rows")
 
 
 def _lake(args: argparse.Namespace) -> Lake:
-    return Lake(args.root, args.database, args.table, args.by_ticker, args.max_misfiling_days)
+    return Lake(**{one.name: getattr(args, one.name) for one in fields(Lake) if one.name in args})
 
 
 def _downloads(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
-    return [read_table(spark, args.tables, name) for name in ("ticker_lists", "vendor_frames")]
+    frames = []
+    for batch_id, (path, *notes) in enumerate(args.wide or []):
+        day = next(map(date.fromisoformat, filter(is_day, notes)), None)
+        tickers = [note for note in notes if not is_day(note)]
+        frames.append(frame_lines(read_wide_frame(spark, path), tickers, batch_id, day))
+    lines = union_batches(frames) if frames else read_table(spark, args.tables, "vendor_frames")
+    return [read_table(spark, args.tables, "ticker_lists"), lines]
+
+
+def _buckets(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return spark.createDataFrame([(name,) for name in set(args.buckets)], "bucket string")
+
+
+def _parameters(query: Query) -> dict[str, inspect.Parameter]:
+    """Those parameters of a query that can be given as text."""
+    optional = list(inspect.signature(query).parameters.values())[2:]
+    return {one.name: one for one in optional if one.annotation in _PARSERS}
 
 
 def _import_raw(spark: SparkSession, args: argparse.Namespace) -> None:
     """Lay the table raw_quotes out as the lake's raw layer."""
-    layer = RawLayer(spark, Lake(args.root).raw)
+    layer = RawLayer(spark, _lake(args).raw)
     layer.import_quotes(read_as_stored(spark, args.tables, "raw_quotes"))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> ingest.IngestReport:
     """Merge each listed ticker's latest bar into the raw layer."""
-    return ingest.ingest_latest(*_downloads(spark, args), Lake(args.root))
+    return ingest.ingest_latest(*_downloads(spark, args), _lake(args))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> ingest.BackfillReport:
     """Rebuild raw days from one-day downloads, by default from Monday to today."""
-    return ingest.backfill_range(*_downloads(spark, args), Lake(args.root), args.start, args.end)
+    return ingest.backfill_range(*_downloads(spark, args), _lake(args), args.start, args.end)
 
 
 def _refine_day(spark: SparkSession, args: argparse.Namespace) -> str:
@@ -118,12 +156,17 @@ def _recover(spark: SparkSession, args: argparse.Namespace) -> ingest.BackfillRe
     return chains.backfill_and_refine(*_downloads(spark, args), _lake(args), *bounds)
 
 
+def _bootstrap(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Stand up a new lake from wide downloads, and report on each of its days."""
+    settings = _lake(args), args.lookback_days, args.batch_size
+    return bootstrap.bootstrap_lake(*_downloads(spark, args), *settings).orderBy("dt")
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refine days as notices announce them."""
     notices = stream_table(spark, args.tables, "arrival_notices")
-    pattern = day_file_pattern(file_name=args.file_name)
     arrivals.refine_on_arrival(
-        notices, _lake(args), args.bucket, args.lookback_days, pattern, interval=args.interval
+        notices, _lake(args), args.bucket, args.lookback_days, interval=args.interval
     ).awaitTermination()
 
 
@@ -132,7 +175,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     source, start = _STREAMS[args.job]
     lists = [read_table(spark, args.tables, "ticker_lists")] if args.job == "alerts" else []
     rows = stream_table(spark, args.tables, source)
-    start(rows, *lists, Lake(args.root), interval=args.interval).awaitTermination()
+    start(rows, *lists, _lake(args), interval=args.interval).awaitTermination()
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -148,52 +191,67 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _correct(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge the vendor's corrections into the raw layer, and count them per day."""
     deliveries = read_table(spark, args.tables, "vendor_bars")
-    changes = maintenance.merge_vendor_corrections(deliveries, Lake(args.root))
+    changes = maintenance.merge_vendor_corrections(deliveries, _lake(args))
     return changes.groupBy("dt", "action").count().orderBy("dt", "action")
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rewrite the raw layer with one row per ticker and day."""
-    return maintenance.compact_raw_layer(spark, Lake(args.root)).orderBy("dt")
+    return maintenance.compact_raw_layer(spark, _lake(args)).orderBy("dt")
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the checks that days of the raw layer fail."""
-    checks = maintenance.check_raw_layer(RawLayer(spark, Lake(args.root).raw).read())
+    checks = maintenance.check_raw_layer(RawLayer(spark, _lake(args).raw).read())
     return checks.where("NOT passed").orderBy("dt", "check_name")
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Find day files with nanosecond timestamps and, with --apply, rewrite them."""
-    selection = repair.Selection(args.prefix, args.start, args.end, args.max_files)
-    buckets = spark.createDataFrame([(name,) for name in set(args.buckets)], "bucket string")
+    selection = repair.Selection(args.prefix, args.start, args.end, args.max_files, args.file_name)
     return repair.repair_raw_files(
-        ObjectStore(args.store), buckets, selection, args.apply, args.backup_prefix
+        ObjectStore(args.store), _buckets(spark, args), selection, args.apply, args.backup_prefix
     ).by_bucket
 
 
+def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rebuild missing and unreadable day files from the vendor's deliveries."""
+    lakes = ObjectStore(args.store), _buckets(spark, args)
+    deliveries = read_table(spark, args.tables, "vendor_bars")
+    return restore.restore_raw_files(*lakes, deliveries, args.prefix).days
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a query or analysis on the input tables."""
-    return all_queries()[args.name](spark, args.tables)
+    query, values = all_queries()[args.name], {}
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        if name not in _parameters(query):
+            raise ValueError(f"{args.name} has no parameter {name}")
+        values[name] = _PARSERS[_parameters(query)[name].annotation](text)
+    return query(spark, args.tables, **values)
 
 
-_REPAIR = ("--store", "--buckets", "--prefix", *_RANGE, "--max-files", "--apply", "--backup-prefix")
+_DOWNLOADS = ("--tables", "--wide")
+_STORE = ("--store", "--buckets", "--prefix")
+_REPAIR = (*_STORE, "--file-name", *_RANGE, "--max-files", "--apply", "--backup-prefix")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
-    "import-raw": (_import_raw, ("--tables", "--root")),
-    "ingest": (_ingest, ("--tables", "--root")),
-    "backfill": (_backfill, ("--tables", "--root", *_RANGE)),
+    "import-raw": (_import_raw, ("--tables", *_RAW)),
+    "ingest": (_ingest, (*_DOWNLOADS, *_RAW)),
+    "backfill": (_backfill, (*_DOWNLOADS, *_RAW, *_RANGE)),
     "refine-day": (_refine_day, (*_REFINE, "--input")),
     "refine-range": (_refine_range, (*_REFINE, *_RANGE)),
-    "daily-close": (_daily_close, ("--tables", *_REFINE, *_RESULT)),
-    "recover": (_recover, ("--tables", *_REFINE, *_RANGE)),
+    "daily-close": (_daily_close, (*_DOWNLOADS, *_REFINE, *_RESULT)),
+    "recover": (_recover, (*_DOWNLOADS, *_REFINE, *_RANGE)),
+    "bootstrap": (_bootstrap, (*_DOWNLOADS, *_REFINE, "--batch-size", *_RESULT)),
     "watch": (_watch, ("--tables", *_REFINE, "--bucket", "--file-name", "--interval")),
-    "stream": (_stream, ("job", "--tables", "--root", "--interval")),
+    "stream": (_stream, ("job", "--tables", *_RAW, "--file-name", "--interval")),
     "report": (_report, ("report", *_LAKE, "--day", *_RESULT)),
-    "correct": (_correct, ("--tables", "--root", *_RESULT)),
-    "compact": (_compact, ("--root", *_RESULT)),
-    "validate": (_validate, ("--root", *_RESULT)),
+    "correct": (_correct, ("--tables", *_RAW, *_RESULT)),
+    "compact": (_compact, (*_RAW, *_RESULT)),
+    "validate": (_validate, (*_RAW, *_RESULT)),
     "repair": (_repair, (*_REPAIR, *_RESULT)),
-    "query": (_query, ("name", "--tables", *_RESULT)),
+    "restore": (_restore, ("--tables", *_STORE, *_RESULT)),
+    "query": (_query, ("name", "--tables", "--set", *_RESULT)),
 }
 
 
@@ -205,7 +263,10 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
-    listing = (f"{name}\n    {query.__doc__}" for name, query in all_queries().items())
+    listing = []
+    for name, query in all_queries().items():
+        defaults = (f"[{one.name}={one.default}]" for one in _parameters(query).values())
+        listing += [" ".join([name, *defaults]), f"    {query.__doc__}"]
     commands.choices["query"].epilog = "\n".join(listing)
     commands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
     return parser

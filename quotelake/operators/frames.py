@@ -4,9 +4,11 @@ A cell has two labels, a ticker and a field, in either order. In a flat frame it
 field and belongs to the first requested ticker.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,26 +45,51 @@ def _amount_of(field: str) -> str:
     return f"get(amounts, int(array_position(fields, {field})) - 1)"
 
 
-def frame_lines(wide: DataFrame, tickers: Sequence[str], date_column: str = "Date") -> DataFrame:
-    """Turn one download held as a wide table into lines of ``tickers``, ``date`` and ``cells``.
+def frame_lines(
+    wide: DataFrame,
+    tickers: Sequence[str] = (),
+    batch_id: int = 0,
+    target_date: date | None = None,
+    date_column: str = "Date",
+) -> DataFrame:
+    """Turn one download held as a wide table into lines that every load takes.
 
-    The table has a struct column per outer label, or plain columns if the frame is flat.
+    A column per ticker and field is a member of a struct, or is named as pandas stores two labels.
+    A flat frame has plain columns and needs its ticker named; otherwise ``tickers`` default to the
+    frame's own. Lines of a higher ``batch_id`` count as later. ``target_date`` marks a download of
+    one day.
     """
-    cells = []
-    for outer in wide.drop(date_column).schema:
-        column = F.col(quoted(outer.name))
-        nested = isinstance(outer.dataType, StructType)
-        for inner in outer.dataType.names if nested else [None]:
-            amount = column.getField(inner) if nested else column
-            cells.append(F.struct(F.lit(outer.name), F.lit(inner), amount.try_cast("double")))
+    labelled = list(_labelled_columns(wide.drop(date_column)))
+    if not tickers:
+        pairs = [pair for pair, _ in labelled if pair[1] and VENDOR_FIELDS.keys() & pair]
+        tickers = list(dict.fromkeys(pair[pair[0] in VENDOR_FIELDS] for pair in pairs))
+    if not tickers:
+        raise ValueError("the frame names no ticker, so it must be given")
+    cells = (F.struct(*map(F.lit, pair), amount.try_cast("double")) for pair, amount in labelled)
     cell_type = "struct<level0: string, level1: string, amount: double>"
-    return wide.select(
+    # A download has a line per session, so one task can number them.
+    return wide.coalesce(1).select(
+        (F.monotonically_increasing_id() + (batch_id << 32)).alias("line_id"),
+        F.lit(batch_id).cast("long").alias("batch_id"),
+        F.localtimestamp().alias("fetched_at"),
+        F.lit(target_date).cast("date").alias("target_date"),
         F.lit(list(tickers)).alias("tickers"),
         wall_clock(wide, date_column).alias("date"),
         F.array(*(cell.cast(cell_type) for cell in cells)).alias("cells"),
     )
 
 
+def _labelled_columns(wide: DataFrame) -> Iterator[tuple[tuple[str, str | None], Column]]:
+    for outer in wide.schema:
+        column = F.col(quoted(outer.name))
+        if isinstance(outer.dataType, StructType):
+            yield from (((outer.name, inner), column[inner]) for inner in outer.dataType.names)
+        elif labels := re.fullmatch(r"\('(.*)', '(.*)'\)", outer.name):
+            yield labels.groups(), column
+        else:
+            yield (outer.name, None), column
+
+
 def wide_to_long(lines: DataFrame) -> DataFrame:
     """Reshape lines into one bar per line and ticker that owns a cell, without a shuffle.
 
@@ -103,6 +130,19 @@ def expand_other_fields(bars: DataFrame, fields: Sequence[str]) -> DataFrame:
     return expanded.withColumns({name: finite(quoted(name)) for name in columns})
 
 
+def flooding_downloads(lines: DataFrame, max_fields: int) -> DataFrame:
+    """The ``batch_id`` of each download to leave out so that ``max_fields`` further fields remain.
+
+    The fields of the downloads that have the fewest are the ones that stay.
+    """
+    names = F.explode(F.map_keys("other_fields")).alias("name")
+    used = materialize(wide_to_long(lines).select("batch_id", names).distinct(), "fields")
+    sized = salted_join(used, used.groupBy("batch_id").count(), ["batch_id"], ["name"])
+    modest_first = sized.groupBy("name").agg(F.min("count").alias("n")).orderBy("n", "name")
+    staying = F.broadcast(modest_first.limit(max_fields))
+    return used.join(staying, "name", "left_anti").select("batch_id").distinct()
+
+
 def download_gaps(lines: DataFrame) -> DataFrame:
     """The requested tickers for which a download brought no finite amount, and why."""
     requests = lines.selectExpr(

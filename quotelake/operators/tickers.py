@@ -9,6 +9,8 @@ from quotelake.functions.text import EXCHANGE_SUFFIX, clean_symbol, is_valid_sym
 from quotelake.operators.dedup import latest_per_ticker
 from quotelake.operators.skew import salted_join, slice_all, with_running_totals
 
+DEFAULT_BATCH_SIZE = 6
+
 
 def universe(ticker_lists: DataFrame, suffix: str = EXCHANGE_SUFFIX) -> DataFrame:
     """The distinct valid symbols of all lists, each with the position of its first entry."""
@@ -24,7 +26,7 @@ def sanitize_tickers(ticker_lists: DataFrame, suffix: str = EXCHANGE_SUFFIX) ->
     return numbered.select("ticker", "first_pos", "place")
 
 
-def download_batches(tickers: DataFrame, batch_size: int = 6) -> DataFrame:
+def download_batches(tickers: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Cut the numbered universe into the batches in which the vendor is to be asked for it."""
     if batch_size < 1:
         raise ValueError("a batch must hold at least one ticker")

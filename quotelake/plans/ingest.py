@@ -1,6 +1,7 @@
 """Loading the vendor's answers into the raw layer."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -8,11 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.days import check_bounds, day_labels
-from quotelake.errors import NoDataError, SchemaError
+from quotelake.errors import NoDataError
 from quotelake.operators.backfills import rejected_requests
 from quotelake.operators.dedup import HAS_KEY, last_per_bar, latest_per_ticker
 from quotelake.operators.deliveries import final_bars
-from quotelake.operators.frames import download_gaps, expand_other_fields, wide_to_long
+from quotelake.operators.frames import (
+    download_gaps,
+    expand_other_fields,
+    flooding_downloads,
+    wide_to_long,
+)
 from quotelake.operators.normalize import add_partition_columns
 from quotelake.operators.tickers import restrict_to_tickers, sanitize_tickers, universe
 from quotelake.runtime.scratch import materialize
@@ -57,20 +63,38 @@ def clean_universe(ticker_lists: DataFrame) -> DataFrame:
     return tickers
 
 
-def _stage(bars: DataFrame, ticker_lists: DataFrame) -> tuple[DataFrame, LoadReport]:
-    """Fix the universe's share of ``bars`` in scratch space, shaped for the raw layer."""
-    listed = restrict_to_tickers(bars, universe(ticker_lists))
+def stage_bars(
+    choose: Callable[[DataFrame], DataFrame], lines: DataFrame, ticker_lists: DataFrame, lake: Lake
+) -> tuple[DataFrame, LoadReport]:
+    """Fix the universe's share of the bars that ``choose`` takes from ``lines``, as raw rows.
+
+    Downloads that would bring too many further fields go to ``quarantine/downloads`` instead.
+    """
+    listed = restrict_to_tickers(choose(lines), universe(ticker_lists))
     staged = materialize(add_partition_columns(listed).select(*RAW_COLUMNS, "other_fields"), "bars")
-    rows, tickers, days = staged.agg(
-        F.count("*"), F.count_distinct("ticker"), F.sort_array(F.collect_set("dt"))
+    rows, tickers, days, has_fields = staged.agg(
+        F.count("*"),
+        F.count_distinct("ticker"),
+        F.sort_array(F.collect_set("dt")),
+        F.bool_or(F.size("other_fields") > 0),
     ).first()
     names = staged.select(F.explode(F.map_keys("other_fields")).alias("name")).distinct()
-    fields = [row.name for row in names.take(MAX_OTHER_FIELDS + 1)]
+    fields = [row.name for row in names.take(MAX_OTHER_FIELDS + 1)] if has_fields else []
     if len(fields) > MAX_OTHER_FIELDS:
-        raise SchemaError(f"the downloads have more than {MAX_OTHER_FIELDS} unknown fields")
+        floods = materialize(flooding_downloads(lines, MAX_OTHER_FIELDS), "floods")
+        lake.quarantine("downloads", lines.join(floods, "batch_id", "left_semi"))
+        return stage_bars(choose, lines.join(floods, "batch_id", "left_anti"), ticker_lists, lake)
     return expand_other_fields(staged, fields), LoadReport(rows, tickers, days)
 
 
+def _latest_bars(lines: DataFrame) -> DataFrame:
+    return latest_per_ticker(wide_to_long(spread(lines)), "line_id")
+
+
+def _bars_on_target(lines: DataFrame) -> DataFrame:
+    return last_per_bar(wide_to_long(spread(lines.where("to_date(date) = target_date"))), "line_id")
+
+
 def ingest_latest(ticker_lists: DataFrame, frames: DataFrame, lake: Lake) -> IngestReport:
     """Merge each listed ticker's latest bar from the daily downloads into the raw layer.
 
@@ -79,7 +103,7 @@ def ingest_latest(ticker_lists: DataFrame, frames: DataFrame, lake: Lake) -> Ing
     """
     daily = frames.where("target_date IS NULL")
     gaps = lake.report("download_gaps", download_gaps(daily))
-    bars, load = _stage(latest_per_ticker(wide_to_long(spread(daily)), "line_id"), ticker_lists)
+    bars, load = stage_bars(_latest_bars, daily, ticker_lists, lake)
     if not load.rows:
         raise NoDataError("the daily downloads hold no bar for any listed ticker")
     RawLayer(frames.sparkSession, lake.raw).merge(bars, load.days)
@@ -105,8 +129,7 @@ def backfill_range(
     start, end = start or today - timedelta(today.weekday()), end or today
     check_bounds(start, end)
     lines = frames.where(F.col("target_date").between(start, end))
-    on_target = wide_to_long(spread(lines.where("to_date(date) = target_date")))
-    bars, load = _stage(last_per_bar(on_target, "line_id"), ticker_lists)
+    bars, load = stage_bars(_bars_on_target, lines, ticker_lists, lake)
     RawLayer(frames.sparkSession, lake.raw).replace_days(bars, across_files=True)
     without_data = sorted(set(day_labels(start, end)) - set(load.days))
     report = BackfillReport(load.rows, load.tickers, load.days, without_data)

@@ -64,6 +64,18 @@ def top_movers(spark: SparkSession, lake: Lake, day: date | str, count: int = 10
     return _ask(spark, lake, statement, day=str(day), count=count)
 
 
+def day_summaries(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Each day's rows and its top gainer, if it has a return. A tie goes to the smaller ticker."""
+    statement = """
+        SELECT dt, count(*) AS refined_rows, max(daily_return_pct) AS top_return_pct,
+               min_by(ticker, struct(-daily_return_pct, ticker))
+                   FILTER (WHERE daily_return_pct IS NOT NULL) AS top_ticker
+        FROM IDENTIFIER(:table)
+        GROUP BY dt
+    """
+    return _ask_now(spark, lake, statement)
+
+
 def table_contents(spark: SparkSession, lake: Lake) -> DataFrame:
     """The rows and tickers that SQL sees in each day and dataset."""
     statement = """

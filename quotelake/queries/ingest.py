@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import backfills, deliveries, frames, tickers
-from quotelake.plans import chains, ingest
+from quotelake.plans import bootstrap, chains, ingest
 from quotelake.queries.common import (
     DELIVERIES,
     FINITE_MEASURES,
@@ -119,10 +119,12 @@ SANITIZE_TICKERS_SQL = f"""
 """
 
 
-def download_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fetcher's work list: the universe in batches of six, with spaces between the tickers."""
+def download_batches(
+    spark: SparkSession, tables_dir: str, batch_size: int = tickers.DEFAULT_BATCH_SIZE
+) -> DataFrame:
+    """The fetcher's work list: the universe in batches, with spaces between the tickers."""
     universe = tickers.sanitize_tickers(read_table(spark, tables_dir, "ticker_lists"))
-    batches = tickers.download_batches(universe)
+    batches = tickers.download_batches(universe, batch_size)
     return batches.selectExpr("batch_no", "array_join(tickers, ' ') AS tickers")
 
 
@@ -229,6 +231,37 @@ BACKFILL_AND_REFINE_SQL = f"""
 """
 
 
+def bootstrap_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stand up a lake from the downloads; each day's counts, statuses and top gainer."""
+    return bootstrap.bootstrap_lake(*_downloads(spark, tables_dir), scratch_lake(spark))
+
+
+BOOTSTRAP_LAKE_SQL = f"""
+    WITH {LISTS}, {_LONG_BARS},
+    listed AS (SELECT * FROM long_bars SEMI JOIN universe USING (ticker)),
+    chosen AS (
+        SELECT * FROM listed WHERE date::DATE = target_date
+        UNION ALL SELECT * FROM listed WHERE target_date IS NULL
+        QUALIFY date = max(date) OVER (PARTITION BY ticker)
+    ),
+    loaded AS (
+        SELECT *, date::DATE AS day FROM chosen
+        QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY line_id DESC) = 1
+    ),
+    moves AS (
+        SELECT *, if(day - lag(day) OVER w <= 7,
+                     (close / nullif(lag(close) OVER w, 0) - 1) * 100, NULL) AS pct
+        FROM loaded WINDOW w AS (PARTITION BY ticker ORDER BY date)
+    )
+    SELECT day::VARCHAR AS dt, 'raw/dt=' || day || '/quotes.parquet' AS object_key,
+           count(*) AS raw_rows, count(*) + count(DISTINCT ticker) AS refined_rows,
+           'skipped_no_ns' AS audit_status, 'ok' AS arrival_status,
+           first(ticker ORDER BY pct DESC, ticker) FILTER (pct IS NOT NULL) AS top_ticker,
+           max(pct) AS top_return_pct
+    FROM moves GROUP BY day
+"""
+
+
 def write_raw_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build a raw layer from the last arrival of every delivered bar, and read it back."""
     lake = scratch_lake(spark)

@@ -1,7 +1,12 @@
 """The input tables, each stored as ``NAME.parquet`` (a file or a folder) in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quotelake.functions import quoted
+from quotelake.functions.dates import EPOCH
+from quotelake.runtime.scratch import materialize
+from quotelake.runtime.session import overrides
 from quotelake.schemas import TABLE_SCHEMAS
 
 
@@ -15,6 +20,16 @@ def read_as_stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def read_wide_frame(spark: SparkSession, path: str, date_column: str = "Date") -> DataFrame:
+    """Read one download as pandas stores it, with dates that may be in nanoseconds."""
+    with overrides(spark, {"spark.sql.legacy.parquet.nanosAsLong": True}):
+        wide = materialize(spark.read.parquet(path).coalesce(1), "download")
+    if dict(wide.dtypes).get(date_column) != "bigint":
+        return wide
+    micros = f"{quoted(date_column)} div 1000"
+    return wide.withColumn(date_column, F.expr(f"timestampadd(MICROSECOND, {micros}, {EPOCH})"))
+
+
 def stream_table(
     spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:

@@ -12,7 +12,6 @@ from quotelake.operators.indicators import DEFAULT_LOOKBACK_DAYS, check_lookback
 from quotelake.operators.notices import (
     FAILED,
     STARTED,
-    TARGET_KEY,
     accepted_records,
     classify_records,
     hourly_triggers,
@@ -39,7 +38,6 @@ def refine_on_arrival(
     lake: Lake,
     bucket: str,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
-    key_pattern: str = TARGET_KEY,
     raw: DataFrame | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -54,7 +52,7 @@ def refine_on_arrival(
     register_refined_table(spark, lake)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        records = materialize(classify_records(spread(batch), key_pattern), "records")
+        records = materialize(classify_records(spread(batch), lake.key_pattern), "records")
         outcome = F.col("outcome")
         quarantine_batch(records.where(outcome == FAILED), lake, "notices", batch_id)
         if days := days_of(records.where((outcome == STARTED) & (F.col("bucket") == bucket))):
@@ -115,7 +113,8 @@ def _logging_fold(
     def fold(batch: DataFrame, _batch_id: int) -> None:
         table = open_table(batch.sparkSession, lake)
         seen = DayTable(table.spark, f"{table.path}_log", _RECORDS, ["notice_id"])
-        records = materialize(accepted_records(batch).withColumn("dt", day), "records")
+        accepted = accepted_records(batch, lake.key_pattern)
+        records = materialize(accepted.withColumn("dt", day), "records")
         logged = seen.append_new(records, days_of(records), ["notice_id", "record_index"])
         table.replace_days(summarize(logged))
 

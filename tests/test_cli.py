@@ -1,11 +1,14 @@
 """The command line, from an empty lake to a report."""
 
+from pathlib import Path
+
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from quotelake import cli
 from quotelake.queries.ingest import DAILY_CLOSE_RUN_SQL
-from tests.builders import arrow_table, day_key, frame_line, march, payload, record
+from tests.builders import arrow_table, day_key, frame_line, march, payload, record, tuples
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -63,6 +66,40 @@ def test_a_query_is_run_by_name(small_tables, capsys):
     assert "trade_date" in capsys.readouterr().out
 
 
+def test_a_query_takes_its_parameters(small_tables, capsys):
+    query = ["query", "filter_day", "--tables", small_tables, "--set"]
+    cli.main([*query, "day=2026-03-04"])
+    assert "2026-03-04" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="1"):
+        cli.main([*query, "hour=4"])
+
+
+def test_wide_downloads_become_a_reconciled_lake_under_any_prefix(spark, lake, tmp_path):
+    a, b = "AAAA3.SA", "BBBB4.SA"
+    lists = [{"pos": at, "list_id": 1, "ticker": ticker} for at, ticker in enumerate((a, b))]
+    pq.write_table(arrow_table("ticker_lists", lists), tmp_path / "ticker_lists.parquet")
+    options = ["--root", lake.root, "--table", lake.table, "--raw-prefix", "land ing/v1"]
+    for day, columns, notes in [
+        (9, {("Close", a): [8], ("Close", b): [4]}, ["2026-03-09"]),
+        (11, {"Close": [10]}, ["2026-03-11", a]),
+        (12, {(a, "Close"): [5], (b, "Close"): [6]}, []),
+    ]:
+        path = tmp_path / f"download-{day}.parquet"
+        pd.DataFrame(columns, pd.DatetimeIndex([march(day)], name="Date")).to_parquet(path)
+        options += ["--wide", str(path), *notes]
+    for output in (str(tmp_path / "first"), str(tmp_path / "again")):
+        cli.main(["bootstrap", *options, "--tables", str(tmp_path), "--output", output])
+        key, sound = "land ing/v1/dt=2026-03-{}/quotes.parquet".format, ("skipped_no_ns", "ok")
+        assert tuples(spark.read.parquet(output)) == [
+            ("2026-03-09", key("09"), 2, 4, *sound, None, None),
+            ("2026-03-11", key("11"), 1, 2, *sound, a, 25),
+            ("2026-03-12", key("12"), 2, 4, *sound, b, 50),
+        ]
+    assert Path(lake.root, key("12")).is_file()
+    missing = spark.read.parquet(lake.path("reports", "missing_days"))
+    assert set(tuples(missing, "day(missing_day)")) == {(10,)}
+
+
 def test_a_refused_job_ends_with_its_reason(lake, capsys):
     with pytest.raises(SystemExit, match="1"):
         cli.main(["refine-range", "--root", lake.root, "--lookback-days", "3"])

@@ -148,3 +148,17 @@ def test_rejected_requests_are_reported_with_the_reason(spark, lake):
         (1, "invalid_end"),
         (2, "start_after_end"),
     ]
+
+
+def test_a_download_with_a_flood_of_fields_is_set_aside_alone(spark, lake):
+    flood = [(A, f"field {at}", 1.0) for at in range(ingest.MAX_OTHER_FIELDS + 1)]
+    frames = vendor_frames(
+        spark,
+        frame_line(march(10), {A: 1}),
+        frame_line(march(11), {A: 2}, cells=flood),
+        frame_line(march(11), {B: 3}, cells=[(B, "Close", 3), (B, "Yield", 4)]),
+    )
+    ingest.ingest_latest(ticker_lists(spark, [A, B]), frames, lake)
+    loaded = RawLayer(spark, lake.raw).read()
+    assert tuples(loaded, "ticker", "close", "yield") == [(A, 1, None), (B, 3, 4)]
+    assert tuples(spark.read.parquet(lake.path("quarantine", "downloads")), "batch_id") == [(1,)]

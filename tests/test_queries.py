@@ -2,6 +2,7 @@
 
 import pytest
 
+from quotelake.queries import steps
 from quotelake.queries.catalog import all_queries, sql_of
 from tests.compare import assert_same_rows, run_sql
 
@@ -19,3 +20,9 @@ def test_on_dirty_tables_with_crowded_keys(spark, awkward_tables, query):
     expected = run_sql(sql_of(query), awkward_tables)
     assert expected.num_rows
     assert_same_rows(query(spark, awkward_tables), expected)
+
+
+def test_sorted_raw_rows_come_in_the_order_of_their_sql(spark, awkward_tables):
+    found = steps.sort_raw_rows(spark, awkward_tables).select("quote_id").toArrow()
+    expected = run_sql(steps.SORT_RAW_ROWS_SQL, awkward_tables)["quote_id"].to_pylist()
+    assert found["quote_id"].to_pylist() == expected != sorted(expected)
