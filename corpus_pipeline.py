@@ -21,7 +21,7 @@ from quotelake.sources.tables import read_as_stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that are not prose, and the short, repetitive or mostly removed documents."""
+    """Remove lines that are not prose, and the short, repetitive or mostly removed documents."""
     return _recounted(clean_documents(docs))
 
 

@@ -1,6 +1,6 @@
 """NumPy views of a task's Arrow batches.
 
-A ragged array is a pair of flat values and ``bounds``: row ``i`` is ``values[bounds[i]:bounds[i+1]]``.
+A ragged array is flat values with ``bounds``: its row ``i`` is ``values[bounds[i]:bounds[i + 1]]``.
 """
 
 from collections.abc import Iterable, Iterator

@@ -175,7 +175,7 @@ def _candidate_groups(
 
 
 def _audit_queries(hosts: np.ndarray, queries: np.ndarray, threshold: float) -> np.ndarray:
-    """Some real queries, and, as these may have no links, some made at the threshold from a node."""
+    """Some real queries and, as these may have no links, some made to link just barely."""
     random = np.random.default_rng(0)
     origins = random.choice(hosts, _AUDIT_QUERIES)
     aside = random.normal(size=origins.shape)

@@ -1,8 +1,9 @@
 """A hierarchical navigable small-world graph over the unit vectors of one shard.
 
-See Malkov and Yashunin, "Efficient and Robust Approximate Nearest Neighbor Search Using Hierarchical
-Navigable Small World Graphs" (2018). Here many searches advance in step, so that each step is a few
-array operations. The vectors come in random order, so an upper layer is simply the first of them.
+See Malkov and Yashunin, "Efficient and Robust Approximate Nearest Neighbor Search Using
+Hierarchical Navigable Small World Graphs" (2018). Here many searches advance in step, so that each
+step is a few array operations. The vectors come in random order, so an upper layer is simply the
+first of them.
 """
 
 import numpy as np

@@ -17,7 +17,7 @@ def word_count() -> Column:
 
 
 def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
-    """The mix: each row of ``docs``, unchanged, as often as ``plan_mix`` with these options says."""
+    """Each row of ``docs``, unchanged, as often as ``plan_mix`` with these options says."""
     size = options.pop("size", word_count())
     sized = wrap(docs, doc_id=F.col("doc_id"), source=F.col("source"), size=size)
     planned = plan_mix(sized, weights, size=F.col("size"), **options)

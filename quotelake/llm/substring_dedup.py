@@ -48,8 +48,8 @@ def drop_repeated_passages(
     ``n_removed_bytes``, and ``n_shared_bytes``, which also counts the passages that this document
     keeps for others. An ideograph counts as a word.
 
-    Nothing shorter than ``min_words`` is removed. A passage that is ``2 * window + 7`` words longer,
-    51 by default, is always found, though up to a chunk at each of its ends may stay.
+    Nothing shorter than ``min_words`` is removed. A passage that is ``2 * window + 7`` words
+    longer, 51 by default, is always found, though up to a chunk at each of its ends may stay.
 
     No row is removed, and a null or empty text stays as it is. Repeats within one document stay,
     and rows with the same id count as one document. A row without an id is neither compared nor

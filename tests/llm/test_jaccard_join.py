@@ -41,8 +41,8 @@ def true_links(texts):
 
 
 def edited(base, seed, n_edits):
-    changed = list(base)
-    for at, word in zip(random.Random(seed).sample(range(len(base)), n_edits), words(seed, n_edits)):
+    changed, places = list(base), random.Random(seed).sample(range(len(base)), n_edits)
+    for at, word in zip(places, words(seed, n_edits)):
         changed[at] = word
     return " ".join(changed)
 
@@ -87,7 +87,8 @@ def test_sets_just_at_the_threshold_share_a_signature(n_union, twentieths, tilt,
     n_apart = int(n_union * (1 - threshold))
     left = int(n_apart * tilt)
     common = union[chance.random(n_union) < common_share]
-    one, other = signatures_by_set([union[left:], union[: n_union - n_apart + left]], threshold, common)
+    sets = [union[left:], union[: n_union - n_apart + left]]
+    one, other = signatures_by_set(sets, threshold, common)
     assert one & other
 
 

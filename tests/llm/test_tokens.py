@@ -27,7 +27,7 @@ from tests.llm.corpus import (
 )
 
 BYTES, WORDS = map(tokenizer_file, ("byte_bpe_50k.json", "word_bpe_49k.json"))
-ROWS = [*enumerate(ODD_TEXTS), (20, prose(1, 20_000)), (21, "twice"), (21, "twice"), (None, "no id")]
+ROWS = [*enumerate(ODD_TEXTS), (20, prose(1, 20_000)), *[(21, "twice")] * 2, (None, "no id")]
 
 FRAGMENTS = [*" \n\t'<1!aé́  　\x1c\x85Σİ中", " ", "  ", "The", "'s", "<|endoftext|>"]
 TEXTS = st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1)
@@ -146,8 +146,8 @@ def test_a_piece_that_fits_no_sequence_is_refused(spark):
 
 
 def test_matrices_decode_to_the_texts(spark, encoder, tmp_path):
-    docs = with_clashes(documents(spark, ROWS))
-    written = write_token_matrices(docs, str(tmp_path / "out"), BYTES, 128, window_tokens=1).toArrow()
+    docs, path = with_clashes(documents(spark, ROWS)), str(tmp_path / "out")
+    written = write_token_matrices(docs, path, BYTES, 128, window_tokens=1).toArrow()
     matrices, segments, flat_bounds = as_matrices(written), defaultdict(list), set()
     assert matrices.input_ids.shape == (len(written), 128) and matrices.input_ids.itemsize == 2
     assert len(set(written["sequence_id"].to_pylist())) == len(written)
