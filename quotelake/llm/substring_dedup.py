@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,8 +63,7 @@ def drop_repeated_passages(
     n_shards = parts_for(n_bytes, shard_records * _TYPICAL_WORD_BYTES * (window + 1) // 2)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_windows(batches):
-            yield _deal_runs(batch, min_words, window, n_shards)
+        return _deal_runs(text_windows(batches), min_words, window, n_shards)
 
     spans = (
         in_repeatable_order(texts)
@@ -118,35 +118,48 @@ def chunk_cuts(data: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.nd
     return rows[is_cut], marks[is_cut], np.flatnonzero(is_cut)
 
 
-def _deal_runs(batch: pa.RecordBatch, min_words: int, window: int, n_shards: int) -> pa.RecordBatch:
-    """Digest the run of chunks from each cut, and address it to the shard of its digest.
-
-    A run that the batch also has in an earlier and in a later document is decided already. It goes
-    to any shard, so a passage in a third of all documents does not crowd one.
-    """
-    data, bounds = padded_bytes(batch["text"], _GEAR_BYTES)
+def _runs(texts: pa.Array, min_words: int, window: int) -> tuple[np.ndarray, ...]:
+    """The row, start, stop and both halves of the digest of the run of chunks from each cut."""
+    data, bounds = padded_bytes(texts, _GEAR_BYTES)
     rows, cuts, words = chunk_cuts(data, bounds, window)
     last_cuts = np.searchsorted(rows, rows, "right") - 1
     firsts = np.flatnonzero(words + min_words <= words[last_cuts])
     lasts = np.searchsorted(words, words[firsts] + min_words)
+    # A text's last run is also taken to its very end, so that nothing stays of a whole copy.
     tails = firsts[run_bounds(rows[firsts])[1:] - 1]
     firsts, lasts = np.append(firsts, tails), np.append(lasts, last_cuts[tails])
 
     rows, starts, stops, raw = rows[firsts], cuts[firsts], cuts[lasts], data.tobytes()
     digests = [xxh3_128_digest(raw[a:b]) for a, b in zip(starts.tolist(), stops.tolist())]
     high, low = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2).T
-    doc_ids = batch["doc_id"].to_numpy()[rows]
-    earliest, latest = _holders(low, doc_ids)
-    decided = (earliest < doc_ids) & (doc_ids < latest)
-    return _RUNS.deal(
-        np.where(decided, mix(doc_ids.view(np.uint64)), high) % n_shards,
-        digest=low,
-        doc_id=doc_ids,
-        version=batch["version"].to_numpy()[rows],
-        start=starts - bounds[rows],
-        stop=stops - bounds[rows],
-        decided=decided,
-    )
+    return rows, starts - bounds[rows], stops - bounds[rows], high, low
+
+
+def _deal_runs(
+    batches: Iterable[pa.RecordBatch], min_words: int, window: int, n_shards: int
+) -> Iterator[pa.RecordBatch]:
+    """Address the runs of a task's texts, which come in order of id, to their digests' shards.
+
+    Once a task has sent a run for two documents, its other copies are decided already. They go to
+    any shard, so a passage in a third of all documents does not crowd one.
+    """
+    sent_twice = np.empty(0, np.uint64)
+    for batch in batches:
+        rows, starts, stops, high, low = _runs(batch["text"], min_words, window)
+        doc_ids = batch["doc_id"].to_numpy()[rows]
+        earliest, latest = _holders(low, doc_ids)
+        known = pd.Series(low).isin(sent_twice).to_numpy()
+        decided = known | ((earliest < doc_ids) & (doc_ids < latest))
+        sent_twice = np.append(sent_twice, pd.unique(low[~known & (earliest < latest)]))
+        yield _RUNS.deal(
+            np.where(decided, mix(doc_ids.view(np.uint64)), high) % n_shards,
+            digest=low,
+            doc_id=doc_ids,
+            version=batch["version"].to_numpy()[rows],
+            start=starts,
+            stop=stops,
+            decided=decided,
+        )
 
 
 def _holders(digests: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:

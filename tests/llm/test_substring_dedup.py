@@ -56,8 +56,18 @@ def test_fifty_one_shared_words_are_always_found(seed, n_before, n_after, letter
     passage = some(51)
     texts = [" ".join(some(n) + passage + some(30 - n)) for n in (n_before, n_after)]
     batch = pa.record_batch({"doc_id": [1, 2], "version": [0, 0], "text": texts})
-    runs = substring_dedup._shared_runs(substring_dedup._deal_runs(batch, 28, 8, 1))
-    assert set(runs["doc_id"].to_pylist()) == {1, 2}
+    (shard,) = substring_dedup._deal_runs([batch], 28, 8, 1)
+    assert set(substring_dedup._shared_runs(shard)["doc_id"].to_pylist()) == {1, 2}
+
+
+def test_a_task_sends_a_widespread_passage_to_its_shards_only_twice():
+    ids = np.arange(400).reshape(-1, 2)
+    columns = {"version": [0, 0], "text": [prose(1)] * 2}
+    batches = (pa.record_batch({"doc_id": pair, **columns}) for pair in ids)
+    blocks = pa.Table.from_batches(substring_dedup._deal_runs(batches, 28, 8, 1000))
+    _, doc_ids, *_, decided = substring_dedup._RUNS.gather(blocks)
+    assert set(doc_ids[~decided]) == {0, 1}
+    assert np.bincount(blocks["shard"]).max() < 10
 
 
 def test_a_passage_stays_in_its_first_document_and_nothing_else_goes(spark):
