@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from quotelake.llm import __main__ as command_line
 from quotelake.llm import queries
 from quotelake.llm.tables import settle
 from tests.compare import assert_same_rows
@@ -54,6 +55,13 @@ def test_both_packings_hold_the_same_tokens(spark, small_tables):
     assert pieces.first()[0] == sequences.first()[0] > 0
 
 
+def test_a_query_runs_from_the_command_line(spark, small_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    output = str(tmp_path / "verdicts")
+    command_line.main(["quality_verdicts", "--tables", small_tables, "--output", output])
+    assert set(column(fetch(spark.read.parquet(output)), "kept")) == {False, True}
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark):
     footer, body = "A footer that many documents share.", prose("body", 3000)
     texts = [
