@@ -15,7 +15,15 @@ from xxhash import xxh3_128_digest
 
 from quotelake.llm.arrays import bounds_of, rows_of, text_windows, unpack, windows
 from quotelake.llm.perfect_hash import PerfectHash
-from quotelake.llm.tables import named_texts, parts_for, settle, unwrap, whole_text, wrap
+from quotelake.llm.tables import (
+    named_texts,
+    parts_for,
+    per_document,
+    settle,
+    unwrap,
+    whole_text,
+    wrap,
+)
 from quotelake.operators.skew import max_group_rows, salt_crowded
 
 _ARRAYS = {"bits": "<u8", "levels": "<i8", "fingerprints": "<u4", "counts": "<i8", "owners": "<i8"}
@@ -38,7 +46,8 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_length: int = 20
     lost = probed.where((F.col("n_docs") >= min_docs) & (F.col("owner") != F.col("doc_id")))
     losses = settle(lost.groupBy("doc_id").agg(F.collect_set("low").alias("lost")), "lost-lines")
 
-    rows = wrap(docs, doc_id=F.col("doc_id").cast("long")).join(losses, "doc_id", "left")
+    rows = wrap(docs, doc_id=F.col("doc_id").cast("long"))
+    rows = rows.join(per_document(losses), "doc_id", "left")
     touched = F.when(F.isnotnull("lost"), F.col("row.text").cast("binary"))
     rewritten = rows.withColumn("new", _without_lines(touched, F.col("lost"), min_length))
     results = rewritten.select(

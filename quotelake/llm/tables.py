@@ -59,6 +59,15 @@ def look_up(many: DataFrame, few: DataFrame, key: str, spread_by: str) -> DataFr
     return many.join(small, key, "left")
 
 
+def per_document(rows: DataFrame) -> DataFrame:
+    """Mark the side of a join that grows with the corpus, so that it is shuffled at every size.
+
+    Spark would broadcast it while its files are small, which neither bounds its size in memory nor
+    shows what the join costs on a larger corpus.
+    """
+    return rows.hint("merge")
+
+
 def group_key(column: str) -> Column:
     """A string that is equal for equal values and never null, so that nulls join as one group."""
     return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
