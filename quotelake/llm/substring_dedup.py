@@ -22,7 +22,15 @@ from xxhash import xxh3_128_digest
 from quotelake.llm.arrays import is_space, padded_bytes, rows_of, run_bounds, text_windows, windows
 from quotelake.llm.blocks import SHARD_RECORDS, Blocks, in_repeatable_order
 from quotelake.llm.hashing import mix
-from quotelake.llm.tables import named_texts, parts_for, settle, unwrap, whole_text, wrap
+from quotelake.llm.tables import (
+    named_texts,
+    parts_for,
+    per_document,
+    settle,
+    unwrap,
+    whole_text,
+    wrap,
+)
 
 # A 16-bit gear hash forgets a byte after this many more.
 _GEAR_BYTES = 16
@@ -74,7 +82,7 @@ def drop_repeated_passages(
         .agg(F.collect_set("span").alias("spans"))
     )
     rows = wrap(docs, doc_id=F.col("doc_id").cast("long"), version=F.hash(whole_text()))
-    rows = rows.join(settle(spans, "shared-spans"), ["doc_id", "version"], "left")
+    rows = rows.join(per_document(settle(spans, "shared-spans")), ["doc_id", "version"], "left")
     touched = F.when(F.isnotnull("spans"), F.col("row.text").cast("binary"))
     results = rows.withColumn("new", _without_spans(touched, F.col("spans"))).select(
         "row",
