@@ -26,17 +26,17 @@ def component_roots(links: DataFrame, task_links: int = SHARD_RECORDS) -> DataFr
     """Map each ``node`` to the smallest id of its component, its ``root``. Roots get no row.
 
     ``links`` is a written table of two id columns. Shares of about ``task_links`` are first each
-    contracted to stars, which leaves few passes for the distributed algorithm.
+    reduced to stars, which leaves few passes for the distributed algorithm.
     """
     n_shares = parts_for(links.count(), task_links)
     pairs = links.toDF("a", "b").withColumn("share", F.pmod(F.xxhash64("a", "b"), F.lit(n_shares)))
 
-    def contract(share: pa.Table) -> pa.Table:
+    def to_stars(share: pa.Table) -> pa.Table:
         ends = np.stack([share["a"].to_numpy(), share["b"].to_numpy()])
         ids, (left, right) = np.unique(ends, return_inverse=True)
         roots = ids[unite(np.arange(len(ids)), left, right)]
         return pa.table({"node": ids[ids != roots], "root": roots[ids != roots]})
 
-    stars = pairs.groupBy("share").applyInArrow(contract, "node long, root long")
+    stars = pairs.groupBy("share").applyInArrow(to_stars, "node long, root long")
     with overrides(links.sparkSession, FREE_SHUFFLES):
         return connected_components(stars)

@@ -20,8 +20,13 @@ def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     """Each row of ``docs``, unchanged, as often as ``plan_mix`` with these options says."""
     size = options.pop("size", word_count())
     sized = wrap(docs, doc_id=F.col("doc_id"), source=F.col("source"), size=size)
-    planned = plan_mix(sized, weights, size=F.col("size"), **options)
-    return unwrap(planned.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))))
+    return unwrap(emit_copies(plan_mix(sized, weights, size=F.col("size"), **options)))
+
+
+def emit_copies(planned: DataFrame) -> DataFrame:
+    """Each row of a plan as often as its ``copies`` says, with a ``copy`` number from 1."""
+    taken = planned.where("copies > 0")
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 
 
 def plan_mix(
@@ -35,7 +40,7 @@ def plan_mix(
     """Add each document's ``size`` and ``copies``, and its source's ``source_size`` and ``target``.
 
     The sources divide ``share`` times the corpus's size by their ``weights``: a mapping, in which a
-    missing source weighs 0, or a sequence that is dealt round to the sources in order of name.
+    missing source weighs 0, or a sequence that is repeated over the sources in order of name.
     No target exceeds ``max_repeats`` times its source's size; the others share the excess.
 
     A source's rate is its target over its size. A document is taken floor(rate) times, and once

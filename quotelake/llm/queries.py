@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotelake.llm.embedding_dedup import embedding_groups
 from quotelake.llm.jaccard_join import near_duplicate_groups
 from quotelake.llm.line_dedup import drop_repeated_lines
-from quotelake.llm.mixing import plan_mix, word_count
+from quotelake.llm.mixing import emit_copies, plan_mix, word_count
 from quotelake.llm.perplexity import (
     keep_by_quantile,
     score_documents,
@@ -72,10 +72,13 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words that a mix with the weights 1, 2, 3 in turn takes from every document."""
-    sizes = _documents(spark, tables_dir).select("doc_id", "source", word_count().alias("size"))
+    sizes = _documents(spark, tables_dir).select(
+        "doc_id", "source", word_count().alias("size"), F.monotonically_increasing_id().alias("at")
+    )
     planned = plan_mix(settle(sizes, "sizes"), SOURCE_WEIGHTS, size=F.col("size"))
-    return planned.selectExpr(
-        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
+    taken = emit_copies(planned).groupBy("at").agg(F.sum("size").alias("taken"))
+    return planned.join(taken, "at", "left").selectExpr(
+        "doc_id", "size", "source_size", "target", "zeroifnull(taken) AS taken", "source", "copies"
     )
 
 

@@ -1,7 +1,7 @@
 """Packing pieces of documents into sequences by hierarchical residual best fit.
 
 Groups of pieces are packed side by side. Each group emits its nearly full bins and hands the
-underfull ones up a tree, where they are the items of another round of best fit.
+underfull ones up a tree, where best fit packs them again, each as one item.
 """
 
 from collections import defaultdict
@@ -87,6 +87,14 @@ def pack_pieces(
     return unwrap(placed, "sequence_id", "offset")
 
 
+def assemble_sequences(placed: DataFrame) -> DataFrame:
+    """Each ``sequence_id`` of packed ``token_pieces`` with its ``doc_ids`` and all its ``ids``."""
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    sequences = placed.groupBy("sequence_id").agg(in_order.alias("pieces"))
+    return sequences.select("sequence_id", F.expr("pieces.doc_id AS doc_ids"), ids.alias("ids"))
+
+
 def _pack_groups(items: DataFrame, capacity: int, nearly_full: float, n_up: int) -> DataFrame:
     """Pack each group by itself. A bin is named after its first item.
 

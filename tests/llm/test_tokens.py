@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from quotelake.llm import token_counts
-from quotelake.llm.residual_packing import best_fit, pack_pieces, token_pieces
+from quotelake.llm.residual_packing import assemble_sequences, best_fit, pack_pieces, token_pieces
 from quotelake.llm.token_matrices import as_matrices, best_fit_decreasing, write_token_matrices
 from quotelake.llm.tokenizing import Encoder, load_tokenizer, tokenizer_file
 from tests.llm.corpus import (
@@ -140,6 +140,13 @@ def test_packing_comes_close_to_the_fewest_sequences(spark):
     assert len(fills) <= 1.005 * sum(values) / 100
 
 
+def test_assembled_sequences_hold_their_pieces_in_order(spark, encoder):
+    placed = pack_pieces(token_pieces(documents(spark, ["b", "a a a", None]), BYTES))
+    (sequence,) = assemble_sequences(placed).collect()
+    assert sequence.doc_ids == [1, 0, 2]
+    assert encoder.tokenizer.decode(np.frombuffer(sequence.ids, "<u4").tolist()) == "a a a!b!!"
+
+
 def test_a_piece_that_fits_no_sequence_is_refused(spark):
     with pytest.raises(ValueError, match="2 lengths"):
         pack_pieces(lengths(spark, [-1, 10, 11]), 10)
