@@ -36,7 +36,9 @@ class DateIndex:
         }
         self._scan(table, sorted(times.keys() - self.dates))
         if (current := {day: [times[day], dates] for day, dates in self.dates.items()}) != saved:
-            _save(table, current)
+            # A job that may only read the table still gets its answer.
+            with suppress(Py4JJavaError):
+                _save(table, current)
 
     def holding(self, dates: Collection[str]) -> set[str]:
         """The folders that hold one of the dates, or that are named after one."""
