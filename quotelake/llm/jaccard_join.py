@@ -35,6 +35,7 @@ _PROFILE = """
     doc_id long, version long, size long, high long, low long, shingle long, n_holders long
 """
 _ENTRIES = Blocks(key=np.int64, doc_id=np.int64, is_cell=np.bool_)
+_MEMBERS = Blocks(cell=np.int64, doc_id=np.int64)
 
 
 class _Candidates(NamedTuple):
@@ -123,7 +124,7 @@ def _candidates(docs: DataFrame, threshold: Fraction, width: int) -> _Candidates
 
     n_shards = parts_for(classes.agg(F.sum("size")).first()[0], SHARD_RECORDS)
     cells = _cells(texts, threshold, width, _common_shingles(profile), n_shards)
-    members = cells.distinct().join(classes, "doc_id").selectExpr("cell", "class_id AS id", "size")
+    members = cells.join(classes, "doc_id").selectExpr("cell", "class_id AS id", "size")
     members = settle(members.distinct(), "cells")
     lonely = settle(members.groupBy("cell").count().where("count = 1"), "lonely-cells")
     members = settle(members.join(lonely, "cell", "left_anti"), "cells")
@@ -194,7 +195,7 @@ def _common_shingles(profile: DataFrame) -> pd.Series:
 def _cells(
     texts: DataFrame, threshold: Fraction, width: int, common: pd.Series, n_shards: int
 ) -> DataFrame:
-    """``cell`` and ``doc_id``, such that sets with a signature in common have a cell in common.
+    """Distinct ``cell`` and ``doc_id``, such that sets that share a signature share a cell.
 
     A signature's cell is named after its first holder, so that near copies, which share hundreds of
     signatures, share few cells. A signature of common shingles alone could crowd its shard; its
@@ -222,11 +223,20 @@ def _cells(
         order = order[np.repeat(np.diff(groups) > 1, np.diff(groups))]
         groups = run_bounds(keys[order])
         firsts = np.repeat(np.minimum.reduceat(ids[order], groups[:-1]), np.diff(groups))
-        cells = {
-            "cell": np.append(keys[is_cell], firsts),
-            "doc_id": np.append(ids[is_cell], ids[order]),
-        }
-        return pa.table(cells).group_by(list(cells), use_threads=False).aggregate([])
+        pairs = _distinct(np.append(keys[is_cell], firsts), np.append(ids[is_cell], ids[order]))
+        cells, ids = (column.to_numpy() for column in pairs.columns)
+        shards = extend(cells.view(np.uint64), ids.view(np.uint64)) % n_shards
+        return pa.table(_MEMBERS.deal(shards, cell=cells, doc_id=ids))
 
+    def once_each(shard: pa.Table) -> pa.Table:
+        return _distinct(*_MEMBERS.gather(shard))
+
+    # Near copies meet in nearly every shard, so their repeats stay in blocks until they are merged.
     entries = texts.mapInArrow(deal, _ENTRIES.schema)
-    return entries.groupBy("shard").applyInArrow(match, "cell long, doc_id long")
+    repeated = entries.groupBy("shard").applyInArrow(match, _MEMBERS.schema)
+    return repeated.groupBy("shard").applyInArrow(once_each, "cell long, doc_id long")
+
+
+def _distinct(cells: np.ndarray, doc_ids: np.ndarray) -> pa.Table:
+    pairs = pa.table({"cell": cells, "doc_id": doc_ids})
+    return pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
