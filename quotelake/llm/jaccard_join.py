@@ -25,7 +25,15 @@ from quotelake.llm.blocks import SHARD_RECORDS, Blocks
 from quotelake.llm.hashing import extend, mix, word_hashes
 from quotelake.llm.part_enum import signatures
 from quotelake.llm.set_tiles import all_links, linked_roots
-from quotelake.llm.tables import named_texts, parts_for, settle, unwrap, whole_text, wrap
+from quotelake.llm.tables import (
+    named_texts,
+    parts_for,
+    per_document,
+    settle,
+    unwrap,
+    whole_text,
+    wrap,
+)
 from quotelake.runtime.tasks import arrow_schema
 
 # Bounds the broadcast list of common shingles to 16 MB. It steers the work, never the result.
@@ -87,7 +95,8 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     rows = wrap(docs, doc_id=F.col("doc_id").cast("long"), version=F.xxhash64(whole_text()))
     # Rows without an id are spread by their text, and the window reuses the shuffle of the join.
     rows = rows.withColumn("spot", F.coalesce("doc_id", "version"))
-    kept = rows.join(copies.toDF("copy"), F.expr("spot = copy AND doc_id IS NOT NULL"), "left_anti")
+    is_copy = F.expr("spot = copy AND doc_id IS NOT NULL")
+    kept = rows.join(per_document(copies.toDF("copy")), is_copy, "left_anti")
     repeats = Window.partitionBy("spot", "version").orderBy(F.xxhash64(F.col("row").cast("string")))
     return unwrap(kept.withColumn("turn", F.row_number().over(repeats)).where("turn = 1"))
 
@@ -136,7 +145,7 @@ def _candidates(docs: DataFrame, threshold: Fraction, width: int) -> _Candidates
 
     wanted = classes.join(members.selectExpr("id AS doc_id"), "doc_id", "left_semi")
     key = ["doc_id", "version"]
-    needed = texts.join(wanted, key, "left_semi").dropDuplicates(key)
+    needed = texts.join(per_document(wanted), key, "left_semi").dropDuplicates(key)
     sets = settle(needed.mapInArrow(to_sets, "id long, elements binary"), "shingle-sets")
     return _Candidates(classes, members, sets)
 
