@@ -4,6 +4,7 @@ A cell that is too large for one task is cut into blocks, and a tile is two of i
 comparisons of a tile are a matrix product, so no row is ever made for a pair that does not link.
 """
 
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -11,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.arrays import rows_of, run_bounds, unpack
+from quotelake.llm.arrays import rows_of, run_bounds, unpack, windows
+from quotelake.llm.blocks import SHARD_RECORDS, Blocks
 from quotelake.llm.components import component_roots, unite
-from quotelake.llm.tables import settle
+from quotelake.llm.tables import parts_for, settle
 
 # A set weighs as much as one more member for every so many elements.
 _ELEMENTS_PER_MEMBER = 1000
@@ -21,6 +23,8 @@ _ELEMENTS_PER_MEMBER = 1000
 _FEW_HOLDERS = 16
 _PRODUCT_COLUMNS = 2048
 
+_HELD = Blocks(element=np.uint64, id=np.int64, alone=np.bool_)
+
 
 def all_links(
     members: DataFrame, sets: DataFrame, threshold: Fraction, block_size: int
@@ -40,15 +44,21 @@ def linked_roots(
 ) -> DataFrame:
     """The components of ``all_links`` as ``node`` and ``root``, without finding every link.
 
-    Each block first meets only the next block of its cell, which joins up a large group of near
-    copies in linear work. Only the members that this leaves outside the cell's largest component
-    then meet all others, so the result is exact.
+    Large cells first shed the members that provably link with nothing in them. Each block then
+    meets only the next block and the cell's most central member, which joins up a large group of
+    near copies in linear work. Only the members that this leaves outside the cell's largest
+    component meet all others, so the result is exact.
     """
-    cells = members.groupBy("cell").agg(_n_blocks(F.lit(True), block_size).alias("n_blocks"))
-    cells = settle(cells.where("n_blocks > 2"), "large-cells")
+    members = members.withColumn("slack", F.lit(0))
+    cells = _large_cells(members, block_size)
+    if not cells.isEmpty():
+        members = _without_hopeless(members, cells, sets, threshold)
+        cells = _large_cells(members, block_size)
     sized = members.join(cells, "cell", "left").fillna({"n_blocks": 1})
     own, following = (F.pmod(F.hash("id").cast("long") + step, "n_blocks") for step in (0, 1))
-    ring = sized.withColumn("tile", F.explode(F.array_distinct(F.array(own, following))))
+    everywhere = F.when(F.col("id") == F.col("hub"), F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    tiles = everywhere.otherwise(F.array_distinct(F.array(own, following)))
+    ring = sized.withColumn("tile", F.explode(tiles))
     roots = component_roots(settle(_compare(ring, sets, threshold, spanning=True), "links"))
     if cells.where("n_blocks > 3").isEmpty():
         return roots
@@ -60,6 +70,59 @@ def linked_roots(
     return component_roots(settle(links.union(roots), "links"))
 
 
+def _large_cells(members: DataFrame, block_size: int) -> DataFrame:
+    """The cells that exceed one tile, with their ``n_blocks`` and their ``hub``."""
+    cells = members.groupBy("cell").agg(
+        _n_blocks(F.lit(True), block_size).alias("n_blocks"), F.max_by("id", "slack").alias("hub")
+    )
+    return settle(cells.where("n_blocks > 2"), "large-cells")
+
+
+def _without_hopeless(
+    members: DataFrame, cells: DataFrame, sets: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """Leave out the members of large cells that have too many elements of their own to link.
+
+    Such an element is a difference from every partner. A member's ``slack`` is what that leaves of
+    the distance that its size allows; two members can link only if their slacks add up to 0 or
+    more. Filled-in templates, which share much and are still not similar, go this way.
+    """
+    over, under = threshold.as_integer_ratio()
+    crowd = members.join(cells, "cell", "left_semi")
+    n_shards = parts_for(crowd.agg(F.sum("size")).first()[0], SHARD_RECORDS)
+    counts = _private_counts(sets.join(crowd, "id", "left_semi"), n_shards)
+    size, private = F.col("size"), F.zeroifnull("n_private")
+    slack = size * (under - over) - private * (under + over)
+    crowd = settle(crowd.join(counts, "id", "left").withColumn("slack", slack), "crowd")
+    best = crowd.groupBy("cell").agg(F.max("slack").alias("most"), F.min("size").alias("least"))
+    shares_enough = (size - private) * (under + over) >= (size + F.col("least")) * over
+    hopeful = crowd.join(settle(best, "best-partners"), "cell").where("slack + most >= 0")
+    kept = hopeful.where(shares_enough).select(members.columns)
+    return settle(kept.unionByName(members.join(cells, "cell", "left_anti")), "cells")
+
+
+def _private_counts(sets: DataFrame, n_shards: int) -> DataFrame:
+    """For each ``id``, how many of its elements none of the other sets has."""
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in windows(batch["elements"]):
+                elements, bounds = unpack(batch["elements"][rows], np.uint64)
+                distinct, firsts, counts = np.unique(elements, True, return_counts=True)
+                ids = batch["id"][rows].to_numpy()[rows_of(bounds)[firsts]]
+                yield _HELD.deal(distinct % n_shards, element=distinct, id=ids, alone=counts == 1)
+
+    def count(shard: pa.Table) -> pa.Table:
+        elements, ids, alone = _HELD.gather(shard)
+        _, firsts, counts = np.unique(elements, True, return_counts=True)
+        owners = ids[firsts[alone[firsts] & (counts == 1)]]
+        return pa.table(list(np.unique_counts(owners)), ["id", "n"])
+
+    held = sets.mapInArrow(deal, _HELD.schema)
+    shares = held.groupBy("shard").applyInArrow(count, "id long, n long")
+    return shares.groupBy("id").agg(F.sum("n").alias("n_private"))
+
+
 def _n_blocks(counted: Column, block_size: int) -> Column:
     weight = F.when(counted, _ELEMENTS_PER_MEMBER + F.col("size")).otherwise(0)
     needed = F.ceil(F.sum(weight) / (_ELEMENTS_PER_MEMBER * block_size))

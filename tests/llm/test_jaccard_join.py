@@ -122,7 +122,7 @@ def test_no_link_between_different_texts_is_lost(spark, texts):
     assert sorted(map(tuple, links.collect())) == sorted((a, b) for a, b in expected if a != b)
 
 
-def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
+def test_large_groups_of_near_copies_and_of_templates_cost_linear_work(spark, monkeypatch):
     compare, compared = set_tiles._compare, []
 
     def counting(tiles, *arguments, **options):
@@ -130,9 +130,11 @@ def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
         return compare(tiles, *arguments, **options)
 
     monkeypatch.setattr(set_tiles, "_compare", counting)
-    docs = documents(spark, [edited(words("base", 200), seed, 1) for seed in range(600)])
-    assert set(column(fetch(near_duplicate_groups(docs, block_size=20)), "component_id")) == {0}
-    assert sum(compared) < 8 * 600
+    texts = [edited(words("base", 150), seed, seed % 8) for seed in range(600)]
+    texts += [f"{prose('template', 100)} {prose(seed, 25)}" for seed in range(600)]
+    rows = fetch(near_duplicate_groups(documents(spark, texts), block_size=10))
+    assert column(rows, "component_id") == list(components(range(1200), true_links(texts)).values())
+    assert sum(compared) < 8 * len(texts)
 
 
 def test_one_document_of_each_group_stays(spark):
