@@ -75,7 +75,7 @@ def revision_history(deliveries: DataFrame) -> DataFrame:
     order = ["arrival_id"]
     keyed = cast_measures(deliveries.where(HAS_KEY)).select(*_BAR, *order, *_VERSIONED)
     rows = keyed.distinct().select(*_BAR, *order, F.struct(*_VERSIONED).alias("bar"))
-    lagged = with_lags(slice_crowded(rows, _BAR, order), _BAR, order, ["bar"], 1)
+    lagged = with_lags(slice_crowded(rows, _BAR, order, keyed), _BAR, order, ["bar"], 1)
     flagged = lagged.withColumn("opens", F.expr("NOT bar <=> bar_1"))
     numbered = with_running_totals(flagged, _BAR, order, {"version": F.expr("int(opens)")})
     # The delivery that opens a version also closes the one before, so it is counted for both.

@@ -100,10 +100,15 @@ def slice_all(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName
     return materialize(ranged.withColumn(SLICE, F.spark_partition_id()), "slices")
 
 
-def slice_crowded(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Cut only the crowded groups into slices. Without any, the rows come back as they are."""
+def slice_crowded(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], superset: DataFrame | None = None
+) -> DataFrame:
+    """Cut only the crowded groups into slices. Without any, the rows come back as they are.
+
+    If the rows are costly to compute, their keys can be counted in a cheaper ``superset``.
+    """
     keys = list(keys)
-    crowded = crowded_keys(rows, keys)
+    crowded = crowded_keys(rows if superset is None else superset, keys)
     if crowded is None:
         return rows
     sliced = slice_all(rows.join(crowded, keys, "left_semi"), keys, order)

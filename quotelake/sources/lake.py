@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.functions import quoted
 from quotelake.functions.text import DAY_FILE_NAME, RAW_PREFIX, day_file_pattern
@@ -81,9 +82,9 @@ class Lake:
 
 
 def _set_aside(rows: DataFrame, path: str) -> int:
-    rows.write.parquet(path)
-    count = rows.sparkSession.read.schema(rows.schema).parquet(path).count()
-    if count:
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
+    if count := written.get["rows"]:
         log.warning("%d rows written to %s", count, path)
     return count
 
