@@ -23,17 +23,17 @@ from quotelake.runtime.scratch import materialize
 
 # A peer at this cosine is missed at about this rate, and a better one less often.
 TARGET_COSINE = 0.8
-MISS_RATE = 0.02
+MISS_RATE = 0.04
 
-NEIGHBOURS = 16
+NEIGHBOURS = 32
 MAX_CANDIDATES = 16
 
-_SKETCH_BYTES = 256
+_SKETCH_BYTES = 128
 _KEY_BYTES = 4
 # The share of bits on which two unrelated tickers agree, as all follow the market somewhat.
 _USUAL_AGREEMENT = 0.6
 # A sketch that is this many bits further than the closest is hardly ever of the better peer.
-_DOUBT_BITS = 60
+_DOUBT_BITS = 42
 
 
 def nearest_peers(bars: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def candidate_pairs(vectors: DataFrame) -> DataFrame:
 
 def _orders(tickers: int) -> int:
     """How many sorts it takes for a target peer to land among the neighbours in one of them."""
-    leading_bits = math.log1p(tickers / NEIGHBOURS) / -math.log(_USUAL_AGREEMENT)
+    leading_bits = math.log1p(tickers / (2 * NEIGHBOURS)) / -math.log(_USUAL_AGREEMENT)
     together = (1 - math.acos(TARGET_COSINE) / math.pi) ** leading_bits
     return math.ceil(-math.log(MISS_RATE) / together)
 
