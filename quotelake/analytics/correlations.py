@@ -27,6 +27,11 @@ MIN_COMMON_DAYS = 60
 # Below this share of the sum of squares, a variance from one-pass sums has lost too many digits.
 _CANCELLATION = 1e-4
 
+_TILE = ["list_id", "low", "high"]
+# The blocks that a member of ``block`` meets.
+_ALL_BLOCKS = "sequence(0, blocks - 1)"
+_NEXT_BLOCKS = "array_distinct(array(pmod(block - 1, blocks), block, pmod(block + 1, blocks)))"
+
 
 def list_correlations(
     ticker_lists: DataFrame,
@@ -52,8 +57,8 @@ def list_correlations(
         )
 
     schema = "list_id bigint, one string, other string, common_days bigint, correlation double"
-    members = list_members(ticker_lists)
-    return _map_tiles(members, bars, min_days, block_size, pairs, schema).selectExpr(
+    tiles = _tiles(_in_blocks(list_members(ticker_lists), block_size), _series(bars, min_days))
+    return _map_tiles(tiles, pairs, schema).selectExpr(
         "list_id",
         "least(one, other) AS ticker_a",
         "greatest(one, other) AS ticker_b",
@@ -91,7 +96,8 @@ def strongest_partners(
     """
     layout = arrow_schema(schema)
     strongest_first = Window.partitionBy("list_id", "ticker").orderBy(F.desc("strength"), "partner")
-    by_tile = _map_tiles(list_members(ticker_lists), bars, min_days, block_size, best, schema)
+    tiles = _tiles(_in_blocks(list_members(ticker_lists), block_size), _series(bars, min_days))
+    by_tile = _map_tiles(tiles, best, schema)
     ranked = by_tile.withColumn("place", F.row_number().over(strongest_first))
     return ranked.where(F.col("place") <= count).drop("strength")
 
@@ -107,6 +113,10 @@ def correlation_clusters(
 
     A cluster is named after its smallest ticker. A tile hands on at most one link per ticker,
     which connects the same tickers as all of its pairs would.
+
+    Each block first meets only itself and its two neighbours, which joins up a list that moves
+    together in linear work. Only the members that this leaves outside the list's largest cluster
+    then meet all others, so the result is that of all pairs.
     """
 
     def links(tile: pa.Table) -> pa.Table:
@@ -116,9 +126,14 @@ def correlation_clusters(
         return pa.table({"ticker": tile["ticker"], "linked": tile["ticker"].take(labels)})
 
     schema = "ticker string, linked string"
-    members = _without_copied_lists(list_members(ticker_lists))
-    edges = _map_tiles(members, bars, min_days, block_size, links, schema)
-    joined = connected_components(edges).toDF("ticker", "cluster_name")
+    series = materialize(_series(bars, min_days), "series")
+    members = _in_blocks(_without_copied_lists(list_members(ticker_lists)), block_size)
+    roots = connected_components(_map_tiles(_tiles(members, series, _NEXT_BLOCKS), links, schema))
+    unfinished = members.where("blocks > 3").select("list_id", "ticker")
+    if not unfinished.isEmpty():
+        tiles = _tiles(_outsiders_first(unfinished, series, roots, block_size), series)
+        roots = connected_components(_map_tiles(tiles, links, schema).union(roots))
+    joined = roots.toDF("ticker", "cluster_name")
     sizes = joined.groupBy("cluster_name").agg(F.expr("count(*) + 1 AS cluster_size"))
     clustered = salted_join(joined, sizes, ["cluster_name"], ["ticker"]).unionByName(
         sizes.withColumn("ticker", F.col("cluster_name"))
@@ -139,35 +154,62 @@ def _without_copied_lists(members: DataFrame) -> DataFrame:
     return materialize(salted_join(members, firsts, ["list_id"], ["ticker"], "left_semi"), "lists")
 
 
-def _map_tiles(
-    members: DataFrame,
-    bars: DataFrame,
-    min_days: int,
-    block_size: int,
-    handle: Callable[[pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Call ``handle`` on the return series of every two blocks of a list, sorted by ticker."""
+def _series(bars: DataFrame, min_days: int) -> DataFrame:
+    return collect_series(daily_returns(bars), "return_pct").where(F.size("days") >= min_days)
+
+
+def _in_blocks(members: DataFrame, block_size: int) -> DataFrame:
+    """Give each member its ``block`` and the number of ``blocks`` of its list."""
     blocks = members.groupBy("list_id").agg(F.expr(f"int(ceil(count(*) / {block_size})) AS blocks"))
-    placed = (
+    return (
         salted_join(members, blocks.where("blocks > 1"), ["list_id"], ["ticker"], "left")
         .fillna({"blocks": 1})
         .withColumn("block", F.pmod(F.hash("ticker"), "blocks"))
     )
-    series = collect_series(daily_returns(bars), "return_pct").where(F.size("days") >= min_days)
-    tile = ["list_id", "low", "high"]
+
+
+def _outsiders_first(
+    members: DataFrame, series: DataFrame, roots: DataFrame, block_size: int
+) -> DataFrame:
+    """Deal each list out again, with the members of its largest cluster in the last blocks.
+
+    Their number of ``blocks`` covers only the blocks before those, so they do not meet each other.
+    """
+    named = series.join(roots.toDF("ticker", "root"), "ticker", "left")
+    named = named.selectExpr("ticker", "coalesce(root, ticker) AS root")
+    members = materialize(salted_join(members, named, ["ticker"], ["list_id"]), "unfinished")
+    clusters = members.groupBy("list_id", "root").agg(F.count("*").alias("n"))
+    lists = clusters.groupBy("list_id").agg(
+        F.expr("max(struct(n, root)).root AS main"),
+        F.expr(f"int(ceil(max(n) / {block_size})) AS n_inner"),
+        F.expr(f"int(ceil((sum(n) - max(n)) / {block_size})) AS n_outer"),
+    )
+    inside, outside = "n_outer + pmod(hash(ticker), n_inner)", "pmod(hash(ticker), n_outer)"
+    return salted_join(members, lists.where("n_outer > 0"), ["list_id"], ["ticker"]).selectExpr(
+        "list_id",
+        "ticker",
+        f"if(root = main, {inside}, {outside}) AS block",
+        "if(root = main, n_outer, n_outer + n_inner) AS blocks",
+    )
+
+
+def _tiles(members: DataFrame, series: DataFrame, partners: str = _ALL_BLOCKS) -> DataFrame:
+    """Each member's series, once for each tile in which its block meets one of the ``partners``."""
     return (
-        join_members(placed, series)
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
+        join_members(members, series)
+        .selectExpr("*", f"explode({partners}) AS partner")
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .drop("blocks", "partner")
-        # A fixed number of tasks: tiles are far more work than their size in bytes suggests.
-        .repartition(shuffle_tasks(bars.sparkSession), *tile)
-        .groupBy(*tile)
-        .applyInArrow(lambda rows: handle(rows.sort_by("ticker")), schema)
     )
 
 
+def _map_tiles(tiles: DataFrame, handle: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Call ``handle`` on the series of each tile, sorted by ticker."""
+    # A fixed number of tasks: tiles are far more work than their size in bytes suggests.
+    dealt = tiles.repartition(shuffle_tasks(tiles.sparkSession), *_TILE)
+    return dealt.groupBy(*_TILE).applyInArrow(lambda rows: handle(rows.sort_by("ticker")), schema)
+
+
 def _tile_pairs(tile: pa.Table, min_days: int) -> tuple[np.ndarray, ...]:
     """The row numbers, common days and correlation of a tile's pairs that have enough days."""
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()

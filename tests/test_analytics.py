@@ -3,9 +3,10 @@
 import random
 from datetime import date, timedelta
 
+import numpy as np
 import pytest
 
-from quotelake.analytics import market, smoothing, trend
+from quotelake.analytics import correlations, market, smoothing, trend
 from quotelake.analytics.bars import daily_bars, daily_returns
 from quotelake.operators.notices import trigger_bursts
 from tests.builders import march, raw_quotes, table, tuples
@@ -36,6 +37,31 @@ def test_a_return_spans_seven_days_but_not_eight(spark):
     assert tuples(returns, "day(trade_date)", "return_pct") == [(8, 25)]
 
 
+def test_clusters_skip_connected_members_and_still_find_lone_links(spark, monkeypatch):
+    common, pair, *own = np.random.default_rng(0).normal(size=(128, 120))
+    returns = {f"M{at:03}": common + 0.2 * own[at] for at in range(120)}
+    # TAIL follows BRIDGE alone, and the two of the pair follow only each other.
+    returns |= {"BRIDGE": common + 0.9 * own[120], "TAIL": own[120] + 0.2 * common}
+    returns |= {"PAIR1": pair + 0.2 * own[121], "PAIR2": pair + 0.2 * own[122], "SOLO": own[123]}
+    bars = bars_of(spark, **{name: np.cumprod(1 + one / 100) for name, one in returns.items()})
+    lists = spark.createDataFrame([(1, name) for name in returns], "list_id long, ticker string")
+    map_tiles, n_tiles = correlations._map_tiles, []
+
+    def counting(tiles, *rest):
+        n_tiles.append(tiles.select("low", "high").distinct().count())
+        return map_tiles(tiles, *rest)
+
+    monkeypatch.setattr(correlations, "_map_tiles", counting)
+    found = correlations.correlation_clusters(lists, bars, block_size=5)
+    assert set(tuples(found, "cluster_name", "cluster_size")) == {
+        ("BRIDGE", 122),
+        ("PAIR1", 2),
+        ("SOLO", 1),
+    }
+    # All pairs of the 25 blocks would be 325 tiles.
+    assert sum(n_tiles) <= 100
+
+
 def test_records_equal_a_rescan_of_every_window(spark):
     rng = random.Random(0)
     closes = {day: rng.randint(1, 8) for day in range(400) if rng.random() < 0.5}
