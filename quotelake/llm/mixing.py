@@ -36,6 +36,7 @@ def plan_mix(
     max_repeats: int = 3,
     seed: int = 0,
     size: Column | None = None,
+    trials: int = 32,
 ) -> DataFrame:
     """Add each document's ``size`` and ``copies``, and its source's ``source_size`` and ``target``.
 
@@ -47,6 +48,10 @@ def plan_mix(
     more with a probability of the rate's fraction, decided by a hash of the document and ``seed``.
     So reruns agree, however the rows are partitioned.
 
+    One such draw can leave a source of few documents far from its target. So each source is drawn
+    with ``trials`` seeds and keeps the first that comes nearest. That shifts the chance only of a
+    document that is a sizeable part of its source; with one trial the draws are independent.
+
     ``size`` is the number of words unless another column is given, such as a token count; null
     counts as 0. A null source is a source of its own, and comes last. A source of size 0 gets no
     copies. Rows with a null or repeated id count like any other, and equal rows get equal copies.
@@ -54,24 +59,37 @@ def plan_mix(
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, share, max_repeats) < 0:
         raise ValueError("weights must be given, and no weight, share or limit may be negative")
+    if trials < 1:
+        raise ValueError("there must be at least one trial")
     size = F.zeroifnull(word_count() if size is None else size).cast("long")
     sized = wrap(docs, key=group_key("source"), size=size)
-    totals = sized.groupBy("key", F.col("row.source")).agg(F.sum("size").alias("source_size"))
+    sized = sized.withColumn("lot", F.xxhash64(F.lit(seed), "row.doc_id", "key", "size"))
+    lots = settle(sized.select("key", "row.source", "size", "lot"), "lots")
+    totals = lots.groupBy("key", "source").agg(F.sum("size").alias("source_size"))
     sources = settle(_weighted(settle(totals, "source-sizes"), weights), "sources")
 
     ceiling = F.col("source_size") * float(max_repeats)
     target = F.least(F.col("weight") * _size_per_weight(sources, ceiling, share), ceiling)
     targets = sources.select("key", "source_size", target.alias("target"))
-    drawn = sized.withColumn("draw", _uniform(seed, "row.doc_id", "key", "size"))
-    rate = F.zeroifnull(F.try_divide("target", "source_size"))
-    copies = F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("int")
-    planned = look_up(drawn, targets, "key", "draw").withColumn("copies", copies.cast("int"))
+    rates = targets.withColumn("rate", F.zeroifnull(F.try_divide("target", "source_size")))
+    rates = settle(_with_nearest_trial(rates, lots, trials), "rates")
+    planned = look_up(sized, rates, "key", "lot").withColumn("copies", F.expr(_copies("trial")))
     return unwrap(planned, "size", "source_size", "target", "copies")
 
 
-def _uniform(seed: int, *columns: str) -> Column:
-    """A number in [0, 1) that depends only on the seed and the columns."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(1 << 53)
+def _copies(trial: int | str) -> str:
+    """The whole part of ``rate``, plus one if a hash of ``lot`` and the trial is below the rest."""
+    draw = f"shiftrightunsigned(xxhash64(lot, {trial}), 11) / {1 << 53}"
+    return f"(int(rate) + int({draw} < rate - int(rate)))"
+
+
+def _with_nearest_trial(rates: DataFrame, lots: DataFrame, trials: int) -> DataFrame:
+    """Add the ``trial`` that misses each source's target least. One aggregate makes all trials."""
+    misses = (f"abs(sum(size * {_copies(trial)}) - target)" for trial in range(1, trials + 1))
+    by_source = look_up(lots, rates, "key", "lot").groupBy(rates.columns)
+    tried = by_source.agg(F.expr(f"array({', '.join(misses)}) AS misses"))
+    nearest = "int(array_position(misses, array_min(misses))) AS trial"
+    return tried.selectExpr(*rates.columns, nearest)
 
 
 def _weighted(totals: DataFrame, weights: Weights) -> DataFrame:

@@ -36,6 +36,22 @@ def test_sources_come_near_their_targets_however_the_rows_are_joined(spark, monk
     assert fetch(plan_mix(docs.repartition(5), **plan)) == planned
 
 
+def test_trials_bring_small_sources_near_their_targets_and_favour_no_size(spark):
+    docs = spark.range(8000).selectExpr("id AS doc_id", "string(id % 200) AS source")
+    size = F.pow(1.1, F.floor(F.col("doc_id") / 200)) * 20
+    taken = F.sum(F.col("size") * F.col("copies"))
+
+    def worst_miss(planned):
+        misses = planned.groupBy("source").agg(F.abs(taken / F.max("target") - 1).alias("miss"))
+        return misses.agg(F.max("miss")).first()[0]
+
+    planned = plan_mix(docs, [1], share=0.4, size=size)
+    assert worst_miss(planned) < 0.08
+    assert worst_miss(plan_mix(docs, [1], share=0.4, size=size, trials=1)) > 0.4
+    by_size = planned.groupBy(F.floor(F.col("doc_id") / 2000)).agg(F.avg("copies")).collect()
+    assert [chance for _, chance in by_size] == pytest.approx([0.4] * 4, abs=0.035)
+
+
 def test_the_mix_repeats_whole_rows(spark):
     long = "w " * 200_000
     rows = [(1, "a", long), (1, "a", long), (None, None, long), (3, "unweighted", long * 3)]
@@ -54,3 +70,5 @@ def test_no_documents_give_no_rows_and_bad_weights_are_refused(spark):
     for weights in ((), {"a": -1}):
         with pytest.raises(ValueError):
             plan_mix(nothing, weights)
+    with pytest.raises(ValueError):
+        plan_mix(nothing, [1], trials=0)
