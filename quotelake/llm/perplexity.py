@@ -5,7 +5,6 @@ fixed size are broadcast to keep that join small and even: a bit filter that rul
 n-grams, and the weights of the most frequent ones, which would crowd their shards.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -57,22 +56,15 @@ class _Summary(NamedTuple):
     head: pd.Series
 
 
-def trusted_documents(
-    docs: DataFrame,
-    labels: DataFrame,
-    share: float = 1 / 16,
-    min_docs: int = 1000,
-    max_docs: int = 1_000_000,
-) -> DataFrame:
-    """A sample of the documents that are labelled with ``quality`` 1 and not as ``toxic``.
+def trusted_documents(docs: DataFrame, labels: DataFrame, max_docs: int | None = None) -> DataFrame:
+    """All documents that are labelled with ``quality`` 1 and not as ``toxic``.
 
-    A hash draws the ``share`` of all such ids, but at least ``min_docs`` if there are as many. So
-    the model grows with the corpus, up to the bound ``max_docs``.
+    To hold some out for judging a model, give ``max_docs``: a hash then draws that many ids.
     """
     ids = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id").distinct()
-    count = min(max(math.ceil(share * ids.count()), min_docs), max_docs)
-    drawn = ids.orderBy(F.xxhash64("doc_id")).limit(count)
-    return docs.join(broadcast_if_small(drawn), "doc_id", "left_semi")
+    if max_docs is not None:
+        ids = ids.orderBy(F.xxhash64("doc_id")).limit(max_docs)
+    return docs.join(broadcast_if_small(ids), "doc_id", "left_semi")
 
 
 def train_model(trusted: DataFrame, order: int = 3, shard_ngrams: int = 1 << 19) -> DataFrame:

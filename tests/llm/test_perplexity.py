@@ -96,6 +96,20 @@ def test_held_out_documents_are_told_apart(spark, medium_tables):
     assert kept[1] > 0.97 and kept[0] < 0.35
 
 
+def test_every_trusted_document_is_trained_on(spark):
+    docs = documents(spark, [f"w{at}" for at in range(1204)])
+    marks = [*[(1, 0)] * 1200, (1, None), (1, 1), (0, 0)]
+    rows = [(at, *mark) for at, mark in enumerate(marks)]
+    labels = spark.createDataFrame(rows, "doc_id long, quality int, toxic int")
+    trusted = trusted_documents(docs, labels)
+    assert column(fetch(trusted), "doc_id") == list(range(1201))
+
+    scores = fetch(score_documents(docs.withColumn("lang", F.lit("en")), train_model(trusted)))
+    textbook = Textbook([f"w{at}" for at in range(1201)], 3)
+    expected = [textbook.perplexity("w0")] * 1201 + [textbook.perplexity("unseen")] * 3
+    assert column(scores, "perplexity") == pytest.approx(expected, rel=1e-6)
+
+
 def test_empty_tables(spark):
     model = train_model(documents(spark, []))
     assert column(fetch(score_documents(scorable(spark, ["a b"]), model)), "perplexity") == [1]
