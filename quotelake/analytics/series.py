@@ -5,6 +5,7 @@ bounds its length.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,9 @@ from quotelake.functions.numbers import clip
 RETURN_LIMIT_PCT = 20.0
 MIN_RETURNS = 60
 
+# The values that a task works on at a time. Its working arrays take some 200 bytes for each.
+SLICE_VALUES = 50_000
+
 Batch = pa.RecordBatch | pa.Table
 
 
@@ -37,6 +41,16 @@ def return_vectors(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame
     )
 
 
+def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's series in batches of about ``SLICE_VALUES`` values each. No series is cut."""
+    for batch in batches:
+        lengths = batch["values"].value_lengths().to_numpy()
+        slices = (np.cumsum(lengths) - lengths) // SLICE_VALUES
+        starts = np.unique(slices, return_index=True)[1].tolist()
+        for start, end in pairwise([*starts, batch.num_rows]):
+            yield batch[start:end]
+
+
 def flatten(series: Batch, column: str) -> tuple[np.ndarray, np.ndarray]:
     """All elements of an array column, and for each the number of the row that it is from."""
     arrays = series[column]

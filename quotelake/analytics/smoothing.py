@@ -1,7 +1,7 @@
 """Indicators that are smoothed recursively over a ticker's whole history.
 
-A window cannot refer to its own previous result, so the recursion runs in pandas, over a whole
-batch of tickers at a time.
+A window cannot refer to its own previous result, so the recursion runs in pandas, over the whole
+histories of a few tickers at a time.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -11,7 +11,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quotelake.analytics.series import collect_series, flatten
+from quotelake.analytics.series import collect_series, flatten, in_slices
 
 # Takes the closes and the number of each one's ticker; gives columns for some or all of them.
 Smoother = Callable[[pd.Series, pd.Series], Sequence[pd.Series]]
@@ -54,7 +54,7 @@ def _decay(values: pd.Series, tickers: pd.Series, weight: float) -> pd.Series:
 
 def _per_bar(bars: DataFrame, smooth: Smoother, names: Sequence[str]) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             closes, owners = flatten(batch, "values")
             columns = smooth(pd.Series(closes), pd.Series(owners))
             rows = columns[0].index.to_numpy(np.int64)

@@ -98,6 +98,40 @@ def test_the_strength_index_starts_at_the_fifteenth_bar(spark):
     assert smoothing.wilder_rsi(bars.where("ticker = 'short'")).isEmpty()
 
 
+@pytest.fixture
+def many_histories(spark, monkeypatch):
+    """600 tickers of 300 bars for one task, which fails if it smooths over 60,000 bars at once."""
+    decay = smoothing._decay
+
+    def guarded(values, *rest):
+        if len(values) > 60_000:
+            raise MemoryError(f"{len(values)} bars at once")
+        return decay(values, *rest)
+
+    monkeypatch.setattr(smoothing, "_decay", guarded)
+    bars = spark.range(600 * 300, numPartitions=1).selectExpr(
+        "format_string('T%03d', id div 300) AS ticker",
+        "date_from_unix_date(int(id % 300)) AS trade_date",
+        "double(1 + id * id % 997) AS close",
+    )
+    return bars.coalesce(1), 1.0 + np.arange(600 * 300).reshape(600, 300) ** 2 % 997
+
+
+def by_ticker_and_day(rows):
+    return rows.toArrow().sort_by([("ticker", "ascending"), ("trade_date", "ascending")])
+
+
+def test_the_strength_index_takes_a_few_whole_histories_at_a_time(many_histories):
+    bars, closes = many_histories
+    moves = np.stack([np.diff(closes), -np.diff(closes)]).clip(min=0)
+    means = [moves[..., :14].mean(axis=2)]
+    for day in range(14, 299):
+        means.append((13 * means[-1] + moves[..., day]) / 14)
+    gain, loss = np.stack(means, axis=2)
+    found = by_ticker_and_day(smoothing.wilder_rsi(bars))
+    np.testing.assert_allclose(found["rsi"], (100 * gain / (gain + loss)).ravel(), rtol=1e-9)
+
+
 @pytest.mark.usefixtures("tiny_groups")
 def test_the_median_is_exact_when_ties_span_many_slices(spark):
     closes = {f"T{at}": [4, 4 if at < 50 else 5] for at in range(100)}
