@@ -132,6 +132,21 @@ def test_the_strength_index_takes_a_few_whole_histories_at_a_time(many_histories
     np.testing.assert_allclose(found["rsi"], (100 * gain / (gain + loss)).ravel(), rtol=1e-9)
 
 
+def test_exponential_averages_take_a_few_whole_histories_at_a_time(many_histories):
+    def average(values, span):
+        means = [values[:, 0]]
+        for today in values.T[1:]:
+            means.append(means[-1] + (today - means[-1]) * 2 / (span + 1))
+        return np.stack(means, axis=1)
+
+    bars, closes = many_histories
+    fast, slow = average(closes, 12), average(closes, 26)
+    expected = [fast, slow, fast - slow, average(fast - slow, 9)]
+    found = by_ticker_and_day(smoothing.ema_macd(bars))
+    for name, values in zip(("ema12", "ema26", "macd", "macd_signal"), expected):
+        np.testing.assert_allclose(found[name], values.ravel(), rtol=1e-9, atol=1e-9)
+
+
 @pytest.mark.usefixtures("tiny_groups")
 def test_the_median_is_exact_when_ties_span_many_slices(spark):
     closes = {f"T{at}": [4, 4 if at < 50 else 5] for at in range(100)}
