@@ -3,9 +3,12 @@
 Aggregations need no help, since Spark combines them before the shuffle. A window or a join sends
 all rows of a key to one task. Here crowded keys are found by counting and are then shared among
 tasks: by a salt for joins, and by cutting their ordered rows into slices for windows.
+
+An aggregation with about as many groups as rows has another weakness: its hash tables take many
+times the compressed bytes by which Spark sizes tasks. Its tasks are sized by rows instead.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -91,6 +94,24 @@ def salt_crowded(
     return dealt, copied, [*keys, "_salt"]
 
 
+def combine_in_bounded_tasks(
+    rows: DataFrame, n_rows: int, key: str, combine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Aggregate ``n_rows`` rows in tasks of about twice ``max_group_rows``, dealt by ``key``.
+
+    ``combine`` must group by ``key`` among other columns and accept its own results as input. Rows
+    of crowded keys pass through it before the shuffle as well, so their repeats crowd no task.
+    """
+    spark = rows.sparkSession
+    crowded = crowded_keys(rows, [key])
+    if crowded is not None:
+        lookup, same = crowded.select(F.col(key).alias("_key")), F.equal_null(key, "_key")
+        combined = combine(rows.join(lookup, same, "left_semi"))
+        rows = rows.join(lookup, same, "left_anti").unionByName(combined)
+    n_tasks = max(-(-n_rows // (2 * max_group_rows(spark))), spark.sparkContext.defaultParallelism)
+    return combine(rows.repartition(n_tasks, key))
+
+
 def slice_all(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Cut the rows, sorted by key and order, into numbered slices of about equal size.
 

@@ -10,11 +10,12 @@ from quotelake.operators.dedup import HAS_KEY
 from quotelake.operators.deliveries import final_bars
 from quotelake.operators.indicators import DEFAULT_LOOKBACK_DAYS, check_lookback
 from quotelake.operators.normalize import normalize_quotes
+from quotelake.operators.skew import combine_in_bounded_tasks
 from quotelake.operators.tickers import join_members, list_members
 from quotelake.operators.union import union_batches
 from quotelake.runtime.scratch import materialize
 from quotelake.schemas import AGGREGATES, DATE_PARTS, ddl
-from quotelake.sources.day_table import DayTable, bar_days, days_of
+from quotelake.sources.day_table import DayTable, bar_days, days_of, fetch_per_day
 from quotelake.sources.indicator_table import IndicatorTable, daily_closes
 from quotelake.sources.lake import Lake
 from quotelake.sources.raw_layer import RawLayer
@@ -25,6 +26,11 @@ ALERT_UP = 1.05
 ALERT_DOWN = 0.95
 
 _AGGREGATE_KEY = ["dt", *DATE_PARTS, "ticker"]
+_MERGES = {
+    **dict.fromkeys(("sum_close", "sum_volume", "row_count", "closes"), "sum"),
+    **dict.fromkeys(("max_close", "batch_id"), "max"),
+    "min_close": "min",
+}
 _ALERT_KEY = ["list_id", "ticker", "trade_date", "direction"]
 
 
@@ -86,26 +92,28 @@ def aggregate_daily(raw: DataFrame, lake: Lake, interval: str | None = None) ->
             "1L AS row_count",
             "bigint(closing_price IS NOT NULL) AS closes",
             f"{batch_id}L AS batch_id",
+            "false AS done",
         )
+        days = fetch_per_day(quotes.groupBy("dt").count()).to_pydict()
 
         def add_batch(stored: DataFrame) -> DataFrame:
-            done = stored.where(F.col("batch_id") == batch_id)
-            pending = _combine(singles).join(done, _AGGREGATE_KEY, "left_anti")
-            return _combine(union_batches([stored, pending]))
+            marked = stored.withColumn("done", F.col("batch_id") == batch_id).drop("avg_close")
+            partials, n_rows = union_batches([marked, singles]), stored.count() + sum(days["count"])
+            merged = combine_in_bounded_tasks(partials, n_rows, "ticker", _combine)
+            return merged.drop("done").withColumn("avg_close", F.try_divide("sum_close", "closes"))
 
-        daily_aggregates_table(batch.sparkSession, lake).rewrite_days(days_of(quotes), add_batch)
+        daily_aggregates_table(batch.sparkSession, lake).rewrite_days(days["dt"], add_batch)
 
     return start_batches(raw, fold, lake, "daily_aggregates", interval)
 
 
 def _combine(partials: DataFrame) -> DataFrame:
-    """Merge partial aggregates of the same ticker and day."""
-    merged = partials.groupBy(*_AGGREGATE_KEY).agg(
-        *(F.sum(name).alias(name) for name in ("sum_close", "sum_volume", "row_count", "closes")),
-        *(F.max(name).alias(name) for name in ("max_close", "batch_id")),
-        F.min("min_close").alias("min_close"),
+    """Merge partial aggregates of one ticker and day. One that is ``done`` takes in no more."""
+    merged = (
+        F.expr(f"if(any(done), {how}({name}) FILTER (WHERE done), {how}({name})) AS {name}")
+        for name, how in _MERGES.items()
     )
-    return merged.withColumn("avg_close", F.try_divide("sum_close", "closes"))
+    return partials.groupBy(*_AGGREGATE_KEY).agg(*merged, F.expr("any(done) AS done"))
 
 
 def alerts_table(spark: SparkSession, lake: Lake) -> DayTable:

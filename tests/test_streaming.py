@@ -17,6 +17,7 @@ from quotelake.sources.tables import read_table, stream_table
 from quotelake.streaming import arrivals, board, quotes
 from tests.builders import arrow_table, day_key, march, payload, raw_quotes, record, table, tuples
 from tests.compare import assert_same_rows, run_sql
+from tests.stages import most_tasks
 
 
 class Inbox:
@@ -96,6 +97,24 @@ def test_tables_survive_disorder_and_a_replay(
     assert_same_rows(open_table(spark, lake).read().select(expected.column_names), expected)
 
 
+@pytest.mark.usefixtures("tiny_groups")
+def test_aggregating_tasks_multiply_with_new_and_stored_rows(spark, tmp_path, lake):
+    inbox = Inbox(spark, tmp_path, "raw_quotes")
+
+    def catch_up():
+        query = quotes.aggregate_daily(inbox.stream, lake)
+        query.awaitTermination()
+        assert most_tasks(spark, query.runId) >= 2000 / 40
+
+    for close, tickers in ((1, [f"T{at}" for at in range(2000)]), (3, ["T0"] * 99)):
+        inbox.deliver([{"ticker": name, "date": march(2), "close": close} for name in tickers])
+        catch_up()
+    forget_last_commit(lake)
+    catch_up()
+    found = tuples(quotes.daily_aggregates_table(spark, lake).read(), "row_count", "avg_close")
+    assert found == [*[(1, 1)] * 1999, (100, 2.98)]
+
+
 def test_each_alert_is_logged_once(spark, tmp_path, lake, awkward_tables):
     def start(stream, target):
         return quotes.alert_lists(stream, read_table(spark, awkward_tables, "ticker_lists"), target)
