@@ -7,7 +7,7 @@ from quotelake.functions.numbers import finite
 from quotelake.operators.dedup import HAS_KEY
 from quotelake.operators.indicators import DEFAULT_LOOKBACK_DAYS
 from quotelake.operators.normalize import normalize_quotes
-from quotelake.operators.skew import broadcast_if_small
+from quotelake.operators.skew import broadcast_if_small, combine_in_bounded_tasks
 from quotelake.schemas import MEASURES, UNDATED
 
 # Each fault of a row and its test, where ``bar`` holds the finite measures. A test that meets a
@@ -66,9 +66,12 @@ def validate_quotes(raw: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS)
     A missing ticker, date or close column is an error. A failed check is only a row.
     """
     quotes = normalize_quotes(raw).fillna({"dt": UNDATED})
-    cells = quotes.groupBy("dt", "ticker", "trade_date").agg(F.count("*").alias("n"))
     last_days = quotes.groupBy("dt").agg(F.max("trade_date").alias("last_day"))
-    timeline = _with_lookback(cells.join(broadcast_if_small(last_days), "dt"), lookback_days)
+    singles = quotes.selectExpr("dt", "ticker", "trade_date", "1L AS n")
+    singles = singles.join(broadcast_if_small(last_days), "dt")
+    # The cells come dealt by ticker, so the window and the counts per ticker share their tasks.
+    cells = combine_in_bounded_tasks(singles, raw.count(), "ticker", _count_cells)
+    timeline = _with_lookback(cells, lookback_days)
     keyed = "ticker IS NOT NULL AND trade_date IS NOT NULL"
     per_ticker = {
         "dated_rows": "sum(n) FILTER (WHERE trade_date IS NOT NULL)",
@@ -89,6 +92,10 @@ def validate_quotes(raw: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS)
     )
 
 
+def _count_cells(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("dt", "ticker", "trade_date", "last_day").agg(F.sum("n").alias("n"))
+
+
 def _with_lookback(cells: DataFrame, lookback_days: int) -> DataFrame:
     """Count the ticker's rows in the lookback up to each cell, in place of a range join.
 

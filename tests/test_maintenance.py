@@ -14,6 +14,7 @@ from quotelake.sources.raw_layer import RawLayer
 from quotelake.sources.tables import read_table
 from tests.builders import march, raw_quotes, table, tuples
 from tests.compare import assert_same_rows
+from tests.stages import most_tasks
 
 
 def deliveries(spark, *bars):
@@ -152,3 +153,20 @@ def test_screening_puts_every_row_in_exactly_one_place(spark, lake, awkward_tabl
     sound = spark.read.parquet(lake.path("screened", "*", "verdict=sound")).select(raw.columns)
     assert sound.count() + faulty.count() == raw.count()
     assert raw.exceptAll(sound.union(faulty)).isEmpty()
+
+
+@pytest.mark.usefixtures("tiny_groups")
+def test_checking_tasks_multiply_with_the_rows(spark):
+    bars = [(f"T{at}", day) for at in range(1000) for day in (2, 3)] + [("T0", 2), (None, 3)] * 100
+    rows = [{"ticker": ticker, "date": march(day)} for ticker, day in bars]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "raw-checks")
+    try:
+        checks = maintenance.check_raw_layer(table(spark, "raw_quotes", rows))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert most_tasks(spark, "raw-checks") >= len(rows) / 40
+    by_day = checks.groupBy("dt").pivot("check_name").sum("observed")
+    assert tuples(by_day, "dt", "dated_rows", "tickers", "lookback_rows", "repeated_keys") == [
+        ("2026-03-02", 1100, 1000, 1100, 1),
+        ("2026-03-03", 1100, 1000, 2100, 0),
+    ]
