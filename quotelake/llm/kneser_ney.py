@@ -1,106 +1,288 @@
-"""Estimating an interpolated modified Kneser-Ney model of words with aggregates and joins.
+"""Estimating an interpolated modified Kneser-Ney model of words with two shuffles of counts.
 
 See Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998).
 
-The model comes out in additive form. An n-gram's weight is the log of how much it raises its last
-word above backing off, plus the log of its own back-off factor. A text's log likelihood is the sum
-of the weights of all its n-grams of every order, and of the empty n-gram once for each token.
-Unseen n-grams weigh nothing, so each can be looked up without regard to the others.
+The first shuffle counts each n-gram in the shard of its last two words, which thus holds all that
+it backs off to but the single word. The second adds up what spans shards, the totals of words and
+of contexts, and addresses them to the shards that need them. The model stores these whole numbers,
+which take far less space than weights; a task derives the weights of the shard that it probes.
+
+The weights are additive. An n-gram's weight is the log of how much it raises its last word above
+backing off, plus the log of its own back-off factor. A text's log likelihood is the sum of the
+weights of all its n-grams of every order, and of the empty n-gram once for each token. Unseen
+n-grams weigh nothing, so each can be looked up without regard to the others.
+
+N-grams are matrices of word codes with a row per place. Shorter ones are padded with ``NO_WORD``.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.arrays import text_windows
-from quotelake.llm.hashing import word_hashes
-from quotelake.llm.tables import settle
-
-BEGIN, END = 1, 2
+from quotelake.llm.arrays import bounds_of, text_windows
+from quotelake.llm.blocks import SHARD_RECORDS
+from quotelake.llm.hashing import extend
+from quotelake.llm.number_blocks import BLOCKS, deal, gather, in_portions, stack
+from quotelake.llm.tables import broadcast_object, parts_for, settle
+from quotelake.llm.word_codes import BEGIN, NO_WORD, WordCodes, code_words
 
 # The discounts of counts of 1, 2 and more where the text is too small or odd to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# Weights are whole multiples of this, so that a sum does not depend on the order of its terms.
+WEIGHT_UNIT = 2.0**-24
+
+# The shard of the blocks that make up the summary, and its parts.
+_SUMMARY = -1
+_SHAPE, _RANKED, _BITS, _TALLIES, _COMMON_TOTALS = range(5)
+# The parts of any other shard. Those from 0 up are the totals sent by the shard of that number.
+_COUNTS, _RARE_TOTALS = -1, -2
 
-def framed_words(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word hashes of each text between ``order - 1`` begin marks and one end mark."""
-    words, bounds = word_hashes(texts)
-    places = np.column_stack([*[bounds[:-1]] * (order - 1), bounds[1:]]).ravel()
-    marks = np.tile(np.array([*[BEGIN] * (order - 1), END], np.uint64), len(bounds) - 1)
-    return np.insert(words, places, marks), bounds + order * np.arange(len(bounds))
+# An n-gram's totals: its count if it is a single word, the sum of the counts of its followers, and
+# how many of those are 1, 2 and more.
+_N_TOTALS = 5
+# A tally: a length, how many of its n-grams have the counts 1 to 4, their number and their sum.
+_N_TALLIES = 7
 
 
-def ngram_weights(texts: DataFrame, order: int) -> DataFrame:
-    """The hashed ``words`` of n-grams of ``text``, a ``weight`` and how often they were ``seen``.
+class Summary(NamedTuple):
+    """What every task needs of a model. Its size does not depend on the number of n-grams.
 
-    An n-gram can have two rows, one as a prediction and one as a context; their weights add up.
+    ``discounts`` are by length and count. ``even`` is the chance of an unknown word. ``weights``
+    are those of the marks and ranked words; that of ``BEGIN`` covers a text's whole opening.
     """
-    names = [f"word{at}" for at in range(order)]
-    counts = _counts(texts, names)
-    parts, shorter = [], None
-    for length in range(1, order + 1):
-        words, grams = names[-length:], counts[length]
-        grams = grams.withColumn("discount", _discount(grams))
-        contexts = grams.groupBy(words[:-1]).agg(
-            F.sum("n").alias("total"),
-            (F.sum("discount") / F.sum("n")).alias("backoff"),
-            F.sum("seen").alias("seen"),
-        )
-        contexts = settle(contexts.where("total > 0"), "contexts")
-        if length == 1:
-            # Below the words lies an even choice among them and one unknown word.
-            total, backoff = next(iter(contexts.select("total", "backoff").take(1)), (1, 1.0))
-            even = F.lit(backoff / (grams.count() + 1))
-            contexts = contexts.withColumn("backoff", even)
-            grams = grams.withColumns({"total": F.lit(total), "backoff": even, "shorter": F.lit(1)})
-        else:
-            # Both sides are plain scans, so Spark can split the partitions of frequent words.
-            grams = grams.join(contexts.drop("seen"), words[:-1]).join(shorter, words[1:])
-        backed_off = F.col("backoff") * F.col("shorter")
-        chance = (F.col("n") - F.col("discount")) / F.col("total") + backed_off
-        weight = F.log(chance / backed_off).alias("weight")
-        grams = settle(grams.select(*words, chance.alias("shorter"), weight, "seen"), "chances")
-        shorter = grams.select(*words, "shorter")
-        parts.append(grams.select(_listed(words), "weight", "seen"))
-        parts.append(contexts.select(_listed(words[:-1]), F.log("backoff"), "seen"))
-    return reduce(DataFrame.union, parts)
-
-
-def _listed(words: list[str]) -> Column:
-    return F.array(*words).cast("array<long>").alias("words")
-
-
-def _counts(texts: DataFrame, names: list[str]) -> dict[int, DataFrame]:
-    """The n-grams of each length. Below the longest, ``n`` counts the distinct words before one."""
-    order = len(names)
+
+    order: int
+    n_shards: int
+    codes: WordCodes
+    discounts: np.ndarray
+    word_total: int
+    even: float
+    weights: np.ndarray
+
+
+class _Level(NamedTuple):
+    """A shard's n-grams of one length, their counts, and their places in the next shorter level."""
+
+    grams: np.ndarray
+    n: np.ndarray
+    shorter: np.ndarray
+
+
+def ngram_keys(grams: np.ndarray) -> np.ndarray:
+    """A hash of each n-gram, which padding does not change."""
+    return reduce(extend, grams, np.zeros(grams.shape[1], np.uint64))
+
+
+def shard_of(grams: np.ndarray, n_shards: int) -> np.ndarray:
+    """The shard that holds each n-gram."""
+    return (ngram_keys(grams[-2:]) % n_shards).view(np.int64)
+
+
+def in_units(factors: np.ndarray | float) -> np.ndarray:
+    """The weights of these factors of a likelihood."""
+    return np.rint(np.log(factors) / WEIGHT_UNIT).astype(np.int64)
+
+
+def count_ngrams(texts: DataFrame, order: int, shard_ngrams: int, ranked_words: int) -> DataFrame:
+    """The blocks of the model of ``text``, with about ``shard_ngrams`` tokens to a shard."""
+    spark = texts.sparkSession
+    codes, n_tokens = code_words(texts, ranked_words)
+    n_shards, first_rare = parts_for(n_tokens, shard_ngrams), codes.first_rare
+    shared = broadcast_object(spark, codes)
 
     def longest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_windows(batches):
-            words = framed_words(batch["text"], order)[0].view(np.int64)
+            words = shared.value.framed(batch["text"], order)[0]
             ends = np.flatnonzero(words != BEGIN)
-            yield pa.record_batch([words[ends - back] for back in range(order)][::-1], names)
+            grams, places = _distinct(words[ends + np.arange(1 - order, 1)[:, None]])
+            counted = stack(grams, np.bincount(places))
+            yield from deal(counted, shard_of(grams, n_shards)).to_batches()
+
+    def shares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(len(batch)):
+                yield from _share_totals(pa.table(batch[at : at + 1]), order, n_shards).to_batches()
+
+    dealt = texts.select("text").mapInArrow(longest, BLOCKS).groupBy("shard")
+    counts = settle(dealt.applyInArrow(lambda shard: _add_counts(shard, order), BLOCKS), "counts")
+    dealt = counts.where(F.col("shard") != _SUMMARY).mapInArrow(shares, BLOCKS).groupBy("shard")
+    totals = dealt.applyInArrow(lambda shard: _add_totals(shard, order, first_rare), BLOCKS)
+    fixed = {_SHAPE: [order, n_shards], _RANKED: codes.ranked.to_numpy(), _BITS: codes.bits}
+    head = pa.concat_tables(deal(stack(values), _SUMMARY, part) for part, values in fixed.items())
+    # Spark stops reading a local table at its first empty chunk.
+    head = settle(spark.createDataFrame(head.combine_chunks(), BLOCKS), "word-codes")
+    shared.unpersist()
+    return counts.union(settle(totals, "totals")).union(head)
+
+
+def summarize(model: DataFrame) -> Summary:
+    """Read a model's word codes, and estimate its discounts and the weights of ranked words."""
+    blocks = model.where(F.col("shard") == _SUMMARY).toArrow()
+    shape, ranked, bits = (gather(blocks, 1, part)[0] for part in (_SHAPE, _RANKED, _BITS))
+    (order, n_shards), codes = shape.tolist(), WordCodes(pd.Index(ranked), bits)
+    shares = gather(blocks, _N_TALLIES, _TALLIES)
+    tallies = [shares[1:, shares[0] == length].sum(axis=1).tolist() for length in range(order + 2)]
+    discounts = np.array([[0, *_discounts(tally[:4])] for tally in tallies])
+
+    # Below the words lies an even choice among them and one unknown word.
+    once, twice, _, _, n_words, total = tallies[1]
+    backoff = discounts[1] @ [0, once, twice, n_words - once - twice] / total if total else 1.0
+    weights = np.zeros(codes.first_rare, np.int64)
+    summary = Summary(order, n_shards, codes, discounts, total, backoff / (n_words + 1), weights)
+    grams, found = _listed_weights(blocks, _COMMON_TOTALS, summary)
+    np.add.at(weights, grams[-1], found)
+    return summary
+
+
+def shard_weights(blocks: pa.Table, summary: Summary) -> pd.Series:
+    """The weights of a shard's rare words and longer n-grams, by their keys."""
+    order = summary.order
+    levels = _levels(gather(blocks, order + 1, _COUNTS))
+    needed, places = _needed(levels)
+    totals = gather(blocks.filter(blocks["part"].to_numpy() >= 0).sort_by("part"), _N_TOTALS)
+    as_sent = np.argsort(shard_of(needed, summary.n_shards), kind="stable")
+    for field in totals:
+        field[as_sent] = field.copy()
+
+    found = [_listed_weights(blocks, _RARE_TOTALS, summary)]
+    chance = _word_chance(totals[0, places[0]], summary)
+    for length, (grams, n, shorter) in enumerate(levels[1:], 2):
+        context = totals[:, places[length - 1]]
+        backed_off = _backoff(context, summary.discounts[length]) * chance[shorter]
+        chance = (n - summary.discounts[length, np.minimum(n, 3)]) / context[1] + backed_off
+        weights = in_units(chance / backed_off)
+        if length < order:
+            own = totals[:, places[order + length - 2]]
+            weights += in_units(_backoff(own, summary.discounts[length + 1]))
+        found.append((grams, weights))
+    keys = np.concatenate([ngram_keys(grams) for grams, _ in found])
+    return pd.Series(np.concatenate([weights for _, weights in found]), keys)
+
+
+def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in the order in which they come, and each n-gram's place among them."""
+    places, keys = pd.factorize(ngram_keys(grams))
+    holders = np.empty(len(keys), np.int64)
+    holders[places] = np.arange(len(places))
+    return grams.take(holders, axis=1), places
+
 
-    grams = texts.select("text").mapInArrow(longest, ", ".join(f"{name} long" for name in names))
-    counted = grams.groupBy(names).agg(F.count("*").alias("n"), F.count("*").alias("seen"))
-    counts = {order: settle(counted, "counts")}
-    for length in range(order - 1, 0, -1):
-        suffixes = counts[length + 1].groupBy(names[-length:])
-        counted = suffixes.agg(F.count("*").alias("n"), F.sum("seen").alias("seen"))
-        counts[length] = settle(counted, "counts")
-    return counts
+def _add_up(records: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """One record for each n-gram with the sums of its other fields, and each record's place."""
+    grams, places = _distinct(records[:n_words])
+    return stack(grams, *(np.bincount(places, field) for field in records[n_words:])), places
 
 
-def _discount(grams: DataFrame) -> Column:
+def _levels(counts: np.ndarray) -> list[_Level]:
+    """A shard's n-grams from single words up. Below the longest, distinct words before one count.
+
+    The counts of single words are only this shard's share.
+    """
+    levels, grams, n = [], counts[:-1], counts[-1].view(np.int64)
+    while len(grams):
+        suffixes, places = _distinct(grams[1:])
+        levels.append(_Level(grams, n, places))
+        grams, n = suffixes, np.bincount(places)
+    return levels[::-1]
+
+
+def _context_words(order: int) -> int:
+    return max(order - 1, 1)
+
+
+def _needed(levels: list[_Level]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The n-grams whose totals a shard needs, in an order that its stored counts fix.
+
+    With them come the places of its words, of each longer level's contexts, and of the n-grams of
+    each level in between, which are contexts themselves.
+    """
+    parts = [levels[0].grams, *(level.grams[:-1] for level in levels[1:])]
+    parts += [level.grams for level in levels[1:-1]]
+    width = _context_words(len(levels))
+    padded = [np.pad(part, ((width - len(part), 0), (0, 0))) for part in parts]
+    grams, places = _distinct(np.hstack(padded))
+    return grams, np.split(places, bounds_of([part.shape[1] for part in parts])[1:-1])
+
+
+def _tally(length: int, n: np.ndarray) -> pa.Table:
+    tally = [length, *(np.count_nonzero(n == low) for low in (1, 2, 3, 4)), len(n), int(n.sum())]
+    return deal(stack(*tally), _SUMMARY, _TALLIES)
+
+
+def _add_counts(blocks: pa.Table, order: int) -> pa.Table:
+    """A shard's longest n-grams with their counts, sorted so that they compress well."""
+    counts = np.empty((order + 1, 0), np.uint64)
+    # A frequent pair of words sends its shard many repeats, which need not be unpacked at once.
+    for portion in in_portions(blocks, SHARD_RECORDS):
+        counts = _add_up(np.hstack([counts, gather(portion, order + 1)]), order)[0]
+    counts = counts.take(np.lexsort(counts[:-1]), axis=1)
+    tallies = [_tally(len(level.grams), level.n) for level in _levels(counts)[1:]]
+    return pa.concat_tables([deal(counts, blocks["shard"][0].as_py(), _COUNTS), *tallies])
+
+
+def _share_totals(counts: pa.Table, order: int, n_shards: int) -> pa.Table:
+    """A shard's share of all totals that it needs, sent to the shards that add them up."""
+    levels = _levels(gather(counts, order + 1))
+    grams, places = _needed(levels)
+    records = np.pad(grams, ((0, _N_TOTALS), (0, 0)))
+    grams, shares = np.split(records, [len(grams)])
+    shares[0, places[0]] = levels[0].n
+    for (_, n, _), contexts in zip(levels[1:], places[1:]):
+        for share, terms in zip(shares[1:], (n, n == 1, n == 2, n > 2)):
+            share += np.bincount(contexts, terms, len(share)).astype(np.uint64)
+    return deal(records, shard_of(grams, n_shards), counts["shard"][0].as_py())
+
+
+def _add_totals(blocks: pa.Table, order: int, first_rare: int) -> pa.Table:
+    """Answer each share with its totals. The answers keep the shares' order and so need no words.
+
+    Single words and the openings of texts end no stored n-gram here, so they are listed apart.
+    """
+    shard, width = blocks["shard"][0].as_py(), _context_words(order)
+    totals, places = _add_up(gather(blocks, width + _N_TOTALS), width)
+    senders = np.repeat(blocks["part"].to_numpy(), blocks["n_records"].to_numpy())
+    last, n = totals[width - 1], totals[width]
+    listed = (totals[: width - 1] == NO_WORD).all(axis=0) | (last == BEGIN)
+    return pa.concat_tables(
+        [
+            deal(totals[width:].take(places, axis=1), senders, shard),
+            deal(totals[:, listed & (last >= first_rare)], shard, _RARE_TOTALS),
+            deal(totals[:, listed & (last < first_rare)], _SUMMARY, _COMMON_TOTALS),
+            _tally(1, n[n > 0]),
+        ]
+    )
+
+
+def _discounts(tally: list[int]) -> tuple[float, ...]:
     """What is taken off each count, estimated from how many n-grams have the counts 1 to 4."""
-    tally = grams.agg(*(F.count_if(F.col("n") == n) for n in (1, 2, 3, 4))).first()
-    discounts = FALLBACK_DISCOUNTS
     if all(tally):
         base = tally[0] / (tally[0] + 2 * tally[1])
-        estimates = [n - (n + 1) * base * tally[n] / tally[n - 1] for n in (1, 2, 3)]
+        estimates = tuple(n - (n + 1) * base * tally[n] / tally[n - 1] for n in (1, 2, 3))
         if min(estimates) > 0:
-            discounts = estimates
-    return F.element_at(F.lit(list(discounts)), F.least("n", F.lit(3)).cast("int"))
+            return estimates
+    return FALLBACK_DISCOUNTS
+
+
+def _word_chance(n: np.ndarray, summary: Summary) -> np.ndarray:
+    return (n - summary.discounts[1, np.minimum(n, 3)]) / summary.word_total + summary.even
+
+
+def _backoff(totals: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    """The share of each context's counts that discounting frees; 1 if nothing follows it."""
+    freed = sum(discount * followers for discount, followers in zip(discounts[1:], totals[2:]))
+    return np.divide(freed, totals[1], out=np.ones(len(freed)), where=totals[1] > 0)
+
+
+def _listed_weights(blocks: pa.Table, part: int, summary: Summary) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that are listed with their totals, and their weights."""
+    width = _context_words(summary.order)
+    grams, totals = np.split(gather(blocks, width + _N_TOTALS, part), [width])
+    backoff = _backoff(totals, summary.discounts[(grams != NO_WORD).sum(axis=0) + 1].T)
+    return grams, in_units(_word_chance(totals[0], summary) / summary.even) + in_units(backoff)

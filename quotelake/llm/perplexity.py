@@ -1,26 +1,41 @@
 """A quality classifier: perplexity under an n-gram model of trusted text, cut per language.
 
-The model is a table of shards, which the n-grams of the documents are joined with. Two summaries of
-fixed size are broadcast to keep that join small and even: a bit filter that rules out most unseen
-n-grams, and the weights of the most frequent ones, which would crowd their shards.
+The model is a table of shards, which the n-grams of the documents are joined with. A summary of
+fixed size is broadcast to keep that join small: short codes and weights for the most frequent
+words, and a bit filter that rules out most unseen ones. Shards that many n-grams ask for are
+copied. The join runs in a few passes over the shards, so only a share of it is on disk at a time.
 """
 
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.llm.arrays import bounds_of, row_sums, rows_of, run_bounds, text_windows, unpack
-from quotelake.llm.blocks import Blocks
-from quotelake.llm.hashing import extend, mix
-from quotelake.llm.kneser_ney import framed_words, ngram_weights
+from quotelake.llm.arrays import (
+    WINDOW_BYTES,
+    bounds_of,
+    row_sums,
+    rows_of,
+    run_bounds,
+    text_windows,
+)
+from quotelake.llm.hashing import mix
+from quotelake.llm.kneser_ney import (
+    WEIGHT_UNIT,
+    Summary,
+    count_ngrams,
+    in_units,
+    ngram_keys,
+    shard_of,
+    shard_weights,
+    summarize,
+)
+from quotelake.llm.number_blocks import BLOCKS, deal, gather, in_portions, stack
 from quotelake.llm.tables import (
-    FREE_SHUFFLES,
+    broadcast_object,
     group_key,
     look_up,
     named_texts,
@@ -28,32 +43,17 @@ from quotelake.llm.tables import (
     settle,
     whole_text,
 )
+from quotelake.llm.word_codes import BEGIN, NO_WORD, UNKNOWN
 from quotelake.operators.skew import broadcast_if_small
-from quotelake.runtime.scratch import scratch_path, scratch_scope
 from quotelake.runtime.session import overrides
+from quotelake.runtime.tasks import arrow_schema
 
-# Together these bound the broadcast to 29 MB, however large the model is.
-_FILTER_BITS = 27
-_HEAD_NGRAMS = 1 << 20
-
-# Weights are whole multiples of this, so that a sum does not depend on the order of its terms.
-_WEIGHT_UNIT = 2.0**-24
 # Thresholds are placed to within this share of a perplexity.
 _RESOLUTION = 1e-4
-_EMPTY_NGRAM = 0
+# Texts reach Python a window at a time, which leaves its memory to the model.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": WINDOW_BYTES}
 
-_ARRAYS = {"keys": "<u8", "weights": "<i4", "head_keys": "<u8", "head": "<i4", "bits": "u1"}
-_MODEL = ", ".join(["shard long, shard_bits long, order long", *(f"{a} binary" for a in _ARRAYS)])
-_NGRAMS = Blocks(key=np.uint64, weight=np.int32, seen=np.int64)
-_PROBES = Blocks(key=np.uint64, doc_id=np.int64, version=np.int32, n_tokens=np.int32)
-_SUMS = Blocks(doc_id=np.int64, version=np.int32, weight=np.int64, n_tokens=np.int64)
-
-
-class _Summary(NamedTuple):
-    order: int
-    shard_bits: int
-    bits: np.ndarray
-    head: pd.Series
+_SUMS = "doc_id long, version int, weight long, n_tokens long"
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame, max_docs: int | None = None) -> DataFrame:
@@ -67,57 +67,62 @@ def trusted_documents(docs: DataFrame, labels: DataFrame, max_docs: int | None =
     return docs.join(broadcast_if_small(ids), "doc_id", "left_semi")
 
 
-def train_model(trusted: DataFrame, order: int = 3, shard_ngrams: int = 1 << 19) -> DataFrame:
+def train_model(
+    trusted: DataFrame, order: int = 3, shard_ngrams: int = 1 << 19, ranked_words: int = 1 << 20
+) -> DataFrame:
     """A Kneser-Ney model of the ``text`` of all rows, as a table that can be stored and reused.
 
     Words are taken as written. Repeated rows count each time, and a null text is an empty one.
+    Every n-gram is kept. Up to ``ranked_words`` words get short codes, which saves space and
+    changes no score.
     """
     if order < 1:
         raise ValueError("the order must be positive")
-    spark = trusted.sparkSession
-    path = scratch_path(spark, "language-model")
-    with scratch_scope(spark), overrides(spark, FREE_SHUFFLES):
-        weights = ngram_weights(trusted.select(whole_text().alias("text")), order)
-        n_shards = parts_for(weights.count(), shard_ngrams)
-        shard_bits = min((n_shards - 1).bit_length(), _FILTER_BITS - 3)
-        _shards(weights, order, shard_bits).write.parquet(path)
-    return spark.read.schema(_MODEL).parquet(path)
+    texts = trusted.select(whole_text().alias("text"))
+    with overrides(trusted.sparkSession, _SMALL_BATCHES):
+        return count_ngrams(texts, order, shard_ngrams, ranked_words)
 
 
-def score_documents(docs: DataFrame, model: DataFrame, task_bytes: int = 32 << 20) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: DataFrame, task_bytes: int = 32 << 20, passes: int = 4
+) -> DataFrame:
     """The ``doc_id``, ``lang`` and ``perplexity`` of each row, over its words and its end.
 
-    A task probes one shard for about ``task_bytes`` times the number of shards of text; for more
-    text the shards are copied. Repeated rows are each scored, a null text as an empty one. A row
-    without an id gets a null perplexity. A model of no text gives every text the perplexity 1.
+    A task probes one shard for as many n-grams as ``task_bytes`` of text have; for more, the shard
+    is copied. Each of at most ``passes`` reads the texts and probes its share of the shards, so
+    more of them take more time and less disk. Repeated rows are each scored, a null text as an
+    empty one. A row without an id gets a null perplexity. A model of no text gives every text the
+    perplexity 1.
     """
-    summary = _summarize(model)
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(summary))
+    if passes < 1:
+        raise ValueError("there must be at least one pass")
+    summary = summarize(model)
+    shared = broadcast_object(docs.sparkSession, summary)
     text = whole_text()
     rows = docs.select(F.col("doc_id").cast("long"), "lang", F.hash(text), F.octet_length(text))
     rows = settle(rows.toDF("doc_id", "lang", "version", "n_bytes"), "scored-rows")
-    n_groups = parts_for(rows.agg(F.sum("n_bytes")).first()[0], task_bytes)
-    n_copies = parts_for(n_groups, 1 << summary.shard_bits)
-
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_windows(batches):
-            yield _deal_probes(batch, _Summary(*shared.value), n_copies)
-
     texts = named_texts(docs).withColumn("version", F.hash("text"))
-    copies = model.selectExpr(
-        f"explode(sequence(shard * {n_copies}, (shard + 1) * {n_copies} - 1)) AS shard",
-        "keys",
-        "weights",
-    )
-    probes = texts.mapInArrow(deal, _PROBES.schema)
-    paired = probes.groupBy("shard").cogroup(copies.groupBy("shard"))
-    shares = paired.applyInArrow(lambda asked, shard: _probe(asked, shard, n_groups), _SUMS.schema)
-    sums = shares.groupBy("shard").applyInArrow(
-        lambda group: _sums(*_SUMS.gather(group)),
-        "doc_id long, version int, weight long, n_tokens long",
-    )
-    perplexity = F.exp(-F.col("weight") * _WEIGHT_UNIT / F.col("n_tokens")).alias("perplexity")
-    scores = settle(sums.select("doc_id", "version", perplexity), "perplexities")
+    by_id = rows.where("doc_id IS NOT NULL").groupBy("doc_id")
+    ids = by_id.agg(F.expr("sum(n_bytes) AS n"), F.expr("min(version) < max(version) AS reused"))
+    n_bytes, reused = ids.agg(F.sum("n"), F.bool_or("reused")).first()
+    if not reused:
+        # The version tells apart the texts of one id. Where there is no need, it takes no space.
+        rows, texts = (side.withColumn("version", F.lit(0)) for side in (rows, texts))
+
+    n_groups = parts_for(n_bytes, task_bytes)
+    with overrides(docs.sparkSession, _SMALL_BATCHES):
+        shares, loads = _weigh_ranked_words(texts, shared, summary.n_shards)
+        copies = -(-loads // parts_for(int(loads.sum()), n_groups))
+        n_passes = min(passes, n_groups, np.count_nonzero(copies))
+        by_load = np.argsort(np.argsort(-loads, kind="stable"))
+        for turn in range(n_passes):
+            due = copies * (by_load % n_passes == turn)
+            found = _probe_shards(texts, model, shared, due, n_groups)
+            shares = shares.union(settle(found, "weights"))
+    sums = shares.groupBy("doc_id", "version")
+    perplexity = F.exp(-F.sum("weight") * WEIGHT_UNIT / F.sum("n_tokens")).alias("perplexity")
+    scores = settle(sums.agg(perplexity), "perplexities")
+    shared.unpersist()
     return rows.join(scores, ["doc_id", "version"], "left").select("doc_id", "lang", "perplexity")
 
 
@@ -143,111 +148,110 @@ def keep_by_quantile(scores: DataFrame, quantile: float = 0.9) -> DataFrame:
     return judged.withColumn("kept", F.expr("coalesce(perplexity <= threshold, false)"))
 
 
-def _array(shards: pa.Table, name: str) -> np.ndarray:
-    return unpack(shards[name], _ARRAYS[name])[0]
-
-
-def _shard_of(keys: np.ndarray, shard_bits: int) -> np.ndarray:
-    return _bit_of(keys) >> (_FILTER_BITS - shard_bits)
-
-
-def _bit_of(keys: np.ndarray) -> np.ndarray:
-    return (keys >> (64 - _FILTER_BITS)).view(np.int64)
+def _open_ends(words: np.ndarray, summary: Summary) -> tuple[np.ndarray, np.ndarray, int]:
+    """Where the n-grams end that the summary cannot settle, and the shards that can.
 
-
-def _shards(weights: DataFrame, order: int, shard_bits: int) -> DataFrame:
-    """One row for each range of n-gram hashes: its weights, and its share of both summaries."""
-
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = pc.list_value_length(batch["words"]).to_numpy()
-            words, starts = batch["words"].flatten().to_numpy().view(np.uint64), bounds_of(lengths)
-            keys = np.full(len(lengths), _EMPTY_NGRAM, np.uint64)
-            for at in range(order):
-                longer = np.flatnonzero(lengths > at)
-                keys[longer] = extend(keys[longer], words[starts[longer] + at])
-            units = np.rint(batch["weight"].to_numpy() / _WEIGHT_UNIT)
-            seen = batch["seen"].to_numpy()
-            yield _NGRAMS.deal(_shard_of(keys, shard_bits), key=keys, weight=units, seen=seen)
-
-    def build(shard: pa.Table) -> pa.Table:
-        keys, units, seen = _NGRAMS.gather(shard)
-        by_key = np.argsort(keys)
-        same = run_bounds(keys[by_key])
-        keys, units = keys[by_key][same[:-1]], row_sums(units[by_key], same)
-        seen = np.maximum.reduceat(seen[by_key], same[:-1])
-        head = np.argsort(-seen, kind="stable")[: max(_HEAD_NGRAMS >> shard_bits, 1)]
-        head = head[(seen[head] > 1) | (keys[head] == _EMPTY_NGRAM)]
-        bits = np.zeros(1 << (_FILTER_BITS - shard_bits - 3), np.uint8)
-        marks = _bit_of(keys) % (8 * len(bits))
-        np.bitwise_or.at(bits, marks >> 3, (1 << (marks & 7)).astype(np.uint8))
-        arrays = zip(_ARRAYS.items(), (keys, units, keys[head], units[head], bits))
-        row = {name: [array.astype(kind).tobytes()] for (name, kind), array in arrays}
-        numbers = {"shard": shard["shard"][:1], "shard_bits": [shard_bits], "order": [order]}
-        return pa.table(numbers | row)
-
-    return weights.mapInArrow(deal, _NGRAMS.schema).groupBy("shard").applyInArrow(build, _MODEL)
-
-
-def _summarize(model: DataFrame) -> _Summary:
-    shards = model.drop("keys", "weights").toArrow()
-    order, shard_bits = (pc.max(shards[name]).as_py() or 0 for name in ("order", "shard_bits"))
-    keys, weights, filled = (_array(shards, name) for name in ("head_keys", "head", "bits"))
-    bits = np.zeros((1 << shard_bits, 1 << (_FILTER_BITS - shard_bits - 3)), np.uint8)
-    bits[shards["shard"].to_numpy()] = filled.reshape(-1, bits.shape[1])
-    head = pd.Series(weights, keys) if order else pd.Series(0, np.array([_EMPTY_NGRAM], np.uint64))
-    return _Summary(max(order, 1), shard_bits, bits.ravel(), head)
-
-
-def _deal_probes(batch: pa.RecordBatch, summary: _Summary, n_copies: int) -> pa.RecordBatch:
-    """A probe for each n-gram that the summary cannot settle.
-
-    One more record has a document's ``n_tokens`` and, in place of a key, its settled weight.
+    Rare single words come first, and their number is given too.
     """
-    words, bounds = framed_words(batch["text"], summary.order)
-    n_tokens, docs = np.diff(bounds) - (summary.order - 1), rows_of(bounds)
-    settled = n_tokens * summary.head.at[_EMPTY_NGRAM]
-    doc_ids = batch["doc_id"].to_numpy()
-    spots = mix(doc_ids.view(np.uint64))
-    asked, askers = [spots], [np.arange(len(spots))]
-    keys = np.full(len(words), _EMPTY_NGRAM, np.uint64)
-    for _ in range(summary.order):
-        # An n-gram that reaches back into another text holds an end mark, and so is unseen.
-        keys = extend(np.roll(keys, 1), words)
-        marks = _bit_of(keys)
-        maybe = (summary.bits[marks >> 3] >> (marks & 7).astype(np.uint8) & 1).view(bool)
-        for unused_begin in range(summary.order - 2):
-            maybe[bounds[:-1] + unused_begin] = False
-        places = np.flatnonzero(maybe)
-        found = summary.head.index.get_indexer(keys[places])
-        known = summary.head.to_numpy()[found] * (found >= 0)
-        settled += row_sums(known, np.searchsorted(places, bounds))
-        asked.append(keys[places[found < 0]])
-        askers.append(docs[places[found < 0]])
-
-    by_doc = np.argsort(np.concatenate(askers), kind="stable")
-    keys, docs = np.concatenate(asked)[by_doc], np.concatenate(askers)[by_doc]
-    opens = by_doc < len(spots)
-    return _PROBES.deal(
-        _shard_of(keys, summary.shard_bits) * n_copies + (spots % n_copies).view(np.int64)[docs],
-        key=np.where(opens, settled.view(np.uint64)[docs], keys),
-        doc_id=doc_ids[docs],
-        version=batch["version"].to_numpy()[docs],
-        n_tokens=n_tokens[docs] * opens,
-    )
-
-
-def _probe(probes: pa.Table, shard: pa.Table, n_groups: int) -> pa.Table:
+    rare = np.flatnonzero(words >= summary.codes.first_rare)
+    known = words != UNKNOWN
+    pairs = np.flatnonzero(known[:-1] & known[1:] & (words[1:] != BEGIN) & (summary.order > 1))
+    grams = stack(words[rare]), stack(words[pairs], words[1:][pairs])
+    shards = np.concatenate([shard_of(some, summary.n_shards) for some in grams])
+    return np.concatenate([rare, pairs + 1]), shards, len(rare)
+
+
+def _weigh_ranked_words(
+    texts: DataFrame, shared: Broadcast, n_shards: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Each text's tokens and the weight that the summary settles, and the probes of each shard."""
+    schema = f"{_SUMS}, loads array<long>"
+    layout = arrow_schema(schema)
+
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary, loads = shared.value, np.zeros(n_shards, np.int64)
+        for batch in text_windows(batches):
+            words, bounds = summary.codes.framed(batch["text"], summary.order)
+            n_tokens = np.diff(bounds) - (summary.order - 1)
+            ranked = np.where((words != BEGIN) & (words < summary.codes.first_rare), words, NO_WORD)
+            weights = row_sums(summary.weights[ranked.view(np.int64)], bounds)
+            weights += summary.weights[BEGIN] + n_tokens * in_units(summary.even)
+            loads += np.bincount(_open_ends(words, summary)[1], minlength=n_shards)
+            sums = _sums(batch["doc_id"], batch["version"], weights, n_tokens)
+            yield sums.append_column("loads", pa.nulls(len(sums), layout.field("loads").type))
+        yield pa.RecordBatch.from_pylist([{"loads": loads}], layout)
+
+    weighed = settle(texts.mapInArrow(weigh, schema), "weights")
+    asked = weighed.selectExpr("posexplode(loads) AS (shard, n)").groupBy("shard")
+    asked = asked.agg(F.sum("n").alias("n")).toArrow()
+    loads = np.zeros(n_shards, np.int64)
+    loads[asked["shard"].to_numpy()] = asked["n"].to_numpy()
+    return weighed.where("loads IS NULL").drop("loads"), loads
+
+
+def _probe_shards(
+    texts: DataFrame, model: DataFrame, shared: Broadcast, copies: np.ndarray, n_groups: int
+) -> DataFrame:
+    """Each text's weight from the shards that have ``copies``, which are numbered in turn."""
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_windows(batches):
+            yield from _deal_probes(batch, shared.value, copies).to_batches()
+
+    def probe(probes: pa.Table, shard: pa.Table) -> pa.Table:
+        return _probe(probes, shard, shared.value, n_groups)
+
+    def add(blocks: pa.Table) -> pa.Table:
+        shares = pa.table(list(gather(blocks, 3).view(np.int64)), ["doc_id", "version", "weight"])
+        by_text = shares.group_by(["doc_id", "version"], use_threads=False)
+        sums = by_text.aggregate([("weight", "sum")])
+        ids, versions, weights = (column.to_numpy() for column in sums.columns)
+        return pa.table(_sums(ids, versions.astype(np.int32), weights, np.zeros_like(weights)))
+
+    shards = rows_of(bounds_of(copies))
+    numbers = pa.table({"shard": shards, "copy": np.arange(len(shards))})
+    copied = model.join(F.broadcast(texts.sparkSession.createDataFrame(numbers)), "shard")
+    copied = copied.drop("shard").withColumnRenamed("copy", "shard")
+    sides = texts.mapInArrow(ask, BLOCKS), copied
+    # Blocks are so dense that tasks cut by their bytes would be too few.
+    probes, copied = (side.repartition(2 * len(shards), "shard").groupBy("shard") for side in sides)
+    shares = probes.cogroup(copied).applyInArrow(probe, BLOCKS)
+    return shares.groupBy("shard").applyInArrow(add, _SUMS)
+
+
+def _deal_probes(batch: pa.RecordBatch, summary: Summary, copies: np.ndarray) -> pa.Table:
+    """The id, the version and the words of each open n-gram, sent to a copy of its shard."""
+    words, bounds = summary.codes.framed(batch["text"], summary.order)
+    ends, shards, n_rare = _open_ends(words, summary)
+    due = np.flatnonzero((copies > 0)[shards])
+    ends, shards = ends[due], shards[due]
+    grams, docs = words[ends + np.arange(1 - summary.order, 1)[:, None]], rows_of(bounds)[ends]
+    grams[:-1, : np.searchsorted(due, n_rare)] = NO_WORD
+    names = stack(batch["doc_id"].to_numpy(), batch["version"].to_numpy().view(np.uint32))
+    spots = (ngram_keys(names) >> 1).view(np.int64)
+    targets = bounds_of(copies)[shards] + spots[docs] % copies[shards]
+    return deal(stack(names.take(docs, axis=1), grams), targets)
+
+
+def _probe(probes: pa.Table, shard: pa.Table, summary: Summary, n_groups: int) -> pa.Table:
     """Each document's share of its log likelihood from one shard, addressed by document."""
-    keys, doc_ids, versions, n_tokens = _PROBES.gather(probes)
-    places = pd.Index(_array(shard, "keys")).get_indexer(keys)
-    found = np.append(_array(shard, "weights"), 0)[places]
-    sums = _sums(doc_ids, versions, np.where(n_tokens > 0, keys.view(np.int64), found), n_tokens)
-    columns = {name: sums[name].to_numpy() for name in sums.column_names}
-    return pa.table(_SUMS.deal(mix(columns["doc_id"].view(np.uint64)) % n_groups, **columns))
-
-
-def _sums(*columns: np.ndarray) -> pa.Table:
-    names = ["doc_id", "version", "weight", "n_tokens"]
-    by_doc = pa.table(list(columns), names).group_by(names[:2], use_threads=False)
-    return by_doc.aggregate([(name, "sum") for name in names[2:]]).rename_columns(names)
+    weights = shard_weights(shard, summary)
+    values, shares = np.append(weights.to_numpy(), 0), [np.empty((3, 0), np.uint64)]
+    for portion in in_portions(probes):
+        names, grams = np.split(gather(portion, 2 + summary.order), [2])
+        places = weights.index.get_indexer(ngram_keys(grams[-2:]))
+        found, seen = values[places], np.arange(len(places))
+        for length in range(3, summary.order + 1):
+            # An n-gram can have been seen only if its end was.
+            seen = seen[(places >= 0) & (grams[-length, seen] != NO_WORD)]
+            places = weights.index.get_indexer(ngram_keys(grams[-length:].take(seen, axis=1)))
+            found[seen] += values[places]
+        runs = run_bounds(*names)
+        sums = stack(names[:, runs[:-1]], row_sums(found, runs))
+        shares.append(sums[:, sums[2] != 0])
+    shares = np.hstack(shares)
+    return deal(shares, (mix(shares[0]) % n_groups).view(np.int64))
+
+
+def _sums(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.record_batch(list(columns), ["doc_id", "version", "weight", "n_tokens"])

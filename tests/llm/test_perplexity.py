@@ -3,6 +3,8 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
@@ -77,6 +79,37 @@ def test_perplexities_are_those_of_the_recursive_definition(spark, order):
     assert column(scores, "perplexity") == [*expected, None]
 
 
+@pytest.mark.parametrize(("order", "ranked_words"), [(1, 5), (2, 0), (3, 5)])
+def test_rare_words_and_passes_change_no_score(spark, tmp_path, monkeypatch, order, ranked_words):
+    monkeypatch.setattr("quotelake.llm.kneser_ney.SHARD_RECORDS", 20)
+    trusted = [skewed(seed, 80) for seed in range(40)]
+    texts = [None, *trusted[:5], *(skewed(seed, 200) for seed in range(50, 60)), "w1 w2 " * 3000]
+    rows = [(at // 2 - 3, text) for at, text in enumerate(texts)]
+    model = train_model(documents(spark, trusted).repartition(4), order, 500, ranked_words)
+    model.write.parquet(f"{tmp_path}/model")
+    stored = spark.read.parquet(f"{tmp_path}/model").repartition(5)
+    one, many = (
+        sorted(score_documents(scorable(spark, rows), stored, 5000, passes).collect())
+        for passes in (1, 3)
+    )
+    textbook = Textbook(trusted, order)
+    expected = sorted((doc_id, textbook.perplexity(text)) for doc_id, text in rows)
+    assert one == many
+    assert [row.perplexity for row in one] == pytest.approx([p for _, p in expected], rel=1e-6)
+
+
+def test_the_whole_model_takes_a_few_bytes_for_each_ngram(spark):
+    chance, words = random.Random(0), [f"w{at}" for at in range(3000)]
+    texts = [" ".join(chance.choices(words, k=1000)) for _ in range(300)]
+    grams = {gram[at:] for text in texts for gram in ngrams(text, 3) for at in range(3)}
+    model = train_model(documents(spark, texts), shard_ngrams=50_000)
+    stored = sum(Path(urlparse(file).path).stat().st_size for file in model.inputFiles())
+    assert 0 < stored < 4 * len(grams)
+    expected = Textbook(texts, 3).perplexity(texts[0])
+    scores = fetch(score_documents(scorable(spark, texts[:1]), model))
+    assert column(scores, "perplexity") == pytest.approx([expected], rel=1e-6)
+
+
 def test_each_language_has_its_own_quantile_and_ties_stay(spark):
     scores = {"en": [1, 2, 3, 4, None], "de": [50, 50, 50, 60], None: [7, 8], "fr": [None]}
     rows = [{"lang": lang, "perplexity": one} for lang, some in scores.items() for one in some]
@@ -114,3 +147,10 @@ def test_empty_tables(spark):
     model = train_model(documents(spark, []))
     assert column(fetch(score_documents(scorable(spark, ["a b"]), model)), "perplexity") == [1]
     assert not keep_by_quantile(score_documents(scorable(spark, []), model)).collect()
+
+
+def test_shards_without_ngrams_weigh_nothing(spark):
+    trusted, texts = ["a b"] * 20, ["", "b a a b b", "a b"]
+    model, textbook = train_model(documents(spark, trusted), shard_ngrams=1), Textbook(trusted, 3)
+    found = column(fetch(score_documents(scorable(spark, texts), model)), "perplexity")
+    assert found == pytest.approx([textbook.perplexity(text) for text in texts], rel=1e-6)
