refine_on_arrival: aggregate each day in the tasks that write it

Symptom: Refining 2.3 million raw rows (0.05 GB) wrote and read 372 MB of shuffle.
Evidence: The daily aggregates moved twice: 70 MB to be grouped, where combining first still left 2.15 million rows, and again in the 206 MB that gathered both datasets, padded to 20 columns, for the write.
Fix: Gather by day before the datasets are built, so one narrow shuffle serves the grouping and the write. Its tasks are sized by each day's row count, and crowded tickers are still combined before they move.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 783 -> 793 s, shuffle 3.70 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 3234 -> 3410 s, shuffle 22.18 -> 14.54 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 6.74 GB, longest task 24 -> 43 s, peak JVM execution memory of a task 772 -> 570 MB; with hot keys, at 1 GB of input CPU 785 -> 909 s, shuffle 3.70 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -32,11 +32,12 @@ def with_preceding_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[st
 
     ``order`` ranks the rows of one day. Without it a key has one row a day, and the calendar
     bounds its series; with it a series can have any length and is sliced when it is crowded.
+    The rows then have a ``SLICE``, which is null in all other series.
     """
     full_order = ["trade_date", *order]
     if order:
         rows = slice_crowded(rows, keys, full_order)
-    return with_lags(rows, keys, full_order, _LAGGED, FRAME_ROWS - 1).drop(SLICE)
+    return with_lags(rows, keys, full_order, _LAGGED, FRAME_ROWS - 1)
 
 
 def add_indicators(rows: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def daily_indicators(
     check_lookback(lookback_days)
     lagged = with_preceding_rows(closes, ["ticker"], order)
     framed = lagged.withColumn("horizon", F.date_sub("trade_date", lookback_days))
-    return add_indicators(framed).drop("frame_rows")
+    return add_indicators(framed).drop("frame_rows", SLICE)
 
 
 def lookback_sensitivity(quotes: DataFrame, lookbacks: Sequence[int] = (7, 10, 14)) -> DataFrame:

@@ -5,7 +5,7 @@ A day folder (``dt``) is refined against the history that ends on its ``last_day
 ``scope`` names columns, such as a bucket, that keep independent lakes apart in one table.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from quotelake.days import days_around
 from quotelake.functions.dates import date_parts
 from quotelake.operators.indicators import add_indicators, check_lookback, with_preceding_rows
 from quotelake.operators.normalize import with_types
+from quotelake.operators.skew import SLICE, TASK, deal_days
 from quotelake.schemas import DAILY_AGG, DATE_PARTS, QUOTES, REFINED_TYPES
 
 
@@ -25,9 +26,10 @@ def processing_day(quotes: DataFrame) -> DataFrame:
 
 
 def describe_days(quotes: DataFrame, lookback_days: int) -> DataFrame:
-    """Each day folder's ``last_day``, and its ``problem`` if it would give no rows."""
+    """Each folder's ``last_day``, ``n_rows`` with a ticker, and ``problem`` if it gives none."""
     return quotes.groupBy("dt").agg(
         F.max("trade_date").alias("last_day"),
+        F.count("ticker").alias("n_rows"),
         F.expr(f"""
             CASE
                 WHEN count(trade_date) = 0 THEN 'no row has a date'
@@ -94,7 +96,36 @@ def conform_refined(rows: DataFrame, dataset: str, scope: Sequence[str] = ()) ->
     return with_types(tagged, REFINED_TYPES).select(*scope, *REFINED_TYPES)
 
 
-def union_refined(quotes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Both datasets of the refined table: the quotes and their daily aggregates."""
-    aggregates = conform_refined(daily_aggregate(quotes, scope), DAILY_AGG, scope)
+def union_refined(
+    quotes: DataFrame, scope: Sequence[str] = (), aggregates: DataFrame | None = None
+) -> DataFrame:
+    """Both datasets of the refined table: the quotes and their daily aggregates.
+
+    The aggregates are computed here unless they are given.
+    """
+    if aggregates is None:
+        aggregates = daily_aggregate(quotes, scope)
+    aggregates = conform_refined(aggregates, DAILY_AGG, scope)
     return conform_refined(quotes, QUOTES, scope).unionByName(aggregates)
+
+
+def refined_by_day(quotes: DataFrame, day_rows: Mapping[str, int]) -> DataFrame:
+    """Both datasets, with each day's rows gathered in the few tasks that are to write them.
+
+    ``day_rows`` says about how many quotes each day folder has.
+    """
+    aggregates = _aggregate_by_day(quotes, day_rows)
+    return union_refined(quotes.hint("rebalance", "dt"), aggregates=aggregates)
+
+
+def _aggregate_by_day(quotes: DataFrame, day_rows: Mapping[str, int]) -> DataFrame:
+    """The daily aggregates, from one shuffle that serves both the grouping and the write.
+
+    A ticker normally has one row a day, so combining rows before the shuffle would save nothing.
+    Only crowded tickers are combined first, so that their repeats do not meet in one task.
+    """
+    if SLICE not in quotes.columns:
+        return daily_aggregate(deal_days(quotes, day_rows, "ticker"), [TASK]).drop(TASK)
+    others = _aggregate_by_day(quotes.where(F.isnull(SLICE)).drop(SLICE), day_rows)
+    crowded = daily_aggregate(quotes.where(F.isnotnull(SLICE)))
+    return others.unionByName(crowded.hint("rebalance", "dt"))

@@ -10,11 +10,13 @@ times the compressed bytes by which Spark sizes tasks. Its tasks are sized by ro
 
 from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions import ColumnOrName
 from quotelake.runtime.scratch import materialize
+from quotelake.runtime.tasks import arrow_schema
 
 MAX_GROUP_ROWS_SETTING = "spark.quotelake.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
@@ -26,6 +28,7 @@ MAX_CROWDED_KEYS = 10_000
 MAX_BROADCAST_ROWS = 100_000
 
 SLICE = "_slice"
+TASK = "_task"
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -112,6 +115,32 @@ def combine_in_bounded_tasks(
     return combine(rows.repartition(n_tasks, key))
 
 
+def deal_days(rows: DataFrame, day_rows: Mapping[str, int], spread_by: str) -> DataFrame:
+    """Shuffle day folders of known sizes into tasks of up to about ``max_group_rows``.
+
+    Small days stay whole and share a task. A large one is divided by ``spread_by`` among tasks of
+    its own. Grouping by the added ``TASK`` among other columns needs no further shuffle.
+    """
+    spark = rows.sparkSession
+    limit = max_group_rows(spark)
+    # Each day has a fixed cost, so even few rows are shared among all cores.
+    capacity = min(limit, sum(day_rows.values()) // spark.sparkContext.defaultParallelism)
+    places, n_tasks, room = [], 0, 0
+    for day, n_rows in sorted(day_rows.items()):
+        parts = -(-n_rows // limit)
+        if n_rows > room:
+            n_tasks, room = n_tasks + parts, capacity
+        room -= n_rows
+        places.append({"dt": day, "_first": n_tasks - parts, "_parts": parts})
+    lookup = pa.Table.from_pylist(places, arrow_schema("dt string, _first int, _parts int"))
+    return (
+        rows.join(F.broadcast(spark.createDataFrame(lookup)), "dt", "left")
+        .withColumn(TASK, F.col("_first") + F.pmod(F.hash(spread_by), "_parts"))
+        .drop("_first", "_parts")
+        .repartitionById(max(n_tasks, 1), TASK)
+    )
+
+
 def slice_all(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Cut the rows, sorted by key and order, into numbered slices of about equal size.
 

@@ -18,8 +18,10 @@ from quotelake.operators.refine import (
     filter_lookback,
     processing_day,
     refine_quotes,
+    refined_by_day,
     union_refined,
 )
+from quotelake.operators.skew import SLICE
 from quotelake.schemas import REFINED_MEASURES
 from quotelake.sources.date_index import DateIndex
 from quotelake.sources.day_table import days_of, fetch_per_day, in_days
@@ -101,8 +103,8 @@ def refine_range(
 
 def refined_quotes(raw: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """The quote rows of all days of ``raw``, without writing them."""
-    last_days, _ = _find_days(raw, F.lit(True), lookback_days)
-    return _quotes_of(raw, last_days, lookback_days)
+    last_days, _, _ = _find_days(raw, F.lit(True), lookback_days)
+    return _quotes_of(raw, last_days, lookback_days).drop(SLICE)
 
 
 def _refine(
@@ -118,11 +120,15 @@ def _refine(
     if raw is None:
         raw, unreadable = _read_history(RawLayer(spark, lake.raw), wanted, lookback_days)
     selected = F.lit(True) if wanted is None else in_days(wanted)
-    last_days, problems = _find_days(raw, selected, lookback_days)
+    last_days, day_rows, problems = _find_days(raw, selected, lookback_days)
     days = sorted(last_days)
     expected = day_folders(spark, lake.refined) if wanted is None else wanted
     empty_days = {day: NO_ROWS for day in expected if day not in last_days} | problems
-    publish_days(union_refined(_quotes_of(raw, last_days, lookback_days)), lake, days, empty_days)
+    quotes = _quotes_of(raw, last_days, lookback_days)
+    # With a folder per ticker, rows that are gathered by day would only be shuffled again.
+    gathered = not lake.by_ticker
+    refined = refined_by_day(quotes, day_rows) if gathered else union_refined(quotes)
+    publish_days(refined, lake, days, empty_days, gathered)
     log.info("refined %d days into %s; days without rows: %s", len(days), lake.table, empty_days)
     for day, problem in unreadable.items():
         log.warning("the raw folder %s was not searched for misfiled rows: %s", day, problem)
@@ -143,14 +149,15 @@ def _read_history(
 
 def _find_days(
     raw: DataFrame, selected: Column, lookback_days: int
-) -> tuple[dict[str, date], dict[str, str]]:
-    """The last day of each selected folder that gives rows, and the problem of each other one."""
+) -> tuple[dict[str, date], dict[str, int], dict[str, str]]:
+    """The last day and size of each selected folder that gives rows, and the others' problems."""
     # Tested on the stored ``dt`` first, the selection prunes folders. A null one is filled later.
     candidates = normalize_quotes(raw.where(F.isnull("dt") | selected))
     chosen = candidates.where(F.isnotnull("dt") & selected)
     days = fetch_per_day(describe_days(chosen, lookback_days)).to_pylist()
     return (
         {day["dt"]: day["last_day"] for day in days if not day["problem"]},
+        {day["dt"]: day["n_rows"] for day in days if not day["problem"]},
         {day["dt"]: day["problem"] for day in days if day["problem"]},
     )
 

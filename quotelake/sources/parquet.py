@@ -64,16 +64,18 @@ def write_partitions(
     *,
     across_files: bool = False,
     append: bool = False,
+    gathered: bool = False,
 ) -> None:
     """Replace, or add to, the partitions that ``rows`` fall in and leave all others alone.
 
     A small partition becomes one file and a large one is shared among tasks. Each file is sorted;
     ``across_files`` extends the order over a partition's files at the price of a sampling pass.
+    ``gathered`` says that each partition's rows already lie in few tasks and need no shuffle.
     """
     order = [*partition_by, *sort_by]
     if across_files:
         rows = rows.repartitionByRange(*order)
-    else:
+    elif not gathered:
         rows = rows.hint("rebalance", *partition_by)
     # Each file has a fixed cost, so many small partitions must not end up in a single task.
     small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}

@@ -23,10 +23,10 @@ from quotelake.sources.parquet import (
 )
 
 
-def write_refined(refined: DataFrame, lake: Lake) -> None:
+def write_refined(refined: DataFrame, lake: Lake, gathered: bool = False) -> None:
     """Write refined rows as files, replacing the partitions that they fall in."""
-    order = ["ticker", "trade_date"]
-    write_partitions(to_folders(refined), lake.refined, lake.refined_partitions, order)
+    rows, order = to_folders(refined), ["ticker", "trade_date"]
+    write_partitions(rows, lake.refined, lake.refined_partitions, order, gathered=gathered)
 
 
 def read_refined_files(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -64,19 +64,24 @@ def register_refined_table(spark: SparkSession, lake: Lake, rescan: bool = True)
 
 
 def publish_days(
-    refined: DataFrame, lake: Lake, days: Collection[str], gone: Collection[str] = ()
+    refined: DataFrame,
+    lake: Lake,
+    days: Collection[str],
+    gone: Collection[str] = (),
+    gathered: bool = False,
 ) -> None:
     """Make ``refined`` the whole content of ``days`` in the catalogued table, and retire ``gone``.
 
     Only the partitions of these days are touched. A partition that no longer gets rows leaves the
-    catalog, and its files are kept under ``refined_retired``.
+    catalog, and its files are kept under ``refined_retired``. Rows that are already ``gathered``
+    by partition are written without a shuffle.
     """
     spark, written = refined.sparkSession, {(folder_of(day),) for day in days}
     if lake.by_ticker:
         refined = materialize(refined, "refined")
         folders = refined.select("dt", "ticker").distinct().collect()
         written = {(folder_of(day), ticker or NULL_FOLDER) for day, ticker in folders}
-    write_refined(refined, lake)
+    write_refined(refined, lake, gathered)
     register_refined_table(spark, lake, rescan=False)
 
     stored = _partition_folders(spark, lake, [*days, *gone] if lake.by_ticker else gone)

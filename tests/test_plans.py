@@ -7,6 +7,7 @@ import pytest
 from quotelake.plans import refine, reports
 from quotelake.queries.catalog import all_queries
 from quotelake.runtime.session import overrides
+from quotelake.sources import parquet
 from quotelake.sources.raw_layer import RawLayer
 from tests.builders import raw_quotes
 
@@ -24,6 +25,12 @@ def shuffles(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
+def shuffled_columns(plan):
+    """The names of the columns that each shuffle moves."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
 @pytest.mark.parametrize(
     ("name", "expected"),
     [
@@ -64,6 +71,21 @@ def test_refining_a_day_scans_only_the_folders_with_its_history(spark, lake, pla
     assert "GreaterThanOrEqual(date,2026-03-04" in plan_of(published[0])
 
 
+@pytest.fixture
+def refine_plan(spark, lake, plan_of, monkeypatch):
+    """The plan of the rows that a refine hands to the Parquet writer."""
+    saved = []
+    monkeypatch.setattr(parquet, "save_partitions", lambda rows, *_: saved.append(rows))
+    refine.refine_range(spark, lake, raw=raw_quotes(spark, {"A": {10: 1, 11: 2}}))
+    return plan_of(saved[0])
+
+
+def test_a_refine_shuffles_the_quotes_twice_and_their_aggregates_once(refine_plan):
+    shuffled = shuffled_columns(refine_plan)
+    assert len(shuffled) == 3
+    assert not any("avg_close" in columns for columns in shuffled)
+
+
 def test_a_daily_report_opens_one_folder(spark, lake, plan_of):
     refine.refine_range(spark, lake, raw=raw_quotes(spark, {"A": {10: 1, 11: 2}}))
     report = plan_of(reports.top_movers(spark, lake, "2026-03-11"))

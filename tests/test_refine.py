@@ -8,8 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake.errors import NoDataError, QuoteLakeError, SchemaError
+from quotelake.operators.refine import union_refined
+from quotelake.operators.skew import MAX_GROUP_ROWS_SETTING
 from quotelake.plans import refine, reports
 from quotelake.plans.maintenance import compact_raw_layer
+from quotelake.runtime.session import overrides
 from quotelake.schemas import REFINED_COLUMNS
 from quotelake.sources import raw_layer
 from quotelake.sources.lake import scratch_lake
@@ -83,6 +86,37 @@ def test_a_range_equals_one_run_per_day_and_reports_empty_days(spark, loaded):
     assert_same_rows(read_refined(spark, loaded), read_refined(spark, daily))
 
 
+@pytest.mark.parametrize("max_group_rows", [1000, 20])
+def test_odd_rows_are_refined_alike_in_whole_and_in_divided_days(spark, lake, max_group_rows):
+    # Made-up rows: a crowded ticker, copies, absent keys and measures, and misfiled rows.
+    bar = {"ticker": "A", "date": march(11), "close": 4.0, "volume": 1.0}
+    changes = [
+        *({"ticker": "crowded", "date": march(10 + at % 2), "close": at} for at in range(60)),
+        *({"ticker": f"T{at % 15}", "close": at} for at in range(30)),
+        *({name: None} for name in bar),
+        {"ticker": ""},
+        {"close": float("nan")},
+        {"close": 0.0},
+        {"dt": ""},
+        {"dt": "NaT", "date": None},
+        *({"dt": DAY, "date": march(day)} for day in (2, 9)),
+    ]
+    rows = [{**bar, **change, "quote_id": at} for at, change in enumerate(changes)]
+    raw = table(spark, "raw_quotes", rows + rows[-3:])
+    with overrides(spark, {MAX_GROUP_ROWS_SETTING: max_group_rows}):
+        refine.refine_range(spark, lake, raw=raw)
+    assert tuples(read_refined(spark, lake)) == tuples(union_refined(refine.refined_quotes(raw)))
+    crowded = reports.aggregates_for_day(spark, lake, DAY).where("ticker = 'crowded'")
+    assert tuples(crowded) == [(DAY, "crowded", 30, 30, 59, 1, 30)]
+    files = list(Path(lake.refined, f"dt={DAY}", "dataset=daily_agg").glob("part-*"))
+    assert (len(files) == 1) == (max_group_rows == 1000)
+
+
+def test_refining_no_rows_gives_an_empty_table(spark, lake):
+    assert refine.refine_range(spark, lake, raw=raw_quotes(spark, {})).days == []
+    assert read_refined(spark, lake).count() == 0
+
+
 def put_file(lake, day, *bars):
     """Another producer's day file with the moments and closes of ticker A."""
     moments, closes = zip(*bars)

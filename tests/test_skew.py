@@ -1,5 +1,7 @@
 """Split joins and windows give what the plain ones do, and really spread a crowded key."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -33,6 +35,20 @@ def test_a_crowded_key_is_cut_into_even_slices(spark):
     assert sum(sizes) == 800 and max(sizes) < 150
 
 
+@pytest.mark.parametrize("large", [400, 1600])
+def test_small_days_stay_whole_and_a_large_one_gets_tasks_by_its_size(spark, large):
+    rows = spark.range(large + 60).selectExpr(
+        "if(id < 60, string(id div 6), 'large') AS dt", "id div 2 AS ticker"
+    )
+    dealt = skew.deal_days(rows, dict(tuples(rows.groupBy("dt").count())), "ticker")
+    assert_same_rows(dealt.drop(skew.TASK), rows)
+    placed = tuples(dealt, "dt", "ticker", "spark_partition_id()")
+    assert len(set(placed)) == len(placed) / 2
+    assert max(Counter(task for _, _, task in placed).values()) <= 50
+    small = {(day, task) for day, _, task in placed if day != "large"}
+    assert len(small) == 10
+
+
 @pytest.mark.parametrize(("size", "slices"), [(600, 5), (50, 16), (50, 60)])
 def test_lags_and_totals_reach_across_slices_of_any_length(spark, size, slices):
     rows = skewed(spark, size)
