yearly_highs_lows: shuffle bare closes to the windows

Symptom: Finding the records among 2.3 million raw rows (0.04 GB) wrote and read 202 MB of shuffle.
Evidence: Spark built the windows' eight nested structs for each bar before the shuffle by ticker, which so took 158 MB. Choosing each day's bar takes the other 44 MB.
Fix: Shuffle by ticker first, so that only ticker, day and close move. The session's number of shuffle partitions is kept, since merging the now smaller partitions would put more rows into each sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 435 -> 368 s, shuffle 2.34 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 839 -> 235 MB; at 6 GB of input CPU 1552 -> 1444 s, shuffle 13.86 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 429 -> 383 s, shuffle 2.34 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 839 -> 235 MB.

@@ -10,6 +10,7 @@ from quotelake.analytics.bars import daily_returns, in_time, with_returns
 from quotelake.days import SESSIONS_PER_YEAR
 from quotelake.functions.numbers import percent_change
 from quotelake.operators.indicators import daily_indicators
+from quotelake.runtime.session import shuffle_tasks
 
 # A close this near its average, relatively, is on neither side: the difference is float noise.
 _SIDE_TOLERANCE = 1e-9
@@ -176,8 +177,11 @@ def yearly_highs_lows(bars: DataFrame, days: int = 365, min_sessions: int = 60)
             F.when(end["block"] < F.col("block"), end["bar"]),
         )
 
+    # Left to the windows, the shuffle would come after their structs are built and carry them all.
+    # The rows grow behind it, so its tasks must not be merged by the few bytes that they read.
+    by_ticker = bars.repartition(shuffle_tasks(bars.sparkSession), "ticker")
     return (
-        bars.withColumn("day", F.unix_date("trade_date"))
+        by_ticker.withColumn("day", F.unix_date("trade_date"))
         .withColumn("block", F.floor(F.col("day") / days))
         .withColumns(
             {

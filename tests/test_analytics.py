@@ -77,6 +77,17 @@ def test_records_equal_a_rescan_of_every_window(spark):
     assert len(expected) > 20 and tuples(found.drop("ticker", "close")) == expected
 
 
+def test_records_skip_rows_without_a_key_or_a_price_and_count_copies_once(spark):
+    raw = raw_quotes(spark, {"A": {2: 5, 3: None, 4: 0, 5: 6, 6: 6, 9: 4}, None: {2: 1, 3: 2}})
+    undated = table(spark, "raw_quotes", [{"quote_id": 99, "ticker": "A", "close": 9}])
+    bars = daily_bars(raw.union(raw).union(undated))
+    assert tuples(trend.yearly_highs_lows(bars, min_sessions=1)) == [
+        ("A", date(2026, 3, 5), "high", 6, 5, date(2026, 3, 2)),
+        ("A", date(2026, 3, 9), "low", 4, 5, date(2026, 3, 2)),
+    ]
+    assert tuples(trend.yearly_highs_lows(bars.limit(0))) == []
+
+
 def test_a_drawdown_runs_from_the_latest_peak_to_the_first_trough(spark):
     bars = bars_of(spark, falls=[8, 6, 8, 4, 4, 8, 4], rises=[1, 1, 2], stays_down=[2, 1])
     days = [START + timedelta(day) for day in range(6)]

@@ -53,6 +53,12 @@ def test_no_needless_shuffle_or_python(spark, small_tables, plan_of, name, expec
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_records_are_found_from_a_shuffle_of_bare_closes(spark, small_tables, plan_of):
+    plan = plan_of(all_queries()["yearly_highs_lows"](spark, small_tables))
+    assert shuffled_columns(plan)[-1] == {"ticker", "trade_date", "close"}
+    assert "REPARTITION_BY_NUM" in plan
+
+
 def test_repeats_are_dropped_before_the_shuffle_and_unused_columns_stay_unread(
     spark, small_tables, plan_of
 ):
