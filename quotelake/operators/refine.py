register_refined_table: derive returns and date parts behind the shuffle

Symptom: Publishing 2.3 million raw rows (0.04 GB) still wrote and read 323 MB of shuffle.
Evidence: Gathering the quotes by day was the largest shuffle, at 138 MB. It carried the daily return, which hardly compresses, and year, month and day, though all four follow from a row's other columns.
Fix: Leave those four columns out of that shuffle and derive them in the writing tasks with the same expressions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 806 -> 696 s, shuffle 4.26 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3624 -> 3470 s, shuffle 25.33 -> 17.31 GB, spill 2.46 -> 1.79 GB, read 4.98 -> 5.09 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 1175 -> 1007 MB; with hot keys, at 1 GB of input CPU 739 -> 740 s, shuffle 4.26 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quotelake.days import days_around
 from quotelake.functions.dates import date_parts
+from quotelake.functions.numbers import percent_change
 from quotelake.operators.indicators import add_indicators, check_lookback, with_preceding_rows
 from quotelake.operators.normalize import with_types
 from quotelake.operators.skew import SLICE, TASK, deal_days
@@ -114,8 +115,13 @@ def refined_by_day(quotes: DataFrame, day_rows: Mapping[str, int]) -> DataFrame:
 
     ``day_rows`` says about how many quotes each day folder has.
     """
-    aggregates = _aggregate_by_day(quotes, day_rows)
-    return union_refined(quotes.hint("rebalance", "dt"), aggregates=aggregates)
+    # What follows from a row's other columns is cheaper to derive behind the shuffle than to move.
+    derived = {
+        "daily_return_pct": percent_change("closing_price", "prev_close"),
+        **date_parts("trade_date"),
+    }
+    gathered = quotes.drop(*derived).hint("rebalance", "dt").withColumns(derived)
+    return union_refined(gathered, aggregates=_aggregate_by_day(quotes, day_rows))
 
 
 def _aggregate_by_day(quotes: DataFrame, day_rows: Mapping[str, int]) -> DataFrame:

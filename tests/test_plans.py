@@ -92,6 +92,11 @@ def test_a_refine_shuffles_the_quotes_twice_and_their_aggregates_once(refine_pla
     assert not any("avg_close" in columns for columns in shuffled)
 
 
+def test_returns_and_date_parts_do_not_travel_to_the_writing_tasks(refine_plan):
+    (moved,) = (columns for columns in shuffled_columns(refine_plan) if "ma7_close" in columns)
+    assert not moved & {"daily_return_pct", "year", "month", "day"}
+
+
 def test_a_daily_report_opens_one_folder(spark, lake, plan_of):
     refine.refine_range(spark, lake, raw=raw_quotes(spark, {"A": {10: 1, 11: 2}}))
     report = plan_of(reports.top_movers(spark, lake, "2026-03-11"))
